@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("layers",)
+PACKAGES = ("layers", "graph")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

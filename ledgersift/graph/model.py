@@ -88,3 +88,10 @@ def both_directions(edges: DataFrame, *keep: str) -> DataFrame:
 def undirected(edges: DataFrame) -> DataFrame:
     """The simple graph behind `edges`: each pair of neighbours exactly once in each direction."""
     return both_directions(without_self_loops(edges)).distinct()
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """The number of edges into and out of each account. A self-loop counts once on each side."""
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_in", "account_id"))
+    incoming = F.sum("is_in")
+    return ends.groupBy("account_id").agg(incoming.alias("in_degree"), (F.count("*") - incoming).alias("out_degree"))

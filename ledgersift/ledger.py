@@ -1,6 +1,6 @@
 """One handle on every layer of a bank's data, from the source tables to the graph."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from functools import cached_property, wraps
 from typing import Self
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.graph import model
+from ledgersift.graph.network import Network
 from ledgersift.layers import gold, silver
 from ledgersift.layers.bronze import drop_lineage
 from ledgersift.operators.cleaning import filter_positive_amount
@@ -69,6 +70,10 @@ class Ledger:
         """The four core source tables, by name."""
         return {table: self.source(table) for table in CORE_TABLES}
 
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several silver, gold or graph tables, by name."""
+        return {name: getattr(self, name) for name in names}
+
     @_table
     def silver_customer(self) -> DataFrame:
         """Clean customers."""
@@ -84,6 +89,11 @@ class Ledger:
         """Clean accounts."""
         return silver.silver_account(self.source("dim_account"), self.silver_customer)
 
+    @cached_property
+    def silver_transaction(self) -> DataFrame:
+        """Clean, enriched transactions."""
+        return self.transactions()
+
     def transactions(self, where: Column | None = None) -> DataFrame:
         """Silver transactions with all their columns.
 
@@ -169,6 +179,13 @@ class Ledger:
         """The name, country and risk score of each account's owner."""
         return model.account_owners(self.silver_account, self.silver_customer)
 
+    def network(self, *properties: str) -> Network:
+        """The transfer graph with numbered accounts and the given edge properties, ready for iteration."""
+        edges = self.stored("graph_transfer_edges")
+        if edges is None:
+            edges = model.graph_transfer_edges(gold.gold_transaction_pairs(self.posted(gold.has_recipient())))
+        return Network.of(self.sending_accounts, edges.select("src", "dst", *properties))
+
     def _transactions(self, where: Column | None, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         wanted = F.lit(True) if where is None else where
         stored = self.stored("silver_transaction")

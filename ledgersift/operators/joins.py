@@ -41,13 +41,28 @@ def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted) if is_small(keys) else wanted, F.col(column) == F.col("_wanted"), "left_semi")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], *, spread_by: str) -> DataFrame:
+    """An inner join on very few keys with many matches each, dealt out over all shuffle partitions.
+
+    Every row of `right` is copied to every partition, so `right` should be the summary side.
+    """
+    slices = F.lit(shuffle_partitions(left.sparkSession))
+    salted = left.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
+    return salted.join(copy_to_slices(right, slices), [*keys, "_slice"]).drop("_slice")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slices_per_key(rows: DataFrame, key: str) -> Column:
     """An expression for the number of shuffle partitions that each value of `key` should fill.
 
     Keys are counted in a fixed number of hash buckets, so the census combines on the map side and
     its size depends on the number of shuffle partitions alone.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     census = dict(rows.where(F.col(key).isNotNull()).groupBy(bucket).count().collect())
     slice_rows = sum(census.values()) / (2 * partitions)
@@ -62,10 +77,9 @@ def copy_to_slices(table: DataFrame, slices: Column) -> DataFrame:
     return table.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), slices.cast("long") - 1)))
 
 
-def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a frame of fixed-width columns for broadcast if its counted `rows` fit the session's limit."""
-    row_bytes = 8 * (len(df.columns) + 1)
-    return F.broadcast(df) if rows * row_bytes <= _broadcast_limit(df.sparkSession) else df
+def has_few_rows(df: DataFrame, rows: int) -> bool:
+    """Whether a frame of fixed-width columns with that many counted `rows` fits the broadcast limit."""
+    return rows * 8 * (len(df.columns) + 1) <= _broadcast_limit(df.sparkSession)
 
 
 def is_small(df: DataFrame) -> bool:
