@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("layers", "graph")
+PACKAGES = ("sources", "layers", "quality", "plans", "graph", "detectors", "reports")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

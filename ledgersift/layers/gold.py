@@ -16,6 +16,12 @@ from ledgersift.functions.times import DAY, as_utc, instant, start_of_day, utc_d
 
 PAIR_KEY = ("from_account_id", "to_account_id")
 
+# The columns of silver transactions that the gold tables are computed from.
+INPUT_COLUMNS = (
+    "from_account_id from_customer_id to_account_id merchant_id amount txn_timestamp txn_date hour_of_day"
+    " is_flagged is_international"
+).split()
+
 
 @dataclass(frozen=True)
 class Lookback:

@@ -26,6 +26,7 @@ SENDER_FIELDS = {
 RECIPIENT_FIELDS = {"to_country": "customer_country"}
 MERCHANT_FIELDS = {f"merchant_{name}": name for name in ("name", "category", "country", "risk_tier")}
 DERIVED_FIELDS = ("hour_of_day", "day_of_week", "txn_date", "is_international", "amount_bucket")
+ADDED_FIELDS = (*SENDER_FIELDS, *RECIPIENT_FIELDS, *MERCHANT_FIELDS, *DERIVED_FIELDS)
 
 
 def silver_customer(raw: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def enrich_transactions(
         .transform(derive_time_parts)
         .transform(derive_is_international)
         .transform(derive_amount_bucket)
-        .select(*txns.columns, *SENDER_FIELDS, *RECIPIENT_FIELDS, *MERCHANT_FIELDS, *DERIVED_FIELDS)
+        .select(*txns.columns, *ADDED_FIELDS)
     )
 
 

@@ -1,9 +1,9 @@
 -- Means of money are rounded in whole cents. Doubles are rounded by way of their shortest decimal text.
 WITH sent AS (
     SELECT *, (amount * 100)::HUGEINT AS cents,
-           txn_timestamp > TIMESTAMPTZ '2024-03-30 00:00:00+00' AS in_day,
-           txn_timestamp > TIMESTAMPTZ '2024-03-24 00:00:00+00' AS in_week,
-           txn_timestamp > TIMESTAMPTZ '2024-03-01 00:00:00+00' AS in_month
+           txn_timestamp > (SELECT midnight FROM feature_day) - INTERVAL 24 HOURS AS in_day,
+           txn_timestamp > (SELECT midnight FROM feature_day) - INTERVAL 168 HOURS AS in_week,
+           txn_timestamp > (SELECT midnight FROM feature_day) - INTERVAL 720 HOURS AS in_month
     FROM silver_transaction
 )
 SELECT c.customer_id,

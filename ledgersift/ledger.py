@@ -16,7 +16,8 @@ from ledgersift.operators.cleaning import filter_positive_amount
 from ledgersift.operators.joins import having_key
 from ledgersift.sources.extracts import read_extract
 from ledgersift.sources.schemas import CORE_TABLES
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.scratch import materialize
+from ledgersift.sources.warehouse import LAYERS, Warehouse
 
 # The instant that features refer to unless the caller names another.
 DEFAULT_AS_OF = datetime(2024, 3, 31, 12, tzinfo=UTC)
@@ -55,11 +56,13 @@ class Ledger:
         """The ledger of a folder of source extracts, or of a warehouse's root."""
         return cls(lambda table: read_extract(spark, folder, table), as_of, Warehouse(spark, folder))
 
+    def has_stored(self, *names: str) -> bool:
+        """Whether the warehouse holds all these tables."""
+        return self._warehouse is not None and all(self._warehouse.table(name).exists() for name in names)
+
     def stored(self, name: str) -> DataFrame | None:
         """The warehouse's table `name`, if it has one."""
-        if self._warehouse is None or not self._warehouse.table(name).exists():
-            return None
-        return self._warehouse.read(name)
+        return self._warehouse.read(name) if self.has_stored(name) else None
 
     def source(self, table: str) -> DataFrame:
         """One raw source table."""
@@ -115,6 +118,19 @@ class Ledger:
         """
         return self._transactions(where, _posted)
 
+    def reusable_transactions(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Some columns of `transactions` for a job that reads them repeatedly: derived once, unless stored."""
+        txns = self.transactions(where).select(*columns)
+        return txns if self.has_stored("silver_transaction") else materialize(txns)
+
+    def reusable_gold(self) -> dict[str, DataFrame]:
+        """The four gold tables for a job that reads them repeatedly: derived once, unless stored."""
+        if self.has_stored(*LAYERS["gold"]):
+            return self._warehouse.read_layer("gold")
+        txns = self.reusable_transactions(*gold.INPUT_COLUMNS)
+        tables = gold.gold_tables(txns, self.silver_customer, self.silver_account, self.silver_merchant, self.as_of)
+        return Warehouse.at(txns.sparkSession, None).store_all(tables)
+
     def of_known_accounts(self, df: DataFrame, column: str = "account_id") -> DataFrame:
         """The rows of `df` whose `column` names a silver account."""
         return having_key(df, column, self.silver_account.select("account_id"))

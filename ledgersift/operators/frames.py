@@ -1,10 +1,20 @@
-"""Stacking, counting and ranking whole frames."""
+"""Making, stacking, counting and ranking whole frames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a frame. Unlike a frame made from a list, its size is known and it needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -12,9 +22,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_tagged(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Like `stack`, with each frame's name in a new first column."""
+    return stack(df.select(F.lit(name).alias(column), "*") for name, df in frames.items())
+
+
 def row_counts(tables: Mapping[str, DataFrame], name: str = "table_name", count: str = "row_count") -> DataFrame:
     """One row per table with its number of rows, also when that is zero."""
-    return stack(df.agg(F.lit(label).alias(name), F.count("*").alias(count)) for label, df in tables.items())
+    return stack_tagged({label: df.agg(F.count("*").alias(count)) for label, df in tables.items()}, name)
 
 
 def top(df: DataFrame, order: Sequence[Column | str], limit: int | None) -> DataFrame:

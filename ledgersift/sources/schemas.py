@@ -68,6 +68,9 @@ PRIMARY_KEYS = {
 }
 CORE_TABLES = tuple(PRIMARY_KEYS)
 
+# Columns other than the key in which no value may come twice.
+UNIQUE_COLUMNS = {"dim_customer": ("email",)}
+
 # Columns that may be null. All others are required.
 OPTIONAL_COLUMNS = {
     "dim_customer": ("phone",),
@@ -101,6 +104,7 @@ ALLOWED_VALUES = {
     "channel": ("online", "mobile", "atm", "branch", "pos"),
     "txn_type": ("payment", "transfer", "withdrawal", "deposit"),
 }
+POSITIVE_COLUMNS = ("amount",)
 
 # What a column holds when a delivery leaves it out.
 DEFAULTS = {

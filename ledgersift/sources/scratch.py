@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks inside its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="ledgersift-")
     if context.getCheckpointDir() is None:

@@ -71,11 +71,11 @@ class Table:
 
     def replace(self, df: DataFrame, label: str = "", partition_by: str | None = None) -> None:
         """Replace the table's rows and schema."""
-        path = self._next_path("full", label)
+        path = self.next_path("full", label)
         if partition_by is None:
             df.write.parquet(path)
             return
-        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        df.write.partitionBy(partition_by).parquet(path)
         if not any(name.startswith(f"{partition_by}=") for name in files.children(self.spark, path)):
             # Without rows there are no partitions, so one empty file has to hold the schema.
             df.limit(0).write.mode("append").parquet(path)
@@ -91,13 +91,21 @@ class Table:
         elif len(self._needed_versions()) > self.max_change_sets:
             self.replace(upsert(self.read_with_deleted(), changes, self.keys), label)
         else:
-            changes.write.parquet(self._next_path("changes", label))
+            changes.write.parquet(self.next_path("changes", label))
 
     def superseded(self) -> list[str]:
         """The folders that lie before the latest full copy and are only needed to read the past."""
         oldest_needed = self._needed_versions()[-1].number
         return [version.path for version in self._versions() if version.number < oldest_needed]
 
+    def next_path(self, kind: str, label: str) -> str:
+        """The folder for the next write, whose `kind` is "full" or "changes"."""
+        number = 1 + max((version.number for version in self._versions()), default=0)
+        name = f"{number:09d}-{kind}-{label}".removesuffix("-")
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"A label may only hold letters, digits, dots and dashes: {label!r}")
+        return f"{self.path}/{name}"
+
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, reversed(files.children(self.spark, self.path))))
         return [Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in matches]
@@ -113,10 +121,3 @@ class Table:
             if version.is_full:
                 return needed
         raise FileNotFoundError(f"{self.path} has no complete version" + (f" labelled {label}" if label else ""))
-
-    def _next_path(self, kind: str, label: str) -> str:
-        number = 1 + max((version.number for version in self._versions()), default=0)
-        name = f"{number:09d}-{kind}-{label}".removesuffix("-")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A label may only hold letters, digits, dots and dashes: {label!r}")
-        return f"{self.path}/{name}"

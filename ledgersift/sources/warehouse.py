@@ -31,12 +31,17 @@ class Warehouse:
     """The stored tables under one root. Tables of no layer, such as alerts, lie in `outputs`.
 
     `layer_folders` moves single layers elsewhere, for example to keep raw data in its own bucket.
+    `by_date` partitions silver transactions by date. That costs one more shuffle when they are written,
+    and spares readers of a few days the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layer_folders: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, layer_folders: Mapping[str, str] | None = None, by_date: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layer_folders = dict(layer_folders or {})
+        self.by_date = by_date
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Self:
@@ -50,7 +55,10 @@ class Warehouse:
 
     def table(self, name: str, keys: Sequence[str] = ()) -> Table:
         """The table `name`, whether or not it has been written yet."""
-        return Table(self.spark, self.path(name), keys or GRAPH_KEYS.get(name, ()))
+        if name in GRAPH_KEYS:
+            # The graph is read far more often than it is loaded, so each load writes it out in full.
+            return Table(self.spark, self.path(name), GRAPH_KEYS[name], max_change_sets=0)
+        return Table(self.spark, self.path(name), keys)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table `name`."""
@@ -62,6 +70,8 @@ class Warehouse:
 
     def store(self, name: str, df: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Replace the table `name` with `df` and return what was stored."""
+        if self.by_date and name == "silver_transaction":
+            df, partition_by = df.hint("rebalance", "txn_date"), "txn_date"
         table = self.table(name)
         table.replace(df, label, partition_by)
         return table.read()

@@ -1,6 +1,7 @@
 """Plain SQL that states what the queries return, for checking them with DuckDB.
 
-Each package keeps its statements in a `sql` folder. A statement may read another by name.
+Each package keeps its statements in a `sql` folder. A statement may read another by name. It may
+also write `{name}` to take in another's text, which then sees the names that the outer one defines.
 """
 
 import re
@@ -8,11 +9,13 @@ from functools import cache
 from pathlib import Path
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_INCLUDE = re.compile(r"\{([a-z]\w+)\}")
 
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {name: _INCLUDE.sub(lambda match: files[match[1]], text) for name, text in files.items()}
 
 
 def names() -> list[str]:
