@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("sources", "layers", "quality", "plans", "graph", "detectors", "reports")
+PACKAGES = ("sources", "layers", "quality", "plans", "graph", "detectors", "reports", "models", "questions")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

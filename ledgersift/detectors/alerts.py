@@ -7,7 +7,6 @@ from ledgersift.detectors import accounts, bursts
 from ledgersift.graph import cycles, patterns
 from ledgersift.ledger import Ledger
 from ledgersift.operators.frames import stack
-from ledgersift.sources.scratch import materialize
 
 # The patterns, named as investigators name them in `flag_reason`.
 PATTERNS = (
@@ -69,7 +68,7 @@ def detector_scorecard(alerts: DataFrame, txns: DataFrame) -> DataFrame:
 
 def _detect(ledger: Ledger) -> dict[str, DataFrame]:
     """Per pattern, a one-column frame of the accounts that match it, perhaps with repeats."""
-    edges = materialize(ledger.graph_transfer_edges)
+    edges = ledger.reusable_edges()
     large = ledger.posted(F.col("amount") >= accounts.LARGE_FOR_A_NEW_ACCOUNT)
     sizeable = ledger.transactions(F.col("amount") >= accounts.LARGE_FOR_A_CORRIDOR)
     return {

@@ -131,6 +131,11 @@ class Ledger:
         tables = gold.gold_tables(txns, self.silver_customer, self.silver_account, self.silver_merchant, self.as_of)
         return Warehouse.at(txns.sparkSession, None).store_all(tables)
 
+    def reusable_edges(self) -> DataFrame:
+        """The transfer edges for a job that reads them repeatedly: derived once, unless stored."""
+        edges = self.graph_transfer_edges
+        return edges if self.has_stored("graph_transfer_edges") else materialize(edges)
+
     def of_known_accounts(self, df: DataFrame, column: str = "account_id") -> DataFrame:
         """The rows of `df` whose `column` names a silver account."""
         return having_key(df, column, self.silver_account.select("account_id"))

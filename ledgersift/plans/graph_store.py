@@ -9,6 +9,7 @@ from ledgersift.graph import cycles, links, model, patterns
 from ledgersift.ledger import Ledger
 from ledgersift.operators.cleaning import dedup_by_key
 from ledgersift.operators.frames import literal_frame
+from ledgersift.operators.parallel import side_by_side
 from ledgersift.sources.scratch import materialize
 from ledgersift.sources.tables import Table
 from ledgersift.sources.warehouse import Warehouse
@@ -36,12 +37,12 @@ def load_graph(gold_tables: Mapping[str, DataFrame], warehouse: Warehouse, label
         (accounts, model.graph_account_nodes(gold_tables["gold_account_features"])),
         (merchants, model.graph_merchant_nodes(gold_tables["gold_merchant_risk"])),
     ]
-    warehouse.for_each(lambda load: upsert_nodes(*load, label), nodes)
+    side_by_side(warehouse.spark, lambda load: upsert_nodes(*load, label), nodes)
     edges = [
         (owns, model.graph_owns_edges(gold_tables["gold_account_features"]), customers, accounts),
         (transfers, model.graph_transfer_edges(gold_tables["gold_transaction_pairs"]), accounts, accounts),
     ]
-    warehouse.for_each(lambda load: upsert_edges(*load, label), edges)
+    side_by_side(warehouse.spark, lambda load: upsert_edges(*load, label), edges)
 
 
 def pattern_report(graph: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -67,7 +68,7 @@ def pattern_report(graph: Mapping[str, DataFrame], warehouse: Warehouse) -> Data
 
     sizes = patterns.graph_node_counts(graph).union(patterns.graph_edge_counts(graph))
     logger.info("Searching a graph of %s", dict(sizes.collect()))
-    rows = warehouse.for_each(deliver, searches)
+    rows = side_by_side(warehouse.spark, deliver, searches)
     return literal_frame(warehouse.spark, rows, "query_name string, match_count bigint, reported_rows bigint")
 
 

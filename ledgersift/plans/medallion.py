@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgersift.graph import model
 from ledgersift.layers import bronze, gold, silver
 from ledgersift.operators.frames import literal_frame, stack_tagged
+from ledgersift.operators.parallel import side_by_side
 from ledgersift.plans import graph_store
 from ledgersift.plans.history import version_label
 from ledgersift.reports import rankings, summaries
@@ -171,7 +172,7 @@ def _report(
     warehouse: Warehouse, layer: str, label: str, stored: Mapping[str, DataFrame], previews: Mapping[str, DataFrame]
 ) -> LayerReport:
     few_rows = [summaries.layer_row_counts(stored), *previews.values()]
-    counted, *shown = warehouse.for_each(lambda df: df.collect(), few_rows)
+    counted, *shown = side_by_side(warehouse.spark, lambda df: df.collect(), few_rows)
     counts = dict(counted)
     logger.info("Stored the %s layer of %s: %s", layer, label, counts)
     sizes = {name: counts[name] for name in stored}

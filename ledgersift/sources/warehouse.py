@@ -1,12 +1,11 @@
 """The layout of everything that the jobs store: `<root>/<layer>/<table>`."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.operators.parallel import side_by_side
 from ledgersift.sources import scratch
 from ledgersift.sources.schemas import CORE_TABLES
 from ledgersift.sources.tables import Table
@@ -66,7 +65,7 @@ class Warehouse:
 
     def read_layer(self, layer: str) -> dict[str, DataFrame]:
         """The tables of one layer, by name."""
-        return dict(zip(LAYERS[layer], self.for_each(self.read, LAYERS[layer]), strict=True))
+        return dict(zip(LAYERS[layer], side_by_side(self.spark, self.read, LAYERS[layer]), strict=True))
 
     def store(self, name: str, df: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Replace the table `name` with `df` and return what was stored."""
@@ -78,10 +77,5 @@ class Warehouse:
 
     def store_all(self, tables: Mapping[str, DataFrame], label: str = "") -> dict[str, DataFrame]:
         """Replace several independent tables side by side and return what was stored."""
-        return dict(zip(tables, self.for_each(lambda name: self.store(name, tables[name], label), tables), strict=True))
-
-    def for_each[T, R](self, job: Callable[[T], R], items: Iterable[T], at_once: int = 8) -> list[R]:
-        """Submit one Spark job per item together, so that a small table doesn't leave the cluster idle."""
-        with ThreadPoolExecutor(at_once) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(job), item) for item in items]
-            return [future.result() for future in running]
+        stored = side_by_side(self.spark, lambda name: self.store(name, tables[name], label), tables)
+        return dict(zip(tables, stored, strict=True))
