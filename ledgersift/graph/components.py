@@ -133,11 +133,12 @@ def _chunk_leaders(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def task(batches):
         chunk, held = [], 0
         for batch in batches:
-            chunk.append(batch)
-            held += batch.num_rows
-            if held >= chunk_edges:
-                yield leaders(chunk)
-                chunk, held = [], 0
+            for start in range(0, batch.num_rows, chunk_edges):
+                chunk.append(batch.slice(start, chunk_edges))
+                held += chunk[-1].num_rows
+                if held >= chunk_edges:
+                    yield leaders(chunk)
+                    chunk, held = [], 0
         if held:
             yield leaders(chunk)
 

@@ -52,32 +52,36 @@ def screen_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> Da
     return conform_messages(messages).withColumn("set_aside", reason)
 
 
-def stream_set_aside(screened: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the unusable and late ones of the `screen_messages` to the Parquet folder `SET_ASIDE`."""
-    unusable = screened.where(F.col("set_aside").isNotNull())
+def stream_set_aside(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, max_delay: timedelta = MAX_DELAY
+) -> StreamingQuery:
+    """Append the feed's unusable and late messages to the Parquet folder `SET_ASIDE`."""
+    unusable = screen_messages(feed, max_delay).where(F.col("set_aside").isNotNull())
     writer = unusable.select("message_id", "enqueued_at", "payload", "set_aside").writeStream.format("parquet")
     return start(writer.option("path", warehouse.path(SET_ASIDE)), warehouse, SET_ASIDE, every)
 
 
 def stream_velocity_alerts(
-    screened: DataFrame,
+    feed: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
     window: str = "1 hour",
     slide: str = "5 minutes",
     more_than: int = 10,
-    watermark: str = "3 hours",
+    max_delay: timedelta = MAX_DELAY,
+    disorder: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Alert on each account and sliding window with too many distinct transactions among `screen_messages`.
+    """Alert on each account and sliding window with too many distinct transactions among the usable messages.
 
-    An alert is raised as soon as the count passes the limit, and revised while it grows. State is
-    dropped behind the `watermark`, which has to cover the screening's `max_delay` plus however far the
-    bus may deliver out of order.
+    An alert is raised as soon as the count passes the limit, and revised while it grows. A window's
+    state is dropped once no on-time message can reach it any more, given that the bus delivers
+    messages at most `disorder` out of the order in which it took them.
     """
     alerts = live_table(warehouse, "live_velocity_alerts")
     counts = (
-        screened.where(F.col("set_aside").isNull())
-        .withWatermark("txn_timestamp", watermark)
+        screen_messages(feed, max_delay)
+        .where(F.col("set_aside").isNull())
+        .withWatermark("txn_timestamp", f"{micros(max_delay + disorder)} microseconds")
         .select(F.col("from_account_id").alias("account_id"), F.window("txn_timestamp", window, slide), "txn_id")
         .distinct()
         .groupBy("account_id", "window")

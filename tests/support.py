@@ -10,10 +10,10 @@ from ledgersift.sources.schemas import COLUMNS
 
 
 @contextmanager
-def settings(spark, values):
+def settings(spark, changes):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -34,7 +34,18 @@ def duck(folder):
 
 def tuples(df, *columns):
     """The rows of `df` as tuples, in a fixed order."""
-    return sorted(map(tuple, df.select(*columns or ["*"]).collect()), key=_nulls_first)
+    table = df.select(*columns or ["*"]).toArrow()
+    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_nulls_first)
+
+
+def values(df, column):
+    """The values of one column, in a fixed order."""
+    return [value for (value,) in tuples(df, column)]
+
+
+def mapping(df, key, value):
+    """One column's value for each value of another."""
+    return dict(tuples(df, key, value))
 
 
 def assert_matches_sql(df, sql, folder):
@@ -52,8 +63,8 @@ def _sorted_rows(table):
     return sorted(table.to_pylist(), key=lambda row: _nulls_first(row[name] for name in exact))
 
 
-def _nulls_first(values):
-    return [(value is not None, value) for value in values]
+def _nulls_first(row):
+    return [(value is not None, value) for value in row]
 
 
 def _same(column, got, wanted):
