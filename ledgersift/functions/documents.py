@@ -18,11 +18,16 @@ def parse_document(text: Column, schema: str) -> Column:
     The text is parsed inside an envelope that ends with its own hash. The parser only gets as far as
     the hash if the text is complete and nothing trails it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    envelope = F.from_json(sealed, f"body array<{schema}>, seal bigint", _STRICT)
-    intact = F.filter(F.array(envelope), lambda parsed: (parsed["seal"] == seal) & (F.size(parsed["body"]) == 1))
-    return F.get(F.get(intact, 0)["body"], 0)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"body":['), text, F.lit('],"'), seal, F.lit('":[]}'))
+    envelope = F.map_entries(F.from_json(sealed, f"map<string, array<{schema}>>", _STRICT))
+
+    def body(entries: Column) -> Column:
+        values = F.get(entries, 0)["value"]
+        return F.when((F.get(entries, 1)["key"] == seal) & (F.size(values) == 1), F.get(values, 0))
+
+    # Passing the envelope through a function of one element makes sure that it is parsed only once.
+    return F.transform(F.array(envelope), body)[0]
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
