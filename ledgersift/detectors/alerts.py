@@ -73,7 +73,7 @@ def _detect(ledger: Ledger) -> dict[str, DataFrame]:
     sizeable = ledger.transactions(F.col("amount") >= accounts.LARGE_FOR_A_CORRIDOR)
     return {
         "circular_ring": cycles.cycles(edges, [3, 4, 5]).select(F.explode("accounts")),
-        "velocity_spike": bursts.velocity_spikes(ledger.posted()).select("account_id"),
+        "velocity_spike": bursts.velocity_spikes(ledger.posted(), superset=ledger.unchecked()).select("account_id"),
         "structuring": bursts.structuring(ledger.posted(bursts.STRUCTURING.applies())).select("account_id"),
         "new_account_exploitation": accounts.new_account_abuse(large, ledger.silver_account).select("account_id"),
         "high_velocity_pair": patterns.high_velocity_pairs(edges, limit=None).select("from_account"),

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import MONEY_SUM, money_sum
-from ledgersift.functions.times import HOUR, WEEK, micros
+from ledgersift.functions.times import HOUR, WEEK, micros, period_index
 from ledgersift.operators import windows
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import having_key, lookup
 from ledgersift.sources.scratch import materialize
 
 
@@ -30,9 +30,20 @@ class StructuringRule:
 STRUCTURING = StructuringRule()
 
 
-def velocity_spikes(txns: DataFrame, span: timedelta = HOUR, more_than: int = 10) -> DataFrame:
-    """Accounts that sent more than `more_than` transactions within `span`, with their peak and first alert."""
-    counts = windows.trailing_window(_by_sender(txns), ["account_id"], "txn_timestamp", span, sent=windows.row_count())
+def velocity_spikes(
+    txns: DataFrame, span: timedelta = HOUR, more_than: int = 10, superset: DataFrame | None = None
+) -> DataFrame:
+    """Accounts that sent more than `more_than` transactions within `span`, with their peak and first alert.
+
+    A window covers two blocks of length `span` at most, so one of them holds over half of a spike. A
+    plain count per block rules out nearly every account before any window is computed. It may be
+    taken from a `superset` of the transactions, if there is one that is cheaper to read.
+    """
+    screened = _by_sender(txns if superset is None else superset)
+    per_block = screened.groupBy("account_id", period_index("txn_timestamp", span)).count()
+    busy = materialize(per_block.where(2 * F.col("count") > more_than).select("account_id").distinct())
+    candidates = having_key(_by_sender(txns), "account_id", busy)
+    counts = windows.trailing_window(candidates, ["account_id"], "txn_timestamp", span, sent=windows.row_count())
     return (
         counts.where(F.col("sent") > more_than)
         .groupBy("account_id")

@@ -15,7 +15,7 @@ from ledgersift.sources.warehouse import Warehouse
 def velocity_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that sent more than ten transactions within an hour."""
     ledger = Ledger.open(spark, folder)
-    return ledger.of_known_accounts(bursts.velocity_spikes(ledger.posted()))
+    return ledger.of_known_accounts(bursts.velocity_spikes(ledger.posted(), superset=ledger.unchecked()))
 
 
 def structuring(spark: SparkSession, folder: str) -> DataFrame:

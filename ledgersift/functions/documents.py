@@ -6,43 +6,42 @@ values of any type into text. Messages that are only nearly right should not pas
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """`text` as a value of the type `schema`, or null unless all of it is one JSON value of that shape.
+def with_document(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add `text` parsed as the type `schema`; null unless all of it is one JSON value of that shape.
 
-    The text is parsed inside an envelope that ends with its own hash. The parser only gets as far as
-    the hash if the text is complete and nothing trails it.
+    The text is parsed inside an envelope that ends with its own hash. The parser only finds the hash
+    in its place if the text is complete and nothing trails it.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"body":['), text, F.lit('],"'), seal, F.lit('":[]}'))
-    envelope = F.map_entries(F.from_json(sealed, f"map<string, array<{schema}>>", _STRICT))
+    seal = F.col("_seal")
+    sealed = F.concat(F.lit('{"body":['), "_text", F.lit('],"'), seal, F.lit('":[]}'))
+    entries = F.map_entries(F.from_json(sealed, f"map<string, array<{schema}>>", _STRICT))
+    prepared = df.withColumn("_text", text).withColumn("_seal", F.xxhash64("_text").cast("string"))
+    # Spark copies a projection into every filter on its result, but not a generator: the text is parsed once.
+    parsed = prepared.withColumn("_entries", F.explode(F.array(entries)))
+    values = F.get("_entries", 0)["value"]
+    is_whole = (F.get("_entries", 1)["key"] == seal) & (F.size(values) == 1)
+    return parsed.withColumn(name, F.when(is_whole, F.get(values, 0))).drop("_text", "_seal", "_entries")
 
-    def body(entries: Column) -> Column:
-        values = F.get(entries, 0)["value"]
-        return F.when((F.get(entries, 1)["key"] == seal) & (F.size(values) == 1), F.get(values, 0))
 
-    # Passing the envelope through a function of one element makes sure that it is parsed only once.
-    return F.transform(F.array(envelope), body)[0]
-
-
-def parse_object(text: Column, keys: Iterable[str]) -> Column:
-    """The `keys` of a JSON object as variants, or null if `text` is no object.
+def with_object(df: DataFrame, name: str, text: Column, keys: Iterable[str]) -> DataFrame:
+    """Add a struct with the `keys` of the JSON object in `text` as variants; null if it is no object.
 
     An absent key gives a SQL null, whereas an explicit null gives a variant that holds null.
     """
-    return parse_document(text, "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">")
+    return with_document(df, name, text, "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">")
 
 
-def kind_of(variant: Column) -> Column:
-    """The SQL type of the value in a variant, such as STRING, BOOLEAN or DECIMAL(4,2)."""
-    return F.schema_of_variant(variant)
+def string_value(variant: Column) -> Column:
+    """The decoded text of a JSON string, which is the only JSON value that converts to bytes; else null."""
+    return variant.try_cast("binary").cast("string")
 
 
-def string_value(variant: Column) -> Column:
-    """The decoded text of a JSON string; null for any other value."""
-    return F.when(kind_of(variant) == "STRING", variant.cast("string"))
+def boolean_value(variant: Column) -> Column:
+    """A JSON true or false; null for any other value."""
+    return F.when(string_value(variant).isNull() & variant.cast("string").isin("true", "false"), variant.cast("boolean"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgersift.graph.components import compose_labels, connected_components, name_groups
 from ledgersift.graph.model import undirected, without_self_loops
 from ledgersift.graph.network import Network, relabel
+from ledgersift.operators.joins import lookup
 from ledgersift.sources.scratch import materialize, materialize_counted
 
 
@@ -35,19 +36,15 @@ def transfer_communities(network: Network, min_gain: float = 0.02) -> DataFrame:
 def _merge_best_neighbours(links: DataFrame, volume: int) -> DataFrame:
     """Map each community to the smallest one that it is tied to by best-neighbour picks."""
     degrees = links.groupBy("src").agg(F.sum("weight").cast("double"))
+    offers = without_self_loops(links)
+    for end, other in (("src", "dst"), ("dst", "src")):
+        offers = lookup(offers, degrees.toDF(end, f"{end}_degree"), end, spread_by=other, profile=links)
     gain = F.col("weight") - F.col("src_degree") * F.col("dst_degree") / volume
-    tiebreak = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
-    picks = (
-        without_self_loops(links)
-        .join(degrees.toDF("src", "src_degree"), "src")
-        .join(degrees.toDF("dst", "dst_degree"), "dst")
-        .where(gain > 0)
-        .groupBy("src")
-        .agg(F.max_by("dst", F.struct(gain, tiebreak, "dst")).alias("dst"))
-    )
-    members = connected_components(picks)
+    preference = F.struct(gain, F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")), "dst")
+    members = connected_components(offers.where(gain > 0).groupBy("src").agg(F.max_by("dst", preference).alias("dst")))
     smallest = members.groupBy("component").agg(F.min("vertex").alias("smallest"))
-    everyone = degrees.selectExpr("src AS vertex").join(members.join(smallest, "component"), "vertex", "left")
+    merged = lookup(members, smallest, "component", spread_by="vertex")
+    everyone = degrees.selectExpr("src AS vertex").join(merged, "vertex", "left")
     return materialize(everyone.select("vertex", F.coalesce("smallest", "vertex").alias("component")))
 
 

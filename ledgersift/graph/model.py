@@ -54,13 +54,10 @@ def graph_owns_edges(accounts: DataFrame) -> DataFrame:
     return accounts.selectExpr("customer_id AS src", "account_id AS dst", "account_type", "status")
 
 
-def graph_transfer_edges(pairs: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
-    """One edge per account pair. Given `accounts`, pairs with an end outside them are left out."""
+def graph_transfer_edges(pairs: DataFrame, senders: DataFrame | None = None) -> DataFrame:
+    """One edge per account pair. Given the sending accounts, pairs whose recipient is none of them are left out."""
     edges = decimals_to_doubles(pairs.withColumnsRenamed({"from_account_id": "src", "to_account_id": "dst"}))
-    if accounts is None:
-        return edges
-    keys = accounts.select("account_id")
-    return with_both_ends(edges, keys, keys)
+    return edges if senders is None else having_key(edges, "dst", senders.select("account_id"))
 
 
 def with_both_ends(edges: DataFrame, src_keys: DataFrame, dst_keys: DataFrame) -> DataFrame:

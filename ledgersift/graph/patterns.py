@@ -49,13 +49,17 @@ def cross_border_flows(transfers: DataFrame, owners: DataFrame, limit: int | Non
 def multi_account_customers(
     owns: DataFrame, customers: DataFrame, min_accounts: int = 3, limit: int | None = 20
 ) -> DataFrame:
-    """The customers with the most sending accounts, across which they could split funds."""
-    holdings = owns.groupBy(F.col("src").alias("customer_id")).agg(
-        F.count("*").alias("acct_count"), F.sort_array(F.collect_list("dst")).alias("account_ids")
-    )
+    """The customers with the most sending accounts, across which they could split funds.
+
+    Customers are ranked on counts, and accounts are listed for the reported ones only.
+    """
+    held = owns.selectExpr("src AS customer_id", "dst AS account_id")
+    counts = held.groupBy("customer_id").agg(F.count("*").alias("acct_count"))
     holders = customers.selectExpr("customer_id", "name AS customer_name", "risk_score", "pct_flagged")
-    matches = holders.join(holdings.where(F.col("acct_count") >= min_accounts), "customer_id")
-    return top(matches, [F.desc("acct_count"), F.desc("pct_flagged"), "customer_id"], limit)
+    order = [F.desc("acct_count"), F.desc("pct_flagged"), "customer_id"]
+    reported = top(holders.join(counts.where(F.col("acct_count") >= min_accounts), "customer_id"), order, limit)
+    account_ids = F.sort_array(F.collect_list("account_id")).alias("account_ids")
+    return top(reported.join(held, "customer_id").groupBy(reported.columns).agg(account_ids), order, limit)
 
 
 def intermediary_hubs(transfers: DataFrame, min_in: int = 3, min_out: int = 3, limit: int | None = 20) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgersift.graph.model import both_directions, undirected, without_self_loops
 from ledgersift.graph.network import Network
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import fan_out_join, shuffle_partitions
+from ledgersift.operators.joins import fan_out_join, lookup, salted_join, shuffle_partitions, slices_per_key
 from ledgersift.sources.scratch import materialize
 
 # Hubs are bits of one long. Any further hubs are walked through like ordinary accounts.
@@ -59,8 +59,10 @@ def approx_neighbourhood_sizes(network: Network, hops: int = 3, precision: int =
     neighbours = links.groupBy("src").agg(F.count("*").alias("neighbour_count"))
     closed = stack([links, neighbours.selectExpr("src", "src AS dst")])
     balls = closed.groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("ball"))
+    slices = slices_per_key(links, "dst")
     for _ in range(hops - 1):
-        balls = closed.join(balls.toDF("dst", "ball"), "dst").groupBy("src").agg(F.hll_union_agg("ball").alias("ball"))
+        offered = salted_join(closed, balls.toDF("dst", "ball"), "dst", spread_by="src", slices=slices)
+        balls = offered.groupBy("src").agg(F.hll_union_agg("ball").alias("ball"))
     reach = F.greatest(F.hll_sketch_estimate("ball") - 1, "neighbour_count").alias("approx_reach")
     sizes = balls.join(neighbours, "src").select(F.col("src").alias("vertex"), "neighbour_count", reach)
     return network.named(sizes).fillna(0)
@@ -87,7 +89,7 @@ def _hub_masks(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Per vertex, the hubs that are one edge away (`near`) and up to two away (`far`), as bit sets."""
     place = F.array_position(F.lit(hubs).cast("array<long>"), F.col("dst")).cast("int") - 1
     near = links.where(F.col("dst").isin(hubs)).groupBy("src").agg(F.bit_or(_bit(place)).alias("near"))
-    second = links.join(near.toDF("dst", "second"), "dst").select("src", "second")
+    second = lookup(links, near.toDF("dst", "second"), "dst", spread_by="src").select("src", "second")
     own, beyond = (F.coalesce(F.bit_or(name), F.lit(0)) for name in ("near", "second"))
     return (
         stack([near, second])
@@ -110,14 +112,13 @@ def _reach_through_hubs(masks: DataFrame) -> DataFrame:
     bits = F.transform(F.sequence(F.lit(0), F.lit(_MAX_HUBS - 1)), _bit)
     by_hub = classes.withColumn("hub", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col("far")) != 0)))
     own = by_hub.drop("members").withColumn("class", F.xxhash64("near", "far"))
-    met = fan_out_join(own, by_hub.toDF("other_near", "other_far", "members", "hub"), ["hub"], spread_by="class")
+    met = fan_out_join(own, by_hub.toDF("other_near", "other_far", "members", "hub"), "hub", spread_by="class")
     # Two classes meet once for every hub they share; only the lowest hub that joins them counts.
     first = met.where(F.col("hub") == _joining_hubs().bitwiseAND(-_joining_hubs()))
-    reached = first.groupBy("near", "far").agg(F.sum("members").alias("reached"))
+    reached = first.groupBy(F.struct("near", "far").alias("class")).agg(F.sum("members").alias("reached"))
     others = F.coalesce("reached", F.lit(0)) - (F.col("near") != 0).cast("int")
-    return masks.join(reached, ["near", "far"], "left").select(
-        F.col("vertex").alias("src"), "returns", others.alias("others")
-    )
+    members = lookup(masks.withColumn("class", F.struct("near", "far")), reached, "class", "left", spread_by="vertex")
+    return members.select(F.col("vertex").alias("src"), "returns", others.alias("others"))
 
 
 def _joining_hubs() -> Column:

@@ -12,6 +12,7 @@ from ledgersift.operators.joins import lookup
 from ledgersift.sources.schemas import ALLOWED_VALUES
 
 REQUIRED_CUSTOMER_FIELDS = ("name", "email", "country")
+PAYEE_IDS = ("to_account_id", "merchant_id")
 
 # Each amount bucket with its exclusive upper bound. Larger amounts are "xlarge".
 AMOUNT_BUCKETS = {"micro": 50, "small": 500, "medium": 5_000, "large": 10_000}
@@ -88,8 +89,13 @@ def silver_transaction(raw: DataFrame, accounts: DataFrame, merchants: DataFrame
 
 
 def valid_transactions(raw: DataFrame) -> DataFrame:
-    """One copy of each transaction with a positive amount. Senders are not checked yet."""
-    return cleaning.dedup_by_key(cleaning.filter_positive_amount(drop_lineage(raw)), ["txn_id"])
+    """One copy of each transaction with a positive amount. Senders are not checked yet.
+
+    Copies agree in every column. Grouping by all the ids leaves no text to aggregate in most jobs,
+    and Spark then finds the copies by hashing instead of sorting.
+    """
+    ids = [name for name in ("txn_id", "from_account_id", *PAYEE_IDS) if name in raw.columns]
+    return cleaning.dedup_by_key(cleaning.filter_positive_amount(drop_lineage(raw)), ids)
 
 
 def enrich_transactions(

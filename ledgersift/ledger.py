@@ -13,7 +13,7 @@ from ledgersift.graph.network import Network
 from ledgersift.layers import gold, silver
 from ledgersift.layers.bronze import drop_lineage
 from ledgersift.operators.cleaning import filter_positive_amount
-from ledgersift.operators.joins import having_key
+from ledgersift.operators.joins import having_key, is_small
 from ledgersift.sources.extracts import read_extract
 from ledgersift.sources.schemas import CORE_TABLES
 from ledgersift.sources.scratch import materialize
@@ -112,11 +112,19 @@ class Ledger:
         return self._transactions(where, lambda raw: silver.join_sender(_posted(raw), self.silver_account, raw))
 
     def posted(self, where: Column | None = None) -> DataFrame:
-        """Valid transactions with their time parts, joined to nothing, so unknown senders may remain.
+        """Valid transactions without their payees, joined to nothing, so unknown senders may remain.
 
         For work per sending account: it is cheaper to pass the result through `of_known_accounts`.
         """
-        return self._transactions(where, _posted)
+        return self._transactions(where, lambda raw: _posted(raw.drop(*silver.PAYEE_IDS)))
+
+    def transfers(self, where: Column | None = None) -> DataFrame:
+        """Like `posted`, for the transactions that name a recipient, and with it."""
+        return self._transactions(where, _posted).where(gold.has_recipient())
+
+    def unchecked(self) -> DataFrame:
+        """The cheapest frame that holds every silver transaction, perhaps among copies and invalid rows."""
+        return self._transactions(None, lambda raw: raw)
 
     def reusable_transactions(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Some columns of `transactions` for a job that reads them repeatedly: derived once, unless stored."""
@@ -153,7 +161,7 @@ class Ledger:
     @_table
     def gold_transaction_pairs(self) -> DataFrame:
         """Money moved per ordered pair of accounts."""
-        pairs = gold.gold_transaction_pairs(self.posted(gold.has_recipient()))
+        pairs = gold.gold_transaction_pairs(self.transfers())
         return self.of_known_accounts(pairs, "from_account_id")
 
     @_table
@@ -189,11 +197,13 @@ class Ledger:
     @cached_property
     def sending_accounts(self) -> DataFrame:
         """The accounts that are graph nodes, with owner, type and status but without their features."""
-        accounts = self.stored("graph_account_nodes")
-        if accounts is None:
-            senders = filter_positive_amount(self.source("fact_transaction")).select("from_account_id").distinct()
-            accounts = having_key(self.silver_account, "account_id", senders)
-        return accounts.select("account_id", "customer_id", "account_type", "status")
+        columns = ["account_id", "customer_id", "account_type", "status"]
+        if self.has_stored("graph_account_nodes"):
+            return self.graph_account_nodes.select(columns)
+        senders = filter_positive_amount(self.unchecked()).select("from_account_id").distinct()
+        accounts = having_key(self.silver_account.select(columns), "account_id", senders)
+        # Spark only splits a hub's side of a shuffled join if the other side is shuffled afresh too.
+        return accounts if is_small(accounts) else materialize(accounts)
 
     @cached_property
     def account_owners(self) -> DataFrame:
@@ -204,7 +214,7 @@ class Ledger:
         """The transfer graph with numbered accounts and the given edge properties, ready for iteration."""
         edges = self.stored("graph_transfer_edges")
         if edges is None:
-            edges = model.graph_transfer_edges(gold.gold_transaction_pairs(self.posted(gold.has_recipient())))
+            edges = model.graph_transfer_edges(gold.gold_transaction_pairs(self.transfers()))
         return Network.of(self.sending_accounts, edges.select("src", "dst", *properties))
 
     def _transactions(self, where: Column | None, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:

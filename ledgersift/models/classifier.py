@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.sources.scratch import materialize, new_folder
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -37,8 +39,11 @@ class Classifier:
         """Learn `label` from the `features` columns; text and booleans count as categories.
 
         `shrinkage` is the precision of a Gaussian prior on each weight, so it fades as examples grow.
+        Equal examples are folded into one weighted row first. With categorical features, the passes of
+        the optimiser then cost about the same however many examples there are.
         """
-        counts = dict(examples.groupBy(label).count().collect())
+        weighted = materialize(examples.groupBy(*features, label).agg(F.count("*").alias("_weight")))
+        counts = dict(weighted.groupBy(label).sum("_weight").collect())
         classes = sorted(counts)
         hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=width)
         if len(classes) < 2:
@@ -46,12 +51,16 @@ class Classifier:
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="_class",
+            weightCol="_weight",
             regParam=shrinkage / sum(counts.values()),
             standardization=False,
             maxIter=iterations,
         )
-        numbered = examples.withColumn("_class", F.array_position(F.lit(classes), F.col(label)) - 1)
-        return cls(classes, hasher, regression.fit(hasher.transform(numbered)))
+        numbered = weighted.withColumn("_class", F.array_position(F.lit(classes), F.col(label)) - 1)
+        # A freshly fitted model refers to its session, which cannot always be sent to executors. A saved one doesn't.
+        path = new_folder(examples.sparkSession, "model")
+        regression.fit(hasher.transform(numbered)).save(path)
+        return cls(classes, hasher, LogisticRegressionModel.load(path))
 
     def probability_of(self, rows: DataFrame, outcome: object, name: str) -> DataFrame:
         """Add the column `name` with each row's probability of having the label `outcome`."""

@@ -32,7 +32,7 @@ def score_customers(
     txns: DataFrame, customers: DataFrame, training_cutoff: datetime, cutoff: datetime, until: datetime
 ) -> DataFrame:
     """Learn who was flagged between the two cut-offs, and score who will be from `cutoff` to `until`."""
-    examples = materialize(customer_features.customer_examples(txns, customers, training_cutoff, cutoff))
+    examples = customer_features.customer_examples(txns, customers, training_cutoff, cutoff)
     model = Classifier.fit(examples, customer_features.FEATURES, "flagged_next_month")
     current = customer_features.customer_examples(txns, customers, cutoff, until)
     return model.probability_of(current, True, "score").select("customer_id", "flagged_next_month", "score")

@@ -7,25 +7,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.detectors.bursts import STRUCTURING
-from ledgersift.functions.times import DAY, HOUR, micros
+from ledgersift.functions.times import HOUR, period_index
 from ledgersift.layers import gold
-from ledgersift.operators import windows
-from ledgersift.operators.joins import lookup
 
 # The columns of silver transactions that the features are computed from.
 INPUT_COLUMNS = (
-    "txn_id from_account_id to_account_id amount txn_timestamp txn_date hour_of_day channel txn_type amount_bucket"
-    " from_country merchant_country merchant_risk_tier is_flagged flag_reason"
+    "txn_id from_account_id amount txn_timestamp hour_of_day channel txn_type amount_bucket from_country"
+    " merchant_country merchant_risk_tier is_flagged flag_reason"
 ).split()
 
 _SENDER = "from_account_id"
+_SIZEABLE = 500
+_NEW_FOR_HOURS = 48
 
 
 def feature_columns() -> dict[str, Column]:
     """Each feature as a category over `with_history`. Combining columns lets a linear model see interactions."""
-    size, kind = F.col("amount_bucket"), _combined("txn_type", "channel")
-    magnitude, pace = _band(F.col("amount")), _band(F.col("last_hour"))
-    age = _band(F.col("account_age_hours") / 48)
+    size, is_sizeable, magnitude = F.col("amount_bucket"), F.col("amount") >= _SIZEABLE, _band(F.col("amount"))
+    kind, is_repeat = _combined("txn_type", "channel"), F.col("just_now") > 1
     return {
         "kind_and_size": _combined(kind, size),
         "kind_and_magnitude": _combined(kind, magnitude),
@@ -33,14 +32,13 @@ def feature_columns() -> dict[str, Column]:
         "just_under_threshold": STRUCTURING.applies(),
         "night_and_size": _combined(gold.is_night(), size),
         "merchant_tier_and_size": _combined("merchant_risk_tier", size),
-        "destination": _combined("merchant_country", F.col("amount") >= 500),
-        "corridor": _combined("from_country", "merchant_risk_tier", F.col("amount") >= 500),
-        "account_age": age,
-        "newness_and_size": _combined(F.col("account_age_hours") <= 48, size),
-        "pace": pace,
-        "pace_against_habit": _combined(F.col("last_hour") > 1, _band(F.col("last_week") / 8)),
-        "pace_and_kind": _combined(F.col("last_hour") > 1, kind, size),
-        "pair_pace_and_size": _combined(_band(F.col("pair_last_day")), size),
+        "destination": F.when(is_sizeable, F.col("merchant_country")),
+        "corridor": F.when(is_sizeable, _combined("from_country", "merchant_risk_tier")),
+        "newness_and_size": _combined(F.col("account_age_hours") <= _NEW_FOR_HOURS, size),
+        "pace": _band(F.col("just_now")),
+        "pace_against_habit": _combined(is_repeat, _band(F.col("last_week") / 8)),
+        "pace_and_kind": _combined(is_repeat, kind, size),
+        "transfer_run": _combined(_band(F.col("sizeable_transfers_last_day")), "txn_type", size),
     }
 
 
@@ -51,22 +49,28 @@ def transaction_features(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def with_history(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the sender's age, and its transactions in the last hour, the last week and to the same recipient today."""
-    hourly = windows.trailing_window(txns, [_SENDER], "txn_timestamp", HOUR, last_hour=windows.row_count())
-    transfers = txns.where(gold.has_recipient())
-    repeated = windows.trailing_window(transfers, gold.PAIR_KEY, "txn_timestamp", DAY, pair_last_day=windows.row_count())
-    week_before = Window.partitionBy(_SENDER).orderBy(F.unix_date("txn_date")).rangeBetween(-7, -1)
-    days = txns.groupBy(_SENDER, "txn_date").count()
-    habit = days.select(_SENDER, "txn_date", F.zeroifnull(F.sum("count").over(week_before)).alias("last_week"))
-    openings = accounts.select(F.col("account_id").alias(_SENDER), "opened_at")
-    age = (F.unix_micros("txn_timestamp") - F.unix_micros("opened_at")) / micros(HOUR)
-    return (
-        lookup(txns, openings, _SENDER, "left", spread_by="txn_id")
-        .withColumn("account_age_hours", age)
-        .join(habit, [_SENDER, "txn_date"])
-        .join(hourly, [_SENDER, "txn_timestamp"])
-        .join(repeated, [*gold.PAIR_KEY, "txn_timestamp"], "left")
+    """Add the sender's age and earlier activity.
+
+    `just_now` counts this clock hour so far and the hour before, and `last_week` the week before
+    those. Look-backs run over hourly totals, so no task holds more than an hour of a sender's rows.
+    """
+    rows = txns.withColumn("hour", period_index("txn_timestamp", HOUR))
+    is_sizeable_transfer = (F.col("txn_type") == "transfer") & (F.col("amount") >= _SIZEABLE)
+    hours = rows.groupBy(_SENDER, "hour").agg(F.count("*").alias("sent"), F.count_if(is_sizeable_transfer).alias("moved"))
+
+    def earlier(column: str, first: int, last: int) -> Column:
+        return F.zeroifnull(F.sum(column).over(Window.partitionBy(_SENDER).orderBy("hour").rangeBetween(-first, -last)))
+
+    history = hours.join(accounts.withColumnRenamed("account_id", _SENDER), _SENDER, "left").select(
+        _SENDER,
+        "hour",
+        (F.col("hour") - period_index("opened_at", HOUR)).alias("account_age_hours"),
+        earlier("sent", 1, 1).alias("hour_before"),
+        earlier("sent", 7 * 24, 2).alias("last_week"),
+        earlier("moved", 24, 1).alias("sizeable_transfers_last_day"),
     )
+    this_hour = F.count("*").over(Window.partitionBy(_SENDER, "hour").orderBy("txn_timestamp"))
+    return rows.join(history, [_SENDER, "hour"]).withColumn("just_now", this_hour + F.col("hour_before"))
 
 
 def _band(value: Column) -> Column:

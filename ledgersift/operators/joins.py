@@ -20,9 +20,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per `key`; `how` is "inner" or "left".
 
-    A table that is known to be small is broadcast. Otherwise the join is shuffled and salted: the
-    rows of a hot key are dealt out by `spread_by` over as many slices as their share needs, and the
-    key's one row of `table` is copied to each slice. Null keys match nothing, so they scatter freely.
+    A table that is known to be small is broadcast. Any other goes through a `salted_join`.
 
     `profile` is a cheaper frame with about the same spread of keys as `rows`, if there is one. It
     only decides the balance, never the result.
@@ -30,6 +28,16 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     slices = slices_per_key(rows if profile is None else profile, key)
+    return salted_join(rows, table, key, how, spread_by=spread_by, slices=slices)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str, slices: Column
+) -> DataFrame:
+    """A shuffled join in which the `rows` of each key are dealt out by `spread_by` over that key's `slices`.
+
+    The key's rows of `table` are copied to each slice. Null keys match nothing, so they scatter freely.
+    """
     scatter = F.xxhash64(spread_by)
     salted = rows.withColumn("_slice", F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, slices)))
     return salted.join(copy_to_slices(table, slices), [key, "_slice"], how).drop("_slice")
@@ -41,14 +49,12 @@ def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted) if is_small(keys) else wanted, F.col(column) == F.col("_wanted"), "left_semi")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: list[str], *, spread_by: str) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, *, spread_by: str) -> DataFrame:
     """An inner join on very few keys with many matches each, dealt out over all shuffle partitions.
 
     Every row of `right` is copied to every partition, so `right` should be the summary side.
     """
-    slices = F.lit(shuffle_partitions(left.sparkSession))
-    salted = left.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
-    return salted.join(copy_to_slices(right, slices), [*keys, "_slice"]).drop("_slice")
+    return salted_join(left, right, key, spread_by=spread_by, slices=F.lit(shuffle_partitions(left.sparkSession)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

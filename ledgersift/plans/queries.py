@@ -98,7 +98,7 @@ def upsert_edges(
     for load, period in _two_loads(split).items():
         features = gold.gold_account_features(ledger.posted(period), ledger.silver_account, ledger.as_of)
         graph_store.upsert_nodes(nodes, model.graph_account_nodes(features))
-        offered = model.graph_transfer_edges(gold.gold_transaction_pairs(ledger.posted(period & gold.has_recipient())))
+        offered = model.graph_transfer_edges(gold.gold_transaction_pairs(ledger.transfers(period)))
         graph_store.upsert_edges(edges, offered.withColumn("last_load", F.lit(load)), nodes, nodes)
     return edges.read()
 

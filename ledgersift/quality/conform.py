@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.documents import kind_of, parse_object, string_value
+from ledgersift.functions.documents import boolean_value, string_value, with_object
 from ledgersift.functions.times import instant
 from ledgersift.sources import schemas
 
@@ -35,7 +35,7 @@ def conform_messages(messages: DataFrame, table: str = "fact_transaction") -> Da
     null, and otherwise "ok".
     """
     columns = schemas.COLUMNS[table]
-    parsed = messages.withColumn("_fields", parse_object(F.col("payload"), columns))
+    parsed = with_object(messages, "_fields", F.col("payload"), columns)
     typed = parsed.withColumns({name: _field(F.col("_fields"), name, kind) for name, kind in columns.items()})
     required = [F.col(name).isNull() for name in columns if name not in schemas.OPTIONAL_COLUMNS[table]]
     status = F.when(F.col("_fields").isNull(), "malformed").when(F.greatest(*required), "incomplete").otherwise("ok")
@@ -55,6 +55,6 @@ def _typed(variant: Column, kind: str) -> Column:
         with_seconds = F.regexp_replace(text, r"(?<=T\d\d:\d\d)(?!:)", ":00")
         return F.when(text.rlike(_ZONED_ISO_TIME), with_seconds.try_cast(kind))
     if kind == "boolean":
-        return F.when(kind_of(variant) == "BOOLEAN", variant.try_cast(kind))
-    is_number = kind_of(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return boolean_value(variant)
+    is_number = text.isNull() & boolean_value(variant).isNull()
     return F.when(is_number | text.rlike(_PLAIN_DECIMAL), variant.try_cast(kind))

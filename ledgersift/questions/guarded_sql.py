@@ -8,6 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.session import separate_session
+
+_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 # The only inputs of a checked plan: rows that the text itself spells out, and its own named subqueries.
 _HARMLESS_INPUTS = {"OneRowRelation", "LocalRelation", "Range", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
 # The parts of a query that run programs or arbitrary Java methods.
@@ -25,7 +28,7 @@ class ReadOnlyViews:
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
-        self._checker, self._runner = _separate_session(spark), _separate_session(spark)
+        self._checker, self._runner = separate_session(spark, _SETTINGS), separate_session(spark, _SETTINGS)
         for name, df in tables.items():
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema]
             self._checker.range(0).select(blanks).createTempView(name)
@@ -75,16 +78,6 @@ def _forbidden_parts(tree: object, is_plan: bool) -> Iterator[str]:
             yield from _forbidden_parts(value, is_plan=key == "plan")
 
 
-def _separate_session(spark: SparkSession) -> SparkSession:
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    session.conf.set("spark.sql.variable.substitute", "false")
-    return session
-
-
 def _in_session(df: DataFrame, session: SparkSession) -> DataFrame:
     """The same lazy frame in another session, handed over through a short-lived global view."""
     name = f"handover_{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.documents import parse_document
+from ledgersift.functions.documents import with_document
 from ledgersift.operators.cleaning import dedup_by_key
 from ledgersift.questions.routing import call_failed
 
@@ -23,11 +23,11 @@ def flatten_graph_results(replies: DataFrame) -> DataFrame:
     JSON. A row that is too short has null cells, and cells beyond the named columns are ignored.
     """
     succeeded = dedup_by_key(replies.where(~call_failed()), ["request_id"])
-    results = parse_document(_wrap_numbers(F.col("response")), _REPLY)["results"]
+    parsed = with_document(succeeded, "reply", _wrap_numbers(F.col("response")), _REPLY)
     cell = _unwrap_numbers(F.get("row", F.col("column_index")))
     keys = ["request_id", "result_index", "row_index"]
     return (
-        succeeded.select("request_id", F.posexplode(results).alias("result_index", "result"))
+        parsed.select("request_id", F.posexplode("reply.results").alias("result_index", "result"))
         .select(*keys[:2], "result.columns", F.posexplode("result.data.row").alias("row_index", "row"))
         .select(*keys, "row", F.posexplode("columns").alias("column_index", "column_name"))
         .select(*keys, "column_index", "column_name", cell.alias("cell_value"))

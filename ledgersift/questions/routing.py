@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.documents import parse_object, string_value
+from ledgersift.functions.documents import string_value, with_object
 from ledgersift.operators.cleaning import dedup_by_key
 
 ROUTES = ("sql", "cypher")
@@ -31,9 +31,9 @@ def parse_routed_responses(log: DataFrame) -> DataFrame:
     )
     decoded = (
         dedup_by_key(log, ["request_id"])
-        .withColumn("_envelope", parse_object(F.col("response"), ["choices"]))
+        .transform(with_object, "_envelope", F.col("response"), ["choices"])
         .withColumn("_content", content)
-        .withColumn("_answer", parse_object(F.col("_content"), _ANSWER_FIELDS))
+        .transform(with_object, "_answer", F.col("_content"), _ANSWER_FIELDS)
         .withColumn("error", error)
     )
     answer = {name: F.coalesce(string_value(F.col("_answer")[name]), F.lit("")) for name in _ANSWER_FIELDS}

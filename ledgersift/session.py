@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,3 +26,12 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session. Leave `master` out under `spark-submit`."""
     builder = SparkSession.builder.appName("ledgersift").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def separate_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with its own views, and the settings of `spark` but for `overrides`."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | dict(overrides)).items():
+        session.conf.set(name, value)
+    return session

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgersift.operators.cleaning import first_per_key
 from ledgersift.operators.frames import stack
@@ -42,6 +43,8 @@ class Table:
         self.path = path
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        # Knowing the schema of its own writes saves a read the job that would infer it.
+        self._schemas: dict[str, StructType] = {}
 
     def label(self) -> str | None:
         """The label of the latest complete write, or None if there has been none."""
@@ -61,10 +64,10 @@ class Table:
     def read_with_deleted(self, label: str | None = None) -> DataFrame:
         """Like `read`, but keeping the rows that removed a key, so that their versions can be compared."""
         *change_sets, base = self._needed_versions(label)
-        rows = self.spark.read.parquet(base.path)
+        rows = self._load(base)
         if not change_sets:
             return rows
-        changes = stack(self.spark.read.parquet(v.path).withColumn("_number", F.lit(v.number)) for v in change_sets)
+        changes = stack(self._load(version).withColumn("_number", F.lit(version.number)) for version in change_sets)
         if len(change_sets) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_number")])
         return upsert(rows, changes.drop("_number"), self.keys)
@@ -72,11 +75,9 @@ class Table:
     def replace(self, df: DataFrame, label: str = "", partition_by: str | None = None) -> None:
         """Replace the table's rows and schema."""
         path = self.next_path("full", label)
-        if partition_by is None:
-            df.write.parquet(path)
-            return
-        df.write.partitionBy(partition_by).parquet(path)
-        if not any(name.startswith(f"{partition_by}=") for name in files.children(self.spark, path)):
+        df.write.parquet(path, partitionBy=partition_by)
+        self._schemas = {path: df.schema}
+        if partition_by and not any(name.startswith(f"{partition_by}=") for name in files.children(self.spark, path)):
             # Without rows there are no partitions, so one empty file has to hold the schema.
             df.limit(0).write.mode("append").parquet(path)
 
@@ -91,7 +92,9 @@ class Table:
         elif len(self._needed_versions()) > self.max_change_sets:
             self.replace(upsert(self.read_with_deleted(), changes, self.keys), label)
         else:
-            changes.write.parquet(self.next_path("changes", label))
+            path = self.next_path("changes", label)
+            changes.write.parquet(path)
+            self._schemas[path] = changes.schema
 
     def superseded(self) -> list[str]:
         """The folders that lie before the latest full copy and are only needed to read the past."""
@@ -106,6 +109,10 @@ class Table:
             raise ValueError(f"A label may only hold letters, digits, dots and dashes: {label!r}")
         return f"{self.path}/{name}"
 
+    def _load(self, version: Version) -> DataFrame:
+        schema = self._schemas.get(version.path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(version.path)
+
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, reversed(files.children(self.spark, self.path))))
         return [Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in matches]

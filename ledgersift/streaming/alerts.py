@@ -18,7 +18,7 @@ from ledgersift.operators.joins import having_key, lookup
 from ledgersift.quality.conform import conform_messages
 from ledgersift.sources.tables import Table
 from ledgersift.sources.warehouse import Warehouse
-from ledgersift.streaming.runtime import TransactionLog, start
+from ledgersift.streaming.runtime import TransactionLog, periods_of, start
 
 # The tables that the jobs keep current, and their keys.
 LIVE_KEYS = {
@@ -109,12 +109,13 @@ def stream_structuring_alerts(
     alerts = live_table(warehouse, "live_structuring_alerts")
 
     def revise(batch: DataFrame, _: int) -> None:
-        arrived = batch.where(rule.applies())
-        near = _sent(arrived, accounts).select("txn_id", "from_account_id", "txn_timestamp", "amount")
-        near = near.withColumn("block", period_index("txn_timestamp", rule.span))
+        arrived, block = batch.where(rule.applies()), period_index("txn_timestamp", rule.span).alias("block")
+        near = _sent(arrived, accounts).select("txn_id", "from_account_id", "txn_timestamp", "amount", block)
         log = TransactionLog(batch.sparkSession, warehouse.path("live_near_threshold"), near.schema, "block")
-        affected = {block + step for block in log.append_new(near) for step in (0, 1)}
-        history = log.read(affected | {block - 1 for block in affected})
+        blocks = periods_of(arrived, block)
+        log.append_new(near, blocks)
+        affected = {number + step for number in blocks for step in (0, 1)}
+        history = log.read(affected | {number - 1 for number in affected})
         history = history.join(arrived, "from_account_id", "left_semi")
         ends = history.where(F.col("block").isin(affected)).withColumnRenamed("from_account_id", "account_id")
         revised = ends.join(structuring_windows(history, rule), ["account_id", "txn_timestamp"])
@@ -151,7 +152,9 @@ def stream_merchant_flag_rates(
             utc_date("txn_timestamp").alias("txn_date"),
         )
         log = TransactionLog(batch.sparkSession, warehouse.path("live_payments"), payments.schema, "txn_date")
-        new = log.read(log.append_new(payments)).where(F.col("batch_id") == batch_id)
+        dates = periods_of(batch, utc_date("txn_timestamp"))
+        log.append_new(payments, dates)
+        new = log.read(dates).where(F.col("batch_id") == batch_id)
         added = _merchant_totals(new.withColumn("total_txns", F.lit(1)))
         totals = having_key(added, "merchant_id", merchants.select("merchant_id"))
         if rates.exists():

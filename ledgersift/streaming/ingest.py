@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersift.functions.times import utc_date
 from ledgersift.layers import bronze, silver
 from ledgersift.sources.warehouse import Warehouse
-from ledgersift.streaming.runtime import TransactionLog, start
+from ledgersift.streaming.runtime import TransactionLog, periods_of, start
 
 # Plain Parquet folders under the warehouse's outputs.
 LIVE_BRONZE = "live_bronze"
@@ -34,6 +35,7 @@ def stream_silver_transactions(
 
     def store(batch: DataFrame, _: int) -> None:
         clean = silver.silver_transaction(batch, accounts, merchants)
-        TransactionLog(batch.sparkSession, warehouse.path(LIVE_SILVER), clean.schema, "txn_date").append_new(clean)
+        log = TransactionLog(batch.sparkSession, warehouse.path(LIVE_SILVER), clean.schema, "txn_date")
+        log.append_new(clean, periods_of(batch, utc_date("txn_timestamp")))
 
     return start(txns.writeStream.foreachBatch(store), warehouse, LIVE_SILVER, every)

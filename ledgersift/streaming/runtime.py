@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,11 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, every: str |
     return writer.option("checkpointLocation", f"{warehouse.root}/progress/{job}").trigger(**trigger).start()
 
 
+def periods_of(batch: DataFrame, period: Column) -> list:
+    """The dates, or other periods of time, that a batch has rows for."""
+    return [value for (value,) in batch.select(period).distinct().collect()]
+
+
 class TransactionLog:
     """An append-only Parquet folder that holds each `txn_id` once.
 
@@ -41,19 +46,13 @@ class TransactionLog:
         self._schema = schema
         self._partition = partition
 
-    def append_new(self, txns: DataFrame) -> list:
-        """Store those of the distinct `txns` that aren't stored yet, and return their partition values.
+    def append_new(self, txns: DataFrame, partitions: Iterable) -> None:
+        """Store those of the distinct `txns`, which all lie in the given `partitions`, that aren't stored yet.
 
         Replaying a batch, even one that was cut off while it was being committed, only adds what is missing.
         """
-        txns = txns.persist()
-        try:
-            partitions = [value for (value,) in txns.select(self._partition).distinct().collect()]
-            new = txns.join(self.read(partitions), "txn_id", "left_anti").hint("rebalance", self._partition)
-            new.write.partitionBy(self._partition).parquet(self._path, mode="append")
-        finally:
-            txns.unpersist()
-        return partitions
+        new = txns.join(self.read(partitions), "txn_id", "left_anti").hint("rebalance", self._partition)
+        new.write.partitionBy(self._partition).parquet(self._path, mode="append")
 
     def read(self, partitions: Iterable) -> DataFrame:
         """The stored rows with the given partition values."""

@@ -9,6 +9,7 @@ from ledgersift.models import anomalies, queries, training, transactions
 from ledgersift.models.classifier import Classifier
 from ledgersift.operators.frames import literal_frame
 from ledgersift.reports import queries as reports
+from ledgersift.sources.scratch import materialize_counted
 from ledgersift.sources.warehouse import Warehouse
 from tests.bank import at
 from tests.support import duck, mapping, tuples, values
@@ -57,6 +58,9 @@ def test_classifier_copes_with_missing_classes_and_unseen_values(spark):
     examples = literal_frame(spark, [("a", 1.0, True), ("b", None, False)] * 5, "kind string, size double, hit boolean")
     unseen = literal_frame(spark, [("a", 1.0), ("new", 2.0), (None, None)], "kind string, size double")
 
+    # Counting by observation first leaves the session in the state that the graph jobs leave it in.
+    examples, _ = materialize_counted(examples)
+
     def scores(training_rows):
         return values(Classifier.fit(training_rows, ["kind", "size"], "hit").probability_of(unseen, True, "p"), "p")
 

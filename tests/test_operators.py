@@ -43,7 +43,7 @@ def test_only_frames_with_small_inputs_count_as_small(spark):
 
 def test_fan_out_join_equals_a_plain_join(spark):
     left, right = (spark.range(40).selectExpr(f"id AS {side}", "id % 2 AS key") for side in ("a", "b"))
-    assert tuples(fan_out_join(left, right, ["key"], spread_by="a")) == tuples(left.join(right, "key"))
+    assert tuples(fan_out_join(left, right, "key", spread_by="a")) == tuples(left.join(right, "key"))
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
