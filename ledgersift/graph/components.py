@@ -99,8 +99,8 @@ def flagged_exposure(network: Network) -> DataFrame:
     """
     flagged = network.edges.where(F.col("has_flagged_txn") == 1)
     origins = flagged.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    seeds = origins.withColumn("origin", F.col("vertex"))
-    levels = [level.frame for level in breadth_first(network.edges, seeds, [], F.min("origin").alias("origin"))]
+    seeds = origins.selectExpr("0 AS search", "vertex", "vertex AS origin")
+    levels = [level.frame for level in breadth_first(network.edges, seeds, F.min("origin").alias("origin"))]
     reached = stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels or [seeds]))
     traced = lookup(reached, network.accounts.toDF("nearest_origin", "origin"), "origin", spread_by="vertex")
     return network.named(traced, "inner").select("account_id", "hops", "nearest_origin")

@@ -1,6 +1,5 @@
 """The transfer graph prepared for algorithms that pass over it many times."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple, Self
@@ -14,7 +13,7 @@ from ledgersift.sources.scratch import checkpoint, checkpoint_measured, material
 
 # `monotonically_increasing_id` keeps the partition above this many bits of row position.
 _ROW_BITS = 33
-_LEVELS_PER_CHECKPOINT = 8
+_LEVELS_PER_FOLD = 4
 
 
 @dataclass(frozen=True)
@@ -110,34 +109,38 @@ class Adjacency:
         return self._partitioned.join(copy_to_slices(senders, self._slices), keys, how).drop("_slice")
 
 
-def breadth_first(edges: DataFrame, seeds: DataFrame, searches: Sequence[str], carry: Column) -> list[Counted]:
+def breadth_first(edges: DataFrame, seeds: DataFrame, carry: Column) -> list[Counted]:
     """Follow `edges` from `seeds` until nothing new is reached; item n holds what lies n edges away.
 
-    `seeds` has a `vertex` column, the `searches` columns that tell independent searches apart, and one
+    `seeds` has the columns `search`, which numbers independent searches from 0, `vertex`, and one
     value. The aggregate `carry` gives a newly reached vertex its value from those of its predecessors.
+
+    Every level has to be checked against all that was seen before. That record is kept small by
+    folding it into bit sets, with one row per vertex for 64 searches (Then et al., VLDB 2015).
     """
-    keys = [*searches, "vertex"]
-    partitions = shuffle_partitions(edges.sparkSession)
-    levels, visited = [], []
+    levels, seen = [], []
     frontier = Counted.of(seeds)
     with Adjacency(edges.select("src", "dst")) as adjacency:
         while frontier.rows:
             levels.append(frontier)
-            visited.append(frontier.frame.select(keys))
-            if len(visited) > _LEVELS_PER_CHECKPOINT:
-                visited = [checkpoint(stack(visited).coalesce(partitions))]
-            reached = adjacency.leaving(frontier).groupBy(*searches, F.col("dst").alias("vertex")).agg(carry)
-            seen = Counted(stack(visited), sum(level.rows for level in levels))
-            frontier = Counted.of(_unseen(reached, seen, keys))
+            marks = frontier.frame.selectExpr("vertex AS seen", "search >> 6 AS word", "1L << search % 64 AS bits")
+            seen.append(Counted(marks, frontier.rows))
+            if len(seen) > _LEVELS_PER_FOLD:
+                folded = stack(part.frame for part in seen).groupBy("seen", "word").agg(F.bit_or("bits").alias("bits"))
+                seen = [Counted.of(folded)]
+            reached = adjacency.leaving(frontier).groupBy("search", F.col("dst").alias("vertex")).agg(carry)
+            all_seen = Counted(stack(part.frame for part in seen), sum(part.rows for part in seen))
+            frontier = Counted.of(_unseen(reached, all_seen))
     return levels
 
 
-def _unseen(reached: DataFrame, seen: Counted, keys: list[str]) -> DataFrame:
+def _unseen(reached: DataFrame, seen: Counted) -> DataFrame:
     """Anti-join `reached` with `seen`. The many small last levels of a search don't shuffle all that was seen."""
+    was_seen = F.expr("seen = vertex AND word = search >> 6 AND (bits & (1L << search % 64)) != 0")
     if seen.is_few():
-        return reached.join(F.broadcast(seen.frame), keys, "left_anti")
+        return reached.join(F.broadcast(seen.frame), was_seen, "left_anti")
     candidates = Counted.of(reached)
     known = seen.frame
     if candidates.is_few():
-        known = F.broadcast(known.join(F.broadcast(candidates.frame), keys, "left_semi"))
-    return candidates.frame.join(known, keys, "left_anti")
+        known = F.broadcast(known.join(F.broadcast(candidates.frame), was_seen, "left_semi"))
+    return candidates.frame.join(known, was_seen, "left_anti")
