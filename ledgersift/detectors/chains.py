@@ -9,6 +9,7 @@ from ledgersift.functions.numbers import floor_div
 from ledgersift.functions.times import micros
 from ledgersift.graph.cycles import ranked_by_traffic
 from ledgersift.layers.gold import has_recipient
+from ledgersift.sources.scratch import materialize
 
 
 def timed_rings(
@@ -31,7 +32,7 @@ def timed_rings(
         "to_account_id AS dst",
         "struct(unix_micros(txn_timestamp) AS at, txn_id, from_account_id AS sender, amount) AS hop",
     )
-    hops = ranked_by_traffic(transfers)
+    hops = ranked_by_traffic(materialize(transfers))
     chains = hops.where("src > dst").selectExpr("src AS anchor", "dst AS holder", "array(hop) AS hops")
     for _ in range(max_length - 1):
         chains = _extend(chains, hops, micros(max_gap), max_length, max_difference)

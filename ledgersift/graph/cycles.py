@@ -1,4 +1,4 @@
-"""Money rings: directed cycles in the transfer graph."""
+"""Money rings: directed cycles in the transfer graph. The edges are read several times, so pass stored ones."""
 
 from collections.abc import Sequence
 
@@ -42,9 +42,9 @@ def rings_3_rotations(transfers: DataFrame) -> DataFrame:
 
     Going to another account and back, and then around a self-loop, is such a path too.
     """
-    edges = materialize(transfers.select("src", "dst", "total_amount", "txn_count"))
+    edges = transfers.select("src", "dst")
     twice = F.concat("accounts", "accounts")
-    rotations = cycles(edges, [3]).select(F.explode(F.array(*(F.slice(twice, start, 3) for start in (1, 2, 3)))))
+    rotations = cycles(transfers, [3]).select(F.explode(F.array(*(F.slice(twice, start, 3) for start in (1, 2, 3)))))
     looping = edges.where(F.col("src") == F.col("dst")).select("src")
     outward = having_key(without_self_loops(edges), "src", looping)
     returned = outward.join(edges.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
@@ -81,7 +81,7 @@ def ranked_by_traffic(edges: DataFrame) -> DataFrame:
 
     Self-loops, and accounts that only send or only receive, lie on no ring and are left out.
     """
-    simple = materialize(without_self_loops(edges))
+    simple = without_self_loops(edges)
     passing = degrees(simple).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0))
     traffic_class = F.floor(F.log2("in_degree") + F.log2("out_degree"))
     rank = F.shiftleft(traffic_class, 56) + F.monotonically_increasing_id()

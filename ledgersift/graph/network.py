@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import copy_to_slices, has_few_rows, shuffle_partitions, slices_per_key
+from ledgersift.operators.joins import copy_to_slices, deal_to_slices, has_few_rows, shuffle_partitions, slices_per_key
 from ledgersift.sources.scratch import checkpoint, checkpoint_measured, materialize
 
 # `monotonically_increasing_id` keeps the partition above this many bits of row position.
@@ -103,14 +103,14 @@ class Adjacency:
         keys = ["src", "_slice"]
         if self._partitioned is None:
             self._slices = slices_per_key(self._edges, "src")
-            salted = self._edges.withColumn("_slice", F.pmod(F.xxhash64("dst"), self._slices))
+            salted = deal_to_slices(self._edges, "src", "dst", self._slices)
             partitions = shuffle_partitions(salted.sparkSession)
             self._partitioned = salted.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
         return self._partitioned.join(copy_to_slices(senders, self._slices), keys, how).drop("_slice")
 
 
-def breadth_first(edges: DataFrame, seeds: DataFrame, carry: Column) -> list[Counted]:
-    """Follow `edges` from `seeds` until nothing new is reached; item n holds what lies n edges away.
+def breadth_first(edges: DataFrame, seeds: DataFrame, carry: Column, max_hops: int | None = None) -> list[Counted]:
+    """Follow `edges` from `seeds` until nothing new is reached, or for `max_hops`; item n lies n edges away.
 
     `seeds` has the columns `search`, which numbers independent searches from 0, `vertex`, and one
     value. The aggregate `carry` gives a newly reached vertex its value from those of its predecessors.
@@ -123,6 +123,8 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, carry: Column) -> list[Cou
     with Adjacency(edges.select("src", "dst")) as adjacency:
         while frontier.rows:
             levels.append(frontier)
+            if len(levels) - 1 == max_hops:
+                break
             marks = frontier.frame.selectExpr("vertex AS seen", "search >> 6 AS word", "1L << search % 64 AS bits")
             seen.append(Counted(marks, frontier.rows))
             if len(seen) > _LEVELS_PER_FOLD:

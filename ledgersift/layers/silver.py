@@ -26,8 +26,16 @@ SENDER_FIELDS = {
 }
 RECIPIENT_FIELDS = {"to_country": "customer_country"}
 MERCHANT_FIELDS = {f"merchant_{name}": name for name in ("name", "category", "country", "risk_tier")}
-DERIVED_FIELDS = ("hour_of_day", "day_of_week", "txn_date", "is_international", "amount_bucket")
-ADDED_FIELDS = (*SENDER_FIELDS, *RECIPIENT_FIELDS, *MERCHANT_FIELDS, *DERIVED_FIELDS)
+DERIVED_FIELDS = {
+    "hour_of_day": "int",
+    "day_of_week": "int",
+    "txn_date": "date",
+    "is_international": "boolean",
+    "amount_bucket": "string",
+}
+
+# Every column that silver adds to a transaction, with its type.
+ADDED_FIELDS = dict.fromkeys([*SENDER_FIELDS, *RECIPIENT_FIELDS, *MERCHANT_FIELDS], "string") | DERIVED_FIELDS
 
 
 def silver_customer(raw: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from ledgersift.sources.warehouse import LAYERS, Warehouse
 # The instant that features refer to unless the caller names another.
 DEFAULT_AS_OF = datetime(2024, 3, 31, 12, tzinfo=UTC)
 
+_ACCOUNT_IDENTITY = ("account_id", "customer_id", "account_type", "status")
+
 
 def _table(build: Callable[["Ledger"], DataFrame]) -> cached_property:
     """Make `build` a cached property that yields to a stored table of the same name."""
@@ -122,9 +124,9 @@ class Ledger:
         """Like `posted`, for the transactions that name a recipient, and with it."""
         return self._transactions(where, _posted).where(gold.has_recipient())
 
-    def unchecked(self) -> DataFrame:
+    def unchecked(self, where: Column | None = None) -> DataFrame:
         """The cheapest frame that holds every silver transaction, perhaps among copies and invalid rows."""
-        return self._transactions(None, lambda raw: raw)
+        return self._transactions(where, lambda raw: raw)
 
     def reusable_transactions(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Some columns of `transactions` for a job that reads them repeatedly: derived once, unless stored."""
@@ -144,6 +146,11 @@ class Ledger:
         edges = self.graph_transfer_edges
         return edges if self.has_stored("graph_transfer_edges") else materialize(edges)
 
+    def accounts_that_sent(self, where: Column | None = None) -> DataFrame:
+        """The id, owner, type and status of each account with a silver transaction."""
+        senders = filter_positive_amount(self.unchecked(where)).select("from_account_id").distinct()
+        return having_key(self.silver_account.select(*_ACCOUNT_IDENTITY), "account_id", senders)
+
     def of_known_accounts(self, df: DataFrame, column: str = "account_id") -> DataFrame:
         """The rows of `df` whose `column` names a silver account."""
         return having_key(df, column, self.silver_account.select("account_id"))
@@ -197,11 +204,9 @@ class Ledger:
     @cached_property
     def sending_accounts(self) -> DataFrame:
         """The accounts that are graph nodes, with owner, type and status but without their features."""
-        columns = ["account_id", "customer_id", "account_type", "status"]
         if self.has_stored("graph_account_nodes"):
-            return self.graph_account_nodes.select(columns)
-        senders = filter_positive_amount(self.unchecked()).select("from_account_id").distinct()
-        accounts = having_key(self.silver_account.select(columns), "account_id", senders)
+            return self.graph_account_nodes.select(*_ACCOUNT_IDENTITY)
+        accounts = self.accounts_that_sent()
         # Spark only splits a hub's side of a shuffled join if the other side is shuffled afresh too.
         return accounts if is_small(accounts) else materialize(accounts)
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BUCKETS_PER_PARTITION = 8
+# Slices land on partitions at random, so they have to be much smaller than a partition to even out.
+_SLICES_PER_PARTITION = 8
 
 
 def lookup(
@@ -20,7 +22,9 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per `key`; `how` is "inner" or "left".
 
-    A table that is known to be small is broadcast. Any other goes through a `salted_join`.
+    A table that is known to be small is broadcast. Otherwise the join is shuffled and salted: the
+    rows of a hot key are dealt out by `spread_by` over as many slices as their share needs, and the
+    key's one row of `table` is copied to each slice.
 
     `profile` is a cheaper frame with about the same spread of keys as `rows`, if there is one. It
     only decides the balance, never the result.
@@ -28,19 +32,17 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     slices = slices_per_key(rows if profile is None else profile, key)
-    return salted_join(rows, table, key, how, spread_by=spread_by, slices=slices)
+    copies = copy_to_slices(table, slices)
+    if how == "left":
+        # This rides on the join's own shuffle, and lets Spark drop the join if none of its columns is used.
+        copies = copies.dropDuplicates([key, "_slice"])
+    return deal_to_slices(rows, key, spread_by, slices).join(copies, [key, "_slice"], how).drop("_slice")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str, slices: Column
-) -> DataFrame:
-    """A shuffled join in which the `rows` of each key are dealt out by `spread_by` over that key's `slices`.
-
-    The key's rows of `table` are copied to each slice. Null keys match nothing, so they scatter freely.
-    """
-    scatter = F.xxhash64(spread_by)
-    salted = rows.withColumn("_slice", F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, slices)))
-    return salted.join(copy_to_slices(table, slices), [key, "_slice"], how).drop("_slice")
+def salted_join(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, slices: Column) -> DataFrame:
+    """An inner join that is always shuffled, with the `rows` of each key dealt out over that key's `slices`."""
+    dealt = deal_to_slices(rows, key, spread_by, slices)
+    return dealt.join(copy_to_slices(table, slices), [key, "_slice"]).drop("_slice")
 
 
 def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def slices_per_key(rows: DataFrame, key: str) -> Column:
-    """An expression for the number of shuffle partitions that each value of `key` should fill.
+    """An expression for the number of slices of each value of `key`: one, unless it would fill half a partition.
 
     Keys are counted in a fixed number of hash buckets, so the census combines on the map side and
     its size depends on the number of shuffle partitions alone.
@@ -71,13 +73,23 @@ def slices_per_key(rows: DataFrame, key: str) -> Column:
     partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     census = dict(rows.where(F.col(key).isNotNull()).groupBy(bucket).count().collect())
-    slice_rows = sum(census.values()) / (2 * partitions)
-    hot = {index: math.ceil(count / slice_rows) for index, count in census.items() if count > slice_rows}
+    partition_rows = sum(census.values()) / partitions
+    hot = {
+        index: math.ceil(_SLICES_PER_PARTITION * count / partition_rows)
+        for index, count in census.items()
+        if 2 * count > partition_rows
+    }
     if not hot:
         return F.lit(1)
     return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*hot.items()))), bucket), F.lit(1))
 
 
+def deal_to_slices(rows: DataFrame, key: str, spread_by: str, slices: Column) -> DataFrame:
+    """Put each row into one of its key's slices, named in `_slice`. Null keys match nothing, so they scatter freely."""
+    scatter = F.xxhash64(spread_by)
+    return rows.withColumn("_slice", F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, slices)))
+
+
 def copy_to_slices(table: DataFrame, slices: Column) -> DataFrame:
     """Repeat each row once per slice, numbering the copies from 0 in `_slice`."""
     return table.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), slices.cast("long") - 1)))

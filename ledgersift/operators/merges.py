@@ -16,7 +16,7 @@ def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def newer_versions(current: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The newest row per key of `batch`, where it beats the row in `current` or there is none.
+    """The newest row per key of `batch`, where it beats every row that `current` has for that key.
 
     Versions compare column by column, with null as the oldest. Upserting the result therefore gives
     the same table whatever order the batches come in, and a replayed batch gives no rows.

@@ -15,6 +15,7 @@ from ledgersift.layers import gold
 from ledgersift.ledger import DEFAULT_AS_OF, Ledger
 from ledgersift.plans import graph_store, history, incremental, medallion
 from ledgersift.sources.extracts import read_core_extracts
+from ledgersift.sources.schemas import CUSTOMER
 from ledgersift.sources.scratch import materialize
 from ledgersift.sources.warehouse import LAYERS, Warehouse
 
@@ -82,7 +83,8 @@ def upsert_nodes(
     spark: SparkSession, folder: str, output: str | None = None, split: datetime = SECOND_LOAD_FROM
 ) -> DataFrame:
     """Load the account nodes of the time before `split`, then upsert those of the time since."""
-    ledger, nodes = Ledger.open(spark, folder), Warehouse.at(spark, output).table("graph_account_nodes")
+    ledger = Ledger.open(spark, folder)
+    nodes = Warehouse.at(spark, output).table("upserted_nodes", ["account_id"])
     for load, period in _two_loads(split).items():
         features = gold.gold_account_features(ledger.posted(period), ledger.silver_account, ledger.as_of)
         graph_store.upsert_nodes(nodes, model.graph_account_nodes(features).withColumn("last_load", F.lit(load)))
@@ -94,10 +96,9 @@ def upsert_edges(
 ) -> DataFrame:
     """Load the accounts and transfer edges of the time before `split`, then upsert those of the time since."""
     ledger, warehouse = Ledger.open(spark, folder), Warehouse.at(spark, output)
-    nodes, edges = warehouse.table("graph_account_nodes"), warehouse.table("graph_transfer_edges")
+    nodes, edges = warehouse.table("upserted_ends", ["account_id"]), warehouse.table("upserted_edges", ["src", "dst"])
     for load, period in _two_loads(split).items():
-        features = gold.gold_account_features(ledger.posted(period), ledger.silver_account, ledger.as_of)
-        graph_store.upsert_nodes(nodes, model.graph_account_nodes(features))
+        graph_store.upsert_nodes(nodes, ledger.accounts_that_sent(period))
         offered = model.graph_transfer_edges(gold.gold_transaction_pairs(ledger.transfers(period)))
         graph_store.upsert_edges(edges, offered.withColumn("last_load", F.lit(load)), nodes, nodes)
     return edges.read()
@@ -128,10 +129,10 @@ def incremental_customer_merge(spark: SparkSession, folder: str, output: str | N
     table = Warehouse.at(spark, output).table("current_customers", ["customer_id"])
     if not table.exists():
         incremental.start_from(table, ledger.source("dim_customer"))
-    for batch in incremental.daily_batches(ledger.source("customer_updates")):
+    updates = ledger.source("customer_updates")
+    for batch in incremental.daily_batches(updates):
         incremental.incremental_merge(table, batch, version=["updated_at", "change_id"])
-    merged = table.read()
-    return merged.select(*merged.drop("change_id").columns, "change_id")
+    return table.read().to(updates.select(*CUSTOMER, "address", "change_id").schema)
 
 
 def incremental_silver_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

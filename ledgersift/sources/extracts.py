@@ -7,7 +7,7 @@ from ledgersift.sources import schemas
 
 def read_extract(spark: SparkSession, folder: str, table: str, *, declared: bool = True) -> DataFrame:
     """Read one table with its declared schema, or with whatever schema its files have."""
-    reader = spark.read.schema(schemas.ddl(table)) if declared else spark.read
+    reader = spark.read.schema(schemas.ddl(schemas.COLUMNS[table])) if declared else spark.read
     return reader.parquet(f"{folder}/{table}.parquet")
 
 

@@ -1,5 +1,6 @@
 """The declared shape of the bank's tables: types, keys, limits, allowed values and defaults."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 CUSTOMER = {
@@ -118,6 +119,6 @@ DEFAULTS = {
 DEFAULTS_TO_NOW = ("created_at", "updated_at", "opened_at")
 
 
-def ddl(table: str) -> str:
-    """The schema of `table` in the form that Spark's readers take."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
+def ddl(columns: Mapping[str, str]) -> str:
+    """Columns and their types in the form that Spark's readers take."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -56,21 +56,14 @@ class Table:
 
     def read(self, label: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after the write with that `label`."""
-        rows = self.read_with_deleted(label)
+        rows = self._merged(label)
         if DELETED not in rows.columns:
             return rows
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
-    def read_with_deleted(self, label: str | None = None) -> DataFrame:
-        """Like `read`, but keeping the rows that removed a key, so that their versions can be compared."""
-        *change_sets, base = self._needed_versions(label)
-        rows = self._load(base)
-        if not change_sets:
-            return rows
-        changes = stack(self._load(version).withColumn("_number", F.lit(version.number)) for version in change_sets)
-        if len(change_sets) > 1:
-            changes = first_per_key(changes, self.keys, [F.desc("_number")])
-        return upsert(rows, changes.drop("_number"), self.keys)
+    def read_unmerged(self) -> DataFrame:
+        """The latest row of every key, removals included, among some earlier ones. It needs no join."""
+        return stack(map(self._load, self._needed_versions()))
 
     def replace(self, df: DataFrame, label: str = "", partition_by: str | None = None) -> None:
         """Replace the table's rows and schema."""
@@ -90,7 +83,7 @@ class Table:
         if not self.exists():
             self.replace(changes, label)
         elif len(self._needed_versions()) > self.max_change_sets:
-            self.replace(upsert(self.read_with_deleted(), changes, self.keys), label)
+            self.replace(upsert(self._merged(), changes, self.keys), label)
         else:
             path = self.next_path("changes", label)
             changes.write.parquet(path)
@@ -109,6 +102,17 @@ class Table:
             raise ValueError(f"A label may only hold letters, digits, dots and dashes: {label!r}")
         return f"{self.path}/{name}"
 
+    def _merged(self, label: str | None = None) -> DataFrame:
+        """The latest row of every key, including the rows that removed one."""
+        *change_sets, base = self._needed_versions(label)
+        rows = self._load(base)
+        if not change_sets:
+            return rows
+        changes = stack(self._load(version).withColumn("_number", F.lit(version.number)) for version in change_sets)
+        if len(change_sets) > 1:
+            changes = first_per_key(changes, self.keys, [F.desc("_number")])
+        return upsert(rows, changes.drop("_number"), self.keys)
+
     def _load(self, version: Version) -> DataFrame:
         schema = self._schemas.get(version.path)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(version.path)

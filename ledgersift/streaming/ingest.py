@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.functions.times import utc_date
 from ledgersift.layers import bronze, silver
+from ledgersift.sources import schemas
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming.runtime import TransactionLog, periods_of, start
 
@@ -39,3 +40,9 @@ def stream_silver_transactions(
         log.append_new(clean, periods_of(batch, utc_date("txn_timestamp")))
 
     return start(txns.writeStream.foreachBatch(store), warehouse, LIVE_SILVER, every)
+
+
+def read_live_silver(warehouse: Warehouse) -> DataFrame:
+    """What `stream_silver_transactions` has stored so far."""
+    columns = schemas.TRANSACTION | silver.ADDED_FIELDS
+    return warehouse.spark.read.schema(schemas.ddl(columns)).parquet(warehouse.path(LIVE_SILVER)).select(*columns)

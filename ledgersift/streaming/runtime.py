@@ -13,7 +13,7 @@ from ledgersift.sources.warehouse import Warehouse
 
 def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the declared schema of `table`."""
-    reader = spark.readStream.schema(schemas.ddl(table))
+    reader = spark.readStream.schema(schemas.ddl(schemas.COLUMNS[table]))
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

@@ -58,7 +58,7 @@ def frame(spark, table, rows):
         return Decimal(str(value)) if value is not None and kind.startswith("decimal") else value
 
     cells = [[cell(row.get(name), kind) for name, kind in schemas.COLUMNS[table].items()] for row in rows]
-    return literal_frame(spark, cells, schemas.ddl(table))
+    return literal_frame(spark, cells, schemas.ddl(schemas.COLUMNS[table]))
 
 
 def tables_of(txns=(), customers=None, accounts=None, merchants=None):

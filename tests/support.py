@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 import duckdb
 
@@ -28,7 +29,8 @@ def duck(folder):
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for table in COLUMNS:
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        path = Path(folder, f"{table}.parquet")
+        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -141,10 +141,11 @@ def test_huge_hub_is_counted_without_listing_its_pairs(spark):
     assert tuples(betweenness.account_betweenness(star).where("betweenness > 0")) == [("0", (spokes / 2) ** 2)]
 
 
-def test_full_betweenness_is_exact_when_every_sender_is_a_pivot(spark):
+@pytest.mark.parametrize("max_hops", [None, 2])
+def test_full_betweenness_is_exact_when_every_sender_is_a_pivot(spark, max_hops):
     names, edges = random_graph(3)
-    scores = dict(tuples(betweenness.approx_full_betweenness(network(spark, names, edges))))
-    assert scores == pytest.approx(brute_betweenness(names, edges, max_edges=len(names)))
+    scores = dict(tuples(betweenness.approx_full_betweenness(network(spark, names, edges), max_hops=max_hops)))
+    assert scores == pytest.approx(brute_betweenness(names, edges, max_edges=max_hops or len(names)))
 
 
 def test_full_betweenness_scales_its_pivots_up_to_all_senders(spark):

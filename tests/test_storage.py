@@ -49,7 +49,7 @@ def test_merges_apply_in_order_and_survive_being_folded(spark, table):
     assert table.superseded() == []
     table.merge(rows(spark, (3, None, True)))
     assert tuples(table.read()) == [(1, None), (4, "c")]
-    assert table.read_with_deleted().count() == 4
+    assert table.read_unmerged().count() == 4
     assert len(table.superseded()) == 3
 
 

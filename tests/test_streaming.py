@@ -47,7 +47,7 @@ def test_bronze_keeps_every_row_once_with_its_batch(spark, tmp_path):
 def test_silver_drops_repeats_across_batches_and_keeps_late_rows(spark, tmp_path):
     first, future, ancient = (txn("a", when=NOON.replace(year=year), txn_id=str(year)) for year in (2024, 2037, 1970))
     warehouse = deliver(spark, tmp_path, "silver", [txn("nobody")], [first, first, future], [first, ancient, txn("a", 0)])
-    assert values(spark.read.parquet(warehouse.path(ingest.LIVE_SILVER)), "txn_id") == ["1970", "2024", "2037"]
+    assert values(ingest.read_live_silver(warehouse), "txn_id") == ["1970", "2024", "2037"]
 
 
 def test_velocity_counts_distinct_on_time_transactions_across_batches(spark, tmp_path):
