@@ -24,7 +24,7 @@ def timed_rings(
     Each transfer follows the one before within `max_gap`, and all amounts lie within `max_difference`.
 
     A chain is followed from its busiest account rather than from its first transfer, so that a hub's
-    incoming transfers are never paired with its outgoing ones. On the way round, the search therefore
+    incoming transfers are never paired with its outgoing ones. Along the way, the search therefore
     steps back in time at most once: from the chain's last transfer to its first.
     """
     transfers = txns.where(has_recipient()).selectExpr(

@@ -44,4 +44,5 @@ def string_value(variant: Column) -> Column:
 
 def boolean_value(variant: Column) -> Column:
     """A JSON true or false; null for any other value."""
-    return F.when(string_value(variant).isNull() & variant.cast("string").isin("true", "false"), variant.cast("boolean"))
+    is_boolean = string_value(variant).isNull() & variant.cast("string").isin("true", "false")
+    return F.when(is_boolean, variant.try_cast("boolean"))

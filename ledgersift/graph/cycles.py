@@ -91,7 +91,8 @@ def ranked_by_traffic(edges: DataFrame) -> DataFrame:
 def _descending_paths(edges: DataFrame, lengths: set[int]) -> DataFrame:
     """Simple paths (start, via, end) with one of the given numbers of edges that stay below their start."""
     steps = edges.toDF("end", "next")
-    paths = {1: edges.where("src > dst").selectExpr("src AS start", "CAST(array() AS array<long>) AS via", "dst AS end")}
+    first = edges.where("src > dst").selectExpr("src AS start", "CAST(array() AS array<long>) AS via", "dst AS end")
+    paths = {1: first}
     for length in range(2, max(lengths) + 1):
         paths[length] = (
             paths[length - 1]

@@ -1,6 +1,6 @@
 """Links beyond transfers: shared contact details, shared payers, and single transactions as nodes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.layers.gold import has_merchant
@@ -82,7 +82,7 @@ def merchant_overlap(txns: DataFrame, merchants: DataFrame, min_shared: int = 3)
 def _add_payers_set_aside(proposed: DataFrame, paid: DataFrame) -> DataFrame:
     """Complete each pair's count with the accounts that one merchant set aside and that pay the other."""
 
-    def questions(payers, merchant):
+    def questions(payers: Column | str, merchant: str) -> Column:
         return F.transform(payers, lambda payer: F.struct(F.col(merchant).alias("merchant_id"), payer.alias("payer")))
 
     asked = F.concat(questions("aside_a", "merchant_b"), questions(F.array_except("aside_b", "aside_a"), "merchant_a"))
@@ -104,7 +104,7 @@ def transaction_graph_edges(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     A silver transaction has a recipient's or merchant's country exactly if that party is known.
     """
 
-    def edge(relationship: str, src: str, dst: str):
+    def edge(relationship: str, src: str, dst: str) -> Column:
         return F.struct(F.lit(relationship).alias("relationship"), F.col(src).alias("src"), F.col(dst).alias("dst"))
 
     around = F.array(
@@ -112,5 +112,7 @@ def transaction_graph_edges(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(F.col("to_country").isNotNull(), edge("RECEIVED_BY", "txn_id", "to_account_id")),
         F.when(F.col("merchant_country").isNotNull(), edge("AT_MERCHANT", "txn_id", "merchant_id")),
     )
-    owns = accounts.selectExpr("'OWNS' AS relationship", "customer_id AS src", "account_id AS dst", "opened_at AS since")
+    owns = accounts.selectExpr(
+        "'OWNS' AS relationship", "customer_id AS src", "account_id AS dst", "opened_at AS since"
+    )
     return stack([txns.select(F.inline(around)).where(F.col("relationship").isNotNull()), owns])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.graph.model import NODE_TABLES, RELATIONSHIP_TABLES, degrees
 from ledgersift.operators.frames import row_counts, top
+from ledgersift.operators.joins import having_key
+from ledgersift.sources.scratch import materialize
 
 
 def high_velocity_pairs(transfers: DataFrame, min_count: int = 5, limit: int | None = 25) -> DataFrame:
@@ -65,8 +67,8 @@ def multi_account_customers(
 def intermediary_hubs(transfers: DataFrame, min_in: int = 3, min_out: int = 3, limit: int | None = 20) -> DataFrame:
     """The accounts that pass money between the most different sources and destinations.
 
-    With two or more of each, every source reaches some destination other than itself and the other
-    way round. The counts over such paths are then plain degrees, and no path has to be listed.
+    With two or more of each, every source reaches some destination other than itself and vice
+    versa. The counts over such paths are then plain degrees, and no path has to be listed.
     """
     if min(min_in, min_out) < 2:
         raise ValueError("An intermediary has at least two sources and two destinations")
@@ -83,8 +85,10 @@ def money_mules(
     limit: int | None = 20,
 ) -> DataFrame:
     """The `intermediary_hubs`, each with its owner, throughput and velocity."""
-    hubs = intermediary_hubs(transfers, min_in, min_out, limit)
-    flow = accounts.selectExpr("account_id", "total_amount AS throughput", "balance_velocity AS velocity")
+    hubs = materialize(intermediary_hubs(transfers, min_in, min_out, limit))
+    # Spark pushes this semi-join down to the scan, so features are only derived for the hubs.
+    hub_accounts = having_key(accounts, "account_id", hubs.select("account_id"))
+    flow = hub_accounts.selectExpr("account_id", "total_amount AS throughput", "balance_velocity AS velocity")
     holders = owners.selectExpr("account_id", "name AS owner_name", "risk_score AS owner_risk")
     mules = (
         hubs.withColumn("total_degree", F.col("in_degree") + F.col("out_degree"))

@@ -9,7 +9,8 @@ WITH RECURSIVE flow AS (
            + 0.85 * coalesce(received, 0)
     FROM score
     LEFT JOIN (
-        SELECT dst AS account_id, sum(part * flow_rank) AS received FROM score JOIN flow ON src = account_id GROUP BY dst
+        SELECT dst AS account_id, sum(part * flow_rank) AS received
+        FROM score JOIN flow ON src = account_id GROUP BY dst
     ) USING (account_id)
     WHERE step < 20
 )

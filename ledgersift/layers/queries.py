@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.layers import gold
-from ledgersift.ledger import DEFAULT_AS_OF, Ledger
+from ledgersift.ledger import Ledger
 
 
 def silver_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +28,12 @@ def silver_transaction(spark: SparkSession, folder: str) -> DataFrame:
     return Ledger.open(spark, folder).transactions()
 
 
-def gold_customer_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def gold_customer_features(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """How each customer spends: recent counts, amounts, merchant variety, flags and border crossings."""
     return Ledger.open(spark, folder, as_of).gold_customer_features
 
 
-def gold_account_features(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def gold_account_features(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """How each account sends: totals, night share, dormancy, throughput and daily volumes."""
     return Ledger.open(spark, folder, as_of).gold_account_features
 

@@ -17,7 +17,7 @@ from ledgersift.operators.joins import having_key, is_small
 from ledgersift.sources.extracts import read_extract
 from ledgersift.sources.schemas import CORE_TABLES
 from ledgersift.sources.scratch import materialize
-from ledgersift.sources.warehouse import LAYERS, Warehouse
+from ledgersift.sources.warehouse import LAYERS, Warehouse, version_label
 
 # The instant that features refer to unless the caller names another.
 DEFAULT_AS_OF = datetime(2024, 3, 31, 12, tzinfo=UTC)
@@ -41,26 +41,28 @@ class Ledger:
 
     A table that the warehouse holds is read from there. Any other is derived from the layer before
     it within the same Spark plan, so a query runs on raw extracts and on a built warehouse alike.
+    If `as_of` is given, stored features that refer to another instant are passed over.
     """
 
     def __init__(
         self,
         read_source: Callable[[str], DataFrame],
-        as_of: datetime = DEFAULT_AS_OF,
+        as_of: datetime | None = None,
         warehouse: Warehouse | None = None,
     ):
         self._read_source = read_source
         self._warehouse = warehouse
-        self.as_of = as_of
+        self._wanted_version = version_label(as_of) if as_of else ""
+        self.as_of = as_of or DEFAULT_AS_OF
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> Self:
+    def open(cls, spark: SparkSession, folder: str, as_of: datetime | None = None) -> Self:
         """The ledger of a folder of source extracts, or of a warehouse's root."""
         return cls(lambda table: read_extract(spark, folder, table), as_of, Warehouse(spark, folder))
 
     def has_stored(self, *names: str) -> bool:
-        """Whether the warehouse holds all these tables."""
-        return self._warehouse is not None and all(self._warehouse.table(name).exists() for name in names)
+        """Whether the warehouse holds all these tables, for the wanted instant."""
+        return self._warehouse is not None and all(map(self._is_usable, names))
 
     def stored(self, name: str) -> DataFrame | None:
         """The warehouse's table `name`, if it has one."""
@@ -222,6 +224,11 @@ class Ledger:
             edges = model.graph_transfer_edges(gold.gold_transaction_pairs(self.transfers()))
         return Network.of(self.sending_accounts, edges.select("src", "dst", *properties))
 
+    def _is_usable(self, name: str) -> bool:
+        label = self._warehouse.table(name).label()
+        refers_to_an_instant = name in LAYERS["gold"] + LAYERS["graph"]
+        return label is not None and (not refers_to_an_instant or label.endswith(self._wanted_version))
+
     def _transactions(self, where: Column | None, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         wanted = F.lit(True) if where is None else where
         stored = self.stored("silver_transaction")

@@ -56,7 +56,8 @@ def with_history(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     rows = txns.withColumn("hour", period_index("txn_timestamp", HOUR))
     is_sizeable_transfer = (F.col("txn_type") == "transfer") & (F.col("amount") >= _SIZEABLE)
-    hours = rows.groupBy(_SENDER, "hour").agg(F.count("*").alias("sent"), F.count_if(is_sizeable_transfer).alias("moved"))
+    counts = F.count("*").alias("sent"), F.count_if(is_sizeable_transfer).alias("moved")
+    hours = rows.groupBy(_SENDER, "hour").agg(*counts)
 
     def earlier(column: str, first: int, last: int) -> Column:
         return F.zeroifnull(F.sum(column).over(Window.partitionBy(_SENDER).orderBy("hour").rangeBetween(-first, -last)))

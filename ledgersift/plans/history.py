@@ -5,19 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.times import as_utc
 from ledgersift.layers import gold
 from ledgersift.ledger import Ledger
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.warehouse import Warehouse, version_label
 
 _AUDITED = ("total_txns", "flagged_txns", "flag_rate", "total_volume")
 
 
-def version_label(as_of: datetime) -> str:
-    """The label under which the version for an instant is stored."""
-    return as_utc(as_of).isoformat().removesuffix("+00:00").replace(":", "") + "Z"
-
-
 def store_gold_as_of(ledger: Ledger, warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
     """Rebuild the gold tables from the transactions up to `as_of`, and store each as `<table>_history`.
 
@@ -32,9 +26,11 @@ def store_gold_as_of(ledger: Ledger, warehouse: Warehouse, as_of: datetime) -> d
 def audit_merchant_risk(ledger: Ledger, warehouse: Warehouse, old: datetime, new: datetime) -> DataFrame:
     """Store the merchant risk table for two instants in turn, and compare the two stored versions."""
     history = warehouse.table("gold_merchant_risk_history")
+    columns = ["merchant_id", "from_customer_id", "amount", "is_flagged", "txn_timestamp"]
+    payments = ledger.reusable_transactions(*columns, where=gold.has_merchant())
     for as_of in (old, new):
-        txns = ledger.sent(gold.has_merchant() & gold.happened_by(as_of))
-        history.replace(gold.gold_merchant_risk(txns, ledger.silver_merchant), version_label(as_of))
+        risk = gold.gold_merchant_risk(payments.where(gold.happened_by(as_of)), ledger.silver_merchant)
+        history.replace(risk, version_label(as_of))
     return merchant_risk_changes(history.read(version_label(old)), history.read(version_label(new)))
 
 

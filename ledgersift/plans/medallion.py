@@ -18,10 +18,9 @@ from ledgersift.layers import bronze, gold, silver
 from ledgersift.operators.frames import literal_frame, stack_tagged
 from ledgersift.operators.parallel import side_by_side
 from ledgersift.plans import graph_store
-from ledgersift.plans.history import version_label
 from ledgersift.reports import rankings, summaries
 from ledgersift.sources.schemas import CORE_TABLES
-from ledgersift.sources.warehouse import LAYERS, Warehouse
+from ledgersift.sources.warehouse import LAYERS, Warehouse, version_label
 
 logger = logging.getLogger(__name__)
 

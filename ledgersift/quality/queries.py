@@ -61,13 +61,15 @@ def validate_currency_time(
     earliest: datetime = EARLIEST_PLAUSIBLE,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Check each silver transaction for a known currency and a plausible time, and store the valid ones."""
-    ledger = Ledger.open(spark, folder)
-    checked = constraints.validate_currency_time(ledger.silver_transaction, earliest, as_of, currencies)
-    valid = checked.where("is_valid").drop(*constraints.VALIDITY_COLUMNS)
-    Warehouse.at(spark, output).table("valid_transactions").replace(valid)
-    verdicts = constraints.validate_currency_time(ledger.sent(), earliest, as_of, currencies)
-    return verdicts.select("txn_id", "currency", "txn_timestamp", *constraints.VALIDITY_COLUMNS)
+    """Check each silver transaction for a known currency and a plausible time.
+
+    They are stored with all their columns in one pass, in the partitions "valid" and "invalid".
+    """
+    txns = Ledger.open(spark, folder).silver_transaction
+    checked = constraints.validate_currency_time(txns, earliest, as_of, currencies)
+    checked = checked.withColumn("validity", F.when(F.col("is_valid"), "valid").otherwise("invalid"))
+    stored = Warehouse.at(spark, output).store("checked_transactions", checked, partition_by="validity")
+    return stored.select("txn_id", "currency", "txn_timestamp", *constraints.VALIDITY_COLUMNS)
 
 
 def silver_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -41,7 +41,9 @@ def answer_logged_questions(routed: DataFrame, views: ReadOnlyViews, shown: int
     )
     shown_rows = F.array_size("rows").cast("long").alias("shown_rows")
     answered = lookup(requests, results, "query", "left", spread_by="request_id")
-    return answered.select("request_id", outcome.alias("outcome"), result_rows, shown_rows, "columns", "rows", "failure")
+    return answered.select(
+        "request_id", outcome.alias("outcome"), result_rows, shown_rows, "columns", "rows", "failure"
+    )
 
 
 def for_each_text(requests: DataFrame, job: Callable[[str], tuple], schema: str) -> DataFrame:
@@ -56,7 +58,9 @@ def for_each_text(requests: DataFrame, job: Callable[[str], tuple], schema: str)
     for some_texts in batched(texts, _TEXTS_AT_A_TIME):
         rows = side_by_side(spark, lambda text: (text, *job(text)), some_texts)
         literal_frame(spark, rows, schema).write.parquet(folder, mode="append")
-    return spark.read.schema(schema).parquet(folder) if files.exists(spark, folder) else literal_frame(spark, [], schema)
+    if not files.exists(spark, folder):
+        return literal_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _run(views: ReadOnlyViews, text: str, shown: int) -> tuple:

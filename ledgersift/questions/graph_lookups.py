@@ -34,7 +34,9 @@ type Lookup = Callable[[DataFrame, GraphTables], DataFrame]
 def repeat_payees(asked: DataFrame, graph: GraphTables) -> DataFrame:
     """The accounts that an account has paid more than a given number of times."""
     edges = asked.join(graph.transfers, F.col("src") == _text(0)).where(F.col("txn_count") > _number(1))
-    return edges.selectExpr("arguments", "dst AS row_key", "dst AS payee", "txn_count AS times", "max_amount AS largest")
+    return edges.selectExpr(
+        "arguments", "dst AS row_key", "dst AS payee", "txn_count AS times", "max_amount AS largest"
+    )
 
 
 def owners_of_payers(asked: DataFrame, graph: GraphTables) -> DataFrame:
@@ -92,7 +94,8 @@ def run_graph_queries(
     for number, answer in enumerate(prepared.values(), start=1):
         asked = requests.where(F.col("shape") == number).select("arguments").distinct()
         answers.append(_as_cells(answer(asked, graph)).withColumn("shape", F.lit(number).cast("long")))
-    outcome = F.when(F.col("shape") == 0, "unsupported").when(F.col("row_key").isNull(), "no_rows").otherwise("answered")
+    is_supported, has_rows = F.col("shape") > 0, F.col("row_key").isNotNull()
+    outcome = F.when(has_rows, "answered").when(is_supported, "no_rows").otherwise("unsupported")
     return requests.join(stack(answers), ["shape", "arguments"], "left").select(
         "request_id", outcome.alias("outcome"), "row_key", "column_index", "column_name", "cell_value"
     )

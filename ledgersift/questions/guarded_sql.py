@@ -24,7 +24,7 @@ class RejectedQuery(ValueError):
 class ReadOnlyViews:
     """Tables offered as views in a session of their own, so the caller's views and settings are out of reach.
 
-    Spark's own parser and analyser judge each text, so words in comments and strings decide nothing.
+    Spark's own parser and analyser examine each text, so words in comments and strings decide nothing.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):

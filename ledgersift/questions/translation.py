@@ -68,7 +68,8 @@ def translate_questions(questions: DataFrame, phrasebook: DataFrame) -> DataFram
     wins. Candidates are joined on their rarest cue only, so common words pair nothing up. The outcome
     is "translated", "refused" or "unknown"; only the first has a target and a query.
     """
-    asked = questions.select("request_id", _first_id(F.col("question")).alias("id"), _words(F.col("question")).alias("words"))
+    question = F.col("question")
+    asked = questions.select("request_id", _first_id(question).alias("id"), _words(question).alias("words"))
     candidates = asked.withColumn("word", F.explode_outer("words")).join(
         phrasebook, (F.col("word") == F.col("rarest_cue")) & (F.size(F.array_except("cues", "words")) == 0), "left"
     )

@@ -51,15 +51,12 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["rows"]
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of `df` with a reliable checkpoint, which is cheaper per step of a loop."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `checkpoint`, taking the count (`rows`) and any other aggregates in the same pass."""
+    """Cut the lineage of `df` with a reliable checkpoint, which is cheaper per step of a loop than a table.
+
+    The count (`rows`) and any other aggregates are taken in the same pass.
+    """
+    shared_folder(df.sparkSession)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(df.observe(observation, F.count("*").alias("rows"), *named))
-    return stored, observation.get
+    return df.observe(observation, F.count("*").alias("rows"), *named).checkpoint(), observation.get

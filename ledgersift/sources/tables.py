@@ -7,7 +7,7 @@ one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import dropwhile
 from typing import NamedTuple
 
@@ -17,13 +17,15 @@ from pyspark.sql.types import StructType
 
 from ledgersift.operators.cleaning import first_per_key
 from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import is_small, shuffle_partitions
 from ledgersift.operators.merges import upsert
-from ledgersift.sources import files
+from ledgersift.sources import buckets, files
 
 # A merged row with this column set removes its key from the table.
 DELETED = "_deleted"
 
-_FOLDER_NAME = re.compile(r"(\d{9})-(full|changes)-?([\w.-]*)")
+# The number, the kind of write, the number of buckets if any, and the label.
+_FOLDER_NAME = re.compile(r"(\d{9})-(full|changes)(\d*)-?([\w.-]*)")
 
 
 class Version(NamedTuple):
@@ -31,12 +33,13 @@ class Version(NamedTuple):
 
     number: int
     is_full: bool
+    buckets: int
     label: str
     path: str
 
 
 class Table:
-    """A stored table. Give `keys` if it is merged into."""
+    """A stored table. Give `keys`, always the same ones, if it is merged into."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_change_sets: int = 16):
         self.spark = spark
@@ -54,9 +57,12 @@ class Table:
         """Whether any write has completed."""
         return self.label() is not None
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood after the write with that `label`."""
-        rows = self._merged(label)
+    def read(self, label: str | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or the rows as they stood after the write with that `label`.
+
+        `only` picks some rows, by a filter or a semi-join. It is applied before the changes are.
+        """
+        rows = self._merged(label, only)
         if DELETED not in rows.columns:
             return rows
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
@@ -66,13 +72,22 @@ class Table:
         return stack(map(self._load, self._needed_versions()))
 
     def replace(self, df: DataFrame, label: str = "", partition_by: str | None = None) -> None:
-        """Replace the table's rows and schema."""
-        path = self.next_path("full", label)
-        df.write.parquet(path, partitionBy=partition_by)
-        self._schemas = {path: df.schema}
+        """Replace the table's rows and schema.
+
+        A large table that will take change sets is bucketed by its keys, so that applying them only
+        shuffles the changes.
+        """
+        if self.keys and self.max_change_sets and not partition_by and not is_small(df):
+            count = shuffle_partitions(self.spark)
+            path = self.next_path(f"full{count}", label)
+            buckets.write_bucketed(df, path, self.keys, count)
+        else:
+            path = self.next_path("full", label)
+            df.write.parquet(path, partitionBy=partition_by)
         if partition_by and not any(name.startswith(f"{partition_by}=") for name in files.children(self.spark, path)):
             # Without rows there are no partitions, so one empty file has to hold the schema.
             df.limit(0).write.mode("append").parquet(path)
+        self._schemas = {path: df.schema}
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Insert, replace or (where `DELETED` is set) remove rows; `changes` has one row per key.
@@ -83,7 +98,7 @@ class Table:
         if not self.exists():
             self.replace(changes, label)
         elif len(self._needed_versions()) > self.max_change_sets:
-            self.replace(upsert(self._merged(), changes, self.keys), label)
+            self.replace(upsert(self._merged(None, lambda rows: rows), changes, self.keys), label)
         else:
             path = self.next_path("changes", label)
             changes.write.parquet(path)
@@ -95,31 +110,37 @@ class Table:
         return [version.path for version in self._versions() if version.number < oldest_needed]
 
     def next_path(self, kind: str, label: str) -> str:
-        """The folder for the next write, whose `kind` is "full" or "changes"."""
+        """The folder for the next write, whose `kind` is "changes", or "full" and any number of buckets."""
         number = 1 + max((version.number for version in self._versions()), default=0)
         name = f"{number:09d}-{kind}-{label}".removesuffix("-")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may only hold letters, digits, dots and dashes: {label!r}")
         return f"{self.path}/{name}"
 
-    def _merged(self, label: str | None = None) -> DataFrame:
+    def _merged(self, label: str | None, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The latest row of every key, including the rows that removed one."""
         *change_sets, base = self._needed_versions(label)
-        rows = self._load(base)
+        rows = only(self._load(base))
         if not change_sets:
             return rows
+        if not self.keys:
+            raise ValueError(f"{self.path} has been merged into, so it can only be read with its keys")
         changes = stack(self._load(version).withColumn("_number", F.lit(version.number)) for version in change_sets)
         if len(change_sets) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_number")])
-        return upsert(rows, changes.drop("_number"), self.keys)
+        untouched = rows.join(changes, self.keys, "left_anti").select(rows.columns)
+        return stack([untouched, only(changes.drop("_number"))])
 
     def _load(self, version: Version) -> DataFrame:
         schema = self._schemas.get(version.path)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(version.path)
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(version.path)
+        if version.buckets and self.keys:
+            return buckets.read_bucketed(self.spark, version.path, rows.schema, self.keys, version.buckets)
+        return rows
 
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, reversed(files.children(self.spark, self.path))))
-        return [Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in matches]
+        return [Version(int(m[1]), m[2] == "full", int(m[3] or 0), m[4], f"{self.path}/{m[0]}") for m in matches]
 
     def _complete_versions(self) -> Iterator[Version]:
         return (version for version in self._versions() if files.exists(self.spark, f"{version.path}/_SUCCESS"))

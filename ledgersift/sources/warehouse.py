@@ -1,10 +1,12 @@
 """The layout of everything that the jobs store: `<root>/<layer>/<table>`."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.functions.times import as_utc
 from ledgersift.operators.parallel import side_by_side
 from ledgersift.sources import scratch
 from ledgersift.sources.schemas import CORE_TABLES
@@ -26,6 +28,11 @@ LAYERS = {
 _LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
 
+def version_label(as_of: datetime) -> str:
+    """How a table's label names the instant that its features refer to."""
+    return as_utc(as_of).isoformat().removesuffix("+00:00").replace(":", "") + "Z"
+
+
 class Warehouse:
     """The stored tables under one root. Tables of no layer, such as alerts, lie in `outputs`.
 

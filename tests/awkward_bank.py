@@ -20,13 +20,17 @@ def write_awkward_bank(spark, folder, seed=0):
         return customer(
             name,
             name=mostly(f"Name {name}", None, "", "Zoë 🙂"),
-            email=mostly(f"{name}@d{chance.randrange(20)}.example", None, "broken", "twice@x.example", "a@ D1.Example "),
+            email=mostly(f"{name}@d{chance.randrange(20)}.example", None, "broken", "two@x.example", "a@ D1.Example"),
             phone=mostly(f"+44 {chance.randrange(30)}", None, "n/a"),
             country=mostly(chance.choice(["GBR", " gbr", "USA"]), None, "", "\tGBR"),
             risk_score=mostly(chance.randrange(100), None, -3, 999.99),
             updated_at=mostly(LONG_AGO, NOON),
         )
 
+    def any_account(name):
+        status = mostly("active", None, "Closed", "frozen")
+        return account(name, some("c", 40), status=status, opened_at=mostly(LONG_AGO, NOON))
+
     def any_txn(**values):
         borders = [at("03-01"), at("03-24"), at("03-30"), at("02-29 12:00"), at("03-26 12:00"), at("03-31 12:00")]
         when = mostly(NOON + chance.randrange(200) * timedelta(minutes=30), *borders, NOON.replace(year=1969))
@@ -40,6 +44,7 @@ def write_awkward_bank(spark, folder, seed=0):
         return {**row, "change_id": number, "extract_date": date(2024, 4, chance.randint(1, 3))}
 
     txns = [any_txn() for _ in range(700)] + [any_txn(from_account_id="a0", txn_timestamp=NOON) for _ in range(15)]
+    updated = [chance.choice(txns[:60])["txn_id"] + mostly("", "-new") for _ in range(120)]
     tables = {
         "dim_customer": [customer("c0"), *(any_customer(f"c{n}") for n in range(1, 40))],
         "dim_merchant": [
@@ -52,16 +57,10 @@ def write_awkward_bank(spark, folder, seed=0):
             )
             for n in range(15)
         ],
-        "dim_account": [
-            account("a0", "c0", opened_at=NOON),
-            *(
-                account(f"a{n}", some("c", 40), status=mostly("active", None, "Closed", "x"), opened_at=mostly(LONG_AGO, NOON))
-                for n in range(1, 60)
-            ),
-        ],
+        "dim_account": [account("a0", "c0", opened_at=NOON), *(any_account(f"a{n}") for n in range(1, 60))],
         "fact_transaction": txns + chance.sample(txns, 50) + txns[:1] * 300,
         "customer_updates": [change(n, {**any_customer(some("c", 45)), "address": f"{n} Road"}) for n in range(40)] * 2,
-        "txn_updates": [change(n, any_txn(txn_id=chance.choice(txns[:60])["txn_id"] + mostly("", "+"))) for n in range(120)] * 2,
+        "txn_updates": [change(n, any_txn(txn_id=txn_id)) for n, txn_id in enumerate(updated)] * 2,
         "txn_feed": [],
         "question_log": [],
         "graph_replies": [],

@@ -54,7 +54,7 @@ def test_new_account_window_includes_both_ends_and_nothing_else(spark):
 
 
 def test_corridor_takes_its_countries_as_arguments(spark):
-    txns = [txn("a", 500, shop="m", txn_id="hit"), txn("a", 499.99, shop="m"), txn("a", 500, shop="m", txn_type="deposit")]
+    txns = [txn("a", 500, shop="m", txn_id="hit"), txn("a", 499.99, shop="m"), txn("a", 500, to="b", shop="m")]
     ledger = ledger_of(
         spark, txns, customers=[customer("owner-a", country=" fra")], merchants=[merchant("m", country="ita ")]
     )

@@ -25,7 +25,8 @@ def test_single_future_transaction(spark):
 
 
 def test_customer_without_recent_rows_has_null_recent_statistics(spark):
-    features = ledger_of(spark, [txn("a", when=at("01-05"), shop="m"), txn("a", when=at("01-06"))]).gold_customer_features
+    txns = [txn("a", when=at("01-05"), shop="m"), txn("a", when=at("01-06"))]
+    features = ledger_of(spark, txns).gold_customer_features
     columns = ["avg_amount_30d", "stddev_amount_30d", "stddev_amount", "unique_merchants_7d", "unique_merchants_total"]
     assert tuples(features, *columns) == [(None, None, 0.0, 0, 1)]
 

@@ -31,7 +31,14 @@ def amount(edge):
 
 def transfers(spark, edges, flagged=()):
     rows = [(*edge, amount(edge), 2, int(edge in flagged)) for edge in edges]
-    return literal_frame(spark, rows, "src string, dst string, total_amount double, txn_count long, has_flagged_txn int")
+    schema = "src string, dst string, total_amount double, txn_count long, has_flagged_txn int"
+    return literal_frame(spark, rows, schema)
+
+
+def star(spark, spokes):
+    """Edges between the hub "0" and the accounts "1" to `spokes`: odd ones pay it, and it pays even ones."""
+    ends = spark.range(1, spokes + 1).selectExpr("string(id * (id % 2)) AS src", "string(id * (1 - id % 2)) AS dst")
+    return ends.selectExpr("*", "1D AS total_amount", "1L AS txn_count", "0 AS has_flagged_txn")
 
 
 def accounts(spark, names):
@@ -102,9 +109,8 @@ def test_ring_variants_differ_on_direction_and_self_loops(spark):
 
 
 def test_ring_search_does_not_pair_a_hubs_senders_with_its_recipients(spark):
-    spokes = spark.range(60_000).selectExpr("if(id % 2 = 0, 'hub', string(id)) AS src", "if(id % 2 = 0, string(id), 'hub')")
-    star = spokes.toDF("src", "dst").selectExpr("*", "1D AS total_amount", "1L AS txn_count", "0 AS has_flagged_txn")
-    assert values(cycles.find_rings(star.union(transfers(spark, [("2", "1")]))), "ring") == ["1>hub>2"]
+    edges = star(spark, 60_000).union(transfers(spark, [("2", "1")]))
+    assert values(cycles.find_rings(edges), "ring") == ["0>2>1"]
 
 
 def test_intermediary_needs_enough_accounts_on_both_sides(spark):
@@ -135,10 +141,9 @@ def test_short_path_betweenness_equals_brute_force(spark, seed, hub_degree):
 
 def test_huge_hub_is_counted_without_listing_its_pairs(spark):
     spokes = 100_000
-    ends = spark.range(1, spokes + 1).selectExpr("string(if(id % 2 = 0, 0, id)) AS src", "string(if(id % 2 = 0, id, 0)) AS dst")
-    star = Network.of(spark.range(spokes + 1).selectExpr("string(id) AS account_id"), ends)
-    assert tuples(reach.neighbourhood_stats(star)) == [(spokes, spokes, spokes, spokes + 1)]
-    assert tuples(betweenness.account_betweenness(star).where("betweenness > 0")) == [("0", (spokes / 2) ** 2)]
+    graph = Network.of(spark.range(spokes + 1).selectExpr("string(id) AS account_id"), star(spark, spokes))
+    assert tuples(reach.neighbourhood_stats(graph)) == [(spokes, spokes, spokes, spokes + 1)]
+    assert tuples(betweenness.account_betweenness(graph).where("betweenness > 0")) == [("0", (spokes / 2) ** 2)]
 
 
 @pytest.mark.parametrize("max_hops", [None, 2])
@@ -230,6 +235,7 @@ def test_merchant_overlap_equals_brute_force(spark, min_shared):
 def test_shared_values_link_customers_unless_they_are_public(spark):
     people = [customer(f"ten{n}", email=f"{n}@ten.example") for n in range(10)]
     people += [customer(f"eleven{n}", email=f"{n}@eleven.example", phone="n/a") for n in range(11)]
-    people += [customer("x", email="x@Both.example ", phone="+44 (1) 2"), customer("y", email="y@both.example", phone="4412")]
+    people.append(customer("x", email="x@Both.example ", phone="+44 (1) 2"))
+    people.append(customer("y", email="y@both.example", phone="4412"))
     edges = links.shared_attribute_edges(frame(spark, "dim_customer", people))
     assert Counter(values(edges, "shared_value")) == {"ten.example": 45, "both.example": 1, "4412": 1}

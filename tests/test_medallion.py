@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgersift import cli, statements
 from ledgersift.catalog import named_queries
 from ledgersift.layers import silver
-from ledgersift.ledger import DEFAULT_AS_OF
+from ledgersift.ledger import DEFAULT_AS_OF, Ledger
 from ledgersift.plans import medallion, queries
 from ledgersift.sources.schemas import COLUMNS
 from ledgersift.sources.warehouse import LAYERS, Warehouse
@@ -34,6 +34,13 @@ def test_queries_give_the_same_on_a_warehouse(spark, built, tiny, name):
     assert_matches_sql(named_queries()[name](spark, built.root), statements.statement(name), tiny)
 
 
+def test_stored_features_are_used_only_for_their_own_instant(spark, built):
+    stored, later = (Ledger.open(spark, built.root, as_of) for as_of in (DEFAULT_AS_OF, at("04-10")))
+    assert stored.has_stored("gold_account_features") and later.has_stored("silver_transaction")
+    dormancy = [values(ledger.gold_account_features, "dormancy_days") for ledger in (stored, later)]
+    assert [days + 10 for days in dormancy[0]] == dormancy[1]
+
+
 def test_finished_run_has_nothing_to_resume_and_exporting_again_changes_nothing(built):
     assert medallion.resume(built, DEFAULT_AS_OF) == []
     before = [tuples(df) for df in built.read_layer("graph").values()]

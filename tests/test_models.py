@@ -51,7 +51,8 @@ def test_flag_reasons_are_mostly_right_on_held_out_rows(spark, small):
 
 
 def test_customer_scores_rank_next_months_flags(spark, medium):
-    assert brute_area_under_roc(tuples(queries.customer_risk_model(spark, medium), "flagged_next_month", "score")) > 0.68
+    scored = tuples(queries.customer_risk_model(spark, medium), "flagged_next_month", "score")
+    assert brute_area_under_roc(scored) > 0.68
 
 
 def test_classifier_copes_with_missing_classes_and_unseen_values(spark):
@@ -71,7 +72,8 @@ def test_classifier_copes_with_missing_classes_and_unseen_values(spark):
 
 def test_account_anomaly_scores_equal_numpy(spark, small):
     features = "ln(1 + balance_velocity), ln(1 + avg_daily_volume), ln(1 + greatest(dormancy_days, 0)), night_txn_pct"
-    rows = sorted(duck(small).sql(statements.expand(f"SELECT account_id, {features} FROM gold_account_features")).fetchall())
+    sql = statements.expand(f"SELECT account_id, {features} FROM gold_account_features")
+    rows = sorted(duck(small).sql(sql).fetchall())
     expected = brute_mahalanobis(np.array([row[1:] for row in rows]))
     _, scores, marks = zip(*tuples(queries.account_anomaly_scores(spark, small)), strict=True)
     assert scores == pytest.approx(expected)
@@ -110,4 +112,5 @@ def test_calibrated_thresholds_hold_the_right_rank(spark, small):
     for measure, per_mille, count, threshold in calibrated:
         observed, slack = exact[measure], 0.0005 * count + 1
         assert count == len(observed) and threshold in observed
-        assert (observed < threshold).sum() + 1 - slack <= count * per_mille / 1000 <= (observed <= threshold).sum() + slack
+        first_place, last_place = (observed < threshold).sum() + 1, (observed <= threshold).sum()
+        assert first_place - slack <= count * per_mille / 1000 <= last_place + slack

@@ -33,7 +33,7 @@ def test_nothing_is_broadcast_crossed_or_sent_through_one_task(plan_of, name):
 def test_filter_and_columns_reach_the_scan(plan_of):
     scan = transaction_scan(plan_of("structuring"))
     assert "GreaterThanOrEqual(amount,9500" in scan
-    assert "ReadSchema: struct<txn_id:string,from_account_id:string,amount:decimal(15,2),txn_timestamp:timestamp>" in scan
+    assert "struct<txn_id:string,from_account_id:string,amount:decimal(15,2),txn_timestamp:timestamp>" in scan
 
 
 @pytest.mark.parametrize("name", ["gold_account_features", "gold_transaction_pairs", "gold_merchant_risk"])

@@ -91,7 +91,8 @@ def test_empty_text_repeats_but_null_does_not(spark):
 
 def test_null_breaks_only_not_null_and_lengths_are_code_points(spark):
     txns = [txn("a", None, channel=None, currency="🙂🙂🙂"), txn("a", 0, channel="x" * 21)]
-    tallies = constraints.check_domains(frame(spark, "fact_transaction", txns), constraints.declared_rules("fact_transaction"))
+    rules = constraints.declared_rules("fact_transaction")
+    tallies = constraints.check_domains(frame(spark, "fact_transaction", txns), rules)
     assert tuples(tallies.where("violations > 0")) == [
         ("amount", "not_null", 1),
         ("amount", "positive", 1),
@@ -103,6 +104,7 @@ def test_null_breaks_only_not_null_and_lengths_are_code_points(spark):
 
 def test_valid_transactions_are_stored_with_all_columns(spark, tiny, tmp_path):
     verdicts = queries.validate_currency_time(spark, tiny, str(tmp_path), currencies=["USD"])
-    valid = Warehouse(spark, str(tmp_path)).read("valid_transactions")
-    assert (len(valid.columns), set(values(valid, "currency"))) == (25, {"USD"})
+    valid = Warehouse(spark, str(tmp_path)).read("checked_transactions").where("validity = 'valid'")
+    assert len(valid.drop("validity", *constraints.VALIDITY_COLUMNS).columns) == 25
+    assert set(values(valid, "currency")) == {"USD"}
     assert values(valid, "txn_id") == values(verdicts.where("is_valid"), "txn_id")

@@ -40,7 +40,7 @@ def test_errors_are_named_by_the_first_thing_that_is_wrong(spark):
     whole = call()["response"]
     calls = {
         "http_error": [call(http_status=None), call(http_status=400)],
-        "no_content": [call(response=text) for text in (None, whole[:-1], whole + "x", "{}", response({"target": "sql"}))],
+        "no_content": [call(response=text) for text in (None, whole[:-1], whole + "x", "{}", response({"a": 1}))],
         "bad_content": [call(response=response(text)) for text in ("", "Sorry", "[{}]", '{"target":"sql"')],
     }
     parsed = routed(spark, [row for rows in calls.values() for row in rows])
@@ -79,7 +79,8 @@ def test_cells_keep_numbers_as_written(spark):
     cells |= {'[1.10, "a 2", []]': '[1.10,"a 2",[]]', '{"z": 1E-2, "a": null}': '{"z":1E-2,"a":null}'}
     data = ",".join(f'{{"row":[{cell},"beyond"]}}' for cell in cells) + ',{"row":[]}'
     whole = f'{{"results":[{{"columns":[],"data":[]}},{{"columns":["n 1"],"data":[{data}]}}]}}'
-    logged = [(200, whole), (500, whole), (None, whole), (200, whole[:-1]), (200, whole.replace("1.50", "01")), (200, None)]
+    broken = [whole[:-1], whole.replace("1.50", "01"), None]
+    logged = [(200, whole), (500, whole), (None, whole), *((200, text) for text in broken)]
     log = [{"request_id": n, "http_status": status, "response": text} for n, (status, text) in enumerate(logged)]
     assert tuples(replies.flatten_graph_results(frame(spark, "graph_replies", log * 2))) == [
         (0, 1, row, 0, "n 1", value) for row, value in enumerate([*cells.values(), None])
@@ -132,7 +133,12 @@ def test_other_tables_and_files_are_out_of_reach(spark, views, tmp_path):
 
 
 def test_failing_request_does_not_stop_the_others(spark, views):
-    texts = ["SELECT id FROM numbers ORDER BY id DESC", "SELECT 1 / id FROM numbers", "SELECT 1 WHERE false", "DROP VIEW numbers"]
+    texts = [
+        "SELECT id FROM numbers ORDER BY id DESC",
+        "SELECT 1 / id FROM numbers",
+        "SELECT 1 WHERE false",
+        "DROP VIEW numbers",
+    ]
     calls = [*(call(query=text) for text in texts), call("cypher"), call("chart"), call(http_status=500)]
     answered = answers.answer_logged_questions(routed(spark, calls), views, shown=2)
     assert tuples(answered, "request_id", "outcome", "result_rows", "shown_rows", "rows") == [
@@ -147,7 +153,8 @@ def test_failing_request_does_not_stop_the_others(spark, views):
 
 
 def test_logged_sql_gives_the_row_counts_that_duckdb_gives(spark, small):
-    answered = queries.answer_logged_questions(spark, small).join(queries.parse_routed_responses(spark, small), "request_id")
+    log = queries.parse_routed_responses(spark, small)
+    answered = queries.answer_logged_questions(spark, small).join(log, "request_id")
     results = tuples(answered.where("outcome = 'answered'").select("query", "result_rows", "shown_rows").distinct())
     assert len(results) >= 10
     for sql, rows, shown in results:
@@ -157,9 +164,9 @@ def test_logged_sql_gives_the_row_counts_that_duckdb_gives(spark, small):
 
 def test_prepared_graph_lookups(spark):
     ledger = ledger_of(spark, [txn(src, to=dst, is_flagged=src == "a") for src, dst in ["ab", "ab", "bc", "cc", "ac"]])
-    payees, payers, upstream = (shape.replace("{", "{{").replace("}", "}}").replace("?", "{}") for shape in graph_lookups.PREPARED)
-    texts = [payees.format("'a'", 1), payers.format('"c"', 1).replace(" RETURN", "\n  RETURN"), upstream.format("'c'") + ";"]
-    texts += [payees.format("'a'", 2), "MATCH (n) DETACH DELETE n"]
+    payees, payers, upstream = (shape.replace("?", "%s") for shape in graph_lookups.PREPARED)
+    texts = [payees % ("'a'", 1), payers.replace(" RETURN", "\n  RETURN") % ('"c"', 1), upstream % "'c'" + ";"]
+    texts += [payees % ("'a'", 2), "MATCH (n) DETACH DELETE n"]
     graph = graph_lookups.GraphTables(ledger.graph_account_nodes, ledger.account_owners, ledger.graph_transfer_edges)
     cells = graph_lookups.run_graph_queries(routed(spark, [call("cypher", text) for text in texts]), graph)
     rows = {}
@@ -199,7 +206,8 @@ def test_translation_agrees_with_the_model_on_held_out_questions(spark, medium):
     ledger = Ledger.open(spark, medium)
     log = routing.parse_routed_responses(ledger.source("question_log"))
     is_held_out = F.xxhash64("request_id") > 0
-    phrasebook = translation.learn_phrasebook(log.where(~is_held_out), ReadOnlyViews(spark, ledger.tables(LAYERS["gold"])))
+    gold_views = ReadOnlyViews(spark, ledger.tables(LAYERS["gold"]))
+    phrasebook = translation.learn_phrasebook(log.where(~is_held_out), gold_views)
     held_out = log.where(is_held_out & F.col("route").isin(*routing.ROUTES) & (F.col("query") != ""))
     expected = mapping(held_out, "request_id", "query")
     translated = tuples(translation.translate_questions(held_out, phrasebook).dropna(), "request_id", "query")

@@ -53,6 +53,18 @@ def test_merges_apply_in_order_and_survive_being_folded(spark, table):
     assert len(table.superseded()) == 3
 
 
+def test_large_table_is_not_shuffled_to_apply_its_changes(spark, table, without_broadcast, capsys):
+    table.replace(spark.range(1000).selectExpr("int(id) AS key", "'old' AS value"))
+    table.merge(rows(spark, (1, "new", None), (2, None, True)))
+    reopened = Table(spark, table.path, ["key"])
+    reopened.read().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert tuples(reopened.read().where("key < 4")) == [(0, "old"), (1, "new"), (3, "old")]
+    assert tuples(reopened.read(only=lambda df: df.where("key < 4 AND value = 'old'"))) == [(0, "old"), (3, "old")]
+    with pytest.raises(ValueError, match="keys"):
+        Table(spark, table.path).read()
+
+
 def test_empty_partitioned_table_keeps_its_schema(spark, table):
     table.replace(rows(spark), partition_by="value")
     assert (table.read().columns, table.read().count()) == (["key", "value"], 0)

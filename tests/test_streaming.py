@@ -46,7 +46,8 @@ def test_bronze_keeps_every_row_once_with_its_batch(spark, tmp_path):
 
 def test_silver_drops_repeats_across_batches_and_keeps_late_rows(spark, tmp_path):
     first, future, ancient = (txn("a", when=NOON.replace(year=year), txn_id=str(year)) for year in (2024, 2037, 1970))
-    warehouse = deliver(spark, tmp_path, "silver", [txn("nobody")], [first, first, future], [first, ancient, txn("a", 0)])
+    deliveries = [txn("nobody")], [first, first, future], [first, ancient, txn("a", 0)]
+    warehouse = deliver(spark, tmp_path, "silver", *deliveries)
     assert values(ingest.read_live_silver(warehouse), "txn_id") == ["1970", "2024", "2037"]
 
 
@@ -64,7 +65,8 @@ def test_velocity_counts_distinct_on_time_transactions_across_batches(spark, tmp
     ]
     warehouse = deliver(spark, tmp_path, "velocity", first, second)
     assert tuples(alerts.live_table(warehouse, "live_velocity_alerts").read()) == [
-        ("a", NOON + shift * MINUTE, NOON + shift * MINUTE + HOUR, count) for shift, count in [(-5, 11), (0, 12), (5, 11)]
+        ("a", NOON + shift * MINUTE, NOON + shift * MINUTE + HOUR, count)
+        for shift, count in [(-5, 11), (0, 12), (5, 11)]
     ]
     set_aside = mapping(spark.read.parquet(warehouse.path(alerts.SET_ASIDE)), "message_id", "set_aside")
     assert set_aside == {102: "late", 103: "early", 104: "bad_amount", 105: "malformed"}
