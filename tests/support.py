@@ -52,7 +52,12 @@ def mapping(df, key, value):
 
 def assert_matches_sql(df, sql, folder):
     """Check that `df` has the columns and rows that DuckDB gives for `sql`; return their number."""
-    actual, expected = df.toArrow(), duck(folder).sql(sql).to_arrow_table()
+    return assert_table_matches_sql(df.toArrow(), sql, folder)
+
+
+def assert_table_matches_sql(actual, sql, folder):
+    """Like `assert_matches_sql`, for an Arrow table."""
+    expected = duck(folder).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
