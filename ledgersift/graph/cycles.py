@@ -11,6 +11,9 @@ from ledgersift.operators.frames import stack, top
 from ledgersift.operators.joins import having_key
 from ledgersift.sources.scratch import materialize
 
+# The edge properties that a ring adds up.
+PROPERTIES = ("total_amount", "txn_count")
+
 
 def find_rings(transfers: DataFrame, min_length: int = 3, max_length: int = 5) -> DataFrame:
     """Every ring once, as its accounts in the direction of flow from the smallest id, joined by '>'."""

@@ -42,41 +42,45 @@ def shared_attribute_edges(customers: DataFrame, max_group: int = 10) -> DataFra
     return first.select("customer_a", F.explode(later).alias("customer_b"), *value)
 
 
-def merchant_overlap(txns: DataFrame, merchants: DataFrame, min_shared: int = 3) -> DataFrame:
+def merchant_overlap(txns: DataFrame, merchants: DataFrame, min_shared: int = 3, wide: int = 50) -> DataFrame:
     """Pairs of merchants with at least `min_shared` paying accounts in common, and their Jaccard index.
 
-    An account that pays a large share of all merchants would pair each of them with each other. So
-    each merchant sets aside its `min_shared - 1` most widely paying accounts. A qualifying pair must
-    still share a payer that neither set aside (prefix filtering; Chaudhuri et al., ICDE 2006), so only
-    those payers propose pairs. The accounts set aside are then looked up per pair; counts are exact.
+    An account that pays a large share of all merchants would pair each of them with each other. So of
+    its payers that pay over `wide` merchants, each merchant sets aside the `min_shared - 1` widest. A
+    qualifying pair must still share a payer that neither set aside (prefix filtering; Chaudhuri et al.,
+    ICDE 2006), so only those payers propose pairs. The accounts set aside are then looked up for the
+    pairs that they could complete. The result is exact for any `wide`.
     """
     paid = txns.where(has_merchant()).select("merchant_id", F.col("from_account_id").alias("payer")).distinct()
     paid = materialize(having_key(paid, "merchant_id", merchants.select("merchant_id")))
-    breadth = paid.groupBy("payer").agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
-    ranked = materialize(lookup(paid, breadth, "payer", spread_by="merchant_id"))
-    widest = first_per_key(ranked, ["merchant_id"], [F.desc("breadth"), "payer"], min_shared - 1)
-    set_aside = widest.groupBy("merchant_id").agg(F.collect_list("payer").alias("aside"))
-    sizes = paid.groupBy("merchant_id").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_shared)
-    profiles = materialize(
-        sizes.join(set_aside, "merchant_id", "left").withColumn("aside", F.coalesce("aside", F.array()))
-    )
-
-    proposing = lookup(ranked, profiles, "merchant_id", spread_by="payer")
-    proposing = proposing.where(~F.array_contains("aside", F.col("payer"))).select("payer", "merchant_id")
-    pair = ["merchant_a", "merchant_b"]
+    profiles = materialize(_merchant_profiles(paid, min_shared, wide))
+    proposing = lookup(paid, profiles, "merchant_id", spread_by="payer")
+    proposing = proposing.where(~F.array_contains("aside", F.col("payer"))).select("payer", "number", F.size("aside"))
     proposed = (
-        proposing.toDF("payer", "merchant_a")
-        .join(proposing.toDF("payer", "merchant_b"), "payer")
-        .where(F.col("merchant_a") < F.col("merchant_b"))
-        .groupBy(pair)
+        proposing.toDF("payer", "a", "spare_a")
+        .join(proposing.toDF("payer", "b", "spare_b"), "payer")
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b", (F.col("spare_a") + F.col("spare_b")).alias("spare"))
         .agg(F.count("*").alias("proposers"))
-        .join(profiles.toDF("merchant_a", "accounts_a", "aside_a"), "merchant_a")
-        .join(profiles.toDF("merchant_b", "accounts_b", "aside_b"), "merchant_b")
+        .where(F.col("proposers") + F.col("spare") >= min_shared)
+        .join(profiles.toDF("merchant_a", "accounts_a", "aside_a", "a"), "a")
+        .join(profiles.toDF("merchant_b", "accounts_b", "aside_b", "b"), "b")
     )
     shared = F.col("shared_accounts")
     jaccard = shared / (F.col("accounts_a") + F.col("accounts_b") - shared)
     counted = _add_payers_set_aside(proposed, paid).where(shared >= min_shared)
-    return counted.select(*pair, shared, "accounts_a", "accounts_b", jaccard.alias("jaccard"))
+    return counted.select("merchant_a", "merchant_b", shared, "accounts_a", "accounts_b", jaccard.alias("jaccard"))
+
+
+def _merchant_profiles(paid: DataFrame, min_shared: int, wide: int) -> DataFrame:
+    """Per merchant with enough payers: their number, those set `aside`, and a `number` in the order of the ids."""
+    breadth = paid.groupBy("payer").agg(F.count("*").alias("breadth"))
+    of_wide_payers = lookup(paid, materialize(breadth.where(F.col("breadth") > wide)), "payer", spread_by="merchant_id")
+    widest = first_per_key(of_wide_payers, ["merchant_id"], [F.desc("breadth"), "payer"], min_shared - 1)
+    set_aside = widest.groupBy("merchant_id").agg(F.collect_list("payer").alias("aside"))
+    sizes = paid.groupBy("merchant_id").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_shared)
+    profiles = sizes.join(set_aside, "merchant_id", "left").withColumn("aside", F.coalesce("aside", F.array()))
+    return profiles.orderBy("merchant_id").withColumn("number", F.monotonically_increasing_id())
 
 
 def _add_payers_set_aside(proposed: DataFrame, paid: DataFrame) -> DataFrame:

@@ -44,22 +44,22 @@ def graph_edge_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rings_3_ascending(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest rings of three accounts whose ids rise along the flow."""
-    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(), 3)
+    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES), 3)
 
 
 def rings_4_ascending(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest rings of four accounts whose ids rise along the flow."""
-    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(), 4)
+    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES), 4)
 
 
 def rings_3_rotations(spark: SparkSession, folder: str) -> DataFrame:
     """Every closed three-hop money path, from each of its accounts."""
-    return cycles.rings_3_rotations(Ledger.open(spark, folder).reusable_edges())
+    return cycles.rings_3_rotations(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES))
 
 
 def find_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Every ring of three to five accounts, exactly once."""
-    return cycles.find_rings(Ledger.open(spark, folder).reusable_edges())
+    return cycles.find_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES))
 
 
 def high_velocity_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,9 +143,9 @@ class Ledger:
         tables = gold.gold_tables(txns, self.silver_customer, self.silver_account, self.silver_merchant, self.as_of)
         return Warehouse.at(txns.sparkSession, None).store_all(tables)
 
-    def reusable_edges(self) -> DataFrame:
-        """The transfer edges for a job that reads them repeatedly: derived once, unless stored."""
-        edges = self.graph_transfer_edges
+    def reusable_edges(self, *properties: str) -> DataFrame:
+        """The transfer edges with some or all properties, for a job that reads them repeatedly."""
+        edges = self.graph_transfer_edges.select(["src", "dst", *properties] if properties else "*")
         return edges if self.has_stored("graph_transfer_edges") else materialize(edges)
 
     def accounts_that_sent(self, where: Column | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgersift.operators.cleaning import dedup_by_key, is_valid_email, lower_co
 from ledgersift.operators.frames import stack
 from ledgersift.operators.joins import lookup
 from ledgersift.sources.schemas import ALLOWED_VALUES, PRIMARY_KEYS
+from ledgersift.sources.scratch import materialize
 
 
 def rejected_customers(raw: DataFrame) -> DataFrame:
@@ -37,11 +38,16 @@ def rejected_accounts(raw: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def rejected_transactions(raw: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Transactions without a positive amount or a sender among the silver `accounts`, each once."""
-    senders = accounts.selectExpr("account_id AS from_account_id", "true AS _kept")
-    checked = lookup(raw, senders, "from_account_id", "left", spread_by="txn_id").select(*raw.columns, "_kept")
+    """Transactions without a positive amount or a sender among the silver `accounts`, each once.
+
+    The unknown senders are found first. They are usually few, and then only rejected rows are shuffled.
+    """
+    senders = raw.select("from_account_id").distinct()
+    unknown = materialize(senders.join(accounts, F.col("from_account_id") == F.col("account_id"), "left_anti"))
+    checked = lookup(raw, unknown.withColumn("_kept", F.lit(False)), "from_account_id", "left", spread_by="txn_id")
     unusable = ~(F.col("amount") > 0).eqNullSafe(True)
-    return dedup_by_key(_with_first_reason(checked, bad_amount=unusable, no_sender=F.col("_kept").isNull()), ["txn_id"])
+    rejected = _with_first_reason(checked.select(*raw.columns, "_kept"), bad_amount=unusable, no_sender=~F.col("_kept"))
+    return dedup_by_key(rejected, ["txn_id"])
 
 
 def reject_index(rejected: Mapping[str, DataFrame]) -> DataFrame:

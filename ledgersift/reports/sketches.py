@@ -31,7 +31,7 @@ def approx_merchant_customers(sketches: DataFrame) -> DataFrame:
         F.hll_union_agg("customers").alias("customers"),
     )
     periods = stack([sketches.withColumn("period", F.date_format("month", "yyyy-MM")), overall])
-    estimate = F.least(F.hll_sketch_estimate("customers"), "txn_count")
+    estimate = F.greatest(F.lit(1), F.least(F.hll_sketch_estimate("customers"), "txn_count"))
     return periods.select("merchant_id", "period", "txn_count", estimate.alias("approx_customers"))
 
 

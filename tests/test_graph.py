@@ -129,7 +129,8 @@ def test_neighbourhood_sizes_equal_brute_force(spark, seed, hub_degree):
             ends |= {end for end, _ in trails}
         expected[name] = len(ends)
     graph = network(spark, names, edges)
-    assert mapping(graph.named(reach.neighbourhood_sizes(graph, hub_degree)), "account_id", "size") == expected
+    sizes = reach.neighbourhood_sizes(graph, hub_degree)
+    assert mapping(graph.named(sizes), "account_id", "size") == expected
 
 
 @pytest.mark.parametrize(("seed", "hub_degree"), [(1, 1000), (1, 10), (2, 4)])
@@ -217,8 +218,8 @@ def test_sketched_reach_is_close_to_the_true_reach(spark, small):
         assert estimate == pytest.approx(len(shortest_paths(neighbours, name, 3)) - 1, rel=0.1)
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_merchant_overlap_equals_brute_force(spark, min_shared):
+@pytest.mark.parametrize(("min_shared", "wide"), [(1, 1), (3, 1), (3, 6)])
+def test_merchant_overlap_equals_brute_force(spark, min_shared, wide):
     chance = random.Random(7)
     payers = {f"m{n:02d}": {f"a{chance.randrange(25)}" for _ in range(n % 9)} | {"pooled"} for n in range(30)}
     rows = [(shop, payer) for shop in payers for payer in payers[shop]] * 2 + [(None, "a1"), ("unknown", "pooled")]
@@ -229,7 +230,7 @@ def test_merchant_overlap_equals_brute_force(spark, min_shared):
     ]
     txns = literal_frame(spark, rows, "merchant_id string, from_account_id string")
     known = literal_frame(spark, [(shop,) for shop in payers], "merchant_id string")
-    assert tuples(links.merchant_overlap(txns, known, min_shared)) == expected
+    assert tuples(links.merchant_overlap(txns, known, min_shared, wide)) == expected
 
 
 def test_shared_values_link_customers_unless_they_are_public(spark):
