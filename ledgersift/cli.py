@@ -11,13 +11,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.catalog import named_queries
+from ledgersift.ledger import Ledger
 from ledgersift.plans import medallion
-from ledgersift.questions.guarded_sql import RejectedQuery
-from ledgersift.questions.queries import sql_over_gold
+from ledgersift.questions.guarded_sql import ReadOnlyViews, RejectedQuery
 from ledgersift.session import build_session
 from ledgersift.sources import jdbc
 from ledgersift.sources.extracts import read_core_extracts
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.warehouse import LAYERS, Warehouse
 from ledgersift.streaming.jobs import JOBS
 from ledgersift.streaming.runtime import read_deliveries
 
@@ -97,8 +97,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one read-only SQL query over the gold tables."""
-    _deliver(sql_over_gold(spark, options.folder, options.text), options.save)
+    """Run one read-only SQL query over the gold and graph tables."""
+    named = [name for name in LAYERS["gold"] + LAYERS["graph"] if name in options.text.lower()]
+    _deliver(ReadOnlyViews(spark, Ledger.open(spark, options.folder).tables(named)).query(options.text), options.save)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,14 +109,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _argument(query: Callable, assignment: str) -> tuple[str, object]:
-    """Read NAME=VALUE as the type of that parameter's default: an instant, a list with commas, or text."""
+    """Read NAME=VALUE as that optional parameter's type: an instant, a list with commas, or text."""
     name, _, text = assignment.partition("=")
-    defaults = {p.name: p.default for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
-    if name not in defaults:
-        raise argparse.ArgumentTypeError(f"{query.__name__} takes {', '.join(defaults) or 'no arguments'}, not {name}")
-    if isinstance(defaults[name], datetime):
+    optional = {p.name: p for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
+    if name not in optional:
+        raise argparse.ArgumentTypeError(f"{query.__name__} takes {', '.join(optional) or 'no arguments'}, not {name}")
+    if optional[name].annotation in (datetime, datetime | None):
         return name, datetime.fromisoformat(text)
-    return name, tuple(text.split(",")) if isinstance(defaults[name], tuple) else text
+    return name, text.split(",") if isinstance(optional[name].default, tuple) else text
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.numbers import MONEY_SUM, money_sum
 from ledgersift.functions.times import HOUR, WEEK, micros, period_index
 from ledgersift.operators import windows
-from ledgersift.operators.joins import having_key, lookup
+from ledgersift.operators.joins import lookup
 from ledgersift.sources.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def velocity_spikes(
     screened = _by_sender(txns if superset is None else superset)
     per_block = screened.groupBy("account_id", period_index("txn_timestamp", span)).count()
     busy = materialize(per_block.where(2 * F.col("count") > more_than).select("account_id").distinct())
-    candidates = having_key(_by_sender(txns), "account_id", busy)
+    candidates = lookup(_by_sender(txns), busy, "account_id", "left_semi", spread_by="txn_id", profile=screened)
     counts = windows.trailing_window(candidates, ["account_id"], "txn_timestamp", span, sent=windows.row_count())
     return (
         counts.where(F.col("sent") > more_than)

@@ -51,9 +51,8 @@ def merchant_overlap(txns: DataFrame, merchants: DataFrame, min_shared: int = 3,
     ICDE 2006), so only those payers propose pairs. The accounts set aside are then looked up for the
     pairs that they could complete. The result is exact for any `wide`.
     """
-    paid = txns.where(has_merchant()).select("merchant_id", F.col("from_account_id").alias("payer")).distinct()
-    paid = materialize(having_key(paid, "merchant_id", merchants.select("merchant_id")))
-    profiles = materialize(_merchant_profiles(paid, min_shared, wide))
+    paid = materialize(txns.where(has_merchant()).selectExpr("merchant_id", "from_account_id AS payer").distinct())
+    profiles = materialize(_merchant_profiles(paid, merchants, min_shared, wide))
     proposing = lookup(paid, profiles, "merchant_id", spread_by="payer")
     proposing = proposing.where(~F.array_contains("aside", F.col("payer"))).select("payer", "number", F.size("aside"))
     proposed = (
@@ -72,14 +71,15 @@ def merchant_overlap(txns: DataFrame, merchants: DataFrame, min_shared: int = 3,
     return counted.select("merchant_a", "merchant_b", shared, "accounts_a", "accounts_b", jaccard.alias("jaccard"))
 
 
-def _merchant_profiles(paid: DataFrame, min_shared: int, wide: int) -> DataFrame:
-    """Per merchant with enough payers: their number, those set `aside`, and a `number` in the order of the ids."""
+def _merchant_profiles(paid: DataFrame, merchants: DataFrame, min_shared: int, wide: int) -> DataFrame:
+    """Per known merchant with enough payers: how many, those set `aside`, and a `number` in the order of the ids."""
     breadth = paid.groupBy("payer").agg(F.count("*").alias("breadth"))
     of_wide_payers = lookup(paid, materialize(breadth.where(F.col("breadth") > wide)), "payer", spread_by="merchant_id")
     widest = first_per_key(of_wide_payers, ["merchant_id"], [F.desc("breadth"), "payer"], min_shared - 1)
     set_aside = widest.groupBy("merchant_id").agg(F.collect_list("payer").alias("aside"))
     sizes = paid.groupBy("merchant_id").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_shared)
-    profiles = sizes.join(set_aside, "merchant_id", "left").withColumn("aside", F.coalesce("aside", F.array()))
+    known = having_key(sizes, "merchant_id", merchants.select("merchant_id"))
+    profiles = known.join(set_aside, "merchant_id", "left").withColumn("aside", F.coalesce("aside", F.array()))
     return profiles.orderBy("merchant_id").withColumn("number", F.monotonically_increasing_id())
 
 

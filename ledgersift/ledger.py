@@ -13,9 +13,10 @@ from ledgersift.graph.network import Network
 from ledgersift.layers import gold, silver
 from ledgersift.layers.bronze import drop_lineage
 from ledgersift.operators.cleaning import filter_positive_amount
+from ledgersift.operators.frames import literal_frame
 from ledgersift.operators.joins import having_key, is_small
 from ledgersift.sources.extracts import read_extract
-from ledgersift.sources.schemas import CORE_TABLES
+from ledgersift.sources.schemas import COLUMNS, CORE_TABLES, ddl
 from ledgersift.sources.scratch import materialize
 from ledgersift.sources.warehouse import LAYERS, Warehouse, version_label
 
@@ -60,6 +61,11 @@ class Ledger:
         """The ledger of a folder of source extracts, or of a warehouse's root."""
         return cls(lambda table: read_extract(spark, folder, table), as_of, Warehouse(spark, folder))
 
+    @classmethod
+    def blank(cls, spark: SparkSession) -> Self:
+        """A ledger whose tables have their columns but no rows."""
+        return cls(lambda table: literal_frame(spark, [], ddl(COLUMNS[table])))
+
     def has_stored(self, *names: str) -> bool:
         """Whether the warehouse holds all these tables, for the wanted instant."""
         return self._warehouse is not None and all(map(self._is_usable, names))

@@ -20,7 +20,7 @@ def lookup(
     spread_by: str,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has one row per `key`; `how` is "inner" or "left".
+    """Join `rows` to a `table` that has one row per `key`; `how` is "inner", "left" or "left_semi".
 
     A table that is known to be small is broadcast. Otherwise the join is shuffled and salted: the
     rows of a hot key are dealt out by `spread_by` over as many slices as their share needs, and the

@@ -5,17 +5,18 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgersift.functions.times import micros, period_index
+from ledgersift.functions.numbers import floor_div
+from ledgersift.functions.times import HOUR, micros, period_index
 
 
 class Measure(NamedTuple):
     """A value, the aggregate to take of it, and the way to combine two such aggregates."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -39,30 +40,57 @@ def highest(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
-def trailing_window(df: DataFrame, keys: Sequence[str], time: str, span: timedelta, **measures: Measure) -> DataFrame:
+def trailing_window(
+    df: DataFrame, keys: Sequence[str], time: str, span: timedelta, per_task: timedelta = HOUR, **measures: Measure
+) -> DataFrame:
     """Aggregate each key's rows from `span` before an instant up to that instant, both ends included.
 
-    Returns one row per key and distinct instant, with one column per measure.
+    Returns one row per key and distinct instant, with one column per measure. Keys must not be null.
 
     A range frame would sort a key's whole history in one task and add up every frame anew. Here time
     is cut into blocks of length `span`, so that a window is the start of its own block plus the end of
-    the block before. Both parts are running aggregates (van Herk 1992), a task holds two blocks of a
-    key at most, and the cost doesn't depend on how many rows a window has.
+    the block before. Both are running aggregates (van Herk 1992), so the cost doesn't depend on how
+    many rows a window has. Blocks longer than `per_task` are cut again into parts, and a part learns
+    what the other parts add from their totals.
     """
     instants = df.groupBy(*keys, time).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-    carried = F.col("_carried")
-    blocks = instants.withColumn("_carried", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {
-            "_block": period_index(time, span) + carried.cast("int"),
-            "_offset": F.pmod(F.unix_micros(time), F.lit(micros(span))),
-        }
+    carried, offset = F.col("_carried"), F.pmod(F.unix_micros(time), F.lit(micros(span)))
+    rows = instants.withColumn("_carried", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        *keys,
+        time,
+        carried,
+        (period_index(time, span) + carried.cast("int")).alias("_block"),
+        floor_div(offset, micros(per_task)).alias("_part"),
+        offset.alias("_offset"),
+        *(F.when(~carried, F.col(name)).alias(f"own_{name}") for name in measures),
+        *(F.when(carried, F.col(name)).alias(f"carried_{name}") for name in measures),
     )
-    block = Window.partitionBy(*keys, "_block")
-
-    def windowed(name: str, measure: Measure) -> Column:
-        own = measure.aggregate(F.when(~carried, F.col(name))).over(block.orderBy("_offset"))
-        before = measure.aggregate(F.when(carried, F.col(name))).over(block.orderBy(F.desc("_offset")))
-        return F.coalesce(measure.combine(own, before), own, before).alias(name)
-
-    results = [windowed(name, measure) for name, measure in measures.items()]
-    return blocks.select(*keys, time, carried, *results).where(~carried).drop("_carried")
+    block, part = [*keys, "_block"], [*keys, "_block", "_part"]
+    in_part = [Window.partitionBy(part).orderBy(order("_offset")) for order in (F.asc, F.desc)]
+    results = _with_running(rows, measures, *in_part).where(~carried)
+    if span > per_task:
+        columns = {f"{side}_{name}": measure for name, measure in measures.items() for side in ("own", "carried")}
+        totals = rows.groupBy(part).agg(*(measure.aggregate(name).alias(name) for name, measure in columns.items()))
+        ordered = (Window.partitionBy(block).orderBy(order("_part")) for order in (F.asc, F.desc))
+        other_parts = [window.rowsBetween(Window.unboundedPreceding, -1) for window in ordered]
+        rest = _with_running(totals, measures, *other_parts).select(*part, F.struct(*measures).alias("_rest"))
+        whole = {name: _combined(measure, name, f"_rest.{name}") for name, measure in measures.items()}
+        results = results.join(rest, part).withColumns(whole)
+    return results.select(*keys, time, *measures)
+
+
+def _with_running(
+    df: DataFrame, measures: dict[str, Measure], forwards: WindowSpec, backwards: WindowSpec
+) -> DataFrame:
+    """Add each measure over the block's own rows so far, and the rows carried over that are still to come."""
+    running = {
+        f"{side}_{name}": measure.aggregate(f"{side}_{name}").over(window)
+        for name, measure in measures.items()
+        for side, window in (("own", forwards), ("carried", backwards))
+    }
+    both = {name: _combined(measure, f"own_{name}", f"carried_{name}") for name, measure in measures.items()}
+    return df.withColumns(running).withColumns(both)
+
+
+def _combined(measure: Measure, left: str, right: str) -> Column:
+    return F.coalesce(measure.combine(F.col(left), F.col(right)), left, right)

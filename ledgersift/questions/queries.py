@@ -56,7 +56,8 @@ def run_generated_graph_queries(spark: SparkSession, folder: str) -> DataFrame:
 def translate_questions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn and store a phrasebook from the log, and translate every logged question with it."""
     ledger = Ledger.open(spark, folder)
-    learnt = translation.learn_phrasebook(_routed(ledger), ReadOnlyViews(spark, ledger.tables(LAYERS["gold"])))
+    gold_columns = ReadOnlyViews(spark, Ledger.blank(spark).tables(LAYERS["gold"]))
+    learnt = translation.learn_phrasebook(_routed(ledger), gold_columns)
     phrasebook = Warehouse.at(spark, output).store("phrasebook", learnt)
     return translation.translate_questions(dedup_by_key(ledger.source("question_log"), ["request_id"]), phrasebook)
 

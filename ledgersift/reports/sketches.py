@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.layers.gold import has_merchant
-from ledgersift.operators.frames import stack
+from ledgersift.operators.frames import stack, stack_tagged
 from ledgersift.operators.joins import having_key
 
 
@@ -38,13 +38,16 @@ def approx_merchant_customers(sketches: DataFrame) -> DataFrame:
 def approx_quantiles(
     measures: Mapping[str, DataFrame], per_mille: Sequence[int] = (500, 900, 990, 999), accuracy: int = 20_000
 ) -> DataFrame:
-    """The quantiles of each one-column frame of values, off by at most `1 / accuracy` in rank."""
+    """The quantiles of each one-column frame of values, off by at most `1 / accuracy` in rank.
+
+    A single task merges a measure's summaries, so there is one per core rather than one per input split.
+    """
     quantiles = F.percentile_approx(F.col("value").cast("double"), [level / 1000 for level in per_mille], accuracy)
-    summaries = stack(
-        values.toDF("value").agg(
-            F.lit(name).alias("measure"), F.count("value").alias("value_count"), quantiles.alias("threshold")
-        )
-        for name, values in measures.items()
-    )
+
+    def summary(values: DataFrame) -> DataFrame:
+        per_core = values.toDF("value").coalesce(values.sparkSession.sparkContext.defaultParallelism)
+        return per_core.agg(F.count("value").alias("value_count"), quantiles.alias("threshold"))
+
+    summaries = stack_tagged({name: summary(values) for name, values in measures.items()}, "measure")
     levels = F.inline(F.arrays_zip(F.lit(list(per_mille)).alias("per_mille"), "threshold"))
     return summaries.select("measure", "value_count", levels).select("measure", "per_mille", "value_count", "threshold")

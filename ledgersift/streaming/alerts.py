@@ -116,7 +116,8 @@ def stream_structuring_alerts(
         log.append_new(near, blocks)
         affected = {number + step for number in blocks for step in (0, 1)}
         history = log.read(affected | {number - 1 for number in affected})
-        history = history.join(arrived, "from_account_id", "left_semi")
+        senders = arrived.select("from_account_id").distinct()
+        history = lookup(history, senders, "from_account_id", "left_semi", spread_by="txn_id")
         ends = history.where(F.col("block").isin(affected)).withColumnRenamed("from_account_id", "account_id")
         revised = ends.join(structuring_windows(history, rule), ["account_id", "txn_timestamp"])
         alerts.merge(revised.select("txn_id", "account_id", "txn_timestamp", "window_count", "window_amount"))

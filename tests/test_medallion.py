@@ -54,6 +54,13 @@ def test_command_line_saves_a_query_and_refuses_to_write(spark, built, tmp_path)
         cli.main(["sql", built.root, "DROP VIEW gold_merchant_risk"])
 
 
+def test_command_line_takes_instants_and_offers_the_graph_to_sql(spark, built, tmp_path):
+    cli.main(["query", "gold_account_features", built.root, "--set", "as_of=2040-01-01", "--save", str(tmp_path / "a")])
+    assert min(values(spark.read.parquet(str(tmp_path / "a")), "dormancy_days")) > 365
+    cli.main(["sql", built.root, "SELECT dst FROM graph_owns_edges", "--save", str(tmp_path / "b")])
+    assert tuples(spark.read.parquet(str(tmp_path / "b"))) == tuples(built.read("graph_account_nodes"), "account_id")
+
+
 def test_second_ingest_replaces_the_first_with_new_lineage(spark, tiny, tmp_path):
     first, second = (queries.bronze_ingest(spark, tiny, str(tmp_path)) for _ in range(2))
     (batch_id,) = set(values(second, "batch_id"))

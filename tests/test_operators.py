@@ -46,9 +46,10 @@ def test_fan_out_join_equals_a_plain_join(spark):
     assert tuples(fan_out_join(left, right, "key", spread_by="a")) == tuples(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("seconds_per_task", [10, 3])
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(-25, 25), st.integers(0, 99)), max_size=60))
-def test_trailing_window_equals_brute_force(spark, events):
+def test_trailing_window_equals_brute_force(spark, seconds_per_task, events):
     rows = [(key, EPOCH + timedelta(seconds=second), value) for key, second, value in events]
     span, value = timedelta(seconds=10), F.col("value")
     expected = set()
@@ -60,6 +61,7 @@ def test_trailing_window_equals_brute_force(spark, events):
         ["key"],
         "time",
         span,
+        timedelta(seconds=seconds_per_task),
         rows=windows.row_count(),
         total=windows.total(value),
         lowest=windows.lowest(value),

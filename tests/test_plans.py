@@ -30,6 +30,15 @@ def test_nothing_is_broadcast_crossed_or_sent_through_one_task(plan_of, name):
     assert not re.findall("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["silver_transaction", "velocity_spikes", "structuring", "new_account_abuse"])
+def test_transactions_are_never_partitioned_by_their_sender_alone(plan_of, name):
+    assert not re.findall(r"hashpartitioning\(from_account_id#\d+, \d+\)", plan_of(name))
+
+
+def test_dimensions_that_a_report_does_not_use_are_not_joined(plan_of):
+    assert "LeftOuter" not in plan_of("top_risk_customers")
+
+
 def test_filter_and_columns_reach_the_scan(plan_of):
     scan = transaction_scan(plan_of("structuring"))
     assert "GreaterThanOrEqual(amount,9500" in scan
