@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.graph.model import both_directions, without_self_loops
 from ledgersift.graph.network import Network, breadth_first, relabel
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import deal_to_slices, lookup, slices_per_key
 from ledgersift.sources.scratch import materialize, materialize_counted
 
 
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = 500_000, max_steps
         if len(steps) == max_steps:
             raise RuntimeError(f"{count} edges are left after {max_steps} contractions")
         seed = F.lit(len(steps))
-        drawn = both_directions(remaining).hint("rebalance", "src")
+        links = both_directions(remaining)
+        drawn = deal_to_slices(links, "src", "dst", slices_per_key(links, "src")).hint("rebalance", "src", "_slice")
         drawn = drawn.select("src", "dst", F.xxhash64("src", seed), F.xxhash64("dst", seed))
         offers = drawn.mapInArrow(_chunk_leaders(chunk_edges), f"vertex {kind}, component {kind}")
         leader = F.min_by("component", F.xxhash64("component", seed)).alias("component")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.graph.model import degrees, without_self_loops
 from ledgersift.graph.network import relabel
 from ledgersift.operators.frames import stack, top
-from ledgersift.operators.joins import having_key
+from ledgersift.operators.joins import lookup, salted_join
 from ledgersift.sources.scratch import materialize
 
 # The edge properties that a ring adds up.
@@ -49,7 +49,7 @@ def rings_3_rotations(transfers: DataFrame) -> DataFrame:
     twice = F.concat("accounts", "accounts")
     rotations = cycles(transfers, [3]).select(F.explode(F.array(*(F.slice(twice, start, 3) for start in (1, 2, 3)))))
     looping = edges.where(F.col("src") == F.col("dst")).select("src")
-    outward = having_key(without_self_loops(edges), "src", looping)
+    outward = lookup(without_self_loops(edges), looping, "src", "left_semi", spread_by="dst")
     returned = outward.join(edges.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
     paths = stack([rotations.toDF("path"), returned.select(F.array("src", "dst", "src").alias("path"))])
     return paths.select(*(F.get("path", place).alias(f"account_{place + 1}") for place in range(3)))
@@ -98,8 +98,7 @@ def _descending_paths(edges: DataFrame, lengths: set[int]) -> DataFrame:
     paths = {1: first}
     for length in range(2, max(lengths) + 1):
         paths[length] = (
-            paths[length - 1]
-            .join(steps, "end")
+            salted_join(steps, paths[length - 1], "end", spread_by="next")
             .where((F.col("next") < F.col("start")) & ~F.array_contains("via", F.col("next")))
             .select("start", F.array_append("via", F.col("end")).alias("via"), F.col("next").alias("end"))
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.cleaning import decimals_to_doubles
-from ledgersift.operators.joins import having_key, lookup
+from ledgersift.operators.joins import lookup
 
 # The stored table behind each node label and relationship type.
 NODE_TABLES = {
@@ -54,15 +54,27 @@ def graph_owns_edges(accounts: DataFrame) -> DataFrame:
     return accounts.selectExpr("customer_id AS src", "account_id AS dst", "account_type", "status")
 
 
-def graph_transfer_edges(pairs: DataFrame, senders: DataFrame | None = None) -> DataFrame:
-    """One edge per account pair. Given the sending accounts, pairs whose recipient is none of them are left out."""
-    edges = decimals_to_doubles(pairs.withColumnsRenamed({"from_account_id": "src", "to_account_id": "dst"}))
-    return edges if senders is None else having_key(edges, "dst", senders.select("account_id"))
+def graph_transfer_edges(pairs: DataFrame) -> DataFrame:
+    """One edge per account pair. `with_both_ends` leaves out those to accounts that are no nodes."""
+    return decimals_to_doubles(as_edges(pairs))
 
 
-def with_both_ends(edges: DataFrame, src_keys: DataFrame, dst_keys: DataFrame) -> DataFrame:
-    """The edges whose ends are among the given one-column frames of node keys."""
-    return having_key(having_key(edges, "src", src_keys), "dst", dst_keys)
+def as_edges(transfers: DataFrame) -> DataFrame:
+    """Name the sender `src` and the recipient `dst`."""
+    return transfers.withColumnsRenamed({"from_account_id": "src", "to_account_id": "dst"})
+
+
+def with_both_ends(
+    edges: DataFrame, sources: DataFrame, targets: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
+    """The edges whose ends are among the given nodes, which are keyed by their first column.
+
+    The nodes' other columns are added. Hubs are looked for in `profile`, or else in the edges.
+    """
+    joined, profile = edges, edges if profile is None else profile
+    for end, other, nodes in (("src", "dst", sources), ("dst", "src", targets)):
+        joined = lookup(joined, nodes.toDF(end, *nodes.columns[1:]), end, spread_by=other, profile=profile)
+    return joined.select(*edges.columns, *sources.columns[1:], *targets.columns[1:])
 
 
 def account_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.graph.model import with_both_ends
 from ledgersift.operators.frames import stack
 from ledgersift.operators.joins import copy_to_slices, deal_to_slices, has_few_rows, shuffle_partitions, slices_per_key
 from ledgersift.sources.scratch import checkpoint_measured, materialize
@@ -29,8 +30,8 @@ class Network:
     size: int
 
     @classmethod
-    def of(cls, accounts: DataFrame, edges: DataFrame) -> Self:
-        """Number `accounts` and keep the `edges` that have both ends among them."""
+    def of(cls, accounts: DataFrame, edges: DataFrame, profile: DataFrame | None = None) -> Self:
+        """Number `accounts` and keep the `edges` that have both ends among them; see `with_both_ends`."""
         ordered = materialize(
             accounts.select("account_id").orderBy("account_id").withColumn("_id", F.monotonically_increasing_id())
         )
@@ -39,7 +40,7 @@ class Network:
         starts = list(accumulate((counts.get(index, 0) for index in range(max(counts, default=0) + 1)), initial=0))
         vertex = F.get(F.lit(starts), partition) + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
         numbered = ordered.select("account_id", vertex.alias("vertex"))
-        return cls(numbered, materialize(relabel(edges, numbered)), starts[-1])
+        return cls(numbered, materialize(relabel(edges, numbered, profile)), starts[-1])
 
     def named(self, results: DataFrame, how: str = "left") -> DataFrame:
         """Replace the `vertex` column of `results` with `account_id`; by default every account gets a row."""
@@ -52,11 +53,10 @@ class Network:
         return [row.vertex for row in largest.collect()]
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel(edges: DataFrame, labels: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Translate both ends through a two-column (old, new) frame, dropping edges with an unlisted end."""
-    for end in ("src", "dst"):
-        edges = edges.join(labels.toDF(end, "_label"), end).withColumn(end, F.col("_label")).select(edges.columns)
-    return edges
+    both = with_both_ends(edges, labels.toDF("old", "new_src"), labels.toDF("old", "new_dst"), profile)
+    return both.withColumns({"src": F.col("new_src"), "dst": F.col("new_dst")}).select(edges.columns)
 
 
 class Counted(NamedTuple):

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.graph.model import NODE_TABLES, RELATIONSHIP_TABLES, degrees
+from ledgersift.graph.model import NODE_TABLES, RELATIONSHIP_TABLES, degrees, with_both_ends
 from ledgersift.operators.frames import row_counts, top
 from ledgersift.operators.joins import having_key
 from ledgersift.sources.scratch import materialize
@@ -36,15 +36,11 @@ def flagged_network(transfers: DataFrame, owners: DataFrame, limit: int | None =
 
 def cross_border_flows(transfers: DataFrame, owners: DataFrame, limit: int | None = 25) -> DataFrame:
     """The largest edges between owners in different countries."""
-    senders = owners.selectExpr("name AS sender", "country AS sender_country", "account_id AS from_account")
-    receivers = senders.toDF("receiver", "receiver_country", "to_account")
-    crossing = (
-        _as_accounts(transfers)
-        .join(senders, "from_account")
-        .join(receivers, "to_account")
-        .where(F.col("sender_country") != F.col("receiver_country"))
-        .select(*senders.columns, *receivers.columns, "total_amount", "txn_count", "has_flag")
-    )
+    senders = owners.selectExpr("account_id", "name AS sender", "country AS sender_country")
+    edges = _as_accounts(with_both_ends(transfers, senders, senders.toDF("account_id", "receiver", "receiver_country")))
+    parties = ["sender", "sender_country", "from_account", "receiver", "receiver_country", "to_account"]
+    flows = edges.select(*parties, "total_amount", "txn_count", "has_flag")
+    crossing = flows.where(F.col("sender_country") != F.col("receiver_country"))
     return top(crossing, [F.desc("total_amount"), "from_account", "to_account"], limit)
 
 

@@ -76,7 +76,8 @@ def flagged_network(spark: SparkSession, folder: str) -> DataFrame:
 def cross_border_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 largest edges between owners in different countries."""
     ledger = Ledger.open(spark, folder)
-    return patterns.cross_border_flows(ledger.graph_transfer_edges, ledger.account_owners)
+    edges = ledger.reusable_edges("total_amount", "txn_count", "has_flagged_txn")
+    return patterns.cross_border_flows(edges, ledger.account_owners)
 
 
 def multi_account_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """How many accounts lie within three transfers of each account, exactly and by sketch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersift.graph.model import both_directions, undirected, without_self_loops
 from ledgersift.graph.network import Network
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import fan_out_join, lookup, salted_join, shuffle_partitions, slices_per_key
+from ledgersift.operators.joins import fan_out_join, is_small, lookup, salted_join, shuffle_partitions
 from ledgersift.sources.scratch import materialize
 
 # Hubs are bits of one long. Any further hubs are walked through like ordinary accounts.
@@ -59,9 +59,8 @@ def approx_neighbourhood_sizes(network: Network, hops: int = 3, precision: int =
     neighbours = links.groupBy("src").agg(F.count("*").alias("neighbour_count"))
     closed = stack([links, neighbours.selectExpr("src", "src AS dst")])
     balls = closed.groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("ball"))
-    slices = slices_per_key(links, "dst")
     for _ in range(hops - 1):
-        offered = salted_join(closed, balls.toDF("dst", "ball"), "dst", spread_by="src", slices=slices)
+        offered = salted_join(closed, balls.toDF("dst", "ball"), "dst", spread_by="src", profile=links)
         balls = offered.groupBy("src").agg(F.hll_union_agg("ball").alias("ball"))
     reach = F.greatest(F.hll_sketch_estimate("ball") - 1, "neighbour_count").alias("approx_reach")
     sizes = balls.join(neighbours, "src").select(F.col("src").alias("vertex"), "neighbour_count", reach)
@@ -77,11 +76,15 @@ def _listed_reach(links: DataFrame, hubs: list[int]) -> DataFrame:
     # Standing still is a step too, so that one join keeps the shorter paths.
     steps = stack([onward, links.selectExpr("dst", "dst AS next").distinct()])
     stayed = F.col("dst") == F.col("next")
-    near = links.repartition(shuffle_partitions(links.sparkSession), "src").join(steps, "dst")
-    near = near.where(F.col("src") != F.col("next")).groupBy("src", "next")
+
+    def stepped(pairs: DataFrame) -> GroupedData:
+        longer = salted_join(pairs, steps, "dst", spread_by="src", profile=links)
+        return longer.where(F.col("src") != F.col("next")).groupBy("src", "next")
+
+    # Even a small graph has many pairs, so it should not be expanded by the single task that reads it.
+    near = stepped(links.repartition(shuffle_partitions(links.sparkSession), "src") if is_small(links) else links)
     near = near.agg((F.bool_or(stayed) & F.bool_or(~stayed)).alias("returns")).withColumnRenamed("next", "dst")
-    far = near.join(steps, "dst").where(F.col("src") != F.col("next")).groupBy("src", "next")
-    far = far.agg(F.bool_or(stayed & F.col("returns")).alias("returns"))
+    far = stepped(near).agg(F.bool_or(stayed & F.col("returns")).alias("returns"))
     return far.selectExpr("src", "next AS dst", "returns", "1 AS others")
 
 

@@ -14,7 +14,7 @@ from ledgersift.layers import gold, silver
 from ledgersift.layers.bronze import drop_lineage
 from ledgersift.operators.cleaning import filter_positive_amount
 from ledgersift.operators.frames import literal_frame
-from ledgersift.operators.joins import having_key, is_small
+from ledgersift.operators.joins import having_key, is_small, lookup
 from ledgersift.sources.extracts import read_extract
 from ledgersift.sources.schemas import COLUMNS, CORE_TABLES, ddl
 from ledgersift.sources.scratch import materialize
@@ -159,9 +159,9 @@ class Ledger:
         senders = filter_positive_amount(self.unchecked(where)).select("from_account_id").distinct()
         return having_key(self.silver_account.select(*_ACCOUNT_IDENTITY), "account_id", senders)
 
-    def of_known_accounts(self, df: DataFrame, column: str = "account_id") -> DataFrame:
-        """The rows of `df` whose `column` names a silver account."""
-        return having_key(df, column, self.silver_account.select("account_id"))
+    def of_known_accounts(self, df: DataFrame) -> DataFrame:
+        """The rows of `df` whose `account_id` is that of a silver account."""
+        return having_key(df, "account_id", self.silver_account.select("account_id"))
 
     @_table
     def gold_customer_features(self) -> DataFrame:
@@ -176,8 +176,10 @@ class Ledger:
     @_table
     def gold_transaction_pairs(self) -> DataFrame:
         """Money moved per ordered pair of accounts."""
-        pairs = gold.gold_transaction_pairs(self.transfers())
-        return self.of_known_accounts(pairs, "from_account_id")
+        pairs, senders = gold.gold_transaction_pairs(self.transfers()), self.silver_account.select("account_id")
+        sender, recipient = gold.PAIR_KEY
+        profile = self.unchecked(gold.has_recipient())
+        return lookup(pairs, senders.toDF(sender), sender, "left_semi", spread_by=recipient, profile=profile)
 
     @_table
     def gold_merchant_risk(self) -> DataFrame:
@@ -207,7 +209,9 @@ class Ledger:
     @_table
     def graph_transfer_edges(self) -> DataFrame:
         """One summed edge per ordered pair of account nodes."""
-        return model.graph_transfer_edges(self.gold_transaction_pairs, self.sending_accounts)
+        edges, profile = self._offered_edges()
+        nodes = self.sending_accounts.select("account_id")
+        return model.with_both_ends(edges, nodes, nodes, profile)
 
     @cached_property
     def sending_accounts(self) -> DataFrame:
@@ -215,7 +219,6 @@ class Ledger:
         if self.has_stored("graph_account_nodes"):
             return self.graph_account_nodes.select(*_ACCOUNT_IDENTITY)
         accounts = self.accounts_that_sent()
-        # Spark only splits a hub's side of a shuffled join if the other side is shuffled afresh too.
         return accounts if is_small(accounts) else materialize(accounts)
 
     @cached_property
@@ -225,10 +228,15 @@ class Ledger:
 
     def network(self, *properties: str) -> Network:
         """The transfer graph with numbered accounts and the given edge properties, ready for iteration."""
-        edges = self.stored("graph_transfer_edges")
-        if edges is None:
-            edges = model.graph_transfer_edges(gold.gold_transaction_pairs(self.transfers()))
-        return Network.of(self.sending_accounts, edges.select("src", "dst", *properties))
+        edges, profile = self._offered_edges()
+        return Network.of(self.sending_accounts, edges.select("src", "dst", *properties), profile)
+
+    def _offered_edges(self) -> tuple[DataFrame, DataFrame]:
+        """The transfer edges, perhaps with some whose ends are no nodes, and a cheap frame that shows their hubs."""
+        if (stored := self.stored("graph_transfer_edges")) is not None:
+            return stored, stored
+        edges = model.graph_transfer_edges(gold.gold_transaction_pairs(self.transfers()))
+        return edges, model.as_edges(self.unchecked(gold.has_recipient()))
 
     def _is_usable(self, name: str) -> bool:
         label = self._warehouse.table(name).label()

@@ -1,4 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+They are salted: the rows of a hot key are dealt out by the column `spread_by` over as many slices as
+their share needs, and the other side's rows for that key are copied to each slice. Hot keys are looked
+for in `profile`, a cheap frame with about the same spread of keys as the rows, or else in the rows
+themselves. It only decides the balance, never the result.
+"""
 
 import math
 from itertools import chain
@@ -22,12 +28,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per `key`; `how` is "inner", "left" or "left_semi".
 
-    A table that is known to be small is broadcast. Otherwise the join is shuffled and salted: the
-    rows of a hot key are dealt out by `spread_by` over as many slices as their share needs, and the
-    key's one row of `table` is copied to each slice.
-
-    `profile` is a cheaper frame with about the same spread of keys as `rows`, if there is one. It
-    only decides the balance, never the result.
+    A table that is known to be small is broadcast, and any other is joined with salt.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
@@ -39,37 +40,38 @@ def lookup(
     return deal_to_slices(rows, key, spread_by, slices).join(copies, [key, "_slice"], how).drop("_slice")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, slices: Column) -> DataFrame:
-    """An inner join that is always shuffled, with the `rows` of each key dealt out over that key's `slices`."""
-    dealt = deal_to_slices(rows, key, spread_by, slices)
-    return dealt.join(copy_to_slices(table, slices), [key, "_slice"]).drop("_slice")
-
-
-def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The rows whose `column` is among the values of the one-column frame `keys`."""
-    wanted = keys.toDF("_wanted")
-    return rows.join(F.broadcast(wanted) if is_small(keys) else wanted, F.col(column) == F.col("_wanted"), "left_semi")
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, *, spread_by: str, profile: DataFrame | None = None
+) -> DataFrame:
+    """An inner join to an `other` side that may be larger than its inputs, and so gets no broadcast hint."""
+    profile = rows if profile is None else profile
+    if is_small(profile):
+        return rows.join(other, key)
+    return _join_slices(rows, other, key, spread_by, slices_per_key(profile, key))
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+def fan_out_join(rows: DataFrame, other: DataFrame, key: str, *, spread_by: str) -> DataFrame:
     """An inner join on very few keys with many matches each, dealt out over all shuffle partitions.
 
-    Every row of `right` is copied to every partition, so `right` should be the summary side.
+    Every row of `other` is copied to every partition, so it should be the summary side.
     """
-    return salted_join(left, right, key, spread_by=spread_by, slices=F.lit(shuffle_partitions(left.sparkSession)))
+    return _join_slices(rows, other, key, spread_by, F.lit(shuffle_partitions(rows.sparkSession)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose `column` is among the one-column frame `keys`. Unsalted, so aggregate `rows` first."""
+    wanted = keys.toDF("_wanted")
+    return rows.join(F.broadcast(wanted) if is_small(keys) else wanted, F.col(column) == F.col("_wanted"), "left_semi")
 
 
 def slices_per_key(rows: DataFrame, key: str) -> Column:
     """An expression for the number of slices of each value of `key`: one, unless it would fill half a partition.
 
     Keys are counted in a fixed number of hash buckets, so the census combines on the map side and
-    its size depends on the number of shuffle partitions alone.
+    its size depends on the number of shuffle partitions alone. Small frames need none.
     """
+    if is_small(rows):
+        return F.lit(1)
     partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     census = dict(rows.where(F.col(key).isNotNull()).groupBy(bucket).count().collect())
@@ -95,6 +97,11 @@ def copy_to_slices(table: DataFrame, slices: Column) -> DataFrame:
     return table.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), slices.cast("long") - 1)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def has_few_rows(df: DataFrame, rows: int) -> bool:
     """Whether a frame of fixed-width columns with that many counted `rows` fits the broadcast limit."""
     return rows * 8 * (len(df.columns) + 1) <= _broadcast_limit(df.sparkSession)
@@ -111,6 +118,11 @@ def is_small(df: DataFrame) -> bool:
     return size <= _broadcast_limit(df.sparkSession)
 
 
+def _join_slices(rows: DataFrame, other: DataFrame, key: str, spread_by: str, slices: Column) -> DataFrame:
+    dealt = deal_to_slices(rows, key, spread_by, slices)
+    return dealt.join(copy_to_slices(other, slices), [key, "_slice"]).drop("_slice")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

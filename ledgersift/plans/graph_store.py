@@ -25,7 +25,7 @@ def upsert_nodes(table: Table, nodes: DataFrame, label: str = "") -> None:
 def upsert_edges(table: Table, edges: DataFrame, src_nodes: Table, dst_nodes: Table, label: str = "") -> None:
     """Upsert edges by both ends, skipping those with an end that is not a stored node."""
     ends = (nodes.read().select(nodes.keys) for nodes in (src_nodes, dst_nodes))
-    table.merge(model.with_both_ends(dedup_by_key(edges, table.keys), *ends), label)
+    table.merge(dedup_by_key(model.with_both_ends(edges, *ends), table.keys), label)
 
 
 def load_graph(gold_tables: Mapping[str, DataFrame], warehouse: Warehouse, label: str = "") -> None:

@@ -99,7 +99,7 @@ def upsert_edges(
     nodes, edges = warehouse.table("upserted_ends", ["account_id"]), warehouse.table("upserted_edges", ["src", "dst"])
     for load, period in _two_loads(split).items():
         graph_store.upsert_nodes(nodes, ledger.accounts_that_sent(period))
-        offered = model.graph_transfer_edges(gold.gold_transaction_pairs(ledger.transfers(period)))
+        offered = materialize(model.graph_transfer_edges(gold.gold_transaction_pairs(ledger.transfers(period))))
         graph_store.upsert_edges(edges, offered.withColumn("last_load", F.lit(load)), nodes, nodes)
     return edges.read()
 

@@ -18,11 +18,6 @@ def plan_of(spark, tiny, without_broadcast, capsys):
     return explain
 
 
-def transaction_scan(plan):
-    (scan,) = re.findall(r"fact_transaction\.parquet\]\n(.*?)\n\n", plan, re.DOTALL)
-    return scan
-
-
 @pytest.mark.parametrize(
     "name", ["gold_customer_features", "find_rings", "timed_rings", "merchant_overlap", "flatten_graph_results"]
 )
@@ -39,10 +34,12 @@ def test_dimensions_that_a_report_does_not_use_are_not_joined(plan_of):
     assert "LeftOuter" not in plan_of("top_risk_customers")
 
 
-def test_filter_and_columns_reach_the_scan(plan_of):
-    scan = transaction_scan(plan_of("structuring"))
-    assert "GreaterThanOrEqual(amount,9500" in scan
-    assert "struct<txn_id:string,from_account_id:string,amount:decimal(15,2),txn_timestamp:timestamp>" in scan
+def test_filter_and_columns_reach_every_scan(plan_of):
+    scans = re.findall(r"fact_transaction\.parquet\]\n(.*?)\n\n", plan_of("structuring"), re.DOTALL)
+    assert scans
+    for scan in scans:
+        assert "GreaterThanOrEqual(amount,9500" in scan
+        assert "struct<txn_id:string,from_account_id:string,amount:decimal(15,2),txn_timestamp:timestamp>" in scan
 
 
 @pytest.mark.parametrize("name", ["gold_account_features", "gold_transaction_pairs", "gold_merchant_risk"])
