@@ -11,34 +11,33 @@ from ledgersift.graph.model import both_directions, without_self_loops
 from ledgersift.graph.network import Network, breadth_first, relabel
 from ledgersift.operators.frames import stack
 from ledgersift.operators.joins import deal_to_slices, lookup, slices_per_key
-from ledgersift.sources.scratch import materialize, materialize_counted
+from ledgersift.sources.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 500_000, max_steps: int = 200) -> DataFrame:
     """Give each vertex that has a neighbour a `component` label, ignoring direction.
 
-    The graph is contracted until no edge is left. In each step, every task joins up the edges it
-    holds, `chunk_edges` at a time, and each vertex follows the lowest-hashed vertex it was joined to.
+    The graph is contracted until one chunk of edges is left. In each step, every task joins up the edges
+    it holds, `chunk_edges` at a time, and each vertex follows the lowest-hashed vertex it was joined to.
     That shrinks the graph by a constant factor whatever its diameter (Boegeholz et al., ICDE 2020), so
     the total work is linear. A hub's edges may be split over any number of tasks.
     """
-    kind = edges.schema["src"].dataType.simpleString()
-    remaining, count = materialize_counted(without_self_loops(edges.select("src", "dst")))
-    steps = []
-    while count:
-        if len(steps) == max_steps:
-            raise RuntimeError(f"{count} edges are left after {max_steps} contractions")
-        seed = F.lit(len(steps))
-        links = both_directions(remaining)
-        drawn = deal_to_slices(links, "src", "dst", slices_per_key(links, "src")).hint("rebalance", "src", "_slice")
-        drawn = drawn.select("src", "dst", F.xxhash64("src", seed), F.xxhash64("dst", seed))
-        offers = drawn.mapInArrow(_chunk_leaders(chunk_edges), f"vertex {kind}, component {kind}")
-        leader = F.min_by("component", F.xxhash64("component", seed)).alias("component")
-        steps.append(materialize(offers.groupBy("vertex").agg(leader)))
-        contracted = without_self_loops(relabel(remaining, steps[-1]))
-        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        remaining, count = materialize_counted(contracted.select(*ends).distinct())
-    return compose_labels(steps) if steps else remaining.toDF("vertex", "component")
+    with Workspace(edges.sparkSession) as work:
+        remaining, count = work.store_counted(without_self_loops(edges.select("src", "dst")))
+        steps = []
+        while count > chunk_edges:
+            if len(steps) == max_steps:
+                raise RuntimeError(f"{count} edges are left after {max_steps} contractions")
+            links = both_directions(remaining)
+            drawn = deal_to_slices(links, "src", "dst", slices_per_key(links, "src"))
+            offers = _join_up(drawn.hint("rebalance", "src", "_slice"), len(steps), chunk_edges)
+            leader = F.min_by("component", F.xxhash64("component", F.lit(len(steps)))).alias("component")
+            steps.append(work.store(offers.groupBy("vertex").agg(leader)))
+            contracted = without_self_loops(relabel(remaining, steps[-1]))
+            ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+            remaining, count = work.store_counted(contracted.select(*ends).distinct())
+        last = _join_up(remaining.coalesce(1), len(steps), chunk_edges)
+        return work.keep(compose_labels([*steps, work.store(last)]) if steps else last)
 
 
 def compose_labels(steps: list[DataFrame]) -> DataFrame:
@@ -107,6 +106,13 @@ def flagged_exposure(network: Network) -> DataFrame:
     return network.named(traced, "inner").select("account_id", "hops", "nearest_origin")
 
 
+def _join_up(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Each vertex with the lowest-hashed vertex that it is joined to, once per chunk of `edges` that it is in."""
+    kind = edges.schema["src"].dataType.simpleString()
+    drawn = edges.select("src", "dst", F.xxhash64("src", F.lit(seed)), F.xxhash64("dst", F.lit(seed)))
+    return drawn.mapInArrow(_chunk_leaders(chunk_edges), f"vertex {kind}, component {kind}")
+
+
 def _chunk_leaders(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that maps (src, dst, src hash, dst hash) rows to (vertex, leader) rows.
 

@@ -64,6 +64,14 @@ def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted) if is_small(keys) else wanted, F.col(column) == F.col("_wanted"), "left_semi")
 
 
+def beside_wide_rows(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join on a unique key, so that the wide side is never sorted.
+
+    It is broadcast if it is known to be small, and else hashed partition by partition.
+    """
+    return F.broadcast(narrow) if is_small(narrow) else narrow.hint("shuffle_hash")
+
+
 def slices_per_key(rows: DataFrame, key: str) -> Column:
     """An expression for the number of slices of each value of `key`: one, unless it would fill half a partition.
 

@@ -1,4 +1,4 @@
-"""Exact trailing time windows that split a busy key's history over many tasks."""
+"""Exact running totals and trailing time windows that split a busy key's history over many tasks."""
 
 import operator
 from collections.abc import Callable, Sequence
@@ -40,6 +40,23 @@ def highest(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def total_before(
+    df: DataFrame, name: str, value: Column, *, keys: Sequence[str], block: Column, order: Sequence[str]
+) -> DataFrame:
+    """Add the column `name`: the sum of `value` over the earlier rows of the same `keys`, which must not be null.
+
+    `block` cuts the order into stretches and must not fall along it. Each stretch is summed by its own
+    task, and only the stretches' totals meet. `df` is read twice, so it should be cheap or stored.
+    """
+    rows, stretch = df.withColumn("_stretch", block), [*keys, "_stretch"]
+    totals = rows.groupBy(stretch).agg(F.sum(value).alias("_total"))
+    so_far = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_stretch"))
+    offsets = totals.select(*stretch, (so_far - F.col("_total")).alias("_offset"))
+    within = Window.partitionBy(stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.join(offsets, stretch).withColumn(name, F.col("_offset") + F.sum(value).over(within) - value)
+    return summed.select(*df.columns, name)
+
+
 def trailing_window(
     df: DataFrame, keys: Sequence[str], time: str, span: timedelta, per_task: timedelta = HOUR, **measures: Measure
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 No result depends on any of them, so the library works in a session built elsewhere too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,16 @@ def separate_session(spark: SparkSession, overrides: Mapping[str, str]) -> Spark
     for name, value in (inherited | dict(overrides)).items():
         session.conf.set(name, value)
     return session
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

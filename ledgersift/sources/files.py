@@ -1,17 +1,19 @@
-"""Listing folders on any file system that the cluster's Hadoop configuration can reach."""
+"""Files and folders on any file system that the cluster's Hadoop configuration can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of `folder`; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -19,10 +21,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` in full, with its file system."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
-def _locate(spark: SparkSession, path: str):
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,10 +5,16 @@ Everything goes under `spark.checkpoint.dir`, the folder that the whole cluster
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.session import settings
+from ledgersift.sources import files
+
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks inside its own process."""
@@ -38,10 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Best for rows that several joins read: the copy is columnar, and Spark plans with its true size.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, new_folder(df.sparkSession, "rows"))
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -60,3 +63,44 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return df.observe(observation, F.count("*").alias("rows"), *named).checkpoint(), observation.get
+
+
+class Workspace:
+    """The scratch tables of a job of several steps. They are deleted when the `with` block ends.
+
+    A step's shuffle files go as soon as its table is written, so the job needs the disk of its
+    largest step rather than that of all steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "work")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, location = files.locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write `df` and read it back, for use inside the block."""
+        with settings(self._spark, _DROP_SHUFFLES):
+            return _write_and_read(df, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def store_counted(self, df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+        """Like `store`, also giving the number of rows, or the sum of `weight`."""
+        observation = Observation()
+        total = F.count("*") if weight is None else F.sum(weight)
+        stored = self.store(df.observe(observation, total.alias("total")))
+        return stored, observation.get["total"] or 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write the job's result, which outlives the block."""
+        with settings(self._spark, _DROP_SHUFFLES):
+            return materialize(df)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

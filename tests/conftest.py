@@ -2,8 +2,7 @@ import os
 
 import pytest
 
-from ledgersift.session import build_session
-from tests.support import settings
+from ledgersift.session import build_session, settings
 
 # The tests run many tiny jobs, for which Java's quick compiler pays off sooner than its thorough one.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -30,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

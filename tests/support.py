@@ -1,36 +1,19 @@
 """Helpers for comparing results."""
 
 import math
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import duckdb
 
-from ledgersift.sources.schemas import COLUMNS
-
-
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
 
 @cache
 def duck(folder):
-    """A DuckDB connection with the source tables of `folder` as views."""
+    """A DuckDB connection with the tables of `folder` as views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for table in COLUMNS:
-        path = Path(folder, f"{table}.parquet")
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

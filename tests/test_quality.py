@@ -3,9 +3,10 @@
 from decimal import Decimal
 
 from ledgersift.quality import conform, constraints, queries
+from ledgersift.session import settings
 from ledgersift.sources.warehouse import Warehouse
 from tests.bank import NOON, at, customer, frame, txn
-from tests.support import mapping, settings, tuples, values
+from tests.support import mapping, tuples, values
 
 FIELDS = {
     "txn_id": '"t"',

@@ -3,8 +3,9 @@ from datetime import date
 import pytest
 
 from ledgersift.operators.cleaning import decimals_to_doubles, validate_email
+from ledgersift.session import settings
 from tests.bank import account, at, customer, frame, ledger_of, merchant, txn
-from tests.support import mapping, settings, tuples, values
+from tests.support import mapping, tuples, values
 
 
 def test_email_needs_one_at_sign_and_an_inner_dot(spark):
