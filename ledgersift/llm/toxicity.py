@@ -31,6 +31,28 @@ _WORD_MASK = (1 << _WORD_BITS) - 1
 _PRIOR_WORDS = 10
 
 
+class Pruning(NamedTuple):
+    """Which words, and which pairs, keep counts of their own in each class.
+
+    An expression must be `min_ratio` times as frequent in one class as in the other, which function words
+    and the classes' mix of languages are not. Dunning's log-likelihood statistic for that must reach
+    `min_evidence`, by default the 0.1 percent level, and be among the `max_expressions` highest.
+    """
+
+    min_ratio: float = 5.0
+    min_evidence: float = 10.83
+    max_expressions: int = 200_000
+
+    def apply(self, counts: DataFrame, key: str, totals: np.ndarray) -> DataFrame:
+        """The telling rows of `counts`, given each class's total."""
+        shares, both = (totals / totals.sum()).ravel().tolist(), F.col("ordinary") + F.col("toxic")
+        lifts = {name: F.try_divide(name, both * share) for name, share in zip(_CLASSES, shares, strict=True)}
+        evidence = 2 * sum(F.coalesce(F.col(name) * F.log(lift), F.lit(0.0)) for name, lift in lifts.items())
+        uneven = F.greatest(*lifts.values()) >= self.min_ratio * F.least(*lifts.values())
+        telling = counts.where(uneven & (evidence >= self.min_evidence))
+        return telling.orderBy(evidence.desc(), key).limit(self.max_expressions)
+
+
 class Terms(NamedTuple):
     """Sorted keys and what each adds to the log-likelihood ratio."""
 
@@ -72,15 +94,13 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     sample_per_class: int = 15_000,
-    max_expressions: int = 200_000,
-    min_evidence: float = 10.83,
+    pruning: Pruning = Pruning(),
     discount: float = 0.75,
 ) -> ToxicityModel:
     """Count both language models from `labels`, which has `doc_id` and `label`: 1 for toxic, 0 for ordinary.
 
     They are fitted on the whole texts of a fixed pseudo-random sample of at most `sample_per_class`
-    documents of each class. A word or pair keeps counts of its own if its G statistic reaches
-    `min_evidence`, by default the 0.1 percent level, and is among the `max_expressions` highest.
+    documents of each class.
 
     Other labels, such as null, are ignored, and a document with both labels is toxic. If a class has no
     document, all texts get the same score.
@@ -94,7 +114,7 @@ def fit_toxicity_model(
         sample = work.store(id_and_text(docs).join(F.broadcast(chosen), "doc_id").distinct())
         pairs = work.store(_pair_counts(sample))
         words = work.store(_word_counts(pairs))
-        ratio = _estimate(pairs, words, max_expressions, min_evidence, discount)
+        ratio = _estimate(pairs, words, pruning, discount)
         shared = docs.sparkSession.sparkContext.broadcast(ratio)
 
         def rate(batch: pa.RecordBatch) -> dict:
@@ -157,7 +177,7 @@ def _both_words() -> Column:
     return F.array(F.shiftright("pair", _WORD_BITS), F.col("pair").bitwiseAND(_WORD_MASK))
 
 
-def _estimate(pairs: DataFrame, words: DataFrame, limit: int, min_evidence: float, discount: float) -> LikelihoodRatio:
+def _estimate(pairs: DataFrame, words: DataFrame, pruning: Pruning, discount: float) -> LikelihoodRatio:
     """Fetch the telling expressions and turn their counts into probabilities. Arrays have one row per class."""
     totals = words.agg(
         F.count_if(F.col("ordinary") + F.col("toxic") > 0).alias("vocabulary"),
@@ -168,8 +188,8 @@ def _estimate(pairs: DataFrame, words: DataFrame, limit: int, min_evidence: floa
     if not types.all():
         return LikelihoodRatio(*[Terms(np.empty(0, np.int64), np.empty(0))] * 3, 0.0)
     size = _by_class(totals)
-    kept_words = _telling(words, "word", size, limit, min_evidence).select("word")
-    kept_pairs = _telling(pairs, "pair", _by_class(totals, "_followed"), limit, min_evidence).toArrow().sort_by("pair")
+    kept_words = pruning.apply(words, "word", size).select("word")
+    kept_pairs = pruning.apply(pairs, "pair", _by_class(totals, "_followed")).toArrow().sort_by("pair")
     keys, telling = kept_pairs["pair"].to_numpy(), np.sort(kept_words.toArrow()["word"].to_numpy())
     needed = np.unique(np.concatenate([telling, keys >> _WORD_BITS, keys & _WORD_MASK]))
     wanted = words.sparkSession.createDataFrame(pa.table({"word": needed}))
@@ -196,16 +216,6 @@ def _estimate(pairs: DataFrame, words: DataFrame, limit: int, min_evidence: floa
     )
 
 
-def _telling(counts: DataFrame, key: str, totals: np.ndarray, limit: int, min_evidence: float) -> DataFrame:
-    """The rows whose counts differ most between the classes, by Dunning's log-likelihood statistic."""
-    both = F.col("ordinary") + F.col("toxic")
-    evidence = 2 * sum(
-        F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (both * share))).otherwise(0.0)
-        for name, share in zip(_CLASSES, (totals / totals.sum()).ravel().tolist(), strict=True)
-    )
-    return counts.where(evidence >= min_evidence).orderBy(evidence.desc(), key).limit(limit)
-
-
 def _by_class(table: pa.Table, suffix: str = "") -> np.ndarray:
     return np.array([table[name + suffix].to_numpy() for name in _CLASSES], float)
 
