@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.arrays import from_binary, matrix_to_binary, run_starts, to_binary
-from ledgersift.llm.tasks import Batches, id_and_text, map_groups, map_partitions
-from ledgersift.operators.joins import beside_wide_rows, lookup
+from ledgersift.llm.tasks import Batches, beside_texts, id_and_text, map_groups, map_partitions
+from ledgersift.operators.joins import lookup
 from ledgersift.sources.scratch import Workspace
 
 # Runs of ASCII white space other than a single space, which needs no replacing.
@@ -116,5 +116,5 @@ def _fingerprint_bytes(run: np.ndarray) -> np.ndarray:
 
 def _unequal_groups(texts: DataFrame, decisions: DataFrame) -> DataFrame:
     copies = decisions.where(F.col("group_size") > 1).select("doc_id")
-    distinct = texts.join(beside_wide_rows(copies), "doc_id", "left_semi").select("text").distinct()
+    distinct = texts.join(beside_texts(copies), "doc_id", "left_semi").select("text").distinct()
     return distinct.groupBy(F.sha2("text", 256).alias("digest")).count().where(F.col("count") > 1)

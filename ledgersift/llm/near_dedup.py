@@ -14,8 +14,8 @@ from ledgersift.graph.components import connected_components, name_groups
 from ledgersift.llm.arrays import matrix_from_lists, matrix_to_lists
 from ledgersift.llm.collisions import rows_sharing_a_key
 from ledgersift.llm.minhash import Scheme, shingle_sets
-from ledgersift.llm.tasks import id_and_text, map_texts
-from ledgersift.operators.joins import beside_wide_rows, copy_to_slices, deal_to_slices, lookup
+from ledgersift.llm.tasks import beside_texts, id_and_text, map_texts
+from ledgersift.operators.joins import copy_to_slices, deal_to_slices, lookup
 from ledgersift.sources.scratch import Workspace
 
 _MEMBER = np.dtype([("key", np.int64), ("doc_id", np.int64)])
@@ -50,7 +50,7 @@ def near_duplicates(
         emit, keys = partial(_bucket_keys, scheme=scheme), count * scheme.keys_per_signature
         members = work.store(rows_sharing_a_key(distinct.select("doc_id", "planes"), emit, _MEMBER, keys))
         involved = work.store(members.select("doc_id").distinct())
-        texts = work.store(texts.join(beside_wide_rows(involved), "doc_id", "left_semi"))
+        texts = work.store(texts.join(beside_texts(involved), "doc_id", "left_semi"))
 
         links = work.store(rule.confirmed(work.store(_pairs_with_leaders(members, signed, rule)), texts))
         pairs = work.store(_pairs_still_apart(members, connected_components(links), signed, rule, work))
@@ -69,7 +69,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of `docs`, with all its columns, for each document that `near_duplicates` keeps."""
     kept = near_duplicates(docs, **options).where("kept").select("doc_id")
-    return docs.join(beside_wide_rows(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    return docs.join(beside_texts(kept), docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,14 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def beside_texts(narrow: DataFrame) -> DataFrame:
+    """Mark the side of a join that has a small row per document, so that the texts are never sorted.
+
+    That side grows with the corpus, so it is hashed partition by partition and never broadcast.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def map_partitions(df: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a task that uses this package."""
     _ship_package(df.sparkSession)
