@@ -64,12 +64,12 @@ def deduplicate_lines(docs: DataFrame, **options) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """Like `deduplicate_lines`, with the columns of `docs`. A document that loses all its words goes."""
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", or_empty("text").alias("text"), others)
-    cleaned = _without_lines(rows, repeated_lines(docs, **options))
+    others = {name: f"other_{place}" for place, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+    rows = docs.toDF(*(others.get(name, name) for name in docs.columns)).where(F.col("doc_id").isNotNull())
+    cleaned = _without_lines(rows.withColumn("text", or_empty("text")), repeated_lines(docs, **options))
     # As a generator, the test doesn't make Spark rebuild the text a second time.
     left = F.when((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"), F.array("text"))
-    return cleaned.select("row", F.explode(left)).select(F.inline(F.array(F.col("row").withField("text", F.col("col")))))
+    return cleaned.withColumn("text", F.explode(left)).select(rows.columns).toDF(*docs.columns)
 
 
 def _without_lines(rows: DataFrame, removed: DataFrame) -> DataFrame:
