@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgersift.layers.gold import has_merchant
 from ledgersift.operators.cleaning import decimals_to_doubles, first_per_key
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import having_key, lookup
+from ledgersift.operators.joins import Census, blocked_join, having_key, lookup
 from ledgersift.sources.scratch import materialize
 
 # The silver columns that each label of the detailed graph carries, key first.
@@ -48,23 +48,26 @@ def merchant_overlap(txns: DataFrame, merchants: DataFrame, min_shared: int = 3,
     An account that pays a large share of all merchants would pair each of them with each other. So of
     its payers that pay over `wide` merchants, each merchant sets aside the `min_shared - 1` widest. A
     qualifying pair must still share a payer that neither set aside (prefix filtering; Chaudhuri et al.,
-    ICDE 2006), so only those payers propose pairs. The accounts set aside are then looked up for the
-    pairs that they could complete. The result is exact for any `wide`.
+    ICDE 2006), so only those payers propose pairs, a wide one in blocks. The accounts set aside are then
+    looked up for the pairs that they could complete. The result is exact for any `wide`.
     """
     paid = materialize(txns.where(has_merchant()).selectExpr("merchant_id", "from_account_id AS payer").distinct())
     profiles = materialize(_merchant_profiles(paid, merchants, min_shared, wide))
     proposing = lookup(paid, profiles, "merchant_id", spread_by="payer")
-    proposing = proposing.where(~F.array_contains("aside", F.col("payer"))).select("payer", "number", F.size("aside"))
+    proposing = proposing.where(~F.array_contains("aside", F.col("payer")))
+    proposing = materialize(proposing.select("payer", "number", F.size("aside").alias("spare")))
+    sides = (proposing.toDF("payer", side, f"spare_{side}") for side in "ab")
     proposed = (
-        proposing.toDF("payer", "a", "spare_a")
-        .join(proposing.toDF("payer", "b", "spare_b"), "payer")
+        blocked_join(*sides, "payer", spread_by=("a", "b"))
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b", (F.col("spare_a") + F.col("spare_b")).alias("spare"))
         .agg(F.count("*").alias("proposers"))
         .where(F.col("proposers") + F.col("spare") >= min_shared)
-        .join(profiles.toDF("merchant_a", "accounts_a", "aside_a", "a"), "a")
-        .join(profiles.toDF("merchant_b", "accounts_b", "aside_b", "b"), "b")
     )
+    census = Census(proposing.selectExpr("number AS a", "number AS b"), "a", "b")
+    for side, other in ("ab", "ba"):
+        described = profiles.toDF(f"merchant_{side}", f"accounts_{side}", f"aside_{side}", side)
+        proposed = lookup(proposed, described, side, spread_by=other, profile=census)
     shared = F.col("shared_accounts")
     jaccard = shared / (F.col("accounts_a") + F.col("accounts_b") - shared)
     counted = _add_payers_set_aside(proposed, paid).where(shared >= min_shared)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.cleaning import decimals_to_doubles
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import Census, lookup
 
 # The stored table behind each node label and relationship type.
 NODE_TABLES = {
@@ -71,9 +71,9 @@ def with_both_ends(
 
     The nodes' other columns are added. Hubs are looked for in `profile`, or else in the edges.
     """
-    joined, profile = edges, edges if profile is None else profile
+    joined, census = edges, Census(edges if profile is None else profile, "src", "dst")
     for end, other, nodes in (("src", "dst", sources), ("dst", "src", targets)):
-        joined = lookup(joined, nodes.toDF(end, *nodes.columns[1:]), end, spread_by=other, profile=profile)
+        joined = lookup(joined, nodes.toDF(end, *nodes.columns[1:]), end, spread_by=other, profile=census)
     return joined.select(*edges.columns, *sources.columns[1:], *targets.columns[1:])
 
 

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from ledgersift.graph.model import with_both_ends
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import copy_to_slices, deal_to_slices, has_few_rows, shuffle_partitions, slices_per_key
-from ledgersift.sources.scratch import checkpoint_measured, materialize
+from ledgersift.operators.joins import (
+    Census,
+    copy_to_slices,
+    deal_to_slices,
+    has_few_rows,
+    lookup,
+    shuffle_partitions,
+    slices_per_key,
+)
+from ledgersift.sources.scratch import checkpoint_measured, materialize, materialize_counted
 
 # `monotonically_increasing_id` keeps the partition above this many bits of row position.
 _ROW_BITS = 33
@@ -46,11 +54,22 @@ class Network:
         """Replace the `vertex` column of `results` with `account_id`; by default every account gets a row."""
         return self.accounts.join(results, "vertex", how).drop("vertex")
 
-    def hubs(self, min_degree: int, limit: int) -> list[int]:
-        """The vertices with at least `min_degree` edges, or the `limit` largest of them."""
+    def hubs(self, min_degree: int) -> DataFrame | None:
+        """Each `vertex` with at least `min_degree` edges, or None if there is none."""
         degrees = self.edges.select(F.explode(F.array("src", "dst")).alias("vertex")).groupBy("vertex").count()
-        largest = degrees.where(F.col("count") >= min_degree).orderBy(F.desc("count"), "vertex").limit(limit)
-        return [row.vertex for row in largest.collect()]
+        hubs, count = materialize_counted(degrees.where(F.col("count") >= min_degree).select("vertex"))
+        return hubs if count else None
+
+
+def mark_hubs(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """The `src` and `dst` of each edge, and in `src_hub` and `dst_hub` whether they are among the `hubs`."""
+    if hubs is None:
+        return edges.selectExpr("src", "dst", "false AS src_hub", "false AS dst_hub")
+    census = Census(edges, "src", "dst")
+    for end, other in (("src", "dst"), ("dst", "src")):
+        marks = hubs.selectExpr(f"vertex AS {end}", f"true AS {end}_hub")
+        edges = lookup(edges, marks, end, "left", spread_by=other, profile=census)
+    return materialize(edges.select("src", "dst", "src_hub", "dst_hub").fillna(False))
 
 
 def relabel(edges: DataFrame, labels: DataFrame, profile: DataFrame | None = None) -> DataFrame:
@@ -125,7 +144,7 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, carry: Column, max_hops: i
             levels.append(frontier)
             if len(levels) - 1 == max_hops:
                 break
-            marks = frontier.frame.selectExpr("vertex AS seen", "search >> 6 AS word", "1L << search % 64 AS bits")
+            marks = frontier.frame.selectExpr("vertex AS seen", "search >> 6 AS word", "1L << int(search % 64) AS bits")
             seen.append(Counted(marks, frontier.rows))
             if len(seen) > _LEVELS_PER_FOLD:
                 folded = stack(part.frame for part in seen).groupBy("seen", "word").agg(F.bit_or("bits").alias("bits"))
@@ -138,7 +157,7 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, carry: Column, max_hops: i
 
 def _unseen(reached: DataFrame, seen: Counted) -> DataFrame:
     """Anti-join `reached` with `seen`. The many small last levels of a search don't shuffle all that was seen."""
-    was_seen = F.expr("seen = vertex AND word = search >> 6 AND (bits & (1L << search % 64)) != 0")
+    was_seen = F.expr("seen = vertex AND word = search >> 6 AND (bits & (1L << int(search % 64))) != 0")
     if seen.is_few():
         return reached.join(F.broadcast(seen.frame), was_seen, "left_anti")
     candidates = Counted.of(reached)

@@ -1,17 +1,14 @@
 """How many accounts lie within three transfers of each account, exactly and by sketch."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersift.graph.model import both_directions, undirected, without_self_loops
-from ledgersift.graph.network import Network
+from ledgersift.graph.network import Network, mark_hubs
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import fan_out_join, is_small, lookup, salted_join, shuffle_partitions
+from ledgersift.operators.joins import Census, blocked_join, is_small, lookup, salted_join, shuffle_partitions
 from ledgersift.sources.scratch import materialize
 
-# Hubs are bits of one long. Any further hubs are walked through like ordinary accounts.
-_MAX_HUBS = 63
-
 
 def neighbourhood_stats(network: Network, hub_degree: int = 1000) -> DataFrame:
     """The least, greatest and mean of the `neighbourhood_sizes`, and the number of accounts."""
@@ -30,20 +27,20 @@ def neighbourhood_sizes(network: Network, hub_degree: int = 1000) -> DataFrame:
     with a neighbour, or lies on a triangle.
 
     All neighbours of a hub reach one another, and listing those pairs would be quadratic. Pairs joined
-    through an account with `hub_degree` edges or more are therefore counted by class, and only the
-    others are listed. The result is exact for any `hub_degree`.
+    through an account with `hub_degree` edges or more are therefore counted by class, however many such
+    hubs there are, and only the others are listed. The result is exact for any `hub_degree`.
     """
-    hubs = network.hubs(hub_degree, _MAX_HUBS)
+    hubs = network.hubs(hub_degree)
     # A self-loop or a two-way pair gives the same ordered pair twice.
     pairs = materialize(both_directions(network.edges).groupBy("src", "dst").agg((F.count("*") > 1).alias("returns")))
-    links = without_self_loops(pairs).select("src", "dst")
-    listed = _listed_reach(links, hubs)
+    links = mark_hubs(without_self_loops(pairs), hubs)
+    listed = _listed_reach(links)
     returning = pairs.where("returns").select("src", "returns")
     counted = []
-    if hubs:
-        masks = materialize(_hub_masks(links, hubs))
-        listed = _discount_pairs_through_hubs(listed, masks)
-        counted = [_reach_through_hubs(masks)]
+    if hubs is not None:
+        around = materialize(_hubs_around(links))
+        listed = _discount_pairs_through_hubs(listed, around, Census(links, "src", "dst"))
+        counted = [_reach_through_hubs(around)]
     everyone = network.accounts.selectExpr("vertex AS src", "0 AS others", "false AS returns")
     size = F.sum("others") + F.bool_or("returns").cast("int")
     return stack([everyone, listed, returning, *counted]).groupBy(F.col("src").alias("vertex")).agg(size.alias("size"))
@@ -67,12 +64,12 @@ def approx_neighbourhood_sizes(network: Network, hops: int = 3, precision: int =
     return network.named(sizes).fillna(0)
 
 
-def _listed_reach(links: DataFrame, hubs: list[int]) -> DataFrame:
+def _listed_reach(marked: DataFrame) -> DataFrame:
     """Each pair of different accounts joined by up to three edges without passing a hub.
 
     `returns` marks neighbours that are also two edges apart, and so lie on a triangle.
     """
-    onward = links.where(~F.col("src").isin(hubs)).toDF("dst", "next")
+    links, onward = marked.select("src", "dst"), marked.where(~F.col("src_hub")).selectExpr("src AS dst", "dst AS next")
     # Standing still is a step too, so that one join keeps the shorter paths.
     steps = stack([onward, links.selectExpr("dst", "dst AS next").distinct()])
     stayed = F.col("dst") == F.col("next")
@@ -88,46 +85,36 @@ def _listed_reach(links: DataFrame, hubs: list[int]) -> DataFrame:
     return far.selectExpr("src", "next AS dst", "returns", "1 AS others")
 
 
-def _hub_masks(links: DataFrame, hubs: list[int]) -> DataFrame:
-    """Per vertex, the hubs that are one edge away (`near`) and up to two away (`far`), as bit sets."""
-    place = F.array_position(F.lit(hubs).cast("array<long>"), F.col("dst")).cast("int") - 1
-    near = links.where(F.col("dst").isin(hubs)).groupBy("src").agg(F.bit_or(_bit(place)).alias("near"))
-    second = lookup(links, near.toDF("dst", "second"), "dst", spread_by="src").select("src", "second")
-    own, beyond = (F.coalesce(F.bit_or(name), F.lit(0)) for name in ("near", "second"))
-    return (
-        stack([near, second])
-        .groupBy(F.col("src").alias("vertex"))
-        .agg(own.alias("near"), own.bitwiseOR(beyond).alias("far"), (own.bitwiseAND(beyond) != 0).alias("returns"))
-    )
+def _hubs_around(links: DataFrame) -> DataFrame:
+    """Per vertex, its `hubs`: those one edge away (`near`) and those up to two away (`far`)."""
+    near = links.where("dst_hub").selectExpr("src", "dst AS hub")
+    second = salted_join(links.select("src", "dst"), near.toDF("dst", "hub"), "dst", spread_by="src")
+    legs = stack([near.withColumn("edges", F.lit(1)), second.selectExpr("src", "hub", "2 AS edges")])
+    legs = legs.groupBy("src", "hub").agg((F.min("edges") == 1).alias("near"), (F.max("edges") == 2).alias("second"))
+    sets = {"near": F.when(F.col("near"), F.col("hub")), "far": F.col("hub")}
+    hubs = F.struct(*(F.sort_array(F.collect_list(hub)).alias(name) for name, hub in sets.items())).alias("hubs")
+    on_triangle = F.bool_or(F.col("near") & F.col("second")).alias("returns")
+    return legs.groupBy(F.col("src").alias("vertex")).agg(hubs, on_triangle)
 
 
-def _discount_pairs_through_hubs(listed: DataFrame, masks: DataFrame) -> DataFrame:
+def _discount_pairs_through_hubs(listed: DataFrame, around: DataFrame, census: Census) -> DataFrame:
     """Stop counting the listed pairs that a path through a hub joins as well."""
-    sets = masks.select("vertex", "near", "far")
-    marked = listed.join(sets.toDF("src", "near", "far"), "src", "left")
-    marked = marked.join(sets.toDF("dst", "other_near", "other_far"), "dst", "left")
-    return marked.select("src", "returns", F.when(_joining_hubs() != 0, 0).otherwise(1).alias("others"))
-
-
-def _reach_through_hubs(masks: DataFrame) -> DataFrame:
-    """Per vertex, the number of others it reaches through a hub; alike for all vertices with equal masks."""
-    classes = masks.groupBy("near", "far").agg(F.count("*").alias("members"))
-    bits = F.transform(F.sequence(F.lit(0), F.lit(_MAX_HUBS - 1)), _bit)
-    by_hub = classes.withColumn("hub", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col("far")) != 0)))
-    own = by_hub.drop("members").withColumn("class", F.xxhash64("near", "far"))
-    met = fan_out_join(own, by_hub.toDF("other_near", "other_far", "members", "hub"), "hub", spread_by="class")
-    # Two classes meet once for every hub they share; only the lowest hub that joins them counts.
-    first = met.where(F.col("hub") == _joining_hubs().bitwiseAND(-_joining_hubs()))
-    reached = first.groupBy(F.struct("near", "far").alias("class")).agg(F.sum("members").alias("reached"))
-    others = F.coalesce("reached", F.lit(0)) - (F.col("near") != 0).cast("int")
-    members = lookup(masks.withColumn("class", F.struct("near", "far")), reached, "class", "left", spread_by="vertex")
+    for end, other in (("src", "dst"), ("dst", "src")):
+        sets = around.selectExpr(f"vertex AS {end}", f"hubs AS {end}_hubs")
+        listed = lookup(listed, sets, end, "left", spread_by=other, profile=census)
+    joined = F.arrays_overlap("src_hubs.near", "dst_hubs.far") | F.arrays_overlap("src_hubs.far", "dst_hubs.near")
+    return listed.select("src", "returns", F.when(joined, 0).otherwise(1).alias("others"))
+
+
+def _reach_through_hubs(around: DataFrame) -> DataFrame:
+    """Per vertex, the number of others it reaches through a hub; alike for all vertices with the same hubs."""
+    classes = materialize(around.groupBy("hubs").agg(F.min("vertex").alias("class"), F.count("*").alias("members")))
+    near, far = (
+        classes.select(F.explode(f"hubs.{distance}").alias("hub"), F.struct("class", "members").alias(end))
+        for distance, end in (("near", "src"), ("far", "dst"))
+    )
+    met = both_directions(blocked_join(near, far, "hub", spread_by=("src", "dst"))).distinct()
+    reached = classes.join(met.groupBy("src.class").agg(F.sum("dst.members").alias("reached")), "class")
+    others = F.coalesce("reached", F.lit(0)) - (F.size("hubs.near") > 0).cast("int")
+    members = lookup(around, reached.select("hubs", "reached"), "hubs", "left", spread_by="vertex")
     return members.select(F.col("vertex").alias("src"), "returns", others.alias("others"))
-
-
-def _joining_hubs() -> Column:
-    """The hubs that lie one edge from one account of a pair and at most two from the other."""
-    return F.expr("(near & other_far) | (far & other_near)")
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

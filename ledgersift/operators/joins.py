@@ -7,9 +7,11 @@ themselves. It only decides the balance, never the result.
 """
 
 import math
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BUCKETS_PER_PARTITION = 8
@@ -17,6 +19,34 @@ _BUCKETS_PER_PARTITION = 8
 _SLICES_PER_PARTITION = 8
 
 
+class Census:
+    """The hot values of several key columns of a frame, found in one scan when they are first needed.
+
+    Keys are counted in a fixed number of hash buckets, so the census combines on the map side, and only
+    the buckets that would fill half a partition are fetched. Small frames need none.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows, self._keys = rows, keys
+
+    def slices(self, key: str) -> Column:
+        """An expression for the number of slices of each value of `key`."""
+        return _by_bucket(self._rows.sparkSession, key, self._hot[self._keys.index(key)])
+
+    @cached_property
+    def _hot(self) -> list[dict[int, int]]:
+        hot = [{} for _ in self._keys]
+        if not is_small(self._rows):
+            buckets = F.array(*(_bucket(self._rows.sparkSession, key) for key in self._keys))
+            sizes = [F.count_if(F.col("pos") == place).alias(f"load_{place}") for place in range(len(hot))]
+            counts = self._rows.select(F.posexplode(buckets).alias("pos", "bucket")).groupBy("bucket").agg(*sizes)
+            for bucket, *slices in _overloaded(counts, counts.columns[1:]).collect():
+                for of_key, count in zip(hot, slices, strict=True):
+                    if count > 1:
+                        of_key[bucket] = count
+        return hot
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -24,38 +54,62 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    profile: DataFrame | None = None,
+    profile: DataFrame | Census | None = None,
+    once_per: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per `key`; `how` is "inner", "left" or "left_semi".
 
-    A table that is known to be small is broadcast, and any other is joined with salt.
+    A table that is known to be small is broadcast, and any other is joined with salt. Rows that agree in
+    the columns `once_per`, which include `key` and `spread_by`, are made one within the join's own shuffle.
     """
     if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
+        return (rows.dropDuplicates(list(once_per)) if once_per else rows).join(F.broadcast(table), key, how)
     slices = slices_per_key(rows if profile is None else profile, key)
-    copies = copy_to_slices(table, slices)
+    dealt, copies = deal_to_slices(rows, key, spread_by, slices), copy_to_slices(table, slices)
+    if once_per:
+        dealt = dealt.repartition(key, "_slice").dropDuplicates([*once_per, "_slice"])
     if how == "left":
         # This rides on the join's own shuffle, and lets Spark drop the join if none of its columns is used.
         copies = copies.dropDuplicates([key, "_slice"])
-    return deal_to_slices(rows, key, spread_by, slices).join(copies, [key, "_slice"], how).drop("_slice")
+    return dealt.join(copies, [key, "_slice"], how).drop("_slice")
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, *, spread_by: str, profile: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", *, spread_by: str, profile: DataFrame | None = None
 ) -> DataFrame:
-    """An inner join to an `other` side that may be larger than its inputs, and so gets no broadcast hint."""
+    """An inner or left join to an `other` side that may be larger than its inputs, and so gets no broadcast hint."""
     profile = rows if profile is None else profile
     if is_small(profile):
-        return rows.join(other, key)
-    return _join_slices(rows, other, key, spread_by, slices_per_key(profile, key))
+        return rows.join(other, key, how)
+    slices = slices_per_key(profile, key)
+    dealt = deal_to_slices(rows, key, spread_by, slices)
+    return dealt.join(copy_to_slices(other, slices), [key, "_slice"], how).drop("_slice")
 
 
-def fan_out_join(rows: DataFrame, other: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """An inner join on very few keys with many matches each, dealt out over all shuffle partitions.
+def blocked_join(left: DataFrame, right: DataFrame, key: str, *, spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
 
-    Every row of `other` is copied to every partition, so it should be the summary side.
+    The pairs of a key that would fill half a partition are cut into a grid of near-square tiles, so each
+    side is copied only along the other's edge of the grid (Okcan and Riedewald, SIGMOD 2011).
     """
-    return _join_slices(rows, other, key, spread_by, F.lit(shuffle_partitions(rows.sparkSession)))
+    spark = left.sparkSession
+    sides = [df.select(_bucket(spark, key).alias("bucket"), F.lit(n).alias("side")) for n, df in enumerate((left, right))]
+    height, width = (F.count_if(F.col("side") == side).cast("double") for side in (0, 1))
+    counts = sides[0].union(sides[1]).groupBy("bucket")
+    counts = counts.agg((height * width).alias("pairs"), F.try_divide(height, width).alias("shape"))
+    rows, columns = {}, {}
+    for bucket, tiles, shape in _overloaded(counts, ["pairs"]).collect():
+        rows[bucket] = min(tiles, math.ceil(math.sqrt(tiles * shape)))
+        columns[bucket] = math.ceil(tiles / rows[bucket])
+    grid = {"_row": _by_bucket(spark, key, rows), "_column": _by_bucket(spark, key, columns)}
+
+    def tiled(df: DataFrame, spread: str, own: str, other: str) -> DataFrame:
+        dealt = deal_to_slices(df, key, spread, grid[own]).withColumnRenamed("_slice", own)
+        return copy_to_slices(dealt, grid[other]).withColumnRenamed("_slice", other)
+
+    # The pairs outweigh the rows, so the partitions must not be merged for being small.
+    spread = tiled(left, spread_by[0], "_row", "_column").repartition(shuffle_partitions(spark), key, *grid)
+    return spread.join(tiled(right, spread_by[1], "_column", "_row"), [key, *grid]).drop(*grid)
 
 
 def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -64,6 +118,12 @@ def having_key(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted) if is_small(keys) else wanted, F.col(column) == F.col("_wanted"), "left_semi")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
+    """The rows that match one of the distinct `keys` in all its columns, however many rows a key has."""
+    key = F.struct(*keys.columns).alias("_key")
+    return lookup(rows.select("*", key), keys.select(key), "_key", "left_semi", spread_by=spread_by).drop("_key")
+
+
 def beside_wide_rows(narrow: DataFrame) -> DataFrame:
     """Mark the narrow side of a join on a unique key, so that the wide side is never sorted.
 
@@ -72,26 +132,9 @@ def beside_wide_rows(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if is_small(narrow) else narrow.hint("shuffle_hash")
 
 
-def slices_per_key(rows: DataFrame, key: str) -> Column:
-    """An expression for the number of slices of each value of `key`: one, unless it would fill half a partition.
-
-    Keys are counted in a fixed number of hash buckets, so the census combines on the map side and
-    its size depends on the number of shuffle partitions alone. Small frames need none.
-    """
-    if is_small(rows):
-        return F.lit(1)
-    partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
-    census = dict(rows.where(F.col(key).isNotNull()).groupBy(bucket).count().collect())
-    partition_rows = sum(census.values()) / partitions
-    hot = {
-        index: math.ceil(_SLICES_PER_PARTITION * count / partition_rows)
-        for index, count in census.items()
-        if 2 * count > partition_rows
-    }
-    if not hot:
-        return F.lit(1)
-    return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*hot.items()))), bucket), F.lit(1))
+def slices_per_key(rows: DataFrame | Census, key: str) -> Column:
+    """An expression for the number of slices of each value of `key`: one, unless it would fill half a partition."""
+    return (rows if isinstance(rows, Census) else Census(rows, key)).slices(key)
 
 
 def deal_to_slices(rows: DataFrame, key: str, spread_by: str, slices: Column) -> DataFrame:
@@ -126,9 +169,23 @@ def is_small(df: DataFrame) -> bool:
     return size <= _broadcast_limit(df.sparkSession)
 
 
-def _join_slices(rows: DataFrame, other: DataFrame, key: str, spread_by: str, slices: Column) -> DataFrame:
-    dealt = deal_to_slices(rows, key, spread_by, slices)
-    return dealt.join(copy_to_slices(other, slices), [key, "_slice"]).drop("_slice")
+def _bucket(spark: SparkSession, key: str) -> Column:
+    buckets = shuffle_partitions(spark) * _BUCKETS_PER_PARTITION
+    return F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+def _by_bucket(spark: SparkSession, key: str, counts: Mapping[int, int]) -> Column:
+    if not counts:
+        return F.lit(1)
+    return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*counts.items()))), _bucket(spark, key)), F.lit(1))
+
+
+def _overloaded(buckets: DataFrame, loads: Sequence[str]) -> DataFrame:
+    """Replace each of the `loads` with the slices that it needs, and keep the buckets that need several."""
+    buckets, partitions = buckets.dropna(subset="bucket"), shuffle_partitions(buckets.sparkSession)
+    filled = {name: F.try_divide(name, F.sum(name).over(Window.partitionBy())) * partitions for name in loads}
+    slices = {name: F.when(x > 0.5, F.ceil(x * _SLICES_PER_PARTITION)).otherwise(1) for name, x in filled.items()}
+    return buckets.withColumns(slices).where(F.greatest(F.lit(1), *loads) > 1)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -75,3 +75,9 @@ def tables_of(txns=(), customers=None, accounts=None, merchants=None):
 def ledger_of(spark, txns=(), as_of=DEFAULT_AS_OF, **dimensions):
     frames = {table: frame(spark, table, rows) for table, rows in tables_of(txns, **dimensions).items()}
     return Ledger(frames.__getitem__, as_of)
+
+
+def two_hubs(width):
+    """Edges without a ring: many ways lead into a hub, from there to a second one, and on from that."""
+    ways = [(f"s{n}", f"in{n}", "first", f"between{n}", "second", f"out{n}", f"t{n}") for n in range(width)]
+    return [edge for way in ways for edge in itertools.pairwise(way)]

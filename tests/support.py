@@ -7,6 +7,18 @@ from pathlib import Path
 import duckdb
 
 
+def spy(monkeypatch, module, name):
+    """The list of everything that a module's function returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments, **options):
+        results.append(function(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
 @cache
 def duck(folder):
     """A DuckDB connection with the tables of `folder` as views."""

@@ -5,9 +5,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgersift import session
 from ledgersift.operators import windows
 from ledgersift.operators.frames import literal_frame
-from ledgersift.operators.joins import fan_out_join, is_small, lookup
+from ledgersift.operators.joins import blocked_join, is_small, lookup
 from ledgersift.operators.merges import newer_versions, upsert
 from tests import support
 from tests.support import tuples
@@ -29,7 +30,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcast, how
 
 def test_salted_lookup_balances_hot_and_null_keys(spark, skewed, without_broadcast):
     table = spark.range(1000).selectExpr("id AS key", "id * 2 AS value")
-    with support.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(skewed, table, "key", "left", spread_by="id")
         loads = support.values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(loads) < 0.25 * sum(loads)
@@ -41,9 +42,9 @@ def test_only_frames_with_small_inputs_count_as_small(spark):
     assert not is_small(spark.createDataFrame([(1,)], "id long"))
 
 
-def test_fan_out_join_equals_a_plain_join(spark):
+def test_blocked_join_equals_a_plain_join(spark):
     left, right = (spark.range(40).selectExpr(f"id AS {side}", "id % 2 AS key") for side in ("a", "b"))
-    assert tuples(fan_out_join(left, right, "key", spread_by="a")) == tuples(left.join(right, "key"))
+    assert tuples(blocked_join(left, right, "key", spread_by=("a", "b"))) == tuples(left.join(right, "key"))
 
 
 @pytest.mark.parametrize("seconds_per_task", [10, 3])
