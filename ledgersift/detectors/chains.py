@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import floor_div
 from ledgersift.functions.times import micros
-from ledgersift.graph.cycles import ranked_by_traffic
+from ledgersift.graph.cycles import descending_steps, ranked_by_traffic
 from ledgersift.layers.gold import has_recipient
+from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import copy_to_slices, deal_to_slices, salted_join, slices_per_key
 from ledgersift.sources.scratch import materialize
 
 
@@ -25,7 +27,8 @@ def timed_rings(
 
     A chain is followed from its busiest account rather than from its first transfer, so that a hub's
     incoming transfers are never paired with its outgoing ones. Along the way, the search therefore
-    steps back in time at most once: from the chain's last transfer to its first.
+    steps back in time at most once: from the chain's last transfer to its first. A chain is dropped as soon
+    as no edges lead back from its holder, so it doesn't fan out at a second hub in vain.
     """
     transfers = txns.where(has_recipient()).selectExpr(
         "from_account_id AS src",
@@ -34,8 +37,16 @@ def timed_rings(
     )
     hops = ranked_by_traffic(materialize(transfers))
     chains = hops.where("src > dst").selectExpr("src AS anchor", "dst AS holder", "array(hop) AS hops")
-    for _ in range(max_length - 1):
-        chains = _extend(chains, hops, micros(max_gap), max_length, max_difference)
+    slices = slices_per_key(hops, "src")
+
+    def extended(so_far: DataFrame) -> DataFrame:
+        return _extend(so_far, hops, slices, micros(max_gap), max_length, max_difference)
+
+    chains = materialize(extended(chains))
+    promising, near_home = _ways_back(hops, chains, max_length - 2)
+    chains = chains.join(promising, ["anchor", "holder"], "left_semi")
+    for _ in range(max_length - 2):
+        chains = extended(chains).join(near_home, ["anchor", "holder"], "left_semi")
     closed = chains.where((F.col("holder") == F.col("anchor")) & (F.size("hops") >= min_length))
     first, last = F.element_at("hops", 1), F.element_at("hops", -1)
     return closed.select(F.sort_array("hops").alias("hops")).select(
@@ -48,7 +59,20 @@ def timed_rings(
     )
 
 
-def _extend(chains: DataFrame, hops: DataFrame, gap: int, max_length: int, max_difference: int) -> DataFrame:
+def _ways_back(hops: DataFrame, chains: DataFrame, steps: int) -> tuple[DataFrame, DataFrame]:
+    """The (anchor, holder) pairs of `chains` that up to `steps` edges could close, and all that fewer could."""
+    edges, anchors = materialize(hops.select("src", "dst").distinct()), chains.select("anchor").distinct()
+    upstream = descending_steps(edges.selectExpr("dst AS src", "src AS dst"), steps - 1, anchors).values()
+    home = anchors.selectExpr("anchor AS start", "anchor AS end")
+    near_home = materialize(stack([home, *upstream]).selectExpr("start AS anchor", "end AS holder").distinct())
+    holders = chains.select("anchor", "holder").distinct()
+    onward = salted_join(edges.toDF("holder", "next"), holders, "holder", spread_by="next")
+    return onward.join(near_home.toDF("anchor", "next"), ["anchor", "next"], "left_semi"), near_home
+
+
+def _extend(
+    chains: DataFrame, hops: DataFrame, slices: Column, gap: int, max_length: int, max_difference: int
+) -> DataFrame:
     """Add one transfer to every open chain, in all possible ways. Closed chains pass through."""
     is_open = F.col("holder") != F.col("anchor")
     left_anchor, arrived, at = F.element_at("hops.at", 1), F.element_at("hops.at", -1), F.col("hop.at")
@@ -56,8 +80,10 @@ def _extend(chains: DataFrame, hops: DataFrame, gap: int, max_length: int, max_d
     earliest = F.when(has_stepped_back, arrived).otherwise(arrived - (max_length - 1) * gap)
     latest = arrived + gap
 
-    # The next transfer lies in one of two adjacent blocks of time, which makes this an equi-join.
-    block = max_length * gap
+    # The next transfer lies in one of two adjacent blocks of time and of amount, which makes this an equi-join.
+    block, band = max_length * gap, 2 * max_difference + 1
+    in_reach = F.array_max("hops.amount") - max_difference, F.array_min("hops.amount") + max_difference
+    bands = F.when(is_open, F.sequence(*(floor_div(F.floor(amount).cast("long"), band) for amount in in_reach)))
     blocks = F.when(is_open, F.sequence(floor_div(earliest, block), floor_div(latest, block)))
     goes_on, is_before_anchor = at > arrived, at < left_anchor
     in_order = F.when(has_stepped_back, goes_on & is_before_anchor).otherwise(goes_on | is_before_anchor)
@@ -66,12 +92,17 @@ def _extend(chains: DataFrame, hops: DataFrame, gap: int, max_length: int, max_d
     conditions = [
         F.col("src") == F.col("holder"),
         floor_div(at, block) == F.col("block"),
+        floor_div(F.floor("hop.amount").cast("long"), band) == F.col("band"),
+        F.col("_slice") == F.col("copy"),
         at.between(earliest, latest) & in_order,
         closes | (F.col("dst") < F.col("anchor")),
         ~F.array_contains("hops.sender", F.col("hop.sender")),
         F.array_max(amounts) - F.array_min(amounts) <= max_difference,
     ]
-    joined = chains.withColumn("block", F.explode_outer(blocks)).join(hops, conditions, "left")
+    copies = copy_to_slices(chains.withColumn("src", F.when(is_open, F.col("holder"))), slices).drop("src")
+    copies = copies.withColumn("block", F.explode_outer(blocks)).withColumn("band", F.explode_outer(bands))
+    dealt = deal_to_slices(hops, "src", "hop", slices)
+    joined = copies.withColumnRenamed("_slice", "copy").join(dealt, conditions, "left")
     return joined.where(~is_open | F.col("dst").isNotNull()).select(
         "anchor",
         F.coalesce("dst", "holder").alias("holder"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.graph.model import degrees, without_self_loops
@@ -13,6 +13,8 @@ from ledgersift.sources.scratch import materialize
 
 # The edge properties that a ring adds up.
 PROPERTIES = ("total_amount", "txn_count")
+# An account's rank is its traffic class above this many bits that make it unique.
+_ID_BITS = 56
 
 
 def find_rings(transfers: DataFrame, min_length: int = 3, max_length: int = 5) -> DataFrame:
@@ -27,7 +29,7 @@ def find_rings(transfers: DataFrame, min_length: int = 3, max_length: int = 5) -
 
 def ascending_rings(transfers: DataFrame, length: int, limit: int | None = 20) -> DataFrame:
     """The largest rings of one length whose account ids rise along the flow."""
-    return rank_ascending(cycles(transfers, [length]), length, limit)
+    return rank_ascending(cycles(transfers, [length], ascending=True), length, limit)
 
 
 def rank_ascending(rings: DataFrame, length: int, limit: int | None = 20) -> DataFrame:
@@ -55,54 +57,85 @@ def rings_3_rotations(transfers: DataFrame) -> DataFrame:
     return paths.select(*(F.get("path", place).alias(f"account_{place + 1}") for place in range(3)))
 
 
-def cycles(transfers: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def cycles(transfers: DataFrame, lengths: Sequence[int], ascending: bool = False) -> DataFrame:
     """Every directed cycle with one of the given `lengths`: its `accounts`, total amount and count.
 
     A cycle is searched from its busiest account only, and through quieter accounts only (Chiba and
     Nishizeki 1985), so a hub's senders are never paired with its recipients. Half of the cycle is
-    walked forwards and half backwards, and the halves are joined where they meet.
+    walked forwards and half backwards. A walk remembers only its last step, so many ways to a second hub
+    go on as one, and the earlier accounts are filled in for just those halves that meet.
+
+    With `ascending`, only the cycles whose ids rise along the flow are returned.
     """
     if min(lengths) < 3:
         raise ValueError("A ring has at least three accounts")
     amount = F.col("total_amount").cast("decimal(26,2)").alias("amount")
-    hops = ranked_by_traffic(transfers.select("src", "dst", F.col("src").alias("account_id"), amount, "txn_count"))
-    ahead = _descending_paths(hops.select("src", "dst"), {(length + 1) // 2 for length in lengths})
-    behind = _descending_paths(hops.selectExpr("dst AS src", "src AS dst"), {length // 2 for length in lengths})
-    ring = F.concat(F.array("start"), "ahead", F.array("end"), F.reverse("behind"))
-    rings = (
-        ahead.withColumnRenamed("via", "ahead")
-        .join(behind.withColumnRenamed("via", "behind"), ["start", "end"])
-        .where((F.size("ahead") - F.size("behind")).isin(0, 1) & ~F.arrays_overlap("ahead", "behind"))
-        .where(F.size(ring).isin(*lengths))
-        .select(ring.alias("ring"))
+    edges = transfers.select("src", "dst", F.col("src").alias("account_id"), amount, "txn_count")
+    hops = ranked_by_traffic(edges, keep_id_order=ascending)
+    depths = {"ahead": {(length + 1) // 2 for length in lengths}, "behind": {length // 2 for length in lengths}}
+    steps = {
+        "ahead": descending_steps(hops.select("src", "dst"), max(depths["ahead"])),
+        "behind": descending_steps(hops.selectExpr("dst AS src", "src AS dst"), max(depths["behind"])),
+    }
+    ahead, behind = (
+        stack(steps[side][depth].selectExpr("start", "end", f"via AS {side}", f"{depth} AS {side}_depth") for depth in own)
+        for side, own in depths.items()
     )
-    return _describe(rings, hops)
+    forwards, backwards = F.col("ahead_depth"), F.col("behind_depth")
+    ring = F.concat(F.array("start"), "ahead", F.array("end"), F.reverse("behind"))
+    is_simple = F.size(F.array_distinct(ring)) == F.size(ring)
+    halves_fit = (forwards - backwards).isin(0, 1) & (forwards + backwards).isin(*lengths)
+    met = ahead.join(behind, ["start", "end"]).where(halves_fit & is_simple)
+    for side, own in steps.items():
+        for depth in range(max(own) - 1, 1, -1):
+            met = _fill_in(met, side, depth, own[depth]).where(is_simple)
+    rings = met.select(ring.alias("ring"))
+    return _describe(rings.where(_ids_rise(F.col("ring"))) if ascending else rings, hops)
 
 
-def ranked_by_traffic(edges: DataFrame) -> DataFrame:
+def ranked_by_traffic(edges: DataFrame, keep_id_order: bool = False) -> DataFrame:
     """Replace both ends with unique numbers that grow with the paths through the account.
 
-    Self-loops, and accounts that only send or only receive, lie on no ring and are left out.
+    Self-loops, and accounts that only send or only receive, lie on no ring and are left out. With
+    `keep_id_order`, the low bits of the numbers rise with the ids.
     """
     simple = without_self_loops(edges)
     passing = degrees(simple).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0))
     traffic_class = F.floor(F.log2("in_degree") + F.log2("out_degree"))
-    rank = F.shiftleft(traffic_class, 56) + F.monotonically_increasing_id()
-    return materialize(relabel(simple, materialize(passing.select("account_id", rank.alias("rank")))))
+    rank = F.shiftleft(traffic_class, _ID_BITS) + F.monotonically_increasing_id()
+    ranks = (passing.orderBy("account_id") if keep_id_order else passing).select("account_id", rank.alias("rank"))
+    return materialize(relabel(simple, materialize(ranks)))
 
 
-def _descending_paths(edges: DataFrame, lengths: set[int]) -> DataFrame:
-    """Simple paths (start, via, end) with one of the given numbers of edges that stay below their start."""
-    steps = edges.toDF("end", "next")
+def descending_steps(edges: DataFrame, depth: int, starts: DataFrame | None = None) -> dict[int, DataFrame]:
+    """By number of edges, the `start` and `end` of the walks that stay below their start, or one of `starts`.
+
+    `via` holds the account before the end, unless that is the start.
+    """
     first = edges.where("src > dst").selectExpr("src AS start", "CAST(array() AS array<long>) AS via", "dst AS end")
-    paths = {1: first}
-    for length in range(2, max(lengths) + 1):
-        paths[length] = (
-            salted_join(steps, paths[length - 1], "end", spread_by="next")
-            .where((F.col("next") < F.col("start")) & ~F.array_contains("via", F.col("next")))
-            .select("start", F.array_append("via", F.col("end")).alias("via"), F.col("next").alias("end"))
-        )
-    return stack(paths[length] for length in sorted(lengths))
+    steps = {1: first if starts is None else lookup(first, starts.toDF("start"), "start", spread_by="end")}
+    for length in range(2, depth + 1):
+        reached = steps[length - 1].select("start", "end")
+        onward = salted_join(edges.toDF("end", "next"), reached.distinct() if length > 2 else reached, "end", spread_by="next")
+        onward = onward.where("next < start").selectExpr("start", "array(end) AS via", "next AS end")
+        steps[length] = materialize(onward) if length < depth else onward
+    return steps
+
+
+def _fill_in(met: DataFrame, side: str, depth: int, steps: DataFrame) -> DataFrame:
+    """Put, in all possible ways, the account before the one at `depth` in front of each half that goes deeper."""
+    known = met.withColumn("known", F.when(F.col(f"{side}_depth") > depth, F.get(side, 0)))
+    earlier = known.join(steps.withColumnRenamed("end", "known"), ["start", "known"], "left")
+    return earlier.withColumn(side, F.concat(F.coalesce("via", F.array()), side)).drop("known", "via")
+
+
+def _ids_rise(ring: Column) -> Column:
+    ids = F.transform(ring, lambda rank: rank.bitwiseAND((1 << _ID_BITS) - 1))
+    return _from_smallest(ids) == F.sort_array(ids)
+
+
+def _from_smallest(ids: Column) -> Column:
+    return F.slice(F.concat(ids, ids), F.array_position(ids, F.array_min(ids)), F.size(ids))
 
 
 def _describe(rings: DataFrame, hops: DataFrame) -> DataFrame:
@@ -114,5 +147,4 @@ def _describe(rings: DataFrame, hops: DataFrame) -> DataFrame:
         F.sum("amount").cast("double").alias("ring_total_amount"),
         F.sum("txn_count").alias("ring_txn_count"),
     )
-    from_smallest = F.slice(F.concat("ids", "ids"), F.array_position("ids", F.array_min("ids")), F.size("ids"))
-    return summed.select(from_smallest.alias("accounts"), "ring_total_amount", "ring_txn_count")
+    return summed.select(_from_smallest(F.col("ids")).alias("accounts"), "ring_total_amount", "ring_txn_count")

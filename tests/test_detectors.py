@@ -7,8 +7,8 @@ import pytest
 from ledgersift.detectors import accounts, alerts, bursts, chains, merchants
 from ledgersift.functions.times import DAY, HOUR, WEEK
 from ledgersift.layers.gold import account_daily_volume
-from tests.bank import NOON, account, at, customer, ledger_of, merchant, txn
-from tests.support import mapping, tuples, values
+from tests.bank import NOON, account, at, customer, ledger_of, merchant, two_hubs, txn
+from tests.support import mapping, spy, tuples, values
 
 MICROSECOND = timedelta(microseconds=1)
 
@@ -124,3 +124,10 @@ def test_scorecard_covers_patterns_without_alerts_or_labels(spark):
     assert scores.pop("structuring") == [1, 0, 1, 1.0, 0.5]
     assert scores.pop("high_velocity_pair") == [0, 1, 0, 0.0, None]
     assert list(scores.values()) == [[0, 0, 0, None, None]] * 4
+
+
+def test_timed_chains_do_not_fan_out_at_a_second_hub(spark, monkeypatch):
+    txns = [txn(src, 100, NOON + n % 6 * HOUR, dst) for n, (src, dst) in enumerate(two_hubs(300))]
+    steps = spy(monkeypatch, chains, "_extend")
+    assert chains.timed_rings(ledger_of(spark, txns).sent()).count() == 0
+    assert sum(step.count() for step in steps) <= len(txns)

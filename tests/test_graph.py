@@ -1,6 +1,7 @@
 """The graph algorithms against brute force, on small graphs with hubs, self-loops and loners."""
 
 import itertools
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -9,8 +10,8 @@ import pytest
 from ledgersift.graph import betweenness, communities, components, cycles, links, patterns, queries, rank, reach
 from ledgersift.graph.network import Network
 from ledgersift.operators.frames import literal_frame
-from tests.bank import customer, frame
-from tests.support import mapping, tuples, values
+from tests.bank import customer, frame, two_hubs
+from tests.support import mapping, spy, tuples, values
 
 
 def random_graph(seed, size=40, ordinary=45):
@@ -113,6 +114,12 @@ def test_ring_search_does_not_pair_a_hubs_senders_with_its_recipients(spark):
     assert values(cycles.find_rings(edges), "ring") == ["0>2>1"]
 
 
+def test_ring_search_between_two_hubs_is_linear(spark, monkeypatch):
+    edges, searches = two_hubs(1000), spy(monkeypatch, cycles, "descending_steps")
+    assert cycles.find_rings(transfers(spark, edges)).count() == 0
+    assert sum(step.count() for steps in searches for step in steps.values()) <= len(edges)
+
+
 def test_intermediary_needs_enough_accounts_on_both_sides(spark):
     edges = transfers(spark, ["ah", "bh", "hh", "hx", "hy", "ag", "bg", "cg", "gx", "gy"])
     assert tuples(patterns.intermediary_hubs(edges)) == [("h", 3, 3)]
@@ -147,7 +154,16 @@ def test_huge_hub_is_counted_without_listing_its_pairs(spark):
     assert tuples(betweenness.account_betweenness(graph).where("betweenness > 0")) == [("0", (spokes / 2) ** 2)]
 
 
-@pytest.mark.parametrize("max_hops", [None, 2])
+def test_no_pairs_are_listed_around_any_of_200_hubs(spark, monkeypatch, without_broadcast):
+    spokes = [(f"hub{n // 30}", f"spoke{n}")[:: 1 if n % 2 else -1] for n in range(6000)]
+    graph = network(spark, sorted(set(itertools.chain(*spokes))), spokes)
+    listed = [spy(monkeypatch, reach, "_listed_reach"), spy(monkeypatch, betweenness, "_walks_avoiding_hubs")]
+    assert tuples(reach.neighbourhood_stats(graph, hub_degree=20)) == [(30, 30, 30, 6200)]
+    assert Counter(values(betweenness.account_betweenness(graph, hub_degree=20), "betweenness")) == {225: 200, 0: 6000}
+    assert [results[0].count() for results in listed] == [12_000, 12_200]
+
+
+@pytest.mark.parametrize("max_hops", [None, 2, 4])
 def test_full_betweenness_is_exact_when_every_sender_is_a_pivot(spark, max_hops):
     names, edges = random_graph(3)
     scores = dict(tuples(betweenness.approx_full_betweenness(network(spark, names, edges), max_hops=max_hops)))
@@ -161,6 +177,17 @@ def test_full_betweenness_scales_its_pivots_up_to_all_senders(spark):
     assert dict(tuples(estimate.where("betweenness > 0"))) == {"mule": pytest.approx(1000, rel=0.05)}
 
 
+def test_full_betweenness_grows_its_sample_until_it_is_within_the_tolerance(spark, caplog):
+    names, edges = random_graph(8, size=700, ordinary=2800)
+    with caplog.at_level("INFO", betweenness.__name__):
+        estimate = betweenness.approx_full_betweenness(network(spark, names, edges), tolerance=0.1, pivots=16)
+    scores, exact, short = dict(tuples(estimate)), *(brute_betweenness(names, edges, limit) for limit in (700, 3))
+    followed, senders, _ = caplog.records[-1].args
+    assert 16 < followed < senders and senders > 600
+    assert math.dist(scores.values(), map(exact.get, scores)) < 0.12 * math.hypot(*exact.values())
+    assert all(scores[name] >= short[name] - 1e-9 for name in names)
+
+
 def test_flow_rank_equals_brute_force_on_partitioned_edges(spark, without_broadcast):
     names, edges = random_graph(4)
     following, scores = successors(edges), dict.fromkeys(names, 1 / len(names))
