@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_table", "_batch_id")
+# A row that came later than the full extract names the change or the message that brought it.
+VERSION_COLUMNS = ("_change_id", "_message_id")
 
 
 def add_lineage(df: DataFrame, source_table: str, batch_id: str | Column, ingested_at: datetime | Column) -> DataFrame:
@@ -16,4 +18,4 @@ def add_lineage(df: DataFrame, source_table: str, batch_id: str | Column, ingest
 
 def drop_lineage(df: DataFrame) -> DataFrame:
     """Remove the lineage columns, if there are any."""
-    return df.drop(*LINEAGE_COLUMNS)
+    return df.drop(*LINEAGE_COLUMNS, *VERSION_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.numbers import MONEY, MONEY_SUM, money_mean, money_per, money_sum, percentage
 from ledgersift.functions.times import DAY, as_utc, instant, start_of_day, utc_date
 
+TABLES = ("gold_customer_features", "gold_account_features", "gold_transaction_pairs", "gold_merchant_risk")
 PAIR_KEY = ("from_account_id", "to_account_id")
 
 # The columns of silver transactions that the gold tables are computed from.
@@ -21,6 +22,7 @@ INPUT_COLUMNS = (
     "from_account_id from_customer_id to_account_id merchant_id amount txn_timestamp txn_date hour_of_day"
     " is_flagged is_international"
 ).split()
+_LOOKBACK_DAYS = {"24h": 1, "7d": 7, "30d": 30}
 
 
 @dataclass(frozen=True)
@@ -41,55 +43,73 @@ class Lookback:
 
 
 def gold_customer_features(txns: DataFrame, customers: DataFrame, as_of: datetime, exact: bool = False) -> DataFrame:
-    """Spending behaviour per customer."""
-    recent = Lookback(as_of, exact)
-    features = txns.groupBy(F.col("from_customer_id").alias("customer_id")).agg(
-        *customer_window_counts(recent),
-        *customer_amount_stats(recent),
-        *customer_merchant_diversity(recent),
+    """Spending behaviour per customer, rolled up from their merchants so that those need no distinct count."""
+    by_merchant = customer_merchant_totals(txns, Lookback(as_of, exact))
+    features = by_merchant.groupBy("customer_id").agg(
+        *customer_window_counts(),
+        *customer_amount_stats(),
+        *customer_merchant_diversity(),
         *customer_flag_rate(),
         *customer_behaviour(),
     )
     return features.join(customers.select("customer_id", "name", "country", "risk_score"), "customer_id")
 
 
-def customer_window_counts(recent: Lookback) -> list[Column]:
-    """Aggregates for the number of transactions, overall and in the last day, week and month."""
-    windows = {"24h": 1, "7d": 7, "30d": 30}
-    return [
-        F.count("*").alias("total_txn_count"),
-        *(F.count_if(recent.within(days)).alias(f"txn_count_{suffix}") for suffix, days in windows.items()),
-    ]
+def customer_merchant_totals(txns: DataFrame, recent: Lookback) -> DataFrame:
+    """Counts and exact sums per customer and merchant. Transactions without a merchant share one row."""
+    amounts = {"": F.col("amount"), "_30d": F.when(recent.within(30), F.col("amount"))}
+    return txns.groupBy(F.col("from_customer_id").alias("customer_id"), "merchant_id").agg(
+        F.count("*").alias("txns"),
+        *(F.count_if(recent.within(days)).alias(f"txns_{suffix}") for suffix, days in _LOOKBACK_DAYS.items()),
+        *(F.sum(amount).alias(f"sum{suffix}") for suffix, amount in amounts.items()),
+        *(F.sum(amount * amount).alias(f"squares{suffix}") for suffix, amount in amounts.items()),
+        F.max("amount").alias("largest"),
+        F.min("amount").alias("smallest"),
+        F.count_if("is_flagged").alias("flagged"),
+        F.count_if("is_international").alias("international"),
+        F.sum("hour_of_day").alias("hours"),
+    )
 
 
-def customer_amount_stats(recent: Lookback) -> list[Column]:
-    """Aggregates for the mean and spread of amounts, overall and in the last month, and their range."""
-    amounts = {"amount": F.col("amount"), "amount_30d": F.when(recent.within(30), F.col("amount"))}
-    return [
-        *(money_mean(amount).alias(f"avg_{name}") for name, amount in amounts.items()),
-        *(_spread(amount).alias(f"stddev_{name}") for name, amount in amounts.items()),
-        F.max("amount").cast(MONEY).alias("max_single_txn"),
-        F.min("amount").cast(MONEY).alias("min_single_txn"),
-    ]
+def customer_window_counts() -> list[Column]:
+    """Aggregates for the number of transactions, overall and in the last day, week and month."""
+    recent = (F.sum(f"txns_{suffix}").alias(f"txn_count_{suffix}") for suffix in _LOOKBACK_DAYS)
+    return [F.sum("txns").alias("total_txn_count"), *recent]
 
 
-def customer_merchant_diversity(recent: Lookback) -> list[Column]:
+def customer_amount_stats() -> list[Column]:
+    """Aggregates for the mean and spread of amounts, overall and in the last month, and their range."""
+    means, spreads = [], []
+    for suffix in ("", "_30d"):
+        count, total, squares = (F.sum(name + suffix) for name in ("txns", "sum", "squares"))
+        mean = money_per(total, count).cast(MONEY)
+        # Deviations from the rounded mean are exact in decimals, so nothing cancels once they are doubles.
+        off_by = total.cast(MONEY_SUM) - (mean * count).cast(MONEY_SUM)
+        around_mean = squares - mean * (total.cast(MONEY_SUM) + off_by)
+        deviations = around_mean.cast("double") - F.try_divide(off_by.cast("double") ** 2, count)
+        means.append(mean.alias(f"avg_amount{suffix}"))
+        spreads.append(F.round(F.sqrt(F.try_divide(deviations, count - 1)), 2).alias(f"stddev_amount{suffix}"))
+    extremes = F.max("largest").cast(MONEY).alias("max_single_txn"), F.min("smallest").cast(MONEY).alias("min_single_txn")
+    return [*means, *spreads, *extremes]
+
+
+def customer_merchant_diversity() -> list[Column]:
     """Aggregates for the exact number of different merchants paid, overall and in the last week."""
-    merchants = {"total": F.col("merchant_id"), "7d": F.when(recent.within(7), F.col("merchant_id"))}
-    return [F.count_distinct(merchant).alias(f"unique_merchants_{suffix}") for suffix, merchant in merchants.items()]
+    merchants = {"total": F.col("merchant_id"), "7d": F.when(F.col("txns_7d") > 0, F.col("merchant_id"))}
+    return [F.count(merchant).alias(f"unique_merchants_{suffix}") for suffix, merchant in merchants.items()]
 
 
 def customer_flag_rate() -> list[Column]:
     """Aggregates for the number and percentage of flagged transactions."""
-    flagged = F.count_if("is_flagged")
-    return [flagged.alias("flagged_count"), percentage(flagged, F.count("*")).alias("pct_flagged")]
+    flagged = F.sum("flagged")
+    return [flagged.alias("flagged_count"), percentage(flagged, F.sum("txns")).alias("pct_flagged")]
 
 
 def customer_behaviour() -> list[Column]:
     """Aggregates for cross-border activity and the plain (not circular) mean hour of day."""
     return [
-        F.count_if("is_international").alias("international_txn_count"),
-        F.round(F.avg("hour_of_day"), 1).alias("avg_txn_hour"),
+        F.sum("international").alias("international_txn_count"),
+        F.round(F.sum("hours") / F.sum("txns"), 1).alias("avg_txn_hour"),
     ]
 
 
@@ -207,12 +227,20 @@ def gold_tables(
     txns: DataFrame, customers: DataFrame, accounts: DataFrame, merchants: DataFrame, as_of: datetime
 ) -> dict[str, DataFrame]:
     """All four gold tables by name, from the four silver tables."""
-    return {
-        "gold_customer_features": gold_customer_features(txns, customers, as_of),
-        "gold_account_features": gold_account_features(txns, accounts, as_of),
-        "gold_transaction_pairs": gold_transaction_pairs(txns),
-        "gold_merchant_risk": gold_merchant_risk(txns, merchants),
-    }
+    return {name: gold_table(name, txns, customers, accounts, merchants, as_of) for name in TABLES}
+
+
+def gold_table(
+    name: str, txns: DataFrame, customers: DataFrame, accounts: DataFrame, merchants: DataFrame, as_of: datetime
+) -> DataFrame:
+    """One of the `TABLES`, from the four silver tables."""
+    builders = (
+        lambda: gold_customer_features(txns, customers, as_of),
+        lambda: gold_account_features(txns, accounts, as_of),
+        lambda: gold_transaction_pairs(txns),
+        lambda: gold_merchant_risk(txns, merchants),
+    )
+    return builders[TABLES.index(name)]()
 
 
 def has_recipient() -> Column:

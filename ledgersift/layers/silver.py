@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.times import utc_date, utc_hour
 from ledgersift.layers.bronze import drop_lineage
 from ledgersift.operators import cleaning
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.joins import Census, lookup
 from ledgersift.sources.schemas import ALLOWED_VALUES
 
 REQUIRED_CUSTOMER_FIELDS = ("name", "email", "country")
@@ -92,31 +92,14 @@ def join_account_owner(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def silver_transaction(raw: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Each transaction with a positive amount and a known sender, once, fully enriched."""
-    return enrich_transactions(valid_transactions(raw), accounts, merchants, profile=raw)
+    """Each transaction with a positive amount and a known sender, once, fully enriched.
 
-
-def valid_transactions(raw: DataFrame) -> DataFrame:
-    """One copy of each transaction with a positive amount. Senders are not checked yet.
-
-    Copies agree in every column. Grouping by all the ids leaves no text to aggregate in most jobs,
-    and Spark then finds the copies by hashing instead of sorting.
+    With large dimensions this takes one scan for hot keys and three shuffles, one per join.
     """
-    ids = [name for name in ("txn_id", "from_account_id", *PAYEE_IDS) if name in raw.columns]
-    return cleaning.dedup_by_key(cleaning.filter_positive_amount(drop_lineage(raw)), ids)
-
-
-def enrich_transactions(
-    txns: DataFrame, accounts: DataFrame, merchants: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
-    """Add the parties' attributes and the derived fields, dropping rows of unknown senders.
-
-    `profile` is a cheaper frame in which to look for hot keys; see `operators.joins.lookup`.
-    """
-    profile = txns if profile is None else profile
+    txns, census = cleaning.filter_positive_amount(drop_lineage(raw)), Census(raw, "from_account_id", *PAYEE_IDS)
     return (
-        txns.transform(join_counterparties, accounts, merchants, profile)
-        .transform(join_sender, accounts, profile)
+        txns.transform(join_counterparties, accounts, merchants, census)
+        .transform(join_sender, accounts, census)
         .transform(derive_time_parts)
         .transform(derive_is_international)
         .transform(derive_amount_bucket)
@@ -124,20 +107,28 @@ def enrich_transactions(
     )
 
 
-def join_sender(txns: DataFrame, accounts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def valid_transactions(raw: DataFrame) -> DataFrame:
+    """One copy of each transaction with a positive amount. Senders are not checked yet."""
+    return cleaning.dedup_by_key(cleaning.filter_positive_amount(drop_lineage(raw)), _ids(raw))
+
+
+def join_sender(txns: DataFrame, accounts: DataFrame, profile: DataFrame | Census | None = None) -> DataFrame:
     """Add the sending account's attributes, dropping rows of unknown senders."""
     senders = _renamed(accounts, from_account_id="account_id", **SENDER_FIELDS)
     return lookup(txns, senders, "from_account_id", spread_by="txn_id", profile=profile)
 
 
 def join_counterparties(
-    txns: DataFrame, accounts: DataFrame, merchants: DataFrame, profile: DataFrame | None = None
+    txns: DataFrame, accounts: DataFrame, merchants: DataFrame, profile: DataFrame | Census | None = None
 ) -> DataFrame:
-    """Add the recipient's and the merchant's attributes. An unknown one keeps its id and gets nulls."""
+    """Add the recipient's and the merchant's attributes to one copy of each transaction.
+
+    An unknown one keeps its id and gets nulls.
+    """
     recipients = _renamed(accounts, to_account_id="account_id", **RECIPIENT_FIELDS)
     shops = _renamed(merchants, merchant_id="merchant_id", **MERCHANT_FIELDS)
-    received = lookup(txns, recipients, "to_account_id", "left", spread_by="txn_id", profile=profile)
-    return lookup(received, shops, "merchant_id", "left", spread_by="txn_id", profile=profile)
+    once = lookup(txns, recipients, "to_account_id", "left", spread_by="txn_id", profile=profile, once_per=_ids(txns))
+    return lookup(once, shops, "merchant_id", "left", spread_by="txn_id", profile=profile)
 
 
 def derive_time_parts(txns: DataFrame, timestamp: str = "txn_timestamp") -> DataFrame:
@@ -160,5 +151,13 @@ def derive_amount_bucket(
     return txns.withColumn("amount_bucket", F.coalesce(*candidates, F.lit(beyond)))
 
 
+def _ids(txns: DataFrame) -> list[str]:
+    """The columns by which to find copies, which agree in every column.
+
+    Grouping by all the ids leaves no text to aggregate in most jobs, so Spark hashes instead of sorting.
+    """
+    return [name for name in ("txn_id", "from_account_id", *PAYEE_IDS) if name in txns.columns]
+
+
 def _renamed(df: DataFrame, **columns: str) -> DataFrame:
     return df.select(*(F.col(old).alias(new) for new, old in columns.items()))

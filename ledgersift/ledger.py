@@ -18,7 +18,7 @@ from ledgersift.operators.joins import having_key, is_small, lookup
 from ledgersift.sources.extracts import read_extract
 from ledgersift.sources.schemas import COLUMNS, CORE_TABLES, ddl
 from ledgersift.sources.scratch import materialize
-from ledgersift.sources.warehouse import LAYERS, Warehouse, version_label
+from ledgersift.sources.warehouse import LAYERS, Warehouse, features_label, instant_of
 
 # The instant that features refer to unless the caller names another.
 DEFAULT_AS_OF = datetime(2024, 3, 31, 12, tzinfo=UTC)
@@ -42,7 +42,8 @@ class Ledger:
 
     A table that the warehouse holds is read from there. Any other is derived from the layer before
     it within the same Spark plan, so a query runs on raw extracts and on a built warehouse alike.
-    If `as_of` is given, stored features that refer to another instant are passed over.
+    Stored tables that derive from an earlier bronze batch are passed over, and so are features that refer
+    to another instant than `as_of`, which by default is that of the stored gold tables.
     """
 
     def __init__(
@@ -53,8 +54,7 @@ class Ledger:
     ):
         self._read_source = read_source
         self._warehouse = warehouse
-        self._wanted_version = version_label(as_of) if as_of else ""
-        self.as_of = as_of or DEFAULT_AS_OF
+        self._wanted_instant = as_of
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, as_of: datetime | None = None) -> Self:
@@ -66,6 +66,13 @@ class Ledger:
         """A ledger whose tables have their columns but no rows."""
         return cls(lambda table: literal_frame(spark, [], ddl(COLUMNS[table])))
 
+    @cached_property
+    def as_of(self) -> datetime:
+        """The instant that the features refer to."""
+        stored = self._warehouse and self._warehouse.table("gold_account_features").label()
+        is_current = stored and stored.startswith(f"{self._batch}.")
+        return self._wanted_instant or (instant_of(stored) if is_current else DEFAULT_AS_OF)
+
     def has_stored(self, *names: str) -> bool:
         """Whether the warehouse holds all these tables, for the wanted instant."""
         return self._warehouse is not None and all(map(self._is_usable, names))
@@ -76,7 +83,7 @@ class Ledger:
 
     def source(self, table: str) -> DataFrame:
         """One raw source table."""
-        bronze = self.stored(f"bronze_{table}")
+        bronze = self.stored(f"bronze_{table}") if table in CORE_TABLES else None
         return self._read_source(table) if bronze is None else drop_lineage(bronze)
 
     def sources(self) -> dict[str, DataFrame]:
@@ -238,10 +245,18 @@ class Ledger:
         edges = model.graph_transfer_edges(gold.gold_transaction_pairs(self.transfers()))
         return edges, model.as_edges(self.unchecked(gold.has_recipient()))
 
+    @cached_property
+    def _batch(self) -> str | None:
+        """The label of the stored bronze layer or, in a warehouse without one, of the stored silver accounts."""
+        warehouse = self._warehouse
+        return warehouse.label("bronze") if warehouse.has_bronze() else warehouse.table("silver_account").label()
+
     def _is_usable(self, name: str) -> bool:
-        label = self._warehouse.table(name).label()
+        if self._batch is None:
+            return False
         refers_to_an_instant = name in LAYERS["gold"] + LAYERS["graph"]
-        return label is not None and (not refers_to_an_instant or label.endswith(self._wanted_version))
+        expected = features_label(self._batch, self.as_of) if refers_to_an_instant else self._batch
+        return self._warehouse.table(name).label() == expected
 
     def _transactions(self, where: Column | None, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         wanted = F.lit(True) if where is None else where

@@ -26,3 +26,21 @@ def newer_versions(current: DataFrame, batch: DataFrame, keys: Sequence[str], ve
     same_key = [F.col(f"batch.{key}") == F.col(f"stored.{key}") for key in keys]
     offered, held = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("batch", "stored"))
     return newest.join(stored, [*same_key, held >= offered], "left_anti")
+
+
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], inexact: Sequence[str] = ()) -> DataFrame:
+    """The `new` row of each key whose row differs, with the `_change`: "inserted", "updated" or "deleted".
+
+    Null equals null. A row that differs only in `inexact` columns is "restated".
+    """
+    values = [name for name in new.columns if name not in keys]
+    exact = F.struct(*(name for name in values if name not in inexact))
+    sides = [df.select(*keys, F.struct(*values).alias(n), exact.alias(f"{n}_exact")) for n, df in (("old", old), ("new", new))]
+    change = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "deleted")
+        .when(F.col("old_exact") != F.col("new_exact"), "updated")
+        .otherwise("restated")
+    )
+    differing = sides[0].join(sides[1], list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(*keys, "new.*", change.alias("_change"))

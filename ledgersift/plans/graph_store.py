@@ -4,15 +4,16 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.graph import cycles, links, model, patterns
 from ledgersift.ledger import Ledger
 from ledgersift.operators.cleaning import dedup_by_key
-from ledgersift.operators.frames import literal_frame
+from ledgersift.operators.frames import literal_frame, stack, stack_tagged
 from ledgersift.operators.parallel import side_by_side
 from ledgersift.sources.scratch import materialize
 from ledgersift.sources.tables import Table
-from ledgersift.sources.warehouse import Warehouse
+from ledgersift.sources.warehouse import KEYS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -45,12 +46,32 @@ def load_graph(gold_tables: Mapping[str, DataFrame], warehouse: Warehouse, label
     side_by_side(warehouse.spark, lambda load: upsert_edges(*load, label), edges)
 
 
+def check_node_keys(graph: Warehouse, findings: Warehouse) -> DataFrame:
+    """Per label of a stored graph, its nodes, distinct keys and repeated keys, which files don't prevent.
+
+    Every repeated key is stored in `findings` as `repeated_node_keys`, with its label and number of nodes.
+    """
+    keys = {label: graph.read(name).select(*KEYS[name]).toDF("node_key") for label, name in model.NODE_TABLES.items()}
+    counts = materialize(stack_tagged(keys, "label").groupBy("label", "node_key").agg(F.count("*").alias("nodes")))
+    findings.store("repeated_node_keys", counts.where(F.col("nodes") > 1))
+    every_label = literal_frame(graph.spark, [(label,) for label in keys], "label string")
+    return (
+        stack([counts, every_label])
+        .groupBy("label")
+        .agg(
+            F.zeroifnull(F.sum("nodes")).alias("node_count"),
+            F.count("nodes").alias("distinct_keys"),
+            F.count_if(F.col("nodes") > 1).alias("repeated_keys"),
+        )
+    )
+
+
 def pattern_report(graph: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Store the ranked list of each pattern under its name, and return how many matches each has in all."""
     customers, accounts, merchants = (graph[name] for name in model.NODE_TABLES.values())
     owns, transfers = (graph[name] for name in model.RELATIONSHIP_TABLES.values())
     owners = model.account_owners(accounts, customers)
-    rings = materialize(cycles.cycles(transfers, [3, 4]))
+    rings = materialize(cycles.cycles(transfers, [3, 4], ascending=True))
     searches = {
         "rings_3_ascending": (cycles.rank_ascending, rings, 3),
         "rings_4_ascending": (cycles.rank_ascending, rings, 4),

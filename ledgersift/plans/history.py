@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.times import as_utc
 from ledgersift.layers import gold
 from ledgersift.ledger import Ledger
 from ledgersift.sources.warehouse import Warehouse, version_label
@@ -18,6 +19,7 @@ def store_gold_as_of(ledger: Ledger, warehouse: Warehouse, as_of: datetime) -> d
     Customers, accounts and merchants are taken as they are now.
     """
     txns = ledger.reusable_transactions(*gold.INPUT_COLUMNS, where=gold.happened_by(as_of))
+    txns = _up_to(txns, as_of)
     tables = gold.gold_tables(txns, ledger.silver_customer, ledger.silver_account, ledger.silver_merchant, as_of)
     stored = warehouse.store_all({f"{name}_history": df for name, df in tables.items()}, version_label(as_of))
     return dict(zip(tables, stored.values(), strict=True))
@@ -26,10 +28,10 @@ def store_gold_as_of(ledger: Ledger, warehouse: Warehouse, as_of: datetime) -> d
 def audit_merchant_risk(ledger: Ledger, warehouse: Warehouse, old: datetime, new: datetime) -> DataFrame:
     """Store the merchant risk table for two instants in turn, and compare the two stored versions."""
     history = warehouse.table("gold_merchant_risk_history")
-    columns = ["merchant_id", "from_customer_id", "amount", "is_flagged", "txn_timestamp"]
+    columns = ["merchant_id", "from_customer_id", "amount", "is_flagged", "txn_timestamp", "txn_date"]
     payments = ledger.reusable_transactions(*columns, where=gold.has_merchant())
     for as_of in (old, new):
-        risk = gold.gold_merchant_risk(payments.where(gold.happened_by(as_of)), ledger.silver_merchant)
+        risk = gold.gold_merchant_risk(_up_to(payments, as_of), ledger.silver_merchant)
         history.replace(risk, version_label(as_of))
     return merchant_risk_changes(history.read(version_label(old)), history.read(version_label(new)))
 
@@ -41,3 +43,8 @@ def merchant_risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     figures = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _AUDITED for side in ("old", "new")]
     differs = ~F.col("old.total_txns").eqNullSafe(F.col("new.total_txns"))
     return both.where(differs).select("merchant_id", change_type, *figures)
+
+
+def _up_to(txns: DataFrame, moment: datetime) -> DataFrame:
+    """The condition on the date adds nothing, but spares a table that is partitioned by date its later days."""
+    return txns.where(gold.happened_by(moment) & (F.col("txn_date") <= as_utc(moment).date()))

@@ -20,7 +20,7 @@ from ledgersift.operators.parallel import side_by_side
 from ledgersift.plans import graph_store
 from ledgersift.reports import rankings, summaries
 from ledgersift.sources.schemas import CORE_TABLES
-from ledgersift.sources.warehouse import LAYERS, Warehouse, version_label
+from ledgersift.sources.warehouse import LAYERS, Warehouse, features_label
 
 logger = logging.getLogger(__name__)
 
@@ -28,10 +28,6 @@ logger = logging.getLogger(__name__)
 _TXN_COUNTS = dict(zip(LAYERS["gold"], ("total_txn_count", "total_txn_count", "txn_count", "total_txns"), strict=True))
 
 
-class IncompleteLayer(RuntimeError):
-    """The tables of a layer are missing, or stem from different runs."""
-
-
 @dataclass(frozen=True)
 class LayerReport:
     """What a job stored: the layer's label and tables, their sizes, and a few rows for a person to look at."""
@@ -51,8 +47,8 @@ def run_layers(sources: Mapping[str, DataFrame], warehouse: Warehouse, as_of: da
 
 def resume(warehouse: Warehouse, as_of: datetime, through: str = "graph") -> list[LayerReport]:
     """Build the layers up to `through` that don't yet follow from the stored bronze. The source isn't needed."""
-    batch_id = layer_label(warehouse, "bronze")
-    features = _features_label(batch_id, as_of)
+    batch_id = warehouse.label("bronze")
+    features = features_label(batch_id, as_of)
     jobs = {
         "silver": (batch_id, lambda: silver_build(warehouse)),
         "gold": (features, lambda: gold_build(warehouse, as_of)),
@@ -61,7 +57,7 @@ def resume(warehouse: Warehouse, as_of: datetime, through: str = "graph") -> lis
     reports = []
     for layer in list(jobs)[: list(jobs).index(through) + 1]:
         label, job = jobs[layer]
-        if _labels(warehouse, layer) != {label}:
+        if warehouse.labels(layer) != {label}:
             reports.append(job())
     return reports
 
@@ -77,7 +73,7 @@ def bronze_ingest(sources: Mapping[str, DataFrame], warehouse: Warehouse) -> Lay
 
 def silver_build(warehouse: Warehouse) -> LayerReport:
     """Clean and enrich the stored bronze tables. Later tables join the stored earlier ones."""
-    batch_id = layer_label(warehouse, "bronze")
+    batch_id = warehouse.label("bronze")
     raw_customers, raw_merchants, raw_accounts, raw_txns = warehouse.read_layer("bronze").values()
     independent = {
         "silver_customer": silver.silver_customer(raw_customers),
@@ -93,7 +89,7 @@ def silver_build(warehouse: Warehouse) -> LayerReport:
 
 def gold_build(warehouse: Warehouse, as_of: datetime) -> LayerReport:
     """Compute the four feature tables from the stored silver tables, all as of one instant."""
-    label = _features_label(layer_label(warehouse, "silver"), as_of)
+    label = features_label(warehouse.label("silver"), as_of)
     customers, merchants, accounts, txns = warehouse.read_layer("silver").values()
     stored = warehouse.store_all(gold.gold_tables(txns, customers, accounts, merchants, as_of), label)
     previews = {
@@ -105,19 +101,11 @@ def gold_build(warehouse: Warehouse, as_of: datetime) -> LayerReport:
 
 def graph_export(warehouse: Warehouse) -> LayerReport:
     """Upsert the stored gold tables into the stored graph."""
-    label = layer_label(warehouse, "gold")
+    label = warehouse.label("gold")
     graph_store.load_graph(warehouse.read_layer("gold"), warehouse, label)
     return _report(warehouse, "graph", label, warehouse.read_layer("graph"), {})
 
 
-def layer_label(warehouse: Warehouse, layer: str) -> str:
-    """The label that all tables of a finished layer share."""
-    labels = _labels(warehouse, layer)
-    if len(labels) > 1 or None in labels:
-        raise IncompleteLayer(f"The {layer} layer under {warehouse.root} has not been written in full")
-    return labels.pop()
-
-
 def describe_run(warehouse: Warehouse, reports: Sequence[LayerReport]) -> DataFrame:
     """One row per table that the `reports` cover."""
     rows = [(table, report.layer, count) for report in reports for table, count in report.row_counts.items()]
@@ -135,9 +123,10 @@ def describe_bronze(warehouse: Warehouse, report: LayerReport) -> DataFrame:
     return literal_frame(warehouse.spark, rows, f"{sizes}, batch_id string, ingested_at timestamp")
 
 
-def describe_silver(warehouse: Warehouse, ingested: LayerReport, cleaned: LayerReport) -> DataFrame:
+def describe_silver(warehouse: Warehouse, cleaned: LayerReport) -> DataFrame:
     """One row per silver table, with the rows it was given, kept and dropped."""
-    sizes = zip(cleaned.row_counts.items(), ingested.row_counts.values(), strict=True)
+    raw_counts = dict(summaries.layer_row_counts(warehouse.read_layer("bronze")).collect())
+    sizes = zip(cleaned.row_counts.items(), map(raw_counts.get, LAYERS["bronze"]), strict=True)
     rows = [(name, given, kept, given - kept) for (name, kept), given in sizes]
     schema = "table_name string, input_rows bigint, row_count bigint, dropped_rows bigint"
     return literal_frame(warehouse.spark, rows, schema)
@@ -159,14 +148,6 @@ def describe_graph(warehouse: Warehouse, report: LayerReport) -> DataFrame:
     return literal_frame(warehouse.spark, rows, "name string, kind string, item_count bigint")
 
 
-def _labels(warehouse: Warehouse, layer: str) -> set[str | None]:
-    return {warehouse.table(name).label() for name in LAYERS[layer]}
-
-
-def _features_label(batch_id: str, as_of: datetime) -> str:
-    return f"{batch_id}.{version_label(as_of)}"
-
-
 def _report(
     warehouse: Warehouse, layer: str, label: str, stored: Mapping[str, DataFrame], previews: Mapping[str, DataFrame]
 ) -> LayerReport:

@@ -1,7 +1,9 @@
 """The storing jobs as named queries.
 
 Each writes to the warehouse at `output`, or to a new one in the cluster's shared folder, and returns
-what it stored or a report on it. A job that starts from a stored layer builds that layer first.
+what it stored or a report on it. A job that starts from a stored layer works in `folder` itself if that
+is a warehouse, and builds earlier layers only where they are missing or outdated. Daily changes are read
+from the folder of extracts `updates`, by default `folder`.
 """
 
 from datetime import UTC, datetime
@@ -13,11 +15,11 @@ from ledgersift.functions.times import instant
 from ledgersift.graph import model
 from ledgersift.layers import gold
 from ledgersift.ledger import DEFAULT_AS_OF, Ledger
-from ledgersift.plans import graph_store, history, incremental, medallion
-from ledgersift.sources.extracts import read_core_extracts
+from ledgersift.plans import graph_store, history, incremental, medallion, refresh
+from ledgersift.sources.extracts import read_core_extracts, read_extract
 from ledgersift.sources.schemas import CUSTOMER
 from ledgersift.sources.scratch import materialize
-from ledgersift.sources.warehouse import LAYERS, Warehouse
+from ledgersift.sources.warehouse import LAYERS, Warehouse, instant_of
 
 SECOND_LOAD_FROM = datetime(2024, 3, 1, tzinfo=UTC)
 LAST_MONTH_END = datetime(2024, 2, 29, 12, tzinfo=UTC)
@@ -32,30 +34,35 @@ def bronze_ingest(spark: SparkSession, folder: str, output: str | None = None) -
 
 def silver_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build silver from stored bronze, and report the rows kept and dropped."""
-    warehouse = Warehouse.at(spark, output)
-    return medallion.describe_silver(warehouse, _ingest(folder, warehouse), medallion.silver_build(warehouse))
+    warehouse = _with_bronze(spark, folder, output)
+    return medallion.describe_silver(warehouse, medallion.silver_build(warehouse))
 
 
-def gold_build(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
+def gold_build(spark: SparkSession, folder: str, output: str | None = None, as_of: datetime | None = None) -> DataFrame:
     """Build gold from stored silver, and report the size of each table."""
-    warehouse = Warehouse.at(spark, output)
-    _ingest(folder, warehouse)
-    medallion.silver_build(warehouse)
+    warehouse, as_of = _built_through("silver", _with_bronze(spark, folder, output), as_of)
     return medallion.describe_gold(medallion.gold_build(warehouse, as_of))
 
 
 def graph_export(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Load stored gold into the stored graph, and count its nodes and relationships."""
-    warehouse = Warehouse.at(spark, output)
-    _ingest(folder, warehouse)
-    medallion.resume(warehouse, as_of, through="gold")
+    warehouse, _ = _built_through("gold", _with_bronze(spark, folder, output), as_of)
     return medallion.describe_graph(warehouse, medallion.graph_export(warehouse))
 
 
+def medallion_daily_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, updates: str | None = None
+) -> DataFrame:
+    """Carry each new day's customer and transaction changes through all stored layers, and report what changed."""
+    warehouse = _with_bronze(spark, folder, output)
+    if None in warehouse.labels("graph"):
+        _built_through("graph", warehouse, None)
+    changes = (read_extract(spark, updates or folder, table) for table in ("customer_updates", "txn_updates"))
+    return refresh.daily_refresh(warehouse, *changes)
+
+
 def medallion_full_run(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -123,31 +130,37 @@ def gold_version_audit(
     return history.audit_merchant_risk(Ledger.open(spark, folder), Warehouse.at(spark, output), since, as_of)
 
 
-def incremental_customer_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def incremental_customer_merge(
+    spark: SparkSession, folder: str, output: str | None = None, updates: str | None = None
+) -> DataFrame:
     """Merge the daily customer extracts into the stored raw customers, taking on their new column."""
     ledger = Ledger.open(spark, folder)
     table = Warehouse.at(spark, output).table("current_customers", ["customer_id"])
     if not table.exists():
         incremental.start_from(table, ledger.source("dim_customer"))
-    updates = ledger.source("customer_updates")
-    for batch in incremental.daily_batches(updates):
-        incremental.incremental_merge(table, batch, version=["updated_at", "change_id"])
-    return table.read().to(updates.select(*CUSTOMER, "address", "change_id").schema)
+    changes = read_extract(spark, updates or folder, "customer_updates")
+    for batch, label in incremental.new_batches(changes, table):
+        incremental.incremental_merge(table, batch, ["updated_at", "change_id"], label)
+    return table.read().to(changes.select(*CUSTOMER, "address", "change_id").schema)
 
 
-def incremental_silver_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def incremental_silver_merge(
+    spark: SparkSession, folder: str, output: str | None = None, updates: str | None = None
+) -> DataFrame:
     """Merge the daily new, late, corrected and voided transactions into stored silver transactions."""
     ledger = Ledger.open(spark, folder)
     table = Warehouse.at(spark, output).table("current_transactions", ["txn_id"])
     if not table.exists():
         incremental.start_from(table, ledger.silver_transaction)
     accounts, merchants = materialize(ledger.silver_account), materialize(ledger.silver_merchant)
-    for batch in incremental.daily_batches(ledger.source("txn_updates")):
-        incremental.merge_transactions(table, batch, accounts, merchants)
+    for batch, label in incremental.new_batches(read_extract(spark, updates or folder, "txn_updates"), table):
+        incremental.merge_transactions(table, batch, accounts, merchants, label)
     return table.read()
 
 
-def incremental_gold_pairs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def incremental_gold_pairs(
+    spark: SparkSession, folder: str, output: str | None = None, updates: str | None = None
+) -> DataFrame:
     """Keep the stored account pairs current from the daily transaction changes."""
     ledger, warehouse = Ledger.open(spark, folder), Warehouse.at(spark, output)
     pairs, transfers = warehouse.table("current_pairs", gold.PAIR_KEY), warehouse.table("current_transfers", ["txn_id"])
@@ -155,8 +168,8 @@ def incremental_gold_pairs(spark: SparkSession, folder: str, output: str | None
         incremental.start_from(transfers, ledger.sent(gold.has_recipient()).select(*incremental.TRANSFER_COLUMNS))
         pairs.replace(gold.gold_transaction_pairs(transfers.read()))
     accounts = materialize(ledger.silver_account.select("account_id"))
-    for batch in incremental.daily_batches(ledger.source("txn_updates")):
-        incremental.merge_pairs(pairs, transfers, batch, accounts)
+    for batch, label in incremental.new_batches(read_extract(spark, updates or folder, "txn_updates"), transfers):
+        incremental.merge_pairs(pairs, transfers, batch, accounts, label)
     return pairs.read()
 
 
@@ -164,6 +177,25 @@ def _ingest(folder: str, warehouse: Warehouse) -> medallion.LayerReport:
     return medallion.bronze_ingest(read_core_extracts(warehouse.spark, folder, declared=False), warehouse)
 
 
+def _with_bronze(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
+    """The warehouse to work in. The source is ingested only if neither it nor `folder` has a bronze layer."""
+    given = Warehouse(spark, folder)
+    if given.has_bronze():
+        return Warehouse(spark, output or folder, {"bronze": f"{given.root}/bronze"})
+    warehouse = Warehouse.at(spark, output)
+    if not warehouse.has_bronze():
+        _ingest(folder, warehouse)
+    return warehouse
+
+
+def _built_through(layer: str, warehouse: Warehouse, as_of: datetime | None) -> tuple[Warehouse, datetime]:
+    """Complete the layers up to `layer`, by default for the instant of the stored features."""
+    stored = warehouse.table("gold_account_features").label()
+    as_of = as_of or (instant_of(stored) if stored else DEFAULT_AS_OF)
+    medallion.resume(warehouse, as_of, through=layer)
+    return warehouse, as_of
+
+
 def _two_loads(split: datetime) -> dict[int, Column]:
     earlier = F.col("txn_timestamp") < instant(split)
     return {1: earlier, 2: ~earlier}

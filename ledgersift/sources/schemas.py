@@ -58,6 +58,7 @@ COLUMNS = {
     "txn_feed": {"message_id": "bigint", "enqueued_at": "timestamp", "payload": "string"},
     "question_log": {"request_id": "bigint", "asked_at": "timestamp", "question": "string", **_REPLY},
     "graph_replies": {"request_id": "bigint", "received_at": "timestamp", **_REPLY},
+    "graph_requests": {"request_id": "bigint", "sent_at": "timestamp", "statement": "string"},
 }
 
 # The four core tables and their keys, parents before children.

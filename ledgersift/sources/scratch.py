@@ -68,12 +68,14 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
 class Workspace:
     """The scratch tables of a job of several steps. They are deleted when the `with` block ends.
 
-    A step's shuffle files go as soon as its table is written, so the job needs the disk of its
-    largest step rather than that of all steps.
+    With `drop_shuffles`, a step's shuffle files go as soon as its table is written, so the job needs the
+    disk of its largest step rather than that of all steps. That changes a session setting for the length
+    of the write, so leave it off where steps run side by side.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, drop_shuffles: bool = True):
         self._spark = spark
+        self._settings = _DROP_SHUFFLES if drop_shuffles else {}
         self._folder = new_folder(spark, "work")
 
     def __enter__(self) -> Self:
@@ -85,7 +87,7 @@ class Workspace:
 
     def store(self, df: DataFrame) -> DataFrame:
         """Write `df` and read it back, for use inside the block."""
-        with settings(self._spark, _DROP_SHUFFLES):
+        with settings(self._spark, self._settings):
             return _write_and_read(df, f"{self._folder}/{uuid.uuid4().hex}")
 
     def store_counted(self, df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
@@ -97,7 +99,7 @@ class Workspace:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write the job's result, which outlives the block."""
-        with settings(self._spark, _DROP_SHUFFLES):
+        with settings(self._spark, self._settings):
             return materialize(df)
 
 

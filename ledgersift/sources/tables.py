@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from ledgersift.operators.cleaning import first_per_key
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import is_small, shuffle_partitions
 from ledgersift.operators.merges import upsert
 from ledgersift.sources import buckets, files
 
@@ -25,34 +24,49 @@ from ledgersift.sources import buckets, files
 DELETED = "_deleted"
 
 # The number, the kind of write, the number of buckets if any, and the label.
-_FOLDER_NAME = re.compile(r"(\d{9})-(full|changes)(\d*)-?([\w.-]*)")
+_FOLDER_NAME = re.compile(r"(\d{9})-(full|changes|gathered|mark)(\d*)-?([\w.-]*)")
+# Changes are folded into a new full copy once they are this large a share of it.
+_REWRITE_SHARE = 0.25
 
 
 class Version(NamedTuple):
-    """One write: either the whole table, or changes to the version before it."""
+    """One write. Its kind is "full", "changes" to the version before it, all changes "gathered" since the
+    last full copy, or a "mark" that only gives a new label.
+    """
 
     number: int
-    is_full: bool
+    kind: str
     buckets: int
     label: str
     path: str
 
 
 class Table:
-    """A stored table. Give `keys`, always the same ones, if it is merged into."""
+    """A stored table. Give `keys`, always the same ones, if it is merged into.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_change_sets: int = 16):
+    With `buckets`, full copies are bucketed by the keys, so that applying changes only shuffles the
+    changes. Its writers and readers then need the right to create external tables in Spark's catalog.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_change_sets: int = 16, buckets: int = 0
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
-        # Knowing the schema of its own writes saves a read the job that would infer it.
+        self.buckets = buckets
+        # Knowing the schema of a version saves a read the job that would infer it.
         self._schemas: dict[str, StructType] = {}
 
     def label(self) -> str | None:
         """The label of the latest complete write, or None if there has been none."""
         return next((version.label for version in self._complete_versions()), None)
 
+    def labels(self) -> list[str]:
+        """The labels of all complete writes, newest first."""
+        return [version.label for version in self._complete_versions()]
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self.label() is not None
@@ -72,15 +86,10 @@ class Table:
         return stack(map(self._load, self._needed_versions()))
 
     def replace(self, df: DataFrame, label: str = "", partition_by: str | None = None) -> None:
-        """Replace the table's rows and schema.
-
-        A large table that will take change sets is bucketed by its keys, so that applying them only
-        shuffles the changes.
-        """
-        if self.keys and self.max_change_sets and not partition_by and not is_small(df):
-            count = shuffle_partitions(self.spark)
-            path = self.next_path(f"full{count}", label)
-            buckets.write_bucketed(df, path, self.keys, count)
+        """Replace the table's rows and schema."""
+        if self.buckets and self.keys and not partition_by:
+            path = self.next_path(f"full{self.buckets}", label)
+            buckets.write_bucketed(df, path, self.keys, self.buckets)
         else:
             path = self.next_path("full", label)
             df.write.parquet(path, partitionBy=partition_by)
@@ -92,17 +101,25 @@ class Table:
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Insert, replace or (where `DELETED` is set) remove rows; `changes` has one row per key.
 
-        Only the changes are written. They are folded into a full copy once `max_change_sets` have
-        piled up, which bounds the work that a read has to do.
+        Only the changes are written. Once `max_change_sets` have piled up, which bounds the work of a read,
+        they are gathered into one, or folded into a new full copy if they have grown large beside it.
         """
         if not self.exists():
-            self.replace(changes, label)
-        elif len(self._needed_versions()) > self.max_change_sets:
-            self.replace(upsert(self._merged(None, lambda rows: rows), changes, self.keys), label)
-        else:
-            path = self.next_path("changes", label)
-            changes.write.parquet(path)
-            self._schemas[path] = changes.schema
+            return self.replace(changes, label)
+        *change_sets, base = self._needed_versions()
+        kind = "changes"
+        if len(change_sets) >= self.max_change_sets:
+            changed_bytes = sum(files.size(self.spark, version.path) for version in change_sets)
+            if not change_sets or changed_bytes >= _REWRITE_SHARE * files.size(self.spark, base.path):
+                return self._rewrite(base, upsert(self._merged(None, lambda rows: rows), changes, self.keys), label)
+            kind, changes = "gathered", upsert(self._latest(change_sets), changes, self.keys)
+        path = self.next_path(kind, label)
+        changes.write.parquet(path)
+        self._schemas[path] = changes.schema
+
+    def mark(self, label: str) -> None:
+        """Give the table a new label without writing any rows."""
+        files.write_new(self.spark, f"{self.next_path('mark', label)}/_SUCCESS", b"")
 
     def superseded(self) -> list[str]:
         """The folders that lie before the latest full copy and are only needed to read the past."""
@@ -110,7 +127,7 @@ class Table:
         return [version.path for version in self._versions() if version.number < oldest_needed]
 
     def next_path(self, kind: str, label: str) -> str:
-        """The folder for the next write, whose `kind` is "changes", or "full" and any number of buckets."""
+        """The folder for the next write, of a `Version` kind followed by any number of buckets."""
         number = 1 + max((version.number for version in self._versions()), default=0)
         name = f"{number:09d}-{kind}-{label}".removesuffix("-")
         if not _FOLDER_NAME.fullmatch(name):
@@ -125,22 +142,33 @@ class Table:
             return rows
         if not self.keys:
             raise ValueError(f"{self.path} has been merged into, so it can only be read with its keys")
+        changes = self._latest(change_sets)
+        untouched = rows.join(changes, self.keys, "left_anti").select(rows.columns)
+        return stack([untouched, only(changes)])
+
+    def _latest(self, change_sets: Sequence[Version]) -> DataFrame:
         changes = stack(self._load(version).withColumn("_number", F.lit(version.number)) for version in change_sets)
         if len(change_sets) > 1:
             changes = first_per_key(changes, self.keys, [F.desc("_number")])
-        untouched = rows.join(changes, self.keys, "left_anti").select(rows.columns)
-        return stack([untouched, only(changes.drop("_number"))])
+        return changes.drop("_number")
+
+    def _rewrite(self, base: Version, rows: DataFrame, label: str) -> None:
+        """Write a full copy in the layout of the one before."""
+        partitions = (name.partition("=")[0] for name in files.children(self.spark, base.path) if "=" in name)
+        self.buckets = self.buckets or base.buckets
+        self.replace(rows, label, next(partitions, None))
 
     def _load(self, version: Version) -> DataFrame:
         schema = self._schemas.get(version.path)
         rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(version.path)
+        self._schemas[version.path] = rows.schema
         if version.buckets and self.keys:
             return buckets.read_bucketed(self.spark, version.path, rows.schema, self.keys, version.buckets)
         return rows
 
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, reversed(files.children(self.spark, self.path))))
-        return [Version(int(m[1]), m[2] == "full", int(m[3] or 0), m[4], f"{self.path}/{m[0]}") for m in matches]
+        return [Version(int(m[1]), m[2], int(m[3] or 0), m[4], f"{self.path}/{m[0]}") for m in matches]
 
     def _complete_versions(self) -> Iterator[Version]:
         return (version for version in self._versions() if files.exists(self.spark, f"{version.path}/_SUCCESS"))
@@ -149,7 +177,8 @@ class Table:
         """The change sets, newest first, and then the full copy that they apply to."""
         needed = []
         for version in dropwhile(lambda v: label not in (None, v.label), self._complete_versions()):
-            needed.append(version)
-            if version.is_full:
-                return needed
+            if version.kind == "full":
+                return [*needed, version]
+            if version.kind != "mark" and not (needed and needed[-1].kind == "gathered"):
+                needed.append(version)
         raise FileNotFoundError(f"{self.path} has no complete version" + (f" labelled {label}" if label else ""))

@@ -7,9 +7,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.times import as_utc
+from ledgersift.layers import gold
 from ledgersift.operators.parallel import side_by_side
 from ledgersift.sources import scratch
-from ledgersift.sources.schemas import CORE_TABLES
+from ledgersift.sources.schemas import CORE_TABLES, PRIMARY_KEYS
 from ledgersift.sources.tables import Table
 
 GRAPH_KEYS = {
@@ -22,10 +23,20 @@ GRAPH_KEYS = {
 LAYERS = {
     "bronze": tuple(f"bronze_{table}" for table in CORE_TABLES),
     "silver": ("silver_customer", "silver_merchant", "silver_account", "silver_transaction"),
-    "gold": ("gold_customer_features", "gold_account_features", "gold_transaction_pairs", "gold_merchant_risk"),
+    "gold": gold.TABLES,
     "graph": tuple(GRAPH_KEYS),
 }
+KEYS = {
+    **{name: (key,) for layer in ("bronze", "silver") for name, key in zip(LAYERS[layer], PRIMARY_KEYS.values())},
+    **dict(zip(gold.TABLES, [("customer_id",), ("account_id",), gold.PAIR_KEY, ("merchant_id",)], strict=True)),
+    **GRAPH_KEYS,
+}
 _LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
+_LAYER_OF |= dict.fromkeys(["bronze_customer_updates", "bronze_txn_updates"], "bronze")
+
+
+class IncompleteLayer(RuntimeError):
+    """The tables of a layer are missing, or stem from different runs."""
 
 
 def version_label(as_of: datetime) -> str:
@@ -33,21 +44,37 @@ def version_label(as_of: datetime) -> str:
     return as_utc(as_of).isoformat().removesuffix("+00:00").replace(":", "") + "Z"
 
 
+def features_label(batch: str, as_of: datetime) -> str:
+    """The label of gold and graph tables: that of the bronze and silver they derive from, and their instant."""
+    return f"{batch}.{version_label(as_of)}"
+
+
+def instant_of(label: str) -> datetime:
+    """The instant in a `features_label`."""
+    return datetime.fromisoformat(label.partition(".")[2])
+
+
 class Warehouse:
     """The stored tables under one root. Tables of no layer, such as alerts, lie in `outputs`.
 
     `layer_folders` moves single layers elsewhere, for example to keep raw data in its own bucket.
     `by_date` partitions silver transactions by date. That costs one more shuffle when they are written,
-    and spares readers of a few days the rest.
+    and spares readers of a few days the rest. `buckets` buckets the transaction tables; see `Table`.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, layer_folders: Mapping[str, str] | None = None, by_date: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        layer_folders: Mapping[str, str] | None = None,
+        by_date: bool = False,
+        buckets: int = 0,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layer_folders = dict(layer_folders or {})
         self.by_date = by_date
+        self.buckets = buckets
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Self:
@@ -64,7 +91,23 @@ class Warehouse:
         if name in GRAPH_KEYS:
             # The graph is read far more often than it is loaded, so each load writes it out in full.
             return Table(self.spark, self.path(name), GRAPH_KEYS[name], max_change_sets=0)
-        return Table(self.spark, self.path(name), keys)
+        keys = KEYS.get(name, keys)
+        return Table(self.spark, self.path(name), keys, buckets=self.buckets if "txn_id" in keys else 0)
+
+    def labels(self, layer: str) -> set[str | None]:
+        """The labels of a layer's tables, with None for one that hasn't been written."""
+        return {self.table(name).label() for name in LAYERS[layer]}
+
+    def label(self, layer: str) -> str:
+        """The label that all tables of a finished layer share."""
+        labels = self.labels(layer)
+        if len(labels) > 1 or None in labels:
+            raise IncompleteLayer(f"The {layer} layer under {self.root} has not been written in full")
+        return labels.pop()
+
+    def has_bronze(self) -> bool:
+        """Whether an ingest has at least begun."""
+        return self.labels("bronze") != {None}
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table `name`."""

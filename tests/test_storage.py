@@ -53,7 +53,18 @@ def test_merges_apply_in_order_and_survive_being_folded(spark, table):
     assert len(table.superseded()) == 3
 
 
-def test_large_table_is_not_shuffled_to_apply_its_changes(spark, table, without_broadcast, capsys):
+def test_small_changes_to_a_large_table_are_gathered_without_rewriting_it(spark, table):
+    table.replace(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for key in range(5):
+        table.merge(rows(spark, (key, "new", key == 1)))
+    table.mark("checked")
+    assert tuples(table.read().where("key < 4")) == [(0, "new"), (2, "new"), (3, "new")]
+    assert (table.label(), table.superseded()) == ("checked", [])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_bucketed_table_is_not_shuffled_to_apply_its_changes(spark, tmp_path, without_broadcast, capsys):
+    table = Table(spark, str(tmp_path / "table"), ["key"], buckets=8)
     table.replace(spark.range(1000).selectExpr("int(id) AS key", "'old' AS value"))
     table.merge(rows(spark, (1, "new", None), (2, None, True)))
     reopened = Table(spark, table.path, ["key"])
