@@ -5,17 +5,18 @@ Each job merges the rows that a batch changes into a table of the warehouse.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.detectors.bursts import STRUCTURING, StructuringRule, structuring_windows
-from ledgersift.functions.numbers import money_sum, percentage
+from ledgersift.functions.numbers import floor_div, money_sum, percentage
 from ledgersift.functions.times import HOUR, micros, period_index, utc_date
 from ledgersift.layers import gold, silver
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import having_key, lookup
+from ledgersift.operators.joins import having_key, having_keys, lookup
 from ledgersift.quality.conform import conform_messages
+from ledgersift.sources.scratch import Workspace
 from ledgersift.sources.tables import Table
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming.runtime import TransactionLog, periods_of, start
@@ -29,6 +30,7 @@ LIVE_KEYS = {
 SET_ASIDE = "live_set_aside"
 
 MAX_DELAY = 2 * HOUR
+_WINDOWS_PER_BLOCK = 4
 
 
 def live_table(warehouse: Warehouse, name: str) -> Table:
@@ -65,32 +67,41 @@ def stream_velocity_alerts(
     feed: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    window: str = "1 hour",
-    slide: str = "5 minutes",
+    window: timedelta = HOUR,
+    slide: timedelta = timedelta(minutes=5),
     more_than: int = 10,
     max_delay: timedelta = MAX_DELAY,
-    disorder: timedelta = HOUR,
 ) -> StreamingQuery:
     """Alert on each account and sliding window with too many distinct transactions among the usable messages.
 
-    An alert is raised as soon as the count passes the limit, and revised while it grows. A window's
-    state is dropped once no on-time message can reach it any more, given that the bus delivers
-    messages at most `disorder` out of the order in which it took them.
+    An alert is raised as soon as the count passes the limit, and revised while it grows. The bus may
+    deliver an on-time message at any later moment, so no watermark would do. Usable messages are logged
+    in blocks of time, and a batch recounts the windows that it adds to from the blocks around them.
     """
-    alerts = live_table(warehouse, "live_velocity_alerts")
-    counts = (
-        screen_messages(feed, max_delay)
-        .where(F.col("set_aside").isNull())
-        .withWatermark("txn_timestamp", f"{micros(max_delay + disorder)} microseconds")
-        .select(F.col("from_account_id").alias("account_id"), F.window("txn_timestamp", window, slide), "txn_id")
-        .distinct()
-        .groupBy("account_id", "window")
-        .agg(F.count("*").alias("txn_count"))
-        .where(F.col("txn_count") > more_than)
-        .selectExpr("account_id", "window.start AS window_start", "window.end AS window_end", "txn_count")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: alerts.merge(changed))
-    return start(writer, warehouse, "live_velocity_alerts", every)
+    alerts, (slots, rest) = live_table(warehouse, "live_velocity_alerts"), divmod(window, slide)
+    if rest:
+        raise ValueError("The window must be a multiple of the slide")
+    slot, keys = F.col("slot"), ["account_id", "first_slot"]
+
+    def block_of(position: Column) -> Column:
+        return floor_div(position, _WINDOWS_PER_BLOCK * slots)
+
+    def recount(batch: DataFrame, _: int) -> None:
+        usable = screen_messages(batch, max_delay).where(F.col("set_aside").isNull())
+        placed = F.col("from_account_id").alias("account_id"), period_index("txn_timestamp", slide).alias("slot")
+        with Workspace(batch.sparkSession, drop_shuffles=False) as work:
+            arrived = work.store(usable.select("txn_id", *placed).withColumn("block", block_of(slot)))
+            log = TransactionLog(batch.sparkSession, warehouse.path("live_usable"), arrived.schema, "block")
+            log.append(arrived)
+            nearby = periods_of(arrived, F.explode(F.sequence(block_of(slot - slots + 1), block_of(slot + slots - 1))))
+            history = having_keys(log.read(nearby), arrived.select("account_id").distinct(), spread_by="txn_id")
+            touched = arrived.select("account_id", slot).distinct()
+            touched = touched.withColumn("first_slot", F.explode(F.sequence(slot - slots + 1, slot)))
+            busy = _window_counts(history, slots).where(F.col("txn_count") > more_than).join(touched, keys, "left_semi")
+            first, last = (F.timestamp_micros((F.col("first_slot") + shift) * micros(slide)) for shift in (0, slots))
+            alerts.merge(busy.select("account_id", first.alias("window_start"), last.alias("window_end"), "txn_count"))
+
+    return start(feed.writeStream.foreachBatch(recount), warehouse, "live_velocity_alerts", every)
 
 
 def stream_structuring_alerts(
@@ -160,12 +171,25 @@ def stream_merchant_flag_rates(
         totals = having_key(added, "merchant_id", merchants.select("merchant_id"))
         if rates.exists():
             touched = batch.select("merchant_id").distinct()
-            totals = _merchant_totals(stack([totals, rates.read().join(touched, "merchant_id", "left_semi")]))
+            so_far = rates.read(only=lambda rows: having_key(rows, "merchant_id", touched))
+            totals = _merchant_totals(stack([totals, so_far]))
         rates.merge(totals.withColumn("is_hotspot", F.col("flag_rate") > hotspot_rate), label)
 
     return start(txns.writeStream.foreachBatch(add), warehouse, "live_merchant_rates", every)
 
 
+def _window_counts(log: DataFrame, slots: int) -> DataFrame:
+    """Each account's distinct transactions in the window from each `first_slot`.
+
+    Transactions are counted by the slots that they were reported in, which is nearly always one, before
+    the counts are spread over the windows.
+    """
+    reported = log.groupBy("account_id", "txn_id").agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+    windows = F.array_distinct(F.flatten(F.transform("slots", lambda slot: F.sequence(slot - slots + 1, slot))))
+    spread = reported.groupBy("account_id", "slots").count().withColumn("first_slot", F.explode(windows))
+    return spread.groupBy("account_id", "first_slot").agg(F.sum("count").alias("txn_count"))
+
+
 def _sent(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     senders = accounts.selectExpr("account_id AS from_account_id")
     return lookup(silver.valid_transactions(raw), senders, "from_account_id", spread_by="txn_id", profile=raw)

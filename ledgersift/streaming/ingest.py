@@ -1,4 +1,6 @@
-"""Bronze and silver for transactions that arrive continuously."""
+"""Bronze, silver and gold for transactions that arrive continuously."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.functions.times import utc_date
 from ledgersift.layers import bronze, silver
+from ledgersift.plans import refresh
+from ledgersift.quality.conform import conform_messages
 from ledgersift.sources import schemas
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming.runtime import TransactionLog, periods_of, start
@@ -13,6 +17,7 @@ from ledgersift.streaming.runtime import TransactionLog, periods_of, start
 # Plain Parquet folders under the warehouse's outputs.
 LIVE_BRONZE = "live_bronze"
 LIVE_SILVER = "live_silver"
+LIVE_QUARANTINE = "live_quarantine"
 
 
 def stream_bronze_ingest(
@@ -42,6 +47,27 @@ def stream_silver_transactions(
     return start(txns.writeStream.foreachBatch(store), warehouse, LIVE_SILVER, every)
 
 
+def stream_quarantine(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append the feed's messages that don't fit the transaction schema to `LIVE_QUARANTINE`."""
+    unfit = conform_messages(feed).where(F.col("status") != "ok").select(*feed.columns, "status")
+    writer = unfit.writeStream.format("parquet").option("path", warehouse.path(LIVE_QUARANTINE))
+    return start(writer, warehouse, LIVE_QUARANTINE, every)
+
+
+def stream_feed_to_gold(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, as_of: datetime | None = None
+) -> StreamingQuery:
+    """Carry each batch of the feed into the warehouse's own bronze, silver and gold tables, however late it is.
+
+    The features keep their instant unless `as_of` names a later one; see `refresh.apply_messages`.
+    """
+
+    def carry(batch: DataFrame, batch_id: int) -> None:
+        refresh.apply_messages(warehouse, f"feed-{batch_id}", conform_messages(batch).where("status = 'ok'"), as_of)
+
+    return start(feed.writeStream.foreachBatch(carry), warehouse, "feed_to_gold", every)
+
+
 def read_live_silver(warehouse: Warehouse) -> DataFrame:
     """What `stream_silver_transactions` has stored so far."""
     columns = schemas.TRANSACTION | silver.ADDED_FIELDS

@@ -34,9 +34,11 @@ class Job:
 
 
 _PARTIES = ("silver_account", "silver_merchant")
+_RAW_FEED = partial(ingest.stream_bronze_ingest, source_table="txn_feed")
 
 JOBS = {
-    "bronze": Job("txn_feed", (), (partial(ingest.stream_bronze_ingest, source_table="txn_feed"),)),
+    "bronze": Job("txn_feed", (), (_RAW_FEED,)),
+    "gold": Job("txn_feed", (), (_RAW_FEED, ingest.stream_quarantine, ingest.stream_feed_to_gold)),
     "silver": Job("fact_transaction", _PARTIES, (ingest.stream_silver_transactions,)),
     "velocity": Job("txn_feed", (), (alerts.stream_velocity_alerts, alerts.stream_set_aside)),
     "structuring": Job("fact_transaction", ("silver_account",), (alerts.stream_structuring_alerts,)),

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.frames import literal_frame
+from ledgersift.operators.joins import having_key
 from ledgersift.sources import files, schemas
+from ledgersift.sources.scratch import Workspace
 from ledgersift.sources.warehouse import Warehouse
 
 
@@ -32,7 +34,7 @@ def periods_of(batch: DataFrame, period: Column) -> list:
 
 
 class TransactionLog:
-    """An append-only Parquet folder that holds each `txn_id` once.
+    """An append-only Parquet folder of transactions.
 
     A repeat may come any time later, so streaming state would have to keep every id for ever. The
     stored rows serve as that memory instead. They are partitioned by a column that follows from the
@@ -50,9 +52,16 @@ class TransactionLog:
         """Store those of the distinct `txns`, which all lie in the given `partitions`, that aren't stored yet.
 
         Replaying a batch, even one that was cut off while it was being committed, only adds what is missing.
+        The stored ids are first narrowed to the batch's, so a batch that fits a broadcast shuffles none of them.
         """
-        new = txns.join(self.read(partitions), "txn_id", "left_anti").hint("rebalance", self._partition)
-        new.write.partitionBy(self._partition).parquet(self._path, mode="append")
+        with Workspace(self._spark, drop_shuffles=False) as work:
+            txns = work.store(txns)
+            known = having_key(self.read(partitions).select("txn_id"), "txn_id", txns.select("txn_id"))
+            self.append(txns.join(known, "txn_id", "left_anti"))
+
+    def append(self, txns: DataFrame) -> None:
+        """Store rows without looking for repeats, for readers that count distinct ids anyway."""
+        txns.hint("rebalance", self._partition).write.partitionBy(self._partition).parquet(self._path, mode="append")
 
     def read(self, partitions: Iterable) -> DataFrame:
         """The stored rows with the given partition values."""

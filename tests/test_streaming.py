@@ -1,14 +1,18 @@
 """Each job is stopped after every delivery, and made to run its last batch again as after a crash."""
 
 import json
+import re
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from ledgersift.functions.times import DAY, HOUR, WEEK
+from ledgersift.session import settings
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming import alerts, ingest
 from ledgersift.streaming.jobs import JOBS
-from ledgersift.streaming.runtime import read_deliveries
+from ledgersift.streaming.runtime import TransactionLog, read_deliveries
 from tests.bank import NOON, frame, ledger_of, txn
 from tests.support import mapping, tuples, values
 
@@ -72,6 +76,30 @@ def test_velocity_counts_distinct_on_time_transactions_across_batches(spark, tmp
     assert set_aside == {102: "late", 103: "early", 104: "bad_amount", 105: "malformed"}
 
 
+@pytest.mark.parametrize("order", ["forwards", "backwards", "at once"])
+def test_velocity_alerts_do_not_depend_on_the_order_of_deliveries(spark, tmp_path, order):
+    burst, next_day = [message(n, txn("a")) for n in range(12)], message(99, txn("b", when=NOON + DAY))
+    halves = [burst[:6], [next_day, *burst[6:]]]
+    deliveries = {"forwards": halves, "backwards": halves[::-1], "at once": [[*burst, next_day]]}[order]
+    stored = alerts.live_table(deliver(spark, tmp_path, "velocity", *deliveries), "live_velocity_alerts").read()
+    assert tuples(stored, "window_start", "txn_count") == [(NOON + 5 * n * MINUTE, 12) for n in range(-11, 1)]
+
+
+def test_small_batch_does_not_shuffle_the_stored_log(spark, tmp_path, monkeypatch):
+    def rows(first, end):
+        return spark.range(first, end, numPartitions=1).selectExpr("md5(string(id)) AS txn_id", "0L AS block")
+
+    def record(new):
+        found.extend([len(new.collect()), new._jdf.queryExecution().executedPlan().executedPlan().toString()])
+
+    log, found = TransactionLog(spark, str(tmp_path), rows(0, 0).schema, "block"), []
+    log.append(rows(0, 20_000))
+    monkeypatch.setattr(log, "append", record)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        log.append_new(rows(19_995, 20_003), [0])
+    assert found[0] == 3 and re.search("BroadcastHashJoin.*LeftSemi", found[1])
+
+
 def test_late_row_raises_and_revises_structuring_alerts(spark, tmp_path):
     late, one, two, three = (txn("a", 9600, NOON + days * DAY, txn_id=f"day-{days}") for days in (0, 5, 6, 7))
     unrelated = [txn("a", 9600, NOON + 3 * WEEK), txn("b", 9600), txn("a", 100)]
