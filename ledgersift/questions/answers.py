@@ -1,14 +1,19 @@
 """Answering a whole log of routed questions."""
 
 import logging
-from collections.abc import Callable
+import threading
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.times import HOUR
 from ledgersift.operators.frames import literal_frame
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.parallel import side_by_side
@@ -17,27 +22,27 @@ from ledgersift.sources import files, scratch
 
 logger = logging.getLogger(__name__)
 
-_RESULT = "result_rows bigint, columns array<string>, rows array<array<string>>, failure string"
+_RESULT = "ending string, result_rows bigint, columns array<string>, rows array<array<string>>, failure string"
 _TEXTS_AT_A_TIME = 1000
 
 
-def answer_logged_questions(routed: DataFrame, views: ReadOnlyViews, shown: int = 20) -> DataFrame:
+def answer_logged_questions(routed: DataFrame, views: ReadOnlyViews, shown: int = 20, time_limit: timedelta = HOUR) -> DataFrame:
     """Run the SQL of each of the `parse_routed_responses`, and say what became of every request.
 
-    The outcome is "no_answer", "unknown_target", "graph", "rejected" or "answered". An answer comes
-    with its number of rows and the first `shown` of them as text; a rejection comes with its reason
-    and doesn't stop the others. Each distinct text is run once, as a Spark query of its own.
+    The outcome is "no_answer", "unknown_target", "graph", "rejected", "failed" or "answered". An answer
+    comes with its number of rows and the first `shown` of them as text. A query fails if any of its values
+    can't be computed, or if it runs for over `time_limit`. A rejection or failure comes with its reason and
+    doesn't stop the others. Each distinct text is run once, as a Spark query of its own.
     """
     sql = F.when(F.col("route") == "sql", F.col("query")).alias("query")
     requests = scratch.materialize(routed.select("request_id", "route", sql))
-    results = for_each_text(requests, lambda text: _run(views, text, shown), _RESULT)
+    results = for_each_text(requests, lambda text: _run(views, text, shown, time_limit), _RESULT)
     route, result_rows = F.col("route"), F.col("result_rows")
     outcome = (
         F.when(route.isNull(), "no_answer")
         .when(route == "unknown", "unknown_target")
         .when(route == "cypher", "graph")
-        .when(result_rows.isNull(), "rejected")
-        .otherwise("answered")
+        .otherwise(F.col("ending"))
     )
     shown_rows = F.array_size("rows").cast("long").alias("shown_rows")
     answered = lookup(requests, results, "query", "left", spread_by="request_id")
@@ -63,13 +68,31 @@ def for_each_text(requests: DataFrame, job: Callable[[str], tuple], schema: str)
     return spark.read.schema(schema).parquet(folder)
 
 
-def _run(views: ReadOnlyViews, text: str, shown: int) -> tuple:
+def _run(views: ReadOnlyViews, text: str, shown: int, time_limit: timedelta) -> tuple:
     try:
         result = views.query(text)
-        cells = [f"cell_{place}" for place in range(len(result.columns))]
-        head = result.limit(shown + 1).toDF(*cells).select(*(F.col(cell).cast("string") for cell in cells)).collect()
-        total = result.count() if len(head) > shown else len(head)
+        cells = result.toDF(*(f"cell_{place}" for place in range(len(result.columns))))
+        as_text = cells.select(*(F.col(cell).cast("string") for cell in cells.columns))
+        with _cancelled_after(result.sparkSession, time_limit):
+            head = as_text.limit(shown + 1).collect()
+            # A plain count would let Spark skip the values, and with them their errors.
+            every_value = as_text.agg(F.count("*"), F.max(F.xxhash64(*cells.columns)))
+            total = every_value.first()[0] if len(head) > shown else len(head)
     except (RejectedQuery, PySparkException, Py4JJavaError) as error:
-        logger.info("Rejected %r: %s", text, first_line(error))
-        return None, None, None, first_line(error)
-    return total, result.columns, [list(row) for row in head[:shown]], None
+        ending = "rejected" if isinstance(error, RejectedQuery) else "failed"
+        logger.info("%r %s: %s", text, ending, first_line(error))
+        return ending, None, None, None, first_line(error)
+    return "answered", total, result.columns, [list(row) for row in head[:shown]], None
+
+
+@contextmanager
+def _cancelled_after(spark: SparkSession, time_limit: timedelta) -> Iterator[None]:
+    """Cancel the jobs that this thread starts within the block once `time_limit` is over."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "A logged question", interruptOnCancel=True)
+    timer = threading.Timer(time_limit.total_seconds(), context._jsc.sc().cancelJobGroupAndFutureJobs, [group])
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()

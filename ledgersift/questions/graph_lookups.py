@@ -1,22 +1,22 @@
 """Answering model-written graph queries as prepared lookups.
 
-There is no graph query engine here. Models write the same few queries about different accounts, so
-a query is recognised by its text with the literals taken out, and all requests of one shape are
-answered by one join. Any other text is reported as unsupported, and is never run.
+There is no graph query engine here. Models write the same few queries with different names, accounts
+and thresholds, so a query is recognised by its shape, and all requests of one shape are answered by one
+join. Any other text is reported as unsupported, and is never run.
 """
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.operators.frames import stack
+from ledgersift.graph import cycles, patterns
+from ledgersift.operators.frames import stack, top
+from ledgersift.operators.joins import blocked_join, lookup, salted_join
+from ledgersift.questions.graph_shapes import Shape
 from ledgersift.sources.scratch import materialize
 
-# A quoted name is matched so that nothing inside it is taken for a literal; it is part of the shape.
-_QUOTED_NAME_OR_LITERAL = r"""(`[^`]*+`)|('[^'\\]*+'|"[^"\\]*+"|\b\d++(?:\.\d++)?\b)"""
-
 
 class GraphTables(NamedTuple):
     """The account nodes, `model.account_owners` and the transfer edges."""
@@ -26,90 +26,170 @@ class GraphTables(NamedTuple):
     transfers: DataFrame
 
 
-# A lookup takes the distinct `arguments` asked for and the graph's tables. It returns the arguments
-# with a `row_key`, which tells the rows of one answer apart, and the answer's columns.
-type Lookup = Callable[[DataFrame, GraphTables], DataFrame]
+# A lookup takes each distinct `question`, with its `arguments` and `limit`, the graph's tables, and the
+# highest limit. It returns the question, a `rank` and a unique `row_key` that order its rows, and the
+# answer's columns.
+type Lookup = Callable[[DataFrame, GraphTables, int], DataFrame]
+
+
+class Prepared(NamedTuple):
+    """How to answer a shape. A search of the whole graph is only answered if it has a `LIMIT`."""
+
+    lookup: Lookup
+    needs_limit: bool = False
 
 
-def repeat_payees(asked: DataFrame, graph: GraphTables) -> DataFrame:
+def repeat_payees(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
     """The accounts that an account has paid more than a given number of times."""
-    edges = asked.join(graph.transfers, F.col("src") == _text(0)).where(F.col("txn_count") > _number(1))
-    return edges.selectExpr(
-        "arguments", "dst AS row_key", "dst AS payee", "txn_count AS times", "max_amount AS largest"
-    )
+    edges = _edges_at(asked, graph.transfers, "src", "dst").where(F.col("txn_count") > _number(1))
+    return edges.select("question", F.lit(0), "dst", "dst", "txn_count", "max_amount")
 
 
-def owners_of_payers(asked: DataFrame, graph: GraphTables) -> DataFrame:
+def owners_of_payers(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
     """The owners of the accounts that pay an account, by name and by whether the edge's flag has a given value."""
-    edges = asked.join(graph.transfers, F.col("dst") == _text(0))
-    marked = (F.col("has_flagged_txn").eqNullSafe(_number(1))).alias("marked")
+    edges, owners = _edges_at(asked, graph.transfers, "dst", "src"), graph.owners.selectExpr("account_id AS src", "name")
     return (
-        edges.join(graph.owners, F.col("account_id") == F.col("src"))
-        .groupBy("arguments", "name", marked)
-        .agg(F.min("src").alias("row_key"), F.to_json(F.sort_array(F.collect_list("src"))).alias("via"))
-        .selectExpr("arguments", "row_key", "name AS `p.name`", "marked", "via")
+        lookup(edges, owners, "src", spread_by="question", profile=graph.transfers)
+        .groupBy("question", "name", F.col("has_flagged_txn").eqNullSafe(_number(1)).alias("marked"))
+        .agg(F.min("src").alias("first"), F.to_json(F.sort_array(F.collect_list("src"))).alias("via"))
+        .select("question", F.lit(0), "first", "name", "marked", "via")
     )
 
 
-def two_steps_upstream(asked: DataFrame, graph: GraphTables) -> DataFrame:
+def two_steps_upstream(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
     """The accounts two different edges upstream of an account, with the number of such paths and their balance."""
     edges = graph.transfers.select("src", "dst")
-    paths = asked.join(edges, F.col("dst") == _text(0)).join(edges.toDF("account_id", "src"), "src")
-    return (
-        paths.where((F.col("account_id") != F.col("src")) | (F.col("src") != F.col("dst")))
-        .groupBy("arguments", "account_id")
-        .count()
-        .join(graph.accounts, "account_id")
-        .select("arguments", "account_id", "account_id", "count", "balance")
-        .toDF("arguments", "row_key", "z.account_id", "count(*)", "balance £")
-    )
+    paths = salted_join(edges.toDF("account_id", "src"), _edges_at(asked, edges, "dst", "src"), "src", spread_by="account_id")
+    different = paths.where((F.col("account_id") != F.col("src")) | (F.col("src") != F.col("dst")))
+    counted = different.groupBy("question", "account_id").count().join(graph.accounts, "account_id")
+    return counted.select("question", F.lit(0), "account_id", "account_id", "count", "balance")
+
 
+def three_hop_rings(asked: DataFrame, graph: GraphTables, most: int) -> DataFrame:
+    """The first of the `cycles.rings_3_rotations`, by their ids."""
+    rings = cycles.rings_3_rotations(graph.transfers)
+    return _leading(asked, rings, rings.columns, most).select("question", "rank", "row_key", *rings.columns)
 
-# Each supported query, with single spaces and `?` for every literal.
-PREPARED: dict[str, Lookup] = {
-    "MATCH (x:Account {account_id: ?})-[e:TRANSACTED_WITH]->(y) WHERE e.txn_count > ?"
-    " RETURN y.account_id AS payee, e.txn_count AS times, e.max_amount AS largest": repeat_payees,
-    "MATCH (p:Customer)-[:OWNS]->(x)-[e:TRANSACTED_WITH]->(:Account {account_id: ?})"
-    " RETURN p.name, e.has_flagged_txn = ? AS marked, collect(x.account_id) AS via": owners_of_payers,
-    "MATCH (:Account {account_id: ?})<-[:TRANSACTED_WITH]-()<-[:TRANSACTED_WITH]-(z)"
-    " RETURN z.account_id, count(*), z.balance AS `balance £`": two_steps_upstream,
+
+def frequent_pairs(asked: DataFrame, graph: GraphTables, most: int) -> DataFrame:
+    """The `patterns.high_velocity_pairs` with at least a given number of transfers."""
+    pairs, ends = patterns.high_velocity_pairs(graph.transfers, min_count=0, limit=None), ["from_account", "to_account"]
+    busiest = _leading(asked, pairs, [F.desc("txn_count"), *ends], most).where(F.col("txn_count") >= _number(0))
+    return busiest.select("question", "rank", "row_key", *ends, "txn_count", "total_amount")
+
+
+def cross_border_flows(asked: DataFrame, graph: GraphTables, most: int) -> DataFrame:
+    """The largest `patterns.cross_border_flows`."""
+    flows, ends = patterns.cross_border_flows(graph.transfers, graph.owners, limit=None), ["from_account", "to_account"]
+    parties = ["sender", "sender_country", *ends, "receiver", "receiver_country"]
+    return _leading(asked, flows, [F.desc("total_amount"), *ends], most).select("question", "rank", "row_key", *parties)
+
+
+def intermediaries(asked: DataFrame, graph: GraphTables, most: int) -> DataFrame:
+    """The `patterns.intermediary_hubs` with at least given numbers of sources and destinations.
+
+    Accounts with equal degrees qualify alike, so only the first `most` of them meet the questions.
+    """
+    hubs = patterns.intermediary_hubs(graph.transfers, min_in=2, min_out=2, limit=None)
+    place = F.row_number().over(Window.partitionBy("in_degree", "out_degree").orderBy("account_id"))
+    hubs = materialize(hubs.withColumn("place", place).where(F.col("place") <= most))
+    # An account meets the questions whose least number of sources is of its own magnitude or a lower one.
+    offered = hubs.withColumn("magnitude", F.explode(F.sequence(F.lit(1), F.floor(F.log2("in_degree")))))
+    wanted = asked.withColumn("magnitude", F.floor(F.log2(_number(0))))
+    met = blocked_join(offered, wanted, "magnitude", spread_by=("account_id", "question"))
+    ins, outs = F.col("in_degree"), F.col("out_degree")
+    matches = met.where((ins >= _number(0)) & (outs >= _number(1)))
+    return matches.select("question", -(ins + outs), "account_id", "account_id", ins, outs)
+
+
+_PAYS = "-[:TRANSACTED_WITH]->"
+PREPARED: dict[Shape, Prepared] = {
+    Shape(
+        "MATCH ($a:Account {account_id: ?})-[$e:TRANSACTED_WITH]->($b) WHERE $e.txn_count > #",
+        ("$b.account_id", "$e.txn_count", "$e.max_amount"),
+    ): Prepared(repeat_payees),
+    Shape(
+        "MATCH ($p:Customer)-[:OWNS]->($a)-[$e:TRANSACTED_WITH]->(:Account {account_id: ?})",
+        ("$p.name", "$e.has_flagged_txn = #", "collect($a.account_id)"),
+    ): Prepared(owners_of_payers),
+    Shape(
+        "MATCH (:Account {account_id: ?})<-[:TRANSACTED_WITH]-()<-[:TRANSACTED_WITH]-($a)",
+        ("$a.account_id", "count(*)", "$a.balance"),
+    ): Prepared(two_steps_upstream),
+    Shape(
+        f"MATCH ($a:Account){_PAYS}($b:Account){_PAYS}($c:Account){_PAYS}($a) WHERE $a <> $b AND $b <> $c",
+        ("$a.account_id", "$b.account_id", "$c.account_id"),
+    ): Prepared(three_hop_rings, needs_limit=True),
+    Shape(
+        f"MATCH ($a:Account){_PAYS}($b:Account){_PAYS}($c:Account) WHERE $a <> $c"
+        " WITH $b, count(DISTINCT $a) AS $ins, count(DISTINCT $c) AS $outs WHERE $ins >= #2 AND $outs >= #2",
+        ("$b.account_id", "$ins", "$outs"),
+        "ORDER BY $ins + $outs DESC",
+    ): Prepared(intermediaries, needs_limit=True),
+    Shape(
+        "MATCH ($a:Account)-[$e:TRANSACTED_WITH]->($b:Account) WHERE $e.txn_count >= #",
+        ("$a.account_id", "$b.account_id", "$e.txn_count", "$e.total_amount"),
+        "ORDER BY $e.txn_count DESC",
+    ): Prepared(frequent_pairs, needs_limit=True),
+    Shape(
+        f"MATCH ($p:Customer)-[:OWNS]->($a:Account){_PAYS}($b:Account)<-[:OWNS]-($q:Customer)"
+        " WHERE $p.country <> $q.country",
+        ("$p.name", "$p.country", "$a.account_id", "$b.account_id", "$q.name", "$q.country"),
+    ): Prepared(cross_border_flows, needs_limit=True),
 }
 
 
-def run_graph_queries(
-    routed: DataFrame, graph: GraphTables, prepared: Mapping[str, Lookup] = PREPARED
-) -> DataFrame:
-    """The answer to each graph query among the `parse_routed_responses`, as one row per text cell.
+def run_graph_queries(requests: DataFrame, graph: GraphTables, prepared: Mapping[Shape, Prepared] = PREPARED) -> DataFrame:
+    """The answer to each distinct (`request_id`, `query`), as one row per text cell.
 
-    A request without cells keeps one row, with the outcome "no_rows" or "unsupported".
+    `row_key` tells an answer's rows apart, and under a `LIMIT` `row_number` gives their order. A request
+    without cells keeps one row, with the outcome "no_rows" or "unsupported".
     """
-    literals = F.array_remove(F.regexp_extract_all("query", F.lit(_QUOTED_NAME_OR_LITERAL), 2), "")
-    marked = F.replace(F.regexp_replace("query", _QUOTED_NAME_OR_LITERAL, "$1?"), F.lit("`?"), F.lit("`"))
-    shape = F.btrim(F.regexp_replace(marked, r"\s+", " "), F.lit(" ;"))
-    known = F.array_position(F.lit(list(prepared)), shape)
-    graph_requests = routed.where(F.col("route") == "cypher")
-    requests = materialize(graph_requests.select("request_id", known.alias("shape"), literals.alias("arguments")))
+    matches = (shape.match(F.col("query")).withField("shape", F.lit(number)) for number, shape in enumerate(prepared))
+    parsed = materialize(requests.select("request_id", F.coalesce(*matches).alias("found")))
+    is_complete = F.col("found.limit").isNotNull() | ~F.get(F.lit([p.needs_limit for p in prepared.values()]), "found.shape")
+    question = F.when(is_complete, F.col("found").dropFields("names")).alias("question")
+    parsed = parsed.select("request_id", "found.names", question)
 
+    highest = dict(parsed.dropna().groupBy("question.shape").agg(F.zeroifnull(F.max("question.limit"))).collect())
     answers = []
-    for number, answer in enumerate(prepared.values(), start=1):
-        asked = requests.where(F.col("shape") == number).select("arguments").distinct()
-        answers.append(_as_cells(answer(asked, graph)).withColumn("shape", F.lit(number).cast("long")))
-    is_supported, has_rows = F.col("shape") > 0, F.col("row_key").isNotNull()
-    outcome = F.when(has_rows, "answered").when(is_supported, "no_rows").otherwise("unsupported")
-    return requests.join(stack(answers), ["shape", "arguments"], "left").select(
-        "request_id", outcome.alias("outcome"), "row_key", "column_index", "column_name", "cell_value"
+    for number, most in (highest or {0: 0}).items():
+        asked = parsed.where(F.col("question.shape") == number).select("question").distinct()
+        answers.append(_limited(list(prepared.values())[number].lookup(asked, graph, most), most))
+    answered = salted_join(parsed, stack(answers), "question", "left", spread_by="request_id")
+    outcome = F.when(F.col("cells").isNotNull(), "answered").when(F.col("question").isNotNull(), "no_rows")
+    cells = answered.select("*", F.posexplode_outer("cells").alias("column_index", "cell_value"))
+    named = cells.withColumns({"outcome": outcome.otherwise("unsupported"), "column_name": F.get("names", "column_index")})
+    return named.select("request_id", "outcome", "row_key", "column_index", "column_name", "cell_value", "row_number")
+
+
+def _limited(answer: DataFrame, most: int) -> DataFrame:
+    """Each question's rows up to its limit, with their `cells` as text. Rows without a limit aren't ranked."""
+    values = [f"value_{place}" for place in range(len(answer.columns) - 3)]
+    rows, limit = answer.toDF("question", "rank", "row_key", *values), F.col("question.limit")
+    group = Window.partitionBy("question", F.when(limit.isNull(), F.col("row_key"))).orderBy("rank", "row_key")
+    # The constant bound lets Spark drop rows before the shuffle.
+    ranked = rows.withColumn("place", F.row_number().over(group)).where(F.col("place") <= max(most, 1))
+    return ranked.where(limit.isNull() | (F.col("place") <= limit)).select(
+        "question",
+        "row_key",
+        F.when(limit.isNotNull(), F.col("place")).alias("row_number"),
+        F.array(*(F.col(name).cast("string") for name in values)).alias("cells"),
     )
 
 
-def _as_cells(rows: DataFrame) -> DataFrame:
-    names = rows.columns[2:]
-    cells = F.map_from_arrays(F.lit(names), F.array(*(F.col(f"`{name}`").cast("string") for name in names)))
-    return rows.select("arguments", "row_key", F.posexplode(cells).alias("column_index", "column_name", "cell_value"))
+def _leading(asked: DataFrame, rows: DataFrame, order: list, most: int) -> DataFrame:
+    """Each question with as many of the first `rows` as its limit allows, each with its `rank`."""
+    ranked = materialize(top(rows, order, most).withColumn("rank", F.row_number().over(Window.orderBy(*order))))
+    wanted = F.sequence(F.lit(0), F.least("question.limit", F.lit(ranked.count())))
+    return asked.withColumn("rank", F.explode(wanted)).join(ranked, "rank").withColumn("row_key", F.expr("string(rank)"))
 
 
-def _text(place: int) -> Column:
-    return F.regexp_extract(F.get("arguments", place), r"""(?s)\A['"](.*).\z""", 1)
+def _edges_at(asked: DataFrame, edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Each question with the edges whose `end` is the account in its first argument."""
+    account = F.regexp_extract(F.get("question.arguments", 0), r"(?s)\A.(.*).\z", 1)
+    return salted_join(edges, asked.withColumn(end, account), end, spread_by=other_end)
 
 
 def _number(place: int) -> Column:
-    return F.get("arguments", place).try_cast("double")
+    return F.get("question.arguments", place).try_cast("double")

@@ -12,7 +12,7 @@ from ledgersift.session import separate_session
 
 _SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 # The only inputs of a checked plan: rows that the text itself spells out, and its own named subqueries.
-_HARMLESS_INPUTS = {"OneRowRelation", "LocalRelation", "Range", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
+_HARMLESS_INPUTS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
 # The parts of a query that run programs or arbitrary Java methods.
 _ESCAPES = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
 
@@ -31,7 +31,7 @@ class ReadOnlyViews:
         self._checker, self._runner = separate_session(spark, _SETTINGS), separate_session(spark, _SETTINGS)
         for name, df in tables.items():
             blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema]
-            self._checker.range(0).select(blanks).createTempView(name)
+            self._checker.sql("SELECT 1 WHERE false").select(blanks).createTempView(name)
             _in_session(df, self._runner).createTempView(name)
 
     def query(self, sql: str) -> DataFrame:
@@ -55,10 +55,19 @@ class ReadOnlyViews:
             plan = json.loads(self._checker.sql(sql)._jdf.queryExecution().analyzed().toJSON())
         except PySparkException as error:
             raise RejectedQuery(first_line(error)) from None
+        if sql.count(";") > 1 and self._semicolons(sql) > 1:
+            raise RejectedQuery("The query may end with one semicolon at most")
         # The views are empty here, so any input that holds data is some other table.
         if forbidden := set(_forbidden_parts(plan, is_plan=True)):
             raise RejectedQuery(f"The query reaches beyond the offered views: {', '.join(sorted(forbidden))}")
 
+    def _semicolons(self, sql: str) -> int:
+        """The number of semicolons outside comments and strings, as Spark's lexer sees them."""
+        jvm = self._checker._jvm
+        stream = getattr(jvm, "org.antlr.v4.runtime.CharStreams").fromString(sql.upper())
+        tokens = getattr(jvm, "org.apache.spark.sql.catalyst.parser.SqlBaseLexer")(stream).getAllTokens()
+        return sum(token.getText() == ";" for token in tokens)
+
 
 def first_line(error: Exception) -> str:
     """The message of a Spark error without its plan or stack trace."""

@@ -1,11 +1,17 @@
 """The question jobs as named queries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersift.ledger import Ledger
 from ledgersift.operators.cleaning import dedup_by_key
+from ledgersift.operators.frames import stack
+from ledgersift.operators.parallel import side_by_side
 from ledgersift.questions import answers, graph_lookups, replies, routing, translation
 from ledgersift.questions.guarded_sql import ReadOnlyViews
+from ledgersift.sources.scratch import materialize
 from ledgersift.sources.warehouse import LAYERS, Warehouse
 
 ACCOUNTS_OF_FLAGGED_CUSTOMERS = """
@@ -46,20 +52,32 @@ def answer_logged_questions(spark: SparkSession, folder: str, output: str | None
     return stored.select("request_id", "outcome", "result_rows", "shown_rows")
 
 
-def run_generated_graph_queries(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers to the logged graph queries that have a prepared lookup, as named text cells."""
+def run_generated_graph_queries(spark: SparkSession, folder: str, prepared: Mapping = graph_lookups.PREPARED) -> DataFrame:
+    """The answers to the logged graph queries that have a `prepared` lookup, as named text cells."""
     ledger = Ledger.open(spark, folder)
-    graph = graph_lookups.GraphTables(ledger.graph_account_nodes, ledger.account_owners, ledger.reusable_edges())
-    return graph_lookups.run_graph_queries(_routed(ledger), graph)
+    return graph_lookups.run_graph_queries(_routed(ledger).where("route = 'cypher'"), _graph(ledger), prepared)
 
 
-def translate_questions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Learn and store a phrasebook from the log, and translate every logged question with it."""
+def answer_graph_requests(spark: SparkSession, folder: str, prepared: Mapping = graph_lookups.PREPARED) -> DataFrame:
+    """The answers to the graph queries that wait to be run and have a `prepared` lookup, as named text cells."""
     ledger = Ledger.open(spark, folder)
+    waiting = dedup_by_key(ledger.source("graph_requests"), ["request_id"]).withColumnRenamed("statement", "query")
+    return graph_lookups.run_graph_queries(waiting, _graph(ledger), prepared)
+
+
+def translate_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Translate every logged question with a phrasebook that was learnt from the other half of the log."""
+    log, in_first_half = materialize(_routed(Ledger.open(spark, folder))), F.xxhash64("request_id") < 0
     gold_columns = ReadOnlyViews(spark, Ledger.blank(spark).tables(LAYERS["gold"]))
-    learnt = translation.learn_phrasebook(_routed(ledger), gold_columns)
-    phrasebook = Warehouse.at(spark, output).store("phrasebook", learnt)
-    return translation.translate_questions(dedup_by_key(ledger.source("question_log"), ["request_id"]), phrasebook)
+
+    def translate(half: Column) -> DataFrame:
+        return translation.translate_questions(log.where(half), translation.learn_phrasebook(log.where(~half), gold_columns))
+
+    return stack(side_by_side(spark, translate, [in_first_half, ~in_first_half]))
+
+
+def _graph(ledger: Ledger) -> graph_lookups.GraphTables:
+    return graph_lookups.GraphTables(ledger.graph_account_nodes, ledger.account_owners, ledger.reusable_edges())
 
 
 def _routed(ledger: Ledger) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.documents import string_value, with_object
+from ledgersift.functions.documents import string_value, with_document, with_object
 from ledgersift.operators.cleaning import dedup_by_key
 
 ROUTES = ("sql", "cypher")
@@ -23,7 +23,10 @@ def parse_routed_responses(log: DataFrame) -> DataFrame:
     With an error the answer's columns are null. Otherwise a missing field is empty text, and a target
     that is none of the `ROUTES`, in any case, has the route "unknown".
     """
-    content = string_value(F.try_variant_get("_envelope.choices", "$[0].message.content", "variant"))
+    first_choice = F.try_parse_json(F.get("_envelope.choices", 0))
+    # As text, a choice that is itself a JSON string would pass for the object that it spells out.
+    is_object = F.get_json_object("response", "$.choices[0].message").isNotNull()
+    content = F.when(is_object, string_value(F.try_variant_get(first_choice, "$.message.content", "variant")))
     error = (
         F.when(call_failed(), "http_error")
         .when(F.col("_content").isNull(), "no_content")
@@ -31,7 +34,7 @@ def parse_routed_responses(log: DataFrame) -> DataFrame:
     )
     decoded = (
         dedup_by_key(log, ["request_id"])
-        .transform(with_object, "_envelope", F.col("response"), ["choices"])
+        .transform(with_document, "_envelope", F.col("response"), "struct<choices: array<string>>")
         .withColumn("_content", content)
         .transform(with_object, "_answer", F.col("_content"), _ANSWER_FIELDS)
         .withColumn("error", error)

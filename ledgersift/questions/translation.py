@@ -2,101 +2,143 @@
 
 Analysts ask the same few questions over and over, wrapped in greetings and notes and about different
 accounts. A phrasebook learnt from the log answers those without calling the model. It favours being
-right over answering: a question that it doesn't know is left for the model.
+right over answering: a question with any word that it can't account for is left for the model.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.cleaning import first_per_key
-from ledgersift.operators.joins import lookup
+from ledgersift.operators.frames import literal_frame, stack
+from ledgersift.operators.joins import lookup, salted_join
 from ledgersift.questions.answers import for_each_text
 from ledgersift.questions.guarded_sql import ReadOnlyViews
 from ledgersift.questions.routing import ROUTES
+from ledgersift.questions.standard import NUMBER_SLOT, STANDARD_QUESTIONS
 from ledgersift.sources.scratch import materialize
 
 _ID = r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b"
 _ID_WORD = "_id_"
 _ID_SLOT = "<id>"
+_WORD = r"-?\d++(?:[.,]\d++)*+\b|[\p{L}\p{N}_']++|[\p{Sm}\p{Sc}]"
+_CLAUSE_END = r"[\t\r\n?!]|[.,:](?=\s|\z)"
+_QUOTED_OR_PATH = r'"[^"]*+"|\b\w:\\\S*+'
 
 _GRAPH_STRING_OR_COMMENT = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|`[^`]*+`|//[^\n]*+|/\*.*?\*/"""
 _GRAPH_WRITE = r"(?i)\b(CREATE|MERGE|SET|REMOVE|DELETE|DROP|CALL|LOAD|FOREACH|INSERT)\b|;\s*\S"
+_ENTRY = "target string, query string, cues array<string>, optional array<string>, examples long, is_safe boolean"
+
+
+class Phrasebook(NamedTuple):
+    """One of the `entries` per query template, and each `aside`: a clause that changes no question's meaning."""
+
+    entries: DataFrame
+    asides: DataFrame
 
 
-def learn_phrasebook(routed: DataFrame, views: ReadOnlyViews, cue_share: float = 0.8) -> DataFrame:
-    """One row per query template among the `parse_routed_responses`, with the words that ask for it.
+def learn_phrasebook(routed: DataFrame, views: ReadOnlyViews, cue_share: float = 0.8, min_uses: int = 3) -> Phrasebook:
+    """The `STANDARD_QUESTIONS`, and the query templates among the `parse_routed_responses`.
 
-    A template is a query with the id from its question replaced by a slot. Its `cues` are the words
-    found in at least `cue_share` of its questions, which leaves out greetings and notes. Templates
-    that write or are invalid stay in, marked as unsafe, so that asking for one is refused outright.
+    A template is a query with the id from its question replaced by a slot. An aside is a clause, such as
+    a greeting, that came with `min_uses` different templates. A template's `cues` are the words found
+    outside asides in at least `cue_share` of its questions. Templates that write or are invalid stay in,
+    marked as unsafe, so that asking for one is refused outright.
     """
-    asked_id = _first_id(F.col("question"))
-    template = F.when(asked_id == "", F.col("query")).otherwise(F.replace("query", asked_id, F.lit(_ID_SLOT)))
-    examples = routed.where(F.col("route").isin(*ROUTES) & (F.col("query") != "")).select(
-        F.col("route").alias("target"), template.alias("query"), _words(F.col("question")).alias("words")
-    )
-    examples = materialize(examples).where(F.size("words") > 0)
-    keys = ["target", "query"]
-    support = examples.groupBy(keys).agg(F.count("*").alias("examples"))
+    asked_id = F.coalesce(F.get(_ids(), 0), F.lit(_ID_SLOT))
+    template = F.struct(F.col("route").alias("target"), F.replace("query", asked_id, F.lit(_ID_SLOT)).alias("query"))
+    answered = routed.where(F.col("route").isin(*ROUTES) & (F.col("query") != ""))
+    examples = materialize(answered.select("request_id", template.alias("template"), "question"))
+    used = examples.select("template", F.explode(_clauses()).alias("clause")).select("template", _as_aside()).distinct()
+    asides = materialize(used.groupBy("aside").count().where(F.col("count") >= min_uses).select("aside"))
+
+    examples = materialize(_with_words(examples, asides)).where(F.size("words") > 0)
+    support = examples.groupBy("template").agg(F.count("*").alias("examples"))
     cues = materialize(
-        examples.select(*keys, F.posexplode("words").alias("place", "word"))
-        .groupBy(*keys, "word")
+        examples.select("template", F.posexplode("words").alias("place", "word"))
+        .groupBy("template", "word")
         .agg(F.count("*").alias("uses"), F.avg("place").alias("place"))
-        .join(support, keys)
+        .join(support, "template")
         .where(F.col("uses") >= cue_share * F.col("examples"))
     )
     shared_by = cues.groupBy("word").agg(F.count("*").alias("templates"))
     entries = (
-        lookup(cues, shared_by, "word", spread_by="query")
-        .groupBy(*keys, "examples")
+        lookup(cues, shared_by, "word", spread_by="template")
+        .groupBy("template.target", "template.query", "examples")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "word"))).getField("word").alias("cues"),
             F.min_by("word", F.struct("templates", "word")).alias("rarest_cue"),
         )
     )
-    sql = support.where(F.col("target") == "sql")
+    sql = support.select("template.*").where(F.col("target") == "sql")
     verdicts = for_each_text(sql, lambda text: (views.allows(text),), "is_valid_sql boolean")
     reads_graph = ~F.regexp_replace("query", _GRAPH_STRING_OR_COMMENT, " ").rlike(_GRAPH_WRITE)
     is_safe = F.when(F.col("target") == "sql", F.col("is_valid_sql")).otherwise(reads_graph)
-    return entries.join(verdicts, "query", "left").withColumn("is_safe", is_safe).drop("is_valid_sql")
+    learnt = entries.join(verdicts, "query", "left").withColumns({"is_safe": is_safe, "optional": F.array()})
+    standard = [(known.target, known.query, *known.words(), 0, True) for known in STANDARD_QUESTIONS]
+    standard = literal_frame(routed.sparkSession, standard, _ENTRY).withColumn("rarest_cue", F.get("cues", 0))
+    return Phrasebook(stack([standard, learnt.drop("is_valid_sql")]), asides)
 
 
-def translate_questions(questions: DataFrame, phrasebook: DataFrame) -> DataFrame:
+def translate_questions(questions: DataFrame, phrasebook: Phrasebook) -> DataFrame:
     """Give each (request_id, question) a target, a read-only query and an explanation.
 
-    A question matches the templates whose cues it contains in full, and the one with the most cues
-    wins. Candidates are joined on their rarest cue only, so common words pair nothing up. The outcome
-    is "translated", "refused" or "unknown"; only the first has a target and a query.
+    A question matches a template if it contains all its cues and, asides apart, no other word but the
+    optional ones, and no more ids or numbers than the template has slots for. The one with the most cues
+    wins. The outcome is "translated", "refused" or "unknown"; only the first has a target and a query.
     """
-    question = F.col("question")
-    asked = questions.select("request_id", _first_id(question).alias("id"), _words(question).alias("words"))
-    candidates = asked.withColumn("word", F.explode_outer("words")).join(
-        phrasebook, (F.col("word") == F.col("rarest_cue")) & (F.size(F.array_except("cues", "words")) == 0), "left"
-    )
-    specific_first = [F.array_size("cues").desc_nulls_last(), F.desc("examples"), "target", "query"]
-    best = first_per_key(candidates.drop("words", "word"), ["request_id"], specific_first)
-
-    is_safe = F.col("is_safe")
+    asked = _with_words(questions.select("request_id", _ids().alias("ids"), "question"), phrasebook.asides)
+    by_word = materialize(asked).withColumn("rarest_cue", F.explode_outer("words"))
+    candidates = salted_join(by_word, phrasebook.entries, "rarest_cue", "left", spread_by="request_id")
+    left_over = F.array_join(F.array_except("words", F.concat("cues", "optional")), " ")
+    is_accounted_for = F.when(F.col("query").contains(NUMBER_SLOT), left_over.rlike(r"\A\d{1,9}\z"))
+    is_accounted_for = is_accounted_for.otherwise(left_over == "") & (F.size("ids") <= 1)
+    fits = (F.size(F.array_except("cues", "words")) == 0) & (is_accounted_for | ~F.col("is_safe"))
+    judged = candidates.withColumns({"number": left_over, "is_safe": F.when(fits, F.col("is_safe"))}).drop("words")
+    specific_first = [F.col("is_safe").isNull(), F.array_size("cues").desc(), F.desc("examples"), "target", "query"]
+    best = first_per_key(judged, ["request_id"], specific_first)
+
+    is_safe, asked_id = F.col("is_safe"), F.coalesce(F.get("ids", 0), F.lit(""))
     reading = F.format_string('Read as the known question "%s"', F.array_join("cues", " "))
     explanation = (
         F.when(is_safe, F.concat(reading, F.lit(".")))
         .when(~is_safe, F.concat(reading, F.lit(", which no valid read-only query answers.")))
         .otherwise("No known question matches.")
     )
+    filled = F.replace(F.replace("query", F.lit(_ID_SLOT), asked_id), F.lit(NUMBER_SLOT), "number")
     return best.select(
         "request_id",
         F.when(is_safe, "translated").when(~is_safe, "refused").otherwise("unknown").alias("outcome"),
         F.when(is_safe, F.col("target")).alias("target"),
-        F.when(is_safe, F.replace("query", F.lit(_ID_SLOT), "id")).alias("query"),
-        F.replace(explanation, F.lit(_ID_WORD), "id").alias("explanation"),
+        F.when(is_safe, filled).alias("query"),
+        F.replace(explanation, F.lit(_ID_WORD), asked_id).alias("explanation"),
     )
 
 
-def _first_id(text: Column) -> Column:
-    return F.coalesce(F.regexp_extract(text, _ID, 0), F.lit(""))
+def _with_words(questions: DataFrame, asides: DataFrame) -> DataFrame:
+    """Replace each request's whole `question` with its distinct `words` outside the `asides`, in their order."""
+    others = questions.drop("question").columns
+    clauses = questions.select(*others, F.posexplode(_clauses()).alias("place", "clause")).select("*", _as_aside())
+    marked = lookup(clauses, asides.withColumn("is_aside", F.lit(True)), "aside", "left", spread_by="request_id")
+    meant = F.when(F.col("is_aside").isNull(), F.struct("place", _words(F.col("clause")).alias("words")))
+    words = F.array_distinct(F.flatten(F.sort_array(F.collect_list(meant)).getField("words")))
+    return marked.groupBy(others).agg(words.alias("words"))
+
+
+def _ids() -> Column:
+    return F.array_distinct(F.regexp_extract_all("question", F.lit(_ID), 0))
+
+
+def _clauses() -> Column:
+    return F.split(F.coalesce("question", F.lit("")), _CLAUSE_END)
+
+
+def _as_aside() -> Column:
+    """The words of a `clause`, whatever name it quotes or file it points to."""
+    return F.array_join(_words(F.regexp_replace("clause", _QUOTED_OR_PATH, " _name_ ")), " ").alias("aside")
 
 
 def _words(text: Column) -> Column:
-    """The distinct lower-case words of a whole text, with every id as one and the same word."""
-    plain = F.lower(F.regexp_replace(text, _ID, _ID_WORD))
-    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}_']+"), 0))
+    """The lower-case words, numbers and signs of a text, with every id as one and the same word."""
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, _ID, _ID_WORD)), F.lit(_WORD), 0)

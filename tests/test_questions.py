@@ -1,16 +1,20 @@
 """All questions, model responses and graph replies here are made up for the tests."""
 
 import json
+import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift import statements
 from ledgersift.ledger import Ledger
+from ledgersift.operators.frames import literal_frame
 from ledgersift.questions import answers, graph_lookups, queries, replies, routing, translation
 from ledgersift.questions.guarded_sql import ReadOnlyViews
+from ledgersift.questions.standard import NUMBER_SLOT, STANDARD_QUESTIONS
 from ledgersift.sources.warehouse import LAYERS
-from tests.bank import frame, ledger_of, txn
+from tests.bank import account, customer, frame, ledger_of, txn
 from tests.support import duck, mapping, tuples, values
 
 
@@ -91,6 +95,7 @@ def test_cells_keep_numbers_as_written(spark):
     "sql",
     [
         "SELECT id, id FROM numbers;",
+        "SELECT ';' FROM numbers; -- done;",
         "-- drop it\nSELECT 'delete; ${env:HOME}' FROM numbers /* insert */",
         "WITH n AS (SELECT * FROM numbers) SELECT * FROM n WHERE id > (SELECT avg(id) FROM numbers)",
         "SELECT * FROM VALUES (1), (2) UNION SELECT 3",
@@ -108,6 +113,8 @@ def test_read_only_queries_are_allowed(views, sql):
         "SET mode = 1",
         "SELECT 1; DROP VIEW numbers",
         "SELECT 1) UNION (SELECT 2",
+        "SELECT id FROM numbers; /* once more */ ;",
+        "SELECT max(id) FROM range(9000000000000000000)",
         "WITH n AS (SELECT 1) INSERT INTO numbers SELECT * FROM n",
         "FROM numbers INSERT OVERWRITE DIRECTORY 'copy' USING parquet SELECT id",
         "EXECUTE IMMEDIATE 'DROP VIEW numbers'",
@@ -143,7 +150,7 @@ def test_failing_request_does_not_stop_the_others(spark, views):
     answered = answers.answer_logged_questions(routed(spark, calls), views, shown=2)
     assert tuples(answered, "request_id", "outcome", "result_rows", "shown_rows", "rows") == [
         (0, "answered", 30, 2, [["29"], ["28"]]),
-        (1, "rejected", None, None, None),
+        (1, "failed", None, None, None),
         (2, "answered", 0, 0, []),
         (3, "rejected", None, None, None),
         (4, "graph", None, None, None),
@@ -152,6 +159,22 @@ def test_failing_request_does_not_stop_the_others(spark, views):
     ]
 
 
+def test_an_error_beyond_the_shown_rows_fails_the_request(spark, views):
+    log = routed(spark, [call(query="SELECT 1 / (29 - id) FROM numbers")])
+    assert in_order(answers.answer_logged_questions(log, views, shown=1), "outcome") == ["failed"]
+
+
+def test_a_request_that_runs_out_of_time_fails(spark, views):
+    log = routed(spark, [call(query="SELECT a.id, count(DISTINCT b.id) FROM numbers a, numbers b GROUP BY 1")])
+    assert in_order(answers.answer_logged_questions(log, views, time_limit=timedelta(0)), "outcome") == ["failed"]
+
+
+def test_later_choices_are_ignored(spark):
+    first = call()["response"].replace('"a later choice of another shape"', '{"a": 1, "a": 2}')
+    quoted = json.dumps({"choices": [json.dumps(json.loads(first)["choices"][0])]})
+    assert in_order(routed(spark, [call(response=first), call(response=quoted)]), "error") == [None, "no_content"]
+
+
 def test_logged_sql_gives_the_row_counts_that_duckdb_gives(spark, small):
     log = queries.parse_routed_responses(spark, small)
     answered = queries.answer_logged_questions(spark, small).join(log, "request_id")
@@ -162,15 +185,56 @@ def test_logged_sql_gives_the_row_counts_that_duckdb_gives(spark, small):
         assert shown == min(rows, 20)
 
 
+def spelt_out(shape):
+    """A query of that shape, with `%s` for each literal."""
+    text = f"{shape.head} RETURN {', '.join(shape.returns)} {shape.order}"
+    return re.sub(r"\?|#2?", "%s", text).replace("$", "")
+
+
+def test_whole_graph_searches_with_other_names_aliases_and_limits(spark):
+    owned = [account(name, name) for name in "abcd"]
+    owners = [customer(name, country="FRA" if name == "d" else "GBR") for name in "abcd"]
+    edges = ["ab", "ab", "ab", "bc", "bc", "ca", "db", "ba"]
+    ledger = ledger_of(spark, [txn(src, to=dst) for src, dst in edges], accounts=owned, customers=owners)
+    payees, _, _, rings, hubs, pairs, flows = map(spelt_out, graph_lookups.PREPARED)
+    renamed = "match (x:Account)-[r:TRANSACTED_WITH]->(y:Account)\nwhere r.txn_count>=2 return x.account_id as payer,"
+    renamed += " y.account_id AS `set it, limit 1`, r.txn_count, r.total_amount order by r.txn_count desc limit 5;"
+    answered = {
+        rings + " LIMIT 2": [["a", "b", "c"], ["b", "c", "a"]],
+        hubs % (2, 2) + " LIMIT 5": [["b", "2", "2"]],
+        renamed: [["a", "b", "3", "30.0"], ["b", "c", "2", "20.0"]],
+        flows + " LIMIT 9": [["Name d", "FRA", "d", "b", "Name b", "GBR"]],
+        payees % ("'b'", 0) + " LIMIT 1": [["a", "1", "10.0"]],
+    }
+    empty = [hubs % (3, 2) + " LIMIT 5", pairs % 1 + " LIMIT 0"]
+    unsupported = [rings, renamed.replace("(y:", "(x:").replace(" y.", " x."), renamed + " MATCH (n) DELETE n", None]
+    requests = literal_frame(spark, enumerate([*answered, *empty, *unsupported]), "request_id long, query string")
+    graph = graph_lookups.GraphTables(ledger.graph_account_nodes, ledger.account_owners, ledger.reusable_edges())
+    cells, rows = tuples(graph_lookups.run_graph_queries(requests, graph)), [{} for _ in answered]
+    for request_id, *_, value, row_number in (cell for cell in cells if cell[1] == "answered"):
+        rows[request_id].setdefault(row_number, []).append(value)
+    assert rows == [dict(enumerate(expected, start=1)) for expected in answered.values()]
+    assert [cell[4] for cell in cells if cell[0] == 2][:3] == ["payer", "set it, limit 1", "r.txn_count"]
+    assert [cell[1] for cell in cells[-6:]] == ["no_rows"] * 2 + ["unsupported"] * 4
+
+
+def test_waiting_graph_requests_are_answered_unless_they_write_or_are_broken(spark, small):
+    answered = queries.answer_graph_requests(spark, small).select("request_id", "outcome").distinct()
+    outcomes = tuples(answered.join(Ledger.open(spark, small).source("graph_requests"), "request_id"), "outcome", "statement")
+    supported = [re.sub("`.*?`", "", text) for outcome, text in outcomes if outcome != "unsupported"]
+    assert len(supported) > 0.85 * len(outcomes)
+    assert not [text for text in supported if re.search(r"(?i)\b(SET|DELETE|MERGE|REMOVE)\b|_WITH\*", text)]
+
+
 def test_prepared_graph_lookups(spark):
     ledger = ledger_of(spark, [txn(src, to=dst, is_flagged=src == "a") for src, dst in ["ab", "ab", "bc", "cc", "ac"]])
-    payees, payers, upstream = (shape.replace("?", "%s") for shape in graph_lookups.PREPARED)
+    payees, payers, upstream = map(spelt_out, list(graph_lookups.PREPARED)[:3])
     texts = [payees % ("'a'", 1), payers.replace(" RETURN", "\n  RETURN") % ('"c"', 1), upstream % "'c'" + ";"]
     texts += [payees % ("'a'", 2), "MATCH (n) DETACH DELETE n"]
     graph = graph_lookups.GraphTables(ledger.graph_account_nodes, ledger.account_owners, ledger.graph_transfer_edges)
     cells = graph_lookups.run_graph_queries(routed(spark, [call("cypher", text) for text in texts]), graph)
     rows = {}
-    for request_id, outcome, row_key, _, _, value in tuples(cells):
+    for request_id, outcome, row_key, _, _, value, _ in tuples(cells):
         rows.setdefault((request_id, row_key), [outcome]).append(value)
     assert rows == {
         (0, "b"): ["answered", "b", "2", "10.0"],
@@ -202,6 +266,30 @@ def test_translation_fills_in_ids_and_refuses_writes(spark, views):
     ]
 
 
+def test_new_phrasings_are_translated_only_if_every_word_is_accounted_for(spark, views):
+    one, two = (f"{digit * 8}-0000-4000-8000-{digit * 12}" for digit in "1a")
+    log = [call(query=f"SELECT {n}", question=f'Dear team: show {n}. It is for the "x{n}" file.') for n in range(3)]
+    log += [call(query="SELECT 9", question="list night owls"), call(query=f"SELECT '{one}'", question=f"who pays {one}")]
+    expected = {
+        'Dear team, list night owls? It is for the "new" file.': "SELECT 9",
+        "Which are the top 7 customers by fraud flag rate?": STANDARD_QUESTIONS[0].query.replace(NUMBER_SLOT, "7"),
+        "Where does money go in a ring?": STANDARD_QUESTIONS[3].query,
+    }
+    qualified = ["list night owls but only in GBR", "list night owls. Not flagged!", 'list night owls "GBR"']
+    qualified += ["list 5 night owls", f"who pays {one} {two}", "top customers by flag rate", "top -1 customers by flag rate"]
+    expected |= dict.fromkeys(qualified)
+    questions = literal_frame(spark, enumerate(expected), "request_id long, question string")
+    translated = translation.translate_questions(questions, translation.learn_phrasebook(routed(spark, log), views))
+    assert in_order(translated, "query") == list(expected.values())
+
+
+def test_standard_questions_translate_to_queries_that_can_be_run(spark):
+    gold_views = ReadOnlyViews(spark, Ledger.blank(spark).tables(LAYERS["gold"]))
+    assert all(gold_views.allows(q.query.replace(NUMBER_SLOT, "5")) for q in STANDARD_QUESTIONS if q.target == "sql")
+    texts = literal_frame(spark, [(q.query,) for q in STANDARD_QUESTIONS if q.target == "cypher"], "query string")
+    assert texts.where(F.coalesce(*(shape.match(F.col("query")) for shape in graph_lookups.PREPARED)).isNull()).isEmpty()
+
+
 def test_translation_agrees_with_the_model_on_held_out_questions(spark, medium):
     ledger = Ledger.open(spark, medium)
     log = routing.parse_routed_responses(ledger.source("question_log"))
