@@ -7,6 +7,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +19,19 @@ from ledgersift.questions.guarded_sql import ReadOnlyViews, RejectedQuery
 from ledgersift.session import build_session
 from ledgersift.sources import jdbc
 from ledgersift.sources.extracts import read_core_extracts
-from ledgersift.sources.warehouse import LAYERS, Warehouse
+from ledgersift.sources.warehouse import LAYERS, IncompleteLayer, Warehouse
 from ledgersift.streaming.jobs import JOBS
 from ledgersift.streaming.runtime import read_deliveries
 
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    datetime: datetime.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -34,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ledgersift").setLevel(logging.INFO)
     try:
         options.action(build_session(options.master), options)
-    except (argparse.ArgumentTypeError, medallion.IncompleteLayer, RejectedQuery) as error:
+    except (argparse.ArgumentTypeError, IncompleteLayer, RejectedQuery) as error:
         parser.error(str(error))
 
 
@@ -56,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         build.add_argument("warehouse", help="root folder of the stored layers")
         build.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="instant of the features")
         build.add_argument("--by-date", action="store_true", help="partition silver transactions by date")
+        build.add_argument("--buckets", type=int, default=0, help="bucket transactions by id, for cheaper refreshes")
 
     query, sql = command("query", _query), command("sql", _sql)
     query.add_argument("name", choices=named_queries(), metavar="name")
@@ -80,13 +92,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         sources = jdbc.read_core_tables(spark, jdbc.Database(options.source, login))
     else:
         sources = read_core_extracts(spark, options.source, declared=False)
-    warehouse = Warehouse(spark, options.warehouse, by_date=options.by_date)
+    warehouse = Warehouse(spark, options.warehouse, by_date=options.by_date, buckets=options.buckets)
     _show_reports(warehouse, medallion.run_layers(sources, warehouse, options.as_of))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Finish a run from its stored bronze layer, without the source."""
-    warehouse = Warehouse(spark, options.warehouse, by_date=options.by_date)
+    warehouse = Warehouse(spark, options.warehouse, by_date=options.by_date, buckets=options.buckets)
     _show_reports(warehouse, medallion.resume(warehouse, options.as_of))
 
 
@@ -109,14 +121,16 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _argument(query: Callable, assignment: str) -> tuple[str, object]:
-    """Read NAME=VALUE as that optional parameter's type: an instant, a list with commas, or text."""
+    """Read NAME=VALUE as that optional parameter's type. Lists take commas."""
     name, _, text = assignment.partition("=")
     optional = {p.name: p for p in inspect.signature(query).parameters.values() if p.default is not p.empty}
     if name not in optional:
         raise argparse.ArgumentTypeError(f"{query.__name__} takes {', '.join(optional) or 'no arguments'}, not {name}")
-    if optional[name].annotation in (datetime, datetime | None):
-        return name, datetime.fromisoformat(text)
-    return name, text.split(",") if isinstance(optional[name].default, tuple) else text
+    kind = optional[name].annotation
+    try:
+        return name, _READERS[get_args(kind)[0] if isinstance(kind, UnionType) else kind](text)
+    except (KeyError, ValueError):
+        raise argparse.ArgumentTypeError(f"{text!r} is no value for {name}") from None
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

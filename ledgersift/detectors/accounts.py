@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import MONEY_SUM, money_sum
@@ -48,13 +48,17 @@ def high_risk_corridor(
     min_amount: int = LARGE_FOR_A_CORRIDOR,
 ) -> DataFrame:
     """Sizeable payments from customers in a `home` country to merchants in a `watched` one."""
-    sizeable = (F.col("txn_type") == "payment") & (F.col("amount") >= min_amount)
     in_corridor = F.col("from_country").isin(*home) & F.col("merchant_country").isin(*watched)
-    return txns.where(sizeable & in_corridor).select(
+    return txns.where(is_sizeable_payment(min_amount) & in_corridor).select(
         "txn_id", "from_account_id", "from_customer_id", "merchant_id", "merchant_country", "amount", "txn_timestamp"
     )
 
 
+def is_sizeable_payment(min_amount: int = LARGE_FOR_A_CORRIDOR) -> Column:
+    """The part of `high_risk_corridor` that a scan of the source can test."""
+    return (F.col("txn_type") == "payment") & (F.col("amount") >= min_amount)
+
+
 def dormant_reactivation(daily: DataFrame, silent_days: int = 30) -> DataFrame:
     """The days on which an account sent money again after more than `silent_days` without.
 

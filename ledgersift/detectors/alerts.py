@@ -70,7 +70,7 @@ def _detect(ledger: Ledger) -> dict[str, DataFrame]:
     """Per pattern, a one-column frame of the accounts that match it, perhaps with repeats."""
     edges = ledger.reusable_edges()
     large = ledger.posted(F.col("amount") >= accounts.LARGE_FOR_A_NEW_ACCOUNT)
-    sizeable = ledger.transactions(F.col("amount") >= accounts.LARGE_FOR_A_CORRIDOR)
+    sizeable = ledger.transactions(accounts.is_sizeable_payment())
     return {
         "circular_ring": cycles.cycles(edges, [3, 4, 5]).select(F.explode("accounts")),
         "velocity_spike": bursts.velocity_spikes(ledger.posted(), superset=ledger.unchecked()).select("account_id"),

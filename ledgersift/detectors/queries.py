@@ -1,6 +1,7 @@
 """The detectors, with their default thresholds, as named queries."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from ledgersift.ledger import Ledger
 from ledgersift.sources.warehouse import Warehouse
 
 
-def velocity_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def velocity_spikes(spark: SparkSession, folder: str, more_than: int = 10, minutes: int = 60) -> DataFrame:
     """Accounts that sent more than ten transactions within an hour."""
     ledger = Ledger.open(spark, folder)
-    return ledger.of_known_accounts(bursts.velocity_spikes(ledger.posted(), superset=ledger.unchecked()))
+    spikes = bursts.velocity_spikes(ledger.posted(), timedelta(minutes=minutes), more_than, ledger.unchecked())
+    return ledger.of_known_accounts(spikes)
 
 
 def structuring(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,23 +45,23 @@ def high_risk_corridor(
     watched: Sequence[str] = accounts.WATCHED_COUNTRIES,
 ) -> DataFrame:
     """Sizeable payments from customers in a home country to merchants in a watched one."""
-    sizeable = Ledger.open(spark, folder).transactions(F.col("amount") >= accounts.LARGE_FOR_A_CORRIDOR)
+    sizeable = Ledger.open(spark, folder).transactions(accounts.is_sizeable_payment())
     return accounts.high_risk_corridor(sizeable, home, watched)
 
 
-def dormant_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+def dormant_reactivation(spark: SparkSession, folder: str, silent_days: int = 30) -> DataFrame:
     """The days on which an account sent money again after more than 30 silent days."""
-    return accounts.dormant_reactivation(account_daily_volume(spark, folder))
+    return accounts.dormant_reactivation(account_daily_volume(spark, folder), silent_days)
 
 
-def daily_volume_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def daily_volume_outliers(spark: SparkSession, folder: str, factor: int = 5) -> DataFrame:
     """Each account's daily volume against its own last 30 days, marking days far above them."""
-    return accounts.daily_volume_outliers(account_daily_volume(spark, folder))
+    return accounts.daily_volume_outliers(account_daily_volume(spark, folder), factor=factor)
 
 
-def timed_rings(spark: SparkSession, folder: str) -> DataFrame:
+def timed_rings(spark: SparkSession, folder: str, min_length: int = 3, max_length: int = 5) -> DataFrame:
     """Chains of transfers that carry nearly the same sum around a ring within hours."""
-    return chains.timed_rings(Ledger.open(spark, folder).sent(has_recipient()))
+    return chains.timed_rings(Ledger.open(spark, folder).sent(has_recipient()), min_length, max_length)
 
 
 def merchant_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,14 +42,14 @@ def graph_edge_counts(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.graph_edge_counts(Ledger.open(spark, folder).tables(model.RELATIONSHIP_TABLES.values()))
 
 
-def rings_3_ascending(spark: SparkSession, folder: str) -> DataFrame:
+def rings_3_ascending(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
     """The 20 largest rings of three accounts whose ids rise along the flow."""
-    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES), 3)
+    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES), 3, limit)
 
 
-def rings_4_ascending(spark: SparkSession, folder: str) -> DataFrame:
+def rings_4_ascending(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
     """The 20 largest rings of four accounts whose ids rise along the flow."""
-    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES), 4)
+    return cycles.ascending_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES), 4, limit)
 
 
 def rings_3_rotations(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,49 +57,50 @@ def rings_3_rotations(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.rings_3_rotations(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES))
 
 
-def find_rings(spark: SparkSession, folder: str) -> DataFrame:
+def find_rings(spark: SparkSession, folder: str, min_length: int = 3, max_length: int = 5) -> DataFrame:
     """Every ring of three to five accounts, exactly once."""
-    return cycles.find_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES))
+    return cycles.find_rings(Ledger.open(spark, folder).reusable_edges(*cycles.PROPERTIES), min_length, max_length)
 
 
-def high_velocity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def high_velocity_pairs(spark: SparkSession, folder: str, min_count: int = 5, limit: int = 25) -> DataFrame:
     """The 25 account pairs with the most repeated transfers."""
-    return patterns.high_velocity_pairs(Ledger.open(spark, folder).graph_transfer_edges)
+    return patterns.high_velocity_pairs(Ledger.open(spark, folder).graph_transfer_edges, min_count, limit)
 
 
-def flagged_network(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_network(spark: SparkSession, folder: str, limit: int = 30) -> DataFrame:
     """The 30 largest edges that carry a flagged transfer, with the owners of both ends."""
     ledger = Ledger.open(spark, folder)
-    return patterns.flagged_network(ledger.graph_transfer_edges, ledger.account_owners)
+    return patterns.flagged_network(ledger.graph_transfer_edges, ledger.account_owners, limit)
 
 
-def cross_border_flows(spark: SparkSession, folder: str) -> DataFrame:
+def cross_border_flows(spark: SparkSession, folder: str, limit: int = 25) -> DataFrame:
     """The 25 largest edges between owners in different countries."""
     ledger = Ledger.open(spark, folder)
     edges = ledger.reusable_edges("total_amount", "txn_count", "has_flagged_txn")
-    return patterns.cross_border_flows(edges, ledger.account_owners)
+    return patterns.cross_border_flows(edges, ledger.account_owners, limit)
 
 
-def multi_account_customers(spark: SparkSession, folder: str) -> DataFrame:
+def multi_account_customers(spark: SparkSession, folder: str, min_accounts: int = 3, limit: int = 20) -> DataFrame:
     """The 20 customers with the most sending accounts."""
     ledger = Ledger.open(spark, folder)
-    return patterns.multi_account_customers(ledger.graph_owns_edges, ledger.graph_customer_nodes)
+    return patterns.multi_account_customers(ledger.graph_owns_edges, ledger.graph_customer_nodes, min_accounts, limit)
 
 
-def intermediary_hubs(spark: SparkSession, folder: str) -> DataFrame:
+def intermediary_hubs(spark: SparkSession, folder: str, min_in: int = 3, min_out: int = 3, limit: int = 20) -> DataFrame:
     """The 20 accounts that pass money between the most different sources and destinations."""
-    return patterns.intermediary_hubs(Ledger.open(spark, folder).graph_transfer_edges)
+    return patterns.intermediary_hubs(Ledger.open(spark, folder).graph_transfer_edges, min_in, min_out, limit)
 
 
-def money_mules(spark: SparkSession, folder: str) -> DataFrame:
+def money_mules(spark: SparkSession, folder: str, min_in: int = 3, min_out: int = 3, limit: int = 20) -> DataFrame:
     """The 20 accounts with the most senders and recipients, with their owner and throughput."""
     ledger = Ledger.open(spark, folder)
-    return patterns.money_mules(ledger.graph_transfer_edges, ledger.graph_account_nodes, ledger.account_owners)
+    graph = ledger.graph_transfer_edges, ledger.graph_account_nodes, ledger.account_owners
+    return patterns.money_mules(*graph, min_in, min_out, limit)
 
 
-def merchant_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+def merchant_hotspots(spark: SparkSession, folder: str, min_rate: float = 10.0, limit: int = 20) -> DataFrame:
     """The 20 merchants with the highest flag rates above 10 percent."""
-    return patterns.merchant_hotspots(Ledger.open(spark, folder).graph_merchant_nodes)
+    return patterns.merchant_hotspots(Ledger.open(spark, folder).graph_merchant_nodes, min_rate, limit)
 
 
 def neighbourhood_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +118,9 @@ def account_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     return betweenness.account_betweenness(Ledger.open(spark, folder).network())
 
 
-def approx_full_betweenness(spark: SparkSession, folder: str) -> DataFrame:
+def approx_full_betweenness(spark: SparkSession, folder: str, tolerance: float = 0.1) -> DataFrame:
     """An estimate of how many shortest money paths of any length run through each account."""
-    return betweenness.approx_full_betweenness(Ledger.open(spark, folder).network())
+    return betweenness.approx_full_betweenness(Ledger.open(spark, folder).network(), tolerance)
 
 
 def account_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,17 +150,17 @@ def transfer_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities.transfer_communities(Ledger.open(spark, folder).network())
 
 
-def shared_attribute_edges(spark: SparkSession, folder: str) -> DataFrame:
+def shared_attribute_edges(spark: SparkSession, folder: str, max_group: int = 10) -> DataFrame:
     """Pairs of customers who share a phone number or an uncommon email domain."""
-    return links.shared_attribute_edges(Ledger.open(spark, folder).silver_customer)
+    return links.shared_attribute_edges(Ledger.open(spark, folder).silver_customer, max_group)
 
 
-def shared_attribute_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def shared_attribute_clusters(spark: SparkSession, folder: str, max_group: int = 10) -> DataFrame:
     """Groups of customers tied together by chains of shared phones or email domains."""
-    return components.shared_attribute_clusters(shared_attribute_edges(spark, folder))
+    return components.shared_attribute_clusters(shared_attribute_edges(spark, folder, max_group))
 
 
-def merchant_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def merchant_overlap(spark: SparkSession, folder: str, min_shared: int = 3) -> DataFrame:
     """Pairs of merchants paid by three or more of the same accounts, as a sign of collusion."""
     ledger = Ledger.open(spark, folder)
-    return links.merchant_overlap(ledger.sent(has_merchant()), ledger.silver_merchant)
+    return links.merchant_overlap(ledger.sent(has_merchant()), ledger.silver_merchant, min_shared)

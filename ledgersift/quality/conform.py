@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.documents import boolean_value, string_value, with_object
 from ledgersift.functions.times import instant
+from ledgersift.quality.constraints import declared_rules
 from ledgersift.sources import schemas
+from ledgersift.sources.warehouse import Warehouse
 
 _PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
-_ZONED_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# ISO 8601 in its extended and its basic format, and the parts of either.
+_EXTENDED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?"
+_ZONED_ISO_TIME = rf"\A({_EXTENDED_TIME}|\d{{8}}T\d{{4}}(\d\d([.,]\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)\z"
+_TIME_PARTS = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?"
 
 
 def conform_columns(df: DataFrame, table: str, now: datetime) -> DataFrame:
@@ -27,6 +32,18 @@ def conform_columns(df: DataFrame, table: str, now: datetime) -> DataFrame:
     return df.select(*(value(name).try_cast(kind).alias(name) for name, kind in schemas.COLUMNS[table].items()))
 
 
+def admit_delivery(df: DataFrame, table: str, now: datetime, warehouse: Warehouse, name: str) -> DataFrame:
+    """Conform a delivery of `table` loaded at `now`, and store it in one pass as `admitted_<name>`.
+
+    The stored rows, which are returned, are partitioned by `outcome`: "accepted", or "quarantined" with the
+    declared rules that they break in `broken_rules`. Uniqueness and references are not checked.
+    """
+    broken = (F.when(rule.broken, f"{rule.column}.{rule.name}") for rule in declared_rules(table))
+    checked = conform_columns(df, table, now).withColumn("broken_rules", F.array_compact(F.array(*broken)))
+    outcome = F.when(F.size("broken_rules") == 0, "accepted").otherwise("quarantined")
+    return warehouse.store(f"admitted_{name}", checked.withColumn("outcome", outcome), partition_by="outcome")
+
+
 def conform_messages(messages: DataFrame, table: str = "fact_transaction") -> DataFrame:
     """Read each JSON `payload` into the columns of `table`, and add a `status`. Works on streams too.
 
@@ -52,7 +69,8 @@ def _typed(variant: Column, kind: str) -> Column:
     if kind == "string":
         return text
     if kind == "timestamp":
-        with_seconds = F.regexp_replace(text, r"(?<=T\d\d:\d\d)(?!:)", ":00")
+        extended = F.replace(F.regexp_replace(text, _TIME_PARTS, "$1-$2-$3T$4:$5:"), F.lit(","), F.lit("."))
+        with_seconds = F.regexp_replace(extended, r":(?!\d)", ":00")
         return F.when(text.rlike(_ZONED_ISO_TIME), with_seconds.try_cast(kind))
     if kind == "boolean":
         return boolean_value(variant)

@@ -8,24 +8,24 @@ from ledgersift.reports import rankings, sketches, summaries
 from ledgersift.sources.warehouse import LAYERS, Warehouse
 
 
-def top_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
+def top_risk_customers(spark: SparkSession, folder: str, limit: int = 15, flagged_only: bool = False) -> DataFrame:
     """The 15 customers with the highest share of flagged transactions."""
-    return rankings.top_risk_customers(Ledger.open(spark, folder).gold_customer_features)
+    return rankings.top_risk_customers(Ledger.open(spark, folder).gold_customer_features, limit, flagged_only)
 
 
-def top_risk_merchants(spark: SparkSession, folder: str) -> DataFrame:
+def top_risk_merchants(spark: SparkSession, folder: str, limit: int = 15, flagged_only: bool = False) -> DataFrame:
     """The 15 merchants with the highest share of flagged transactions."""
-    return rankings.top_risk_merchants(Ledger.open(spark, folder).gold_merchant_risk)
+    return rankings.top_risk_merchants(Ledger.open(spark, folder).gold_merchant_risk, limit, flagged_only)
 
 
-def merchants_above_rate(spark: SparkSession, folder: str) -> DataFrame:
+def merchants_above_rate(spark: SparkSession, folder: str, min_rate: float = 15.0) -> DataFrame:
     """Every merchant with a flag rate above 15 percent."""
-    return rankings.merchants_above_rate(Ledger.open(spark, folder).gold_merchant_risk)
+    return rankings.merchants_above_rate(Ledger.open(spark, folder).gold_merchant_risk, min_rate)
 
 
-def dormant_high_velocity(spark: SparkSession, folder: str) -> DataFrame:
+def dormant_high_velocity(spark: SparkSession, folder: str, min_days: int = 30, min_velocity: int = 100) -> DataFrame:
     """Accounts that moved money fast and then went quiet for over 30 days."""
-    return rankings.dormant_high_velocity(Ledger.open(spark, folder).gold_account_features)
+    return rankings.dormant_high_velocity(Ledger.open(spark, folder).gold_account_features, min_days, min_velocity)
 
 
 def volume_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def approx_threshold_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """The median and upper quantiles of the measures that alerts use, for setting their thresholds."""
     ledger = Ledger.open(spark, folder)
     txns = ledger.reusable_transactions(*gold.INPUT_COLUMNS)
-    return sketches.approx_quantiles(
+    return sketches.quantiles(
         {
             "txn_amount": txns.select("amount"),
             "daily_txn_count": gold.account_daily_volume(txns).select("daily_txn_count"),

@@ -1,13 +1,18 @@
-"""Estimates from small summaries that combine on the map side: distinct customers and quantiles."""
+"""Figures from small summaries that combine on the map side: distinct customers and quantiles."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.numbers import floor_div
 from ledgersift.layers.gold import has_merchant
 from ledgersift.operators.frames import stack, stack_tagged
 from ledgersift.operators.joins import having_key
+from ledgersift.operators.windows import total_before
+from ledgersift.sources.scratch import materialize
+
+_STRETCHES_PER_LOG = 100
 
 
 def merchant_customer_sketches(txns: DataFrame, merchants: DataFrame, precision: int = 13) -> DataFrame:
@@ -35,19 +40,17 @@ def approx_merchant_customers(sketches: DataFrame) -> DataFrame:
     return periods.select("merchant_id", "period", "txn_count", estimate.alias("approx_customers"))
 
 
-def approx_quantiles(
-    measures: Mapping[str, DataFrame], per_mille: Sequence[int] = (500, 900, 990, 999), accuracy: int = 20_000
-) -> DataFrame:
-    """The quantiles of each one-column frame of values, off by at most `1 / accuracy` in rank.
-
-    A single task merges a measure's summaries, so there is one per core rather than one per input split.
-    """
-    quantiles = F.percentile_approx(F.col("value").cast("double"), [level / 1000 for level in per_mille], accuracy)
+def quantiles(measures: Mapping[str, DataFrame], per_mille: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
+    """The exact quantiles of each one-column frame of values, read off a count per value."""
+    values = {name: df.toDF("value").selectExpr("double(value) AS value").dropna() for name, df in measures.items()}
+    histogram = materialize(stack_tagged(values, "measure").groupBy("measure", "value").count())
+    stretch, count = F.floor(F.asinh("value") * _STRETCHES_PER_LOG), F.col("count")
+    ranked = total_before(histogram, "below", count, keys=["measure"], block=stretch, order=["value"])
+    sized = ranked.join(histogram.groupBy("measure").agg(F.sum(count).alias("value_count")), "measure")
 
-    def summary(values: DataFrame) -> DataFrame:
-        per_core = values.toDF("value").coalesce(values.sparkSession.sparkContext.defaultParallelism)
-        return per_core.agg(F.count("value").alias("value_count"), quantiles.alias("threshold"))
+    def falls_here(level: Column) -> Column:
+        position = F.greatest(floor_div(F.col("value_count") * level + 999, 1000), F.lit(1))
+        return position.between(F.col("below") + 1, F.col("below") + count)
 
-    summaries = stack_tagged({name: summary(values) for name, values in measures.items()}, "measure")
-    levels = F.inline(F.arrays_zip(F.lit(list(per_mille)).alias("per_mille"), "threshold"))
-    return summaries.select("measure", "value_count", levels).select("measure", "per_mille", "value_count", "threshold")
+    levels = F.explode(F.filter(F.lit(list(per_mille)), falls_here)).alias("per_mille")
+    return sized.select("measure", levels, "value_count", F.col("value").alias("threshold"))

@@ -30,6 +30,7 @@ def statement(name: str) -> str:
 
 def expand(sql: str) -> str:
     """Put every statement that `sql` reads, directly or not, in front of it."""
+    sql = _INCLUDE.sub(lambda match: _texts()[match[1]], sql)
     needed: dict[str, str] = {}
 
     def include(text: str) -> None:

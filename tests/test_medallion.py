@@ -1,3 +1,4 @@
+import shutil
 import uuid
 
 import pytest
@@ -9,7 +10,7 @@ from ledgersift.layers import silver
 from ledgersift.ledger import DEFAULT_AS_OF, Ledger
 from ledgersift.plans import medallion, queries
 from ledgersift.sources.schemas import COLUMNS
-from ledgersift.sources.warehouse import LAYERS, Warehouse
+from ledgersift.sources.warehouse import LAYERS, IncompleteLayer, Warehouse
 from tests.bank import at, ledger_of, txn
 from tests.support import assert_matches_sql, duck, tuples, values
 
@@ -61,6 +62,33 @@ def test_command_line_takes_instants_and_offers_the_graph_to_sql(spark, built, t
     assert tuples(spark.read.parquet(str(tmp_path / "b"))) == tuples(built.read("graph_account_nodes"), "account_id")
 
 
+def test_command_line_takes_numbers_and_booleans(spark, built, tmp_path):
+    options = ["--set", "limit=3", "--set", "flagged_only=true", "--save", str(tmp_path / "top")]
+    cli.main(["query", "top_risk_customers", built.root, *options])
+    assert spark.read.parquet(str(tmp_path / "top")).where("flagged_count > 0").count() == 3
+    with pytest.raises(SystemExit):
+        cli.main(["query", "top_risk_customers", built.root, "--set", "limit=many"])
+
+
+def test_layer_jobs_run_on_a_warehouse_without_the_source(spark, built, tiny):
+    batch_id = built.label("bronze")
+    for name in ("silver_build", "gold_build", "graph_export"):
+        assert_matches_sql(named_queries()[name](spark, built.root), statements.statement(name), tiny)
+    assert built.table("bronze_dim_customer").labels() == [batch_id]
+    assert built.table("silver_customer").labels() == [batch_id] * 2
+
+
+def test_stale_layers_are_never_combined_with_newer_bronze(spark, built, tmp_path):
+    root = str(shutil.copytree(built.root, tmp_path / "copy"))
+    medallion.bronze_ingest(ledger_of(spark, [txn("a")]).sources(), Warehouse(spark, root))
+    ledger = Ledger.open(spark, root)
+    assert not any(map(ledger.has_stored, LAYERS["silver"] + LAYERS["gold"] + LAYERS["graph"]))
+    assert values(ledger.graph_account_nodes, "account_id") == ["a"]
+    Warehouse(spark, root).table("bronze_dim_customer").mark("cut-off-ingest")
+    with pytest.raises(IncompleteLayer):
+        Ledger.open(spark, root).sources()
+
+
 def test_second_ingest_replaces_the_first_with_new_lineage(spark, tiny, tmp_path):
     first, second = (queries.bronze_ingest(spark, tiny, str(tmp_path)) for _ in range(2))
     (batch_id,) = set(values(second, "batch_id"))
@@ -77,8 +105,8 @@ def test_failed_run_stops_and_resumes_from_bronze(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
         patch.setattr(silver, "silver_transaction", lambda raw, *_: raw.where(F.raise_error("disk full").isNull()))
         medallion.run_layers(ledger_of(spark, [txn("a"), txn("a", 0)]).sources(), warehouse, DEFAULT_AS_OF)
-    batch_id = medallion.layer_label(warehouse, "bronze")
-    with pytest.raises(medallion.IncompleteLayer):
+    batch_id = warehouse.label("bronze")
+    with pytest.raises(IncompleteLayer):
         medallion.gold_build(warehouse, DEFAULT_AS_OF)
 
     assert [report.layer for report in medallion.resume(warehouse, DEFAULT_AS_OF, "gold")] == ["silver", "gold"]

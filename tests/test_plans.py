@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ledgersift.catalog import named_queries
+from ledgersift.operators import joins
+from tests.support import spy
 
 QUERIES = named_queries()
 
@@ -53,3 +55,21 @@ def test_public_values_are_thinned_out_before_the_shuffle(plan_of):
 
 def test_each_json_text_is_parsed_once(plan_of):
     assert plan_of("build_request_payloads").count("from_json") == 2
+
+
+def test_silver_takes_one_census_and_three_shuffles_of_the_transactions(plan_of, monkeypatch):
+    censuses = spy(monkeypatch, joins, "_overloaded")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: .*txn_id", plan_of("silver_transaction"))) == 3
+    assert sum(any("fact_transaction" in file for file in census.inputFiles()) for census in censuses) == 1
+
+
+def test_customer_features_do_not_multiply_their_rows(plan_of):
+    assert "Expand" not in plan_of("gold_customer_features")
+
+
+def test_merchants_are_not_paired_under_their_payer_alone(plan_of):
+    assert not re.findall(r"hashpartitioning\(payer#\d+, \d+\)", plan_of("merchant_overlap"))
+
+
+def test_quantiles_need_no_single_task(plan_of):
+    assert not re.findall("Coalesce|SinglePartition", plan_of("approx_threshold_calibration"))

@@ -43,6 +43,9 @@ def test_timestamp_needs_a_real_time_and_a_zone(spark):
     good = {
         '"2024-04-03T13:00:00.000001+01:00"': at("04-03 12:00:00.000001"),
         '"2024-02-29T23:30Z"': at("02-29 23:30"),
+        '"20240403T100000Z"': at("04-03 10:00"),
+        '"20240403T1200+02"': at("04-03 10:00"),
+        '"2024-04-03T10:00:00,5Z"': at("04-03 10:00:00.5"),
         '"2024-04-03T07:00:00-0500"': at("04-03 12:00"),
     }
     bad = ['"2024-04-03T12:00:00"', '"2024-02-30T12:00:00Z"', '"2024-04-03T25:00:00Z"', '"2024-04-03"', '"now"', "1"]
