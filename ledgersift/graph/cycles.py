@@ -78,7 +78,7 @@ def cycles(transfers: DataFrame, lengths: Sequence[int], ascending: bool = False
         "behind": descending_steps(hops.selectExpr("dst AS src", "src AS dst"), max(depths["behind"])),
     }
     ahead, behind = (
-        stack(steps[side][depth].selectExpr("start", "end", f"via AS {side}", f"{depth} AS {side}_depth") for depth in own)
+        stack(steps[side][n].selectExpr("start", "end", f"via AS {side}", f"{n} AS {side}_depth") for n in own)
         for side, own in depths.items()
     )
     forwards, backwards = F.col("ahead_depth"), F.col("behind_depth")
@@ -116,7 +116,8 @@ def descending_steps(edges: DataFrame, depth: int, starts: DataFrame | None = No
     steps = {1: first if starts is None else lookup(first, starts.toDF("start"), "start", spread_by="end")}
     for length in range(2, depth + 1):
         reached = steps[length - 1].select("start", "end")
-        onward = salted_join(edges.toDF("end", "next"), reached.distinct() if length > 2 else reached, "end", spread_by="next")
+        reached = reached.distinct() if length > 2 else reached
+        onward = salted_join(edges.toDF("end", "next"), reached, "end", spread_by="next")
         onward = onward.where("next < start").selectExpr("start", "array(end) AS via", "next AS end")
         steps[length] = materialize(onward) if length < depth else onward
     return steps

@@ -86,7 +86,9 @@ def multi_account_customers(spark: SparkSession, folder: str, min_accounts: int
     return patterns.multi_account_customers(ledger.graph_owns_edges, ledger.graph_customer_nodes, min_accounts, limit)
 
 
-def intermediary_hubs(spark: SparkSession, folder: str, min_in: int = 3, min_out: int = 3, limit: int = 20) -> DataFrame:
+def intermediary_hubs(
+    spark: SparkSession, folder: str, min_in: int = 3, min_out: int = 3, limit: int = 20
+) -> DataFrame:
     """The 20 accounts that pass money between the most different sources and destinations."""
     return patterns.intermediary_hubs(Ledger.open(spark, folder).graph_transfer_edges, min_in, min_out, limit)
 

@@ -89,8 +89,8 @@ def customer_amount_stats() -> list[Column]:
         deviations = around_mean.cast("double") - F.try_divide(off_by.cast("double") ** 2, count)
         means.append(mean.alias(f"avg_amount{suffix}"))
         spreads.append(F.round(F.sqrt(F.try_divide(deviations, count - 1)), 2).alias(f"stddev_amount{suffix}"))
-    extremes = F.max("largest").cast(MONEY).alias("max_single_txn"), F.min("smallest").cast(MONEY).alias("min_single_txn")
-    return [*means, *spreads, *extremes]
+    extremes = {"max_single_txn": F.max("largest"), "min_single_txn": F.min("smallest")}
+    return [*means, *spreads, *(amount.cast(MONEY).alias(name) for name, amount in extremes.items())]
 
 
 def customer_merchant_diversity() -> list[Column]:

@@ -93,14 +93,14 @@ def blocked_join(left: DataFrame, right: DataFrame, key: str, *, spread_by: tupl
     side is copied only along the other's edge of the grid (Okcan and Riedewald, SIGMOD 2011).
     """
     spark = left.sparkSession
-    sides = [df.select(_bucket(spark, key).alias("bucket"), F.lit(n).alias("side")) for n, df in enumerate((left, right))]
+    bucket = _bucket(spark, key).alias("bucket")
     height, width = (F.count_if(F.col("side") == side).cast("double") for side in (0, 1))
-    counts = sides[0].union(sides[1]).groupBy("bucket")
+    counts = left.select(bucket, F.lit(0).alias("side")).union(right.select(bucket, F.lit(1))).groupBy("bucket")
     counts = counts.agg((height * width).alias("pairs"), F.try_divide(height, width).alias("shape"))
     rows, columns = {}, {}
-    for bucket, tiles, shape in _overloaded(counts, ["pairs"]).collect():
-        rows[bucket] = min(tiles, math.ceil(math.sqrt(tiles * shape)))
-        columns[bucket] = math.ceil(tiles / rows[bucket])
+    for hot, tiles, shape in _overloaded(counts, ["pairs"]).collect():
+        rows[hot] = min(tiles, math.ceil(math.sqrt(tiles * shape)))
+        columns[hot] = math.ceil(tiles / rows[hot])
     grid = {"_row": _by_bucket(spark, key, rows), "_column": _by_bucket(spark, key, columns)}
 
     def tiled(df: DataFrame, spread: str, own: str, other: str) -> DataFrame:
@@ -177,7 +177,8 @@ def _bucket(spark: SparkSession, key: str) -> Column:
 def _by_bucket(spark: SparkSession, key: str, counts: Mapping[int, int]) -> Column:
     if not counts:
         return F.lit(1)
-    return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*counts.items()))), _bucket(spark, key)), F.lit(1))
+    known = F.create_map(*map(F.lit, chain(*counts.items())))
+    return F.coalesce(F.try_element_at(known, _bucket(spark, key)), F.lit(1))
 
 
 def _overloaded(buckets: DataFrame, loads: Sequence[str]) -> DataFrame:

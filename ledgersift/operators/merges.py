@@ -35,12 +35,13 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], inexact: Se
     """
     values = [name for name in new.columns if name not in keys]
     exact = F.struct(*(name for name in values if name not in inexact))
-    sides = [df.select(*keys, F.struct(*values).alias(n), exact.alias(f"{n}_exact")) for n, df in (("old", old), ("new", new))]
+    before = old.select(*keys, F.struct(*values).alias("old"), exact.alias("old_exact"))
+    after = new.select(*keys, F.struct(*values).alias("new"), exact.alias("new_exact"))
     change = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "deleted")
         .when(F.col("old_exact") != F.col("new_exact"), "updated")
         .otherwise("restated")
     )
-    differing = sides[0].join(sides[1], list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    differing = before.join(after, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(*keys, "new.*", change.alias("_change"))

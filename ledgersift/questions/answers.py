@@ -26,7 +26,9 @@ _RESULT = "ending string, result_rows bigint, columns array<string>, rows array<
 _TEXTS_AT_A_TIME = 1000
 
 
-def answer_logged_questions(routed: DataFrame, views: ReadOnlyViews, shown: int = 20, time_limit: timedelta = HOUR) -> DataFrame:
+def answer_logged_questions(
+    routed: DataFrame, views: ReadOnlyViews, shown: int = 20, time_limit: timedelta = HOUR
+) -> DataFrame:
     """Run the SQL of each of the `parse_routed_responses`, and say what became of every request.
 
     The outcome is "no_answer", "unknown_target", "graph", "rejected", "failed" or "answered". An answer

@@ -47,7 +47,8 @@ def repeat_payees(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
 
 def owners_of_payers(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
     """The owners of the accounts that pay an account, by name and by whether the edge's flag has a given value."""
-    edges, owners = _edges_at(asked, graph.transfers, "dst", "src"), graph.owners.selectExpr("account_id AS src", "name")
+    edges = _edges_at(asked, graph.transfers, "dst", "src")
+    owners = graph.owners.selectExpr("account_id AS src", "name")
     return (
         lookup(edges, owners, "src", spread_by="question", profile=graph.transfers)
         .groupBy("question", "name", F.col("has_flagged_txn").eqNullSafe(_number(1)).alias("marked"))
@@ -59,7 +60,8 @@ def owners_of_payers(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
 def two_steps_upstream(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
     """The accounts two different edges upstream of an account, with the number of such paths and their balance."""
     edges = graph.transfers.select("src", "dst")
-    paths = salted_join(edges.toDF("account_id", "src"), _edges_at(asked, edges, "dst", "src"), "src", spread_by="account_id")
+    payers = _edges_at(asked, edges, "dst", "src")
+    paths = salted_join(edges.toDF("account_id", "src"), payers, "src", spread_by="account_id")
     different = paths.where((F.col("account_id") != F.col("src")) | (F.col("src") != F.col("dst")))
     counted = different.groupBy("question", "account_id").count().join(graph.accounts, "account_id")
     return counted.select("question", F.lit(0), "account_id", "account_id", "count", "balance")
@@ -139,7 +141,9 @@ PREPARED: dict[Shape, Prepared] = {
 }
 
 
-def run_graph_queries(requests: DataFrame, graph: GraphTables, prepared: Mapping[Shape, Prepared] = PREPARED) -> DataFrame:
+def run_graph_queries(
+    requests: DataFrame, graph: GraphTables, prepared: Mapping[Shape, Prepared] = PREPARED
+) -> DataFrame:
     """The answer to each distinct (`request_id`, `query`), as one row per text cell.
 
     `row_key` tells an answer's rows apart, and under a `LIMIT` `row_number` gives their order. A request
@@ -147,7 +151,8 @@ def run_graph_queries(requests: DataFrame, graph: GraphTables, prepared: Mapping
     """
     matches = (shape.match(F.col("query")).withField("shape", F.lit(number)) for number, shape in enumerate(prepared))
     parsed = materialize(requests.select("request_id", F.coalesce(*matches).alias("found")))
-    is_complete = F.col("found.limit").isNotNull() | ~F.get(F.lit([p.needs_limit for p in prepared.values()]), "found.shape")
+    needs_limit = F.get(F.lit([how.needs_limit for how in prepared.values()]), "found.shape")
+    is_complete = F.col("found.limit").isNotNull() | ~needs_limit
     question = F.when(is_complete, F.col("found").dropFields("names")).alias("question")
     parsed = parsed.select("request_id", "found.names", question)
 
@@ -157,9 +162,10 @@ def run_graph_queries(requests: DataFrame, graph: GraphTables, prepared: Mapping
         asked = parsed.where(F.col("question.shape") == number).select("question").distinct()
         answers.append(_limited(list(prepared.values())[number].lookup(asked, graph, most), most))
     answered = salted_join(parsed, stack(answers), "question", "left", spread_by="request_id")
-    outcome = F.when(F.col("cells").isNotNull(), "answered").when(F.col("question").isNotNull(), "no_rows")
+    has_rows, is_supported = F.col("cells").isNotNull(), F.col("question").isNotNull()
+    outcome = F.when(has_rows, "answered").when(is_supported, "no_rows").otherwise("unsupported")
     cells = answered.select("*", F.posexplode_outer("cells").alias("column_index", "cell_value"))
-    named = cells.withColumns({"outcome": outcome.otherwise("unsupported"), "column_name": F.get("names", "column_index")})
+    named = cells.withColumns({"outcome": outcome, "column_name": F.get("names", "column_index")})
     return named.select("request_id", "outcome", "row_key", "column_index", "column_name", "cell_value", "row_number")
 
 
@@ -182,7 +188,7 @@ def _leading(asked: DataFrame, rows: DataFrame, order: list, most: int) -> DataF
     """Each question with as many of the first `rows` as its limit allows, each with its `rank`."""
     ranked = materialize(top(rows, order, most).withColumn("rank", F.row_number().over(Window.orderBy(*order))))
     wanted = F.sequence(F.lit(0), F.least("question.limit", F.lit(ranked.count())))
-    return asked.withColumn("rank", F.explode(wanted)).join(ranked, "rank").withColumn("row_key", F.expr("string(rank)"))
+    return asked.withColumn("rank", F.explode(wanted)).join(ranked.selectExpr("*", "string(rank) AS row_key"), "rank")
 
 
 def _edges_at(asked: DataFrame, edges: DataFrame, end: str, other_end: str) -> DataFrame:

@@ -44,11 +44,12 @@ class Shape(NamedTuple):
         def clause(template: str) -> str:
             return r"\s*+".join(map(token, _TOKEN.findall(template)))
 
+        def column(n: int) -> str:
+            alias = rf"(?<name{n}>{_NAME})|`(?<quoted{n}>[^`\x00]++)`"
+            return rf"(?<value{n}>{clause(self.returns[n])})(?:\s++(?i:AS)\s++(?:{alias}))?"
+
         head, columns = clause(f"{self.head} RETURN"), range(len(self.returns))
-        returns = r"\s*+,\s*+".join(
-            rf"(?<value{n}>{clause(self.returns[n])})(?:\s++(?i:AS)\s++(?:(?<name{n}>{_NAME})|`(?<quoted{n}>[^`\x00]++)`))?"
-            for n in columns
-        )
+        returns = r"\s*+,\s*+".join(map(column, columns))
         tail = r"(?:\b(?i:LIMIT)\s++(?<limit>\d{1,9}))?", ";?", r"\z"
         pattern = r"\s*+".join([r"\A", head, returns, clause(self.order), *tail])
         aliases = (f"${{name{n}}}${{quoted{n}}}" for n in columns)

@@ -52,7 +52,9 @@ def answer_logged_questions(spark: SparkSession, folder: str, output: str | None
     return stored.select("request_id", "outcome", "result_rows", "shown_rows")
 
 
-def run_generated_graph_queries(spark: SparkSession, folder: str, prepared: Mapping = graph_lookups.PREPARED) -> DataFrame:
+def run_generated_graph_queries(
+    spark: SparkSession, folder: str, prepared: Mapping = graph_lookups.PREPARED
+) -> DataFrame:
     """The answers to the logged graph queries that have a `prepared` lookup, as named text cells."""
     ledger = Ledger.open(spark, folder)
     return graph_lookups.run_graph_queries(_routed(ledger).where("route = 'cypher'"), _graph(ledger), prepared)
@@ -71,7 +73,8 @@ def translate_questions(spark: SparkSession, folder: str) -> DataFrame:
     gold_columns = ReadOnlyViews(spark, Ledger.blank(spark).tables(LAYERS["gold"]))
 
     def translate(half: Column) -> DataFrame:
-        return translation.translate_questions(log.where(half), translation.learn_phrasebook(log.where(~half), gold_columns))
+        phrasebook = translation.learn_phrasebook(log.where(~half), gold_columns)
+        return translation.translate_questions(log.where(half), phrasebook)
 
     return stack(side_by_side(spark, translate, [in_first_half, ~in_first_half]))
 

@@ -59,7 +59,8 @@ STANDARD_QUESTIONS = [
     StandardQuestion(
         "cypher",
         "MATCH (p:Customer)-[:OWNS]->(a:Account)-[:TRANSACTED_WITH]->(b:Account)<-[:OWNS]-(q:Customer)"
-        " WHERE p.country <> q.country RETURN p.name, p.country, a.account_id, b.account_id, q.name, q.country LIMIT 20",
+        " WHERE p.country <> q.country"
+        " RETURN p.name, p.country, a.account_id, b.account_id, q.name, q.country LIMIT 20",
         "border cross flows",
         "transaction money where sender and receiver different countries",
     ),

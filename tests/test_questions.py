@@ -220,7 +220,8 @@ def test_whole_graph_searches_with_other_names_aliases_and_limits(spark):
 
 def test_waiting_graph_requests_are_answered_unless_they_write_or_are_broken(spark, small):
     answered = queries.answer_graph_requests(spark, small).select("request_id", "outcome").distinct()
-    outcomes = tuples(answered.join(Ledger.open(spark, small).source("graph_requests"), "request_id"), "outcome", "statement")
+    waiting = Ledger.open(spark, small).source("graph_requests")
+    outcomes = tuples(answered.join(waiting, "request_id"), "outcome", "statement")
     supported = [re.sub("`.*?`", "", text) for outcome, text in outcomes if outcome != "unsupported"]
     assert len(supported) > 0.85 * len(outcomes)
     assert not [text for text in supported if re.search(r"(?i)\b(SET|DELETE|MERGE|REMOVE)\b|_WITH\*", text)]
@@ -269,14 +270,16 @@ def test_translation_fills_in_ids_and_refuses_writes(spark, views):
 def test_new_phrasings_are_translated_only_if_every_word_is_accounted_for(spark, views):
     one, two = (f"{digit * 8}-0000-4000-8000-{digit * 12}" for digit in "1a")
     log = [call(query=f"SELECT {n}", question=f'Dear team: show {n}. It is for the "x{n}" file.') for n in range(3)]
-    log += [call(query="SELECT 9", question="list night owls"), call(query=f"SELECT '{one}'", question=f"who pays {one}")]
+    log.append(call(query="SELECT 9", question="list night owls"))
+    log.append(call(query=f"SELECT '{one}'", question=f"who pays {one}"))
     expected = {
         'Dear team, list night owls? It is for the "new" file.': "SELECT 9",
         "Which are the top 7 customers by fraud flag rate?": STANDARD_QUESTIONS[0].query.replace(NUMBER_SLOT, "7"),
         "Where does money go in a ring?": STANDARD_QUESTIONS[3].query,
     }
     qualified = ["list night owls but only in GBR", "list night owls. Not flagged!", 'list night owls "GBR"']
-    qualified += ["list 5 night owls", f"who pays {one} {two}", "top customers by flag rate", "top -1 customers by flag rate"]
+    qualified += ["list 5 night owls", f"who pays {one} {two}"]
+    qualified += ["top customers by flag rate", "top -1 customers by flag rate"]
     expected |= dict.fromkeys(qualified)
     questions = literal_frame(spark, enumerate(expected), "request_id long, question string")
     translated = translation.translate_questions(questions, translation.learn_phrasebook(routed(spark, log), views))
@@ -287,7 +290,8 @@ def test_standard_questions_translate_to_queries_that_can_be_run(spark):
     gold_views = ReadOnlyViews(spark, Ledger.blank(spark).tables(LAYERS["gold"]))
     assert all(gold_views.allows(q.query.replace(NUMBER_SLOT, "5")) for q in STANDARD_QUESTIONS if q.target == "sql")
     texts = literal_frame(spark, [(q.query,) for q in STANDARD_QUESTIONS if q.target == "cypher"], "query string")
-    assert texts.where(F.coalesce(*(shape.match(F.col("query")) for shape in graph_lookups.PREPARED)).isNull()).isEmpty()
+    recognised = F.coalesce(*(shape.match(F.col("query")) for shape in graph_lookups.PREPARED))
+    assert texts.where(recognised.isNull()).isEmpty()
 
 
 def test_translation_agrees_with_the_model_on_held_out_questions(spark, medium):

@@ -43,7 +43,7 @@ def assert_holds(warehouse, layers, txns, customers, as_of):
     stored, names = Ledger.open(warehouse.spark, warehouse.root), [name for layer in layers for name in LAYERS[layer]]
     rebuilt = ledger_of(warehouse.spark, txns.values(), as_of, customers=customers.values(), **DIMENSIONS)
     assert stored.has_stored(*names)
-    actual, expected = (side_by_side(warehouse.spark, tuples, side.tables(names).values()) for side in (stored, rebuilt))
+    actual, expected = (side_by_side(warehouse.spark, tuples, one.tables(names).values()) for one in (stored, rebuilt))
     assert dict(zip(names, actual, strict=True)) == dict(zip(names, expected, strict=True))
 
 
