@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ledgersift.llm.arrays import from_lists, matrix_to_binary, offsets_of, row_of
 from ledgersift.llm.collisions import rows_sharing_a_key
 from ledgersift.llm.deletions import HashedLines, within_edits
-from ledgersift.llm.tasks import id_and_text, map_texts, or_empty, text_slices
+from ledgersift.llm.tasks import beside_texts, id_and_text, map_texts, or_empty, text_slices
 from ledgersift.llm.words import split_lines
 from ledgersift.operators.cleaning import first_per_key
-from ledgersift.operators.joins import beside_wide_rows, lookup, salted_join
+from ledgersift.operators.joins import lookup, salted_join
 from ledgersift.sources.scratch import Workspace
 
 _PLACE = ["doc_id", "line"]
@@ -41,7 +41,7 @@ def repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_words: int = 8) -
     with Workspace(docs.sparkSession) as work:
         anchored = rows_sharing_a_key(texts, partial(_anchors, max_edits=max_edits, min_words=min_words), _ANCHOR)
         wanted = work.store(anchored.groupBy("doc_id").agg(F.collect_set("line").alias("wanted")))
-        with_text = texts.join(beside_wide_rows(wanted), "doc_id")
+        with_text = texts.join(beside_texts(wanted), "doc_id")
         lines = work.store(map_texts(with_text, _pick, "doc_id long, line int, digest binary, words long, text string"))
         size = F.pow("words", F.lit(max_edits))
         wordings, variants = work.store_counted(first_per_key(lines, ["digest"], _PLACE).drop("digest"), size)
@@ -73,7 +73,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
 
 
 def _without_lines(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    split = rows.join(beside_wide_rows(removed), "doc_id", "left").withColumns(
+    split = rows.join(beside_texts(removed), "doc_id", "left").withColumns(
         {"lines": F.split("text", "\n"), "removed_lines": F.coalesce("removed_lines", F.array())}
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
