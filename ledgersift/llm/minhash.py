@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from ledgersift.llm.arrays import offsets_of, ranges, run_starts
 from ledgersift.llm.words import GOLDEN, mix, split_words
 
+_COMPARISONS_PER_BLOCK = 1 << 19
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of `width` words, with A-Z in lower case.
@@ -82,11 +84,22 @@ class Scheme:
         bits[:, :, : self.symbols] = symbols[:, None] >> np.arange(self.bits, dtype=np.uint16)[:, None] & 1
         return np.packbits(bits, axis=2).view(np.int64).reshape(len(symbols), -1)
 
+    def from_planes(self, planes: np.ndarray) -> np.ndarray:
+        """The reverse of `to_planes`."""
+        bits = np.unpackbits(planes.reshape(len(planes), self.bits, -1).view(np.uint8), axis=2, count=self.symbols)
+        return (bits << np.arange(self.bits, dtype=np.uint16)[:, None]).sum(axis=1, dtype=np.uint16)
+
+    def within_radius(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each row of symbols on the left is within the radius of each on the right."""
+        left, right = np.ascontiguousarray(left.T)[:, :, None], np.ascontiguousarray(right.T)[:, None]
+        step, counter = max(1, _COMPARISONS_PER_BLOCK // right.size), np.min_scalar_type(self.symbols)
+        differences = (left[:, start : start + step] != right for start in range(0, left.shape[1], step))
+        return np.vstack([block.view(np.uint8).sum(axis=0, dtype=counter) <= self.radius for block in differences])
+
     def keys(self, planes: np.ndarray) -> np.ndarray:
         """One row of join keys per signature."""
-        bits = np.unpackbits(planes.reshape(len(planes), self.bits, -1).view(np.uint8), axis=2, count=self.symbols)
-        symbols = sum(bits[:, bit].astype(np.uint16) << bit for bit in range(self.bits))
-        terms = mix(symbols + (np.arange(1, self.symbols + 1) << 16)).reshape(len(planes), self.chunks, -1)
+        placed = self.from_planes(planes) + (np.arange(1, self.symbols + 1) << 16)
+        terms = mix(placed).reshape(len(planes), self.chunks, -1)
         intact = combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)
         return np.hstack([sum(terms[:, :, place] for place in places) for places in intact]).view(np.int64)
 

@@ -1,5 +1,6 @@
 """Groups of near-duplicate documents, by a multi-index Hamming join on MinHash signatures."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -11,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.graph.components import connected_components, name_groups
-from ledgersift.llm.arrays import matrix_from_lists, matrix_to_lists
+from ledgersift.llm.arrays import matrix_from_lists, matrix_to_lists, offsets_of, ranges, row_sums
 from ledgersift.llm.collisions import rows_sharing_a_key
 from ledgersift.llm.minhash import Scheme, shingle_sets
-from ledgersift.llm.tasks import beside_texts, id_and_text, map_texts
-from ledgersift.operators.joins import copy_to_slices, deal_to_slices, lookup
+from ledgersift.llm.tasks import beside_texts, id_and_text, map_small_groups, map_texts
+from ledgersift.operators.joins import lookup
 from ledgersift.sources.scratch import Workspace
 
+_SKETCH = "doc_id long, size long, digest binary, planes array<long>"
 _MEMBER = np.dtype([("key", np.int64), ("doc_id", np.int64)])
-_MEMBERS_PER_SLICE = 512
+_MEMBERS_PER_SLICE = 2048
+_SHINGLES_PER_SLICE = 400_000
 _SIGNATURES_PER_BLOCK = 4096
 
 
@@ -35,7 +38,8 @@ def near_duplicates(
 
     A group's pairs are never listed. Equal sets are folded into one first. Then each document is tried
     against the one bucket leader with which it shares most keys, which joins up a group of near copies in
-    linear work. Last, the Hamming join proper runs over just those pairs that are still apart.
+    linear work. Last, the members of a bucket that are still apart are compared in tiles of bounded size,
+    first by signature and then by set, and a tile reports only the links that join two components.
 
     A null, empty or blank text has no shingles and links with nothing, and long texts are shingled whole.
     Repeated rows count as one document, rows without an id are left out, other columns are ignored, and
@@ -43,7 +47,7 @@ def near_duplicates(
     """
     texts, rule = id_and_text(docs), _Rule(Fraction(str(threshold)), shingle_words, scheme)
     with Workspace(docs.sparkSession) as work:
-        sketches = work.store(map_texts(texts, rule.sketch, "doc_id long, size long, digest binary, planes array<long>"))
+        sketches = work.store(map_texts(texts, rule.sketch, _SKETCH))
         folded = sketches.where(F.col("size") > 0).groupBy("digest", "size", "planes")
         distinct, count = work.store_counted(folded.agg(F.min("doc_id").alias("doc_id")))
         signed = distinct.select("doc_id", F.struct("size", "planes").alias("sketch"))
@@ -53,8 +57,11 @@ def near_duplicates(
         texts = work.store(texts.join(beside_texts(involved), "doc_id", "left_semi"))
 
         links = work.store(rule.confirmed(work.store(_pairs_with_leaders(members, signed, rule)), texts))
-        pairs = work.store(_pairs_still_apart(members, connected_components(links), signed, rule, work))
-        labels = connected_components(links.union(rule.confirmed(pairs, texts)))
+        mixed = work.store(_mixed_buckets(members, connected_components(links)).join(signed, "doc_id"))
+        close = _in_tiles(mixed, F.lit(0), rule.with_candidates, "main long, doc_id long")
+        close = work.store(mixed.join(close, ["main", "doc_id"], "left_semi").join(texts, "doc_id"))
+        more_links = _in_tiles(close, F.col("sketch.size") / _SHINGLES_PER_SLICE, rule.joining, "src long, dst long")
+        labels = connected_components(links.union(more_links))
 
         groups = name_groups(labels, "vertex", "component_id", "members")
         by_digest = distinct.join(groups, F.col("doc_id") == F.col("vertex"), "left")
@@ -101,6 +108,43 @@ class _Rule:
         with_both = lookup(with_one, texts.toDF("src", "other"), "src", spread_by="dst", profile=pairs)
         return map_texts(with_both, self._confirm, "src long, dst long")
 
+    def with_candidates(self, tile: pa.Table) -> dict:
+        """The members of a tile that have a candidate in it."""
+        guests, hosts, candidates = self._candidates(tile)
+        rows = np.union1d(guests[candidates.any(axis=1)], hosts[candidates.any(axis=0)])
+        return {name: tile[name].to_numpy()[rows] for name in ("main", "doc_id")}
+
+    def joining(self, tile: pa.Table) -> dict:
+        """Confirm a tile's candidates on their full sets, skipping those that earlier links have joined."""
+        guests, hosts, candidates = self._candidates(tile)
+        sets, component = shingle_sets(tile["text"], self.shingle_words), tile["component"].to_numpy().copy()
+        sizes, shingles = np.array([len(one) for one in sets]), np.unique_inverse(np.concatenate(sets)).inverse_indices
+        starts, last_held_by, links = offsets_of(sizes), np.full(len(shingles), -1), []
+        for guest, wanted in zip(guests, candidates, strict=True):
+            others = hosts[wanted & (component[hosts] != component[guest])]
+            last_held_by[shingles[starts[guest] : starts[guest + 1]]] = guest
+            is_common = last_held_by[shingles[ranges(starts[others], sizes[others])]] == guest
+            common = row_sums(is_common, offsets_of(sizes[others]))
+            linked = others[self._reached(common, sizes[guest] + sizes[others] - common)]
+            joined, firsts = np.unique(component[linked], return_index=True)
+            component[np.isin(component, joined)] = component[guest]
+            links += [(guest, other) for other in linked[firsts]]
+        src, dst = tile["doc_id"].to_numpy()[np.array(links, int).reshape(-1, 2).T]
+        return {"src": src, "dst": dst}
+
+    def _candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of a tile's two pieces, and which pairs of them are apart and `may_link`."""
+        piece, component = tile["piece"].to_numpy(), tile["component"].to_numpy()
+        guests, hosts = (np.flatnonzero(piece == tile[side][0].as_py()) for side in ("guest", "host"))
+        candidates = component[guests, None] != component[hosts]
+        if candidates.any():
+            sizes, planes = tile["sketch"].flatten()
+            sizes, symbols = sizes.to_numpy(), self.scheme.from_planes(matrix_from_lists(planes))
+            left, right = sizes[guests, None], sizes[hosts]
+            candidates &= self._reached(left, right) & self._reached(right, left)
+            candidates &= self.scheme.within_radius(symbols[guests], symbols[hosts])
+        return guests, hosts, candidates
+
     def _confirm(self, batch: pa.RecordBatch) -> dict:
         sets = zip(*(shingle_sets(batch[side], self.shingle_words) for side in ("text", "other")), strict=True)
         common, total = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sets]).T
@@ -131,12 +175,10 @@ def _pairs_with_leaders(members: DataFrame, signed: DataFrame, rule: _Rule) -> D
     return both.where(rule.may_link(F.col("left"), F.col("right"))).select("src", "dst")
 
 
-def _pairs_still_apart(
-    members: DataFrame, labels: DataFrame, signed: DataFrame, rule: _Rule, work: Workspace
-) -> DataFrame:
-    """All candidates that share a bucket but no component.
+def _mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `doc_id` and `component` of the members of buckets with several components, of which `main` is the largest.
 
-    Only the members outside a bucket's largest component probe it, and a large bucket is cut into slices.
+    Similar documents share many buckets, so those with the same main component are made one.
     """
     labelled = members.join(labels.toDF("doc_id", "component"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
@@ -144,13 +186,24 @@ def _pairs_still_apart(
         labelled.groupBy("key", "component")
         .count()
         .groupBy("key")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-        .where(F.col("largest.count") < F.col("size"))
+        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+        .where(F.col("components") > 1)
     )
-    mixed = work.store(lookup(labelled, buckets, "key", spread_by="doc_id", profile=members).join(signed, "doc_id"))
-    slices = F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
-    everyone = deal_to_slices(mixed, "key", "doc_id", slices).alias("a")
-    probes = copy_to_slices(mixed.where(F.col("component") != F.col("largest.component")), slices).alias("b")
-    apart = everyone.join(probes, ["key", "_slice"]).where(F.col("a.component") != F.col("b.component"))
-    ends = F.least("a.doc_id", "b.doc_id").alias("src"), F.greatest("a.doc_id", "b.doc_id").alias("dst")
-    return apart.where(rule.may_link(F.col("a.sketch"), F.col("b.sketch"))).select(*ends).distinct()
+    mixed = lookup(labelled, buckets, "key", spread_by="doc_id", profile=members)
+    return mixed.select("main", "doc_id", "component").distinct()
+
+
+def _in_tiles(members: DataFrame, bulk: Column, compare: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+    """Cut each bucket into pieces, and `compare` every two pieces but those that are both of its main component.
+
+    `bulk` is the share of a piece that a member fills, where that is more than its row alone would.
+    """
+    share, is_main = F.greatest(bulk, F.lit(1 / _MEMBERS_PER_SLICE)), F.col("component") == F.col("main")
+    counts = (F.ceil(F.sum(F.when(side, share).otherwise(0))) for side in (~is_main, is_main))
+    pieces = members.groupBy("main").agg(*counts).toDF("main", "outside", "inside")
+    outside, inside, draw = F.col("outside"), F.col("inside"), F.xxhash64("doc_id")
+    piece = F.when(is_main, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    met = F.explode(F.sequence(F.lit(0), F.when(is_main, outside).otherwise(outside + inside) - 1))
+    placed = lookup(members, pieces, "main", spread_by="doc_id").select(*members.columns, piece.alias("piece"), met)
+    tiles = placed.withColumns({"host": F.least("piece", "col"), "guest": F.greatest("piece", "col")})
+    return map_small_groups(tiles, ["main", "host", "guest"], compare, schema)

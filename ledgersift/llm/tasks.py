@@ -3,6 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -21,6 +23,7 @@ from ledgersift.sources.scratch import new_folder
 Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 1 << 20
+_GROUPS_PER_BATCH = 256
 _shipped_to = WeakSet()
 
 
@@ -76,6 +79,28 @@ def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table]
     return dealt.groupBy(*keys).applyInArrow(lambda group: pa.table(function(group)), schema)
 
 
+def map_small_groups(
+    df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], dict], schema: str
+) -> DataFrame:
+    """Like `map_groups`, for very many groups. They share Arrow batches instead of each making a round trip."""
+
+    def groups(batches: Batches) -> Iterator[pa.Table]:
+        def pieces(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.RecordBatch]]:
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            starts = [0, *np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1, batch.num_rows]
+            return ((values[start].tolist(), batch[start:end]) for start, end in pairwise(starts))
+
+        for _, group in groupby(chain.from_iterable(map(pieces, batches)), key=itemgetter(0)):
+            yield pa.Table.from_batches(piece for _, piece in group)
+
+    def task(batches: Batches) -> Batches:
+        for results in batched(map(function, groups(batches)), _GROUPS_PER_BATCH):
+            yield pa.record_batch({name: np.concatenate([result[name] for result in results]) for name in results[0]})
+
+    dealt = df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return map_partitions(dealt.sortWithinPartitions(*keys), task, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES, column: str = "text") -> Batches:
     """Cut batches into slices of about `size` bytes of text. A row is never cut."""
     for batch in batches:

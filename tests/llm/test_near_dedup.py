@@ -64,15 +64,11 @@ def test_components_match_brute_force(spark, without_broadcast, monkeypatch):
 
 
 def test_a_group_of_near_copies_is_confirmed_in_linear_work(spark, monkeypatch):
-    counts, confirmed = [], near_dedup._Rule.confirmed
-    monkeypatch.setattr(
-        near_dedup._Rule,
-        "confirmed",
-        lambda rule, pairs, texts: counts.append(pairs.count()) or confirmed(rule, pairs, texts),
-    )
+    counts, components = [], near_dedup.connected_components
+    monkeypatch.setattr(near_dedup, "connected_components", lambda df: counts.append(df.count()) or components(df))
     rows = [(n, edited(prose("base", 150), n, 1)) for n in range(1000)]
     assert set(values(near_duplicates(documents(spark, rows)), "component_id")) == {0}
-    assert sum(counts) < 1100
+    assert counts == [999, 999]
 
 
 def test_empty_table(spark):
