@@ -62,7 +62,8 @@ class HashedLines:
                 for shift in range(-segment, segment + 1):
                     place = (segment * length + shift).clip(0, counts - length)
                     start = self._offsets[rows] + place
-                    keys.append((self._sums[start + length] - self._sums[start]) * self._inverse_powers[place] + segment)
+                    unshifted = self._sums[start + length] - self._sums[start]
+                    keys.append(unshifted * self._inverse_powers[place] + segment)
         keys = np.sort(np.column_stack(keys), axis=1)
         distinct = np.diff(keys, axis=1, prepend=~keys[:, :1]) != 0
         whole = self._sums[self._offsets[short + 1]] - self._sums[self._offsets[short]]

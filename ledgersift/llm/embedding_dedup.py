@@ -146,8 +146,10 @@ def _united_graph(shards: DataFrame, effort: Effort) -> DataFrame:
         ids = shard["vec_id"].to_numpy()
         return {"vec_id": ids, "edges": to_lists(ids[graph[graph >= 0]], offsets_of((graph >= 0).sum(axis=1)))}
 
-    edges = map_groups(shards.drop("copies", "cells"), ["group", "cell", "piece"], build, "vec_id long, edges array<long>")
-    return edges.groupBy("vec_id").agg(F.sort_array(F.array_distinct(F.flatten(F.array_agg("edges")))).alias("neighbours"))
+    members = shards.drop("copies", "cells")
+    edges = map_groups(members, ["group", "cell", "piece"], build, "vec_id long, edges array<long>")
+    united = F.sort_array(F.array_distinct(F.flatten(F.array_agg("edges"))))
+    return edges.groupBy("vec_id").agg(united.alias("neighbours"))
 
 
 def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) -> DataFrame:
@@ -166,7 +168,8 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
 def _search_shard(rows: pa.Table, threshold: float, beam: int) -> dict:
     rows = rows.sort_by([("piece", "ascending"), ("vec_id", "ascending")])
     ids, copies, piece = (rows[name].to_numpy() for name in ("vec_id", "copies", "piece"))
-    hosts, guests = np.count_nonzero(piece == rows["host"][0].as_py()), np.flatnonzero(piece == rows["guest"][0].as_py())
+    hosts = np.count_nonzero(piece == rows["host"][0].as_py())
+    guests = np.flatnonzero(piece == rows["guest"][0].as_py())
     exact = _unit_vectors(rows["embedding"])
     vectors, (neighbours, degrees) = exact.astype(np.float32), from_lists(rows["neighbours"][:hosts])
     graph = vamana.adjacency(row_of(degrees), find(ids[:hosts], neighbours), hosts)

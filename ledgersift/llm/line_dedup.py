@@ -91,9 +91,11 @@ def _near_repeats(wordings: DataFrame, max_edits: int, expected_variants: float,
     may_coincide = F.greatest("own.low", "other.low") <= F.least("own.high", "other.high")
     in_reach = may_coincide | (F.col("own.deleted") + F.col("other.deleted") <= max_edits)
     joined = salted_join(variants, earliest, "key", spread_by="place")
-    pairs = work.store(joined.where((F.col("earlier") < F.col("place")) & in_reach).select("place", "earlier").distinct())
+    candidates = joined.where((F.col("earlier") < F.col("place")) & in_reach)
+    pairs = work.store(candidates.select("place", "earlier").distinct())
     texts = wordings.select(place, "text")
-    both = lookup(pairs.join(texts, "place"), texts.toDF("earlier", "other"), "earlier", spread_by="place", profile=pairs)
+    with_one = pairs.join(texts, "place")
+    both = lookup(with_one, texts.toDF("earlier", "other"), "earlier", spread_by="place", profile=pairs)
     verify = partial(_verify, max_edits=max_edits)
     return map_texts(both.select("place.*", "text", "other"), verify, "doc_id long, line int")
 

@@ -23,7 +23,7 @@ from ledgersift.llm.crf import ChainModel, Chains
 from ledgersift.llm.tasks import id_and_text, map_texts, text_function
 from ledgersift.llm.words import GOLDEN, mix, split_lines, split_words
 
-# The kinds of byte whose share of a line is a feature.
+# The kinds of byte whose share of a line is a feature. All other bytes make one more kind.
 _BYTE_KINDS = (
     b"abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)),
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -32,10 +32,7 @@ _BYTE_KINDS = (
     b".,;:'\"()-",
     b"!?",
 )
-_KIND_OF_BYTE = np.array(
-    [next((kind for kind, members in enumerate(_BYTE_KINDS) if byte in members), len(_BYTE_KINDS)) for byte in range(256)],
-    np.uint8,
-)
+_KIND_OF_BYTE = np.uint8([[*(byte in members for members in _BYTE_KINDS), True].index(True) for byte in range(256)])
 _SHORT_WORD = 3
 
 
@@ -51,7 +48,8 @@ def fit_quality_model(
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(sample_documents)
     sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id").distinct()
-    lines = map_texts(sample, _labelled_lines, "doc_id long, line long, label int, weight double, features array<double>")
+    schema = "doc_id long, line long, label int, weight double, features array<double>"
+    lines = map_texts(sample, _labelled_lines, schema)
     table = lines.orderBy(F.xxhash64("doc_id"), "line").limit(sample_lines).toArrow()
     if not table.num_rows:
         return ChainModel.untrained(line_chains(pa.array([""])).features.shape[1])

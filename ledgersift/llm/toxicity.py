@@ -228,7 +228,8 @@ def _calibrate(ratios: np.ndarray, labels: np.ndarray, labelled: dict[int, int])
     """Isotonic regression of the labels on the ratios, with each class weighted back to its true share."""
     if not len(labels):
         return np.zeros(1), np.zeros(1)
-    weights = (np.array([labelled.get(0, 0), labelled.get(1, 0)]) / np.bincount(labels, minlength=2).clip(min=1))[labels]
+    sampled = np.bincount(labels, minlength=2).clip(min=1)
+    weights = (np.array([labelled.get(0, 0), labelled.get(1, 0)]) / sampled)[labels]
     values, tie = np.unique(ratios, return_inverse=True)
     pools = []
     for high, weight, toxic in zip(values, np.bincount(tie, weights), np.bincount(tie, weights * labels), strict=True):

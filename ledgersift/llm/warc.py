@@ -145,7 +145,7 @@ def read_frames(stream: BinaryIO) -> Iterator[bytes]:
 def _revisits(rows: DataFrame, min_bytes: int, work: Workspace) -> DataFrame:
     digests = work.store(rows.where(F.length("payload") >= min_bytes).drop("payload"))
     firsts = digests.groupBy("sha256").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
-    originals = firsts.where(F.col("n") > 1).selectExpr("sha256", "first.page_id AS refers_to", "first.url AS first_url")
+    originals = firsts.where("n > 1").selectExpr("sha256", "first.page_id AS refers_to", "first.url AS first_url")
     copies = lookup(digests.drop("url"), originals, "sha256", spread_by="page_id")
     return copies.where(F.col("page_id") != F.col("refers_to")).distinct()
 

@@ -35,7 +35,7 @@ def odd_rows():
         (None, "a row without an id"),
         (9004, "a row that is there twice"),
         (9004, "a row that is there twice"),
-        (9005, "ÀÉ ß 漢字 🙂 no break \x00 <|endoftext|>"),
+        (9005, "ÀÉ ß 漢字 🙂 no\u00a0break \x00 <|endoftext|>"),
         (9006, prose("long", 60_000)),
         (9007, "again " * 30_000),
         (9008, "x\n" * 20_000),

@@ -49,7 +49,8 @@ def test_links_are_true_and_nearly_complete_with_a_dense_third(spark, without_br
 
 def test_audit_measures_recall_and_raises_the_effort(spark):
     generator = np.random.default_rng(1)
-    vectors, labels = around(generator, generator.normal(size=(300, 32)), 2, 0.22).astype(np.float32), np.zeros(600, int)
+    vectors = around(generator, generator.normal(size=(300, 32)), 2, 0.22).astype(np.float32)
+    labels = np.zeros(600, int)
     links, _, recall = search(spark, vectors, labels, effort=Effort(2, 4, 4), shard_rows=200)
     assert 0.95 <= recall[0] == pytest.approx(links.sum() / brute_force(vectors, labels)[0].sum())
 

@@ -18,7 +18,7 @@ def test_sample_corpus_matches_sql(spark, small):
 
 
 def test_odd_rows_and_a_hot_text_match_brute_force(spark, without_broadcast):
-    spellings = ["a b", "a\tb", "a \r\n b", " a b", "a b ", "A b", "a b"]
+    spellings = ["a b", "a\tb", "a \r\n b", " a b", "a b ", "A b", "a\u00a0b"]
     rows = odd_rows() + list(enumerate(spellings)) + [(100 + n, "hot" if n % 3 else f"t{n % 40}") for n in range(600)]
     groups = defaultdict(list)
     for doc_id, text in texts_by_id(rows).items():

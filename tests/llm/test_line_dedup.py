@@ -64,7 +64,8 @@ def test_removed_lines_match_brute_force(spark, without_broadcast, max_edits):
 
 
 def test_odd_rows_and_a_hot_template(spark):
-    later = [(9100, prose("long", 60_000) + " more"), (9101, "again " * 29_999), (9102, "\n the  smallest\tid\r\n\nnew")]
+    later = [(9100, prose("long", 60_000) + " more"), (9101, "again " * 29_999)]
+    later.append((9102, "\n the  smallest\tid\r\n\nnew"))
     template = [(n, f"this page was last changed by user {n} on a Monday\nbody {n}") for n in range(2000)]
     rows = odd_rows() + later + template
     changed = {9008: "x\n", 9100: "", 9101: "", 9102: "\n\nnew"} | {n: f"body {n}" for n in range(1, 2000)}

@@ -27,7 +27,8 @@ def shared_by_rounds(sizes, weights, total, epochs):
 def test_targets_match_resharing_round_by_round(spark, volume):
     sizes = {"a": 1000, "b": 10, "c": 300, "d": 0, None: 120, "e": 600, "unweighted": 50, "zero": 5}
     weights = {"a": 1.0, "b": 5.0, "c": 2.0, "d": 3.0, None: 2.0, "e": 4.0, "zero": 0.0, "absent": 9.0}
-    frames = literal_frame(spark, sizes.items(), "source string, size long"), literal_frame(spark, weights.items(), WEIGHTS)
+    sized = literal_frame(spark, sizes.items(), "source string, size long")
+    frames = sized, literal_frame(spark, weights.items(), WEIGHTS)
     found = mapping(source_targets(*frames, volume, 2), "source", "target")
     assert found == pytest.approx(shared_by_rounds(sizes, weights, volume * sum(sizes.values()), 2))
 

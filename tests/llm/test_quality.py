@@ -24,7 +24,7 @@ def test_marginals_equal_those_of_all_labellings():
     singles, pairs = [], np.zeros((2, 2))
     for chain in np.split(scores, np.cumsum(lengths)[:-1]):
         labellings = np.array(list(product((0, 1), repeat=len(chain))))
-        weights = np.exp([labels @ chain + sum(transitions[step] for step in pairwise(labels)) for labels in labellings])
+        weights = np.exp([row @ chain + sum(transitions[step] for step in pairwise(row)) for row in labellings])
         singles.extend(weights @ labellings / weights.sum())
         for labels, weight in zip(labellings, weights / weights.sum(), strict=True):
             np.add.at(pairs, (labels[:-1], labels[1:]), weight)

@@ -18,7 +18,8 @@ from ledgersift.llm.wavelet import Shard
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import tuples
 
-FRAGMENTS = [*"   \n\t\r\x0b\x1c\x85\xa0 ᠎    　.!7éÀΣİ漢🙂́", "'s", "word", "<|endoftext|>"]
+SPACES = "       \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000"
+FRAGMENTS = [*SPACES, *"..,!7×÷éÀΣİ漢🙂\u0301", "'s", "word", "<|endoftext|>"]
 
 
 def encode(tokenizer, text, *end):
@@ -100,7 +101,8 @@ def test_store_round_trip_and_lookups(spark, word_tokenizer, tmp_path):
     store = TokenStore(spark, folder)
     encoded = sorted((doc_id, encode(tokenizer, text, 2)) for doc_id, text in rows if doc_id is not None)
     placed = list(zip(accumulate((len(ids) for _, ids in encoded), initial=0), encoded, strict=False))
-    assert tuples(store.documents()) == [(one, at, len(ids), np.array(ids, TOKEN).tobytes()) for at, (one, ids) in placed]
+    expected = [(one, at, len(ids), np.array(ids, TOKEN).tobytes()) for at, (one, ids) in placed]
+    assert tuples(store.documents()) == expected
 
     stream = [token for _, ids in encoded for token in ids]
     assert store.manifest().count() > 5

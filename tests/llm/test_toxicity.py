@@ -15,7 +15,8 @@ LABELS = "doc_id long, label int"
 
 
 def fit(spark, texts, labels, **options):
-    return fit_toxicity_model(documents(spark, enumerate(texts)), literal_frame(spark, enumerate(labels), LABELS), **options)
+    labelled = literal_frame(spark, enumerate(labels), LABELS)
+    return fit_toxicity_model(documents(spark, enumerate(texts)), labelled, **options)
 
 
 def test_unpruned_ratio_equals_plain_interpolated_kneser_ney(spark):
