@@ -12,7 +12,7 @@ SELECT account_id, n AS total_txn_count,
        ((2 * cents + n) // (2 * n) * 0.01)::DECIMAL(16, 2) AS avg_txn_amount,
        last_txn_at, first_txn_at,
        round((at_night / n * 100)::VARCHAR::DECIMAL(38, 25), 2)::DOUBLE AS night_txn_pct,
-       (DATE '2024-03-31' - last_day)::INT AS dormancy_days,
+       ((SELECT midnight FROM feature_day)::DATE - last_day)::INT AS dormancy_days,
        span::INT AS active_span_days,
        ((2 * cents + greatest(span, 1)) // (2 * greatest(span, 1)) * 0.01)::DECIMAL(27, 2) AS balance_velocity,
        ((2 * cents + active_days) // (2 * active_days) * 0.01)::DECIMAL(26, 2) AS avg_daily_volume,

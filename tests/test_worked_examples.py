@@ -14,7 +14,8 @@ from tests.support import mapping, tuples, values
 
 FEBRUARY = at("02-10 12:00")
 CUSTOMERS = [customer("ann"), customer("bob", country="FRA"), customer("cat"), customer("gone", email="broken")]
-ACCOUNTS = [*(account(f"a{n}", "ann") for n in (1, 2, 3)), account("b", "bob"), account("c", "cat"), account("x", "gone")]
+OWNERS = {"a1": "ann", "a2": "ann", "a3": "ann", "b": "bob", "c": "cat", "x": "gone"}
+ACCOUNTS = [account(name, owner) for name, owner in OWNERS.items()]
 TXNS = [
     txn("a1", 100, FEBRUARY, to="a2"),
     txn("a2", 200, FEBRUARY, to="a3"),
@@ -51,7 +52,8 @@ def test_flagged_edges_and_their_cluster(ask):
 
 
 def test_only_the_largest_cross_border_flow_fits_the_limit(ask):
-    assert tuples(ask("cross_border_flows", limit=1)) == [("Name bob", "FRA", "b", "Name ann", "GBR", "a1", 400.0, 1, 1)]
+    largest = ("Name bob", "FRA", "b", "Name ann", "GBR", "a1", 400.0, 1, 1)
+    assert tuples(ask("cross_border_flows", limit=1)) == [largest]
 
 
 def test_three_accounts_are_enough(ask):
