@@ -25,9 +25,9 @@ _SLICE_BYTES = 2 << 20
 _MEMORY_BYTES = 96 << 20
 _WORDS_PER_CALL = 256
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+_MAY_END_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 # Texts on which a tokenizer must give the same ids word by word, or it gets whole texts.
-_PROBES = ["It's  a \n test , of 12 345 New York's\t words ", " é  x   y !? ΑΣ ́z\r\n  end"]
+_PROBES = ["It's  a \n test , of 12 345 New York's\t words, e.g. café. ", " é\u00a0 x \u2003 y !? ΑΣ \u0301z\r\n  end"]
 
 
 class Encoded(NamedTuple):
@@ -58,8 +58,10 @@ def encode_in_pools(batches: Batches, definition: str, end_id: int, pool_tokens:
             if room <= 0:
                 pool, held, room = _joined(held), [], pool_tokens
                 yield pool
+    pa.default_memory_pool().release_unused()
     if held:
-        yield _joined(held)
+        pool, held = _joined(held), []
+        yield pool
 
 
 @lru_cache(maxsize=1)
@@ -73,8 +75,9 @@ def load_encoder(definition: str) -> "Encoder":
 class Encoder:
     """A tokenizer with a bounded memory of the words it has seen.
 
-    Common tokenizers never let a token run from a visible character into the space after it. Texts are
-    cut at those places, and the ids of the pieces, called words here, are looked up and put end to end.
+    Common tokenizers never let a token run from a visible character into the space after it, or from a
+    letter into punctuation. Texts are cut at those places, and the ids of the pieces, called words here,
+    are looked up and put end to end.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = _MEMORY_BYTES):
@@ -82,7 +85,9 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer, self._memory_bytes = tokenizer, memory_bytes
         self._dtype = np.min_scalar_type(tokenizer.get_vocab_size())
-        self._forget()
+        # The first entry is the empty word, which has no ids.
+        self._words, self._ids = pa.array([b""]), to_lists(np.empty(0, self._dtype), np.zeros(2, int))
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
         by_word, whole = self._encode_by_word(pa.array(_PROBES)), self._encode_whole(pa.array(_PROBES))
         self.cuts_at_spaces = np.array_equal(by_word[0], whole[0])
 
@@ -96,11 +101,7 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = from_binary(texts)
-        spaces = np.flatnonzero((content[1:] == ord(" ")) & (content[:-1] > ord(" "))) + 1
-        maybe_wide = (content[spaces - 1] >= 0x80) & np.isin(content[spaces - 2], _WIDE_SPACE_BYTES)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces[~maybe_wide]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_borders(content, bounds)
         words = to_binary(content, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
@@ -132,9 +133,24 @@ class Encoder:
             yield to_lists(np.array(encoding.ids, self._dtype), offsets_of(lengths))
 
     def _forget(self) -> None:
-        """Remember only the empty word, which has no ids."""
-        self._words, self._ids = pa.array([b""]), to_lists(np.empty(0, self._dtype), np.zeros(2, int))
-        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        """Forget the later half of the words. The common ones were met early."""
+        count = len(self._words) // 2 + 1
+        self._words, self._ids, stays = self._words[:count], self._ids[:count], self._rows < count
+        self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+
+
+def _word_borders(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The texts' own bounds, each space after a visible character, and each stop or comma after a Latin letter."""
+    at = np.flatnonzero((content == ord(" ")) | (content == ord(".")) | (content == ord(",")))
+    last, before = (content.take(at - back, mode="clip") for back in (1, 2))
+    # 0xC3 starts the Latin-1 letters, and the signs for times and divide, which end in 0x97 and 0xB7.
+    is_accented = (before == 0xC3) & (last | 0x20 != 0xB7)
+    is_letter = ((last | 0x20) - np.uint8(ord("a")) < 26) | is_accented
+    is_visible = (last > ord(" ")) & ((last < 0x80) | ~_MAY_END_WIDE_SPACE[before])
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[at] = is_letter | (is_visible & (content[at] == ord(" ")))
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 def _joined(parts: list[tuple]) -> Encoded:
