@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgersift.functions.times import as_utc
 from ledgersift.llm.tasks import Batches, file_system, map_partitions, or_empty, text_slices
 from ledgersift.operators.joins import beside_wide_rows, lookup, shuffle_partitions
 from ledgersift.sources import files
@@ -79,7 +80,7 @@ def write_archives(
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     root, layout = files.qualified(spark, folder), _Layout(archive_bytes, dictionary_bytes, level)
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = as_utc(captured_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     crawl = uuid.uuid5(uuid.NAMESPACE_URL, f"{root}#{date}")
     rows = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"), or_empty("url").alias("url"), or_empty("html").cast("binary").alias("payload")

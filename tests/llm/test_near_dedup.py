@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.llm import near_dedup
+from ledgersift import statements
+from ledgersift.llm import near_dedup, queries
 from ledgersift.llm.minhash import Scheme, shingle_sets
 from ledgersift.llm.near_dedup import near_duplicates
 from ledgersift.operators.frames import literal_frame
 from tests.llm.corpus import documents, odd_rows, prose, smallest_reachable, texts_by_id
-from tests.support import tuples, values
+from tests.support import assert_matches_sql, tuples, values
 
 
 def brute_force(rows):
@@ -63,6 +64,11 @@ def test_components_match_brute_force(spark, without_broadcast, monkeypatch):
     assert tuples(near_duplicates(documents(spark, rows))) == brute_force(rows)
 
 
+def test_sample_corpus_matches_sql(spark, small):
+    sql = statements.statement("near_duplicate_documents")
+    assert assert_matches_sql(queries.near_duplicate_documents(spark, small), sql, small) > 0
+
+
 def test_a_group_of_near_copies_is_confirmed_in_linear_work(spark, monkeypatch):
     counts, components = [], near_dedup.connected_components
     monkeypatch.setattr(near_dedup, "connected_components", lambda df: counts.append(df.count()) or components(df))
