@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.detectors.bursts import STRUCTURING
 from ledgersift.functions.times import HOUR, period_index
 from ledgersift.layers import gold
+from ledgersift.operators.windows import time_per_task
 
 # The columns of silver transactions that the features are computed from.
 INPUT_COLUMNS = (
@@ -52,12 +53,14 @@ def with_history(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the sender's age and earlier activity.
 
     `just_now` counts this clock hour so far and the hour before, and `last_week` the week before
-    those. Look-backs run over hourly totals, so no task holds more than an hour of a sender's rows.
+    those. Look-backs run over hourly totals, so no task holds more of a sender's rows than `time_per_task`.
     """
-    rows = txns.withColumn("hour", period_index("txn_timestamp", HOUR))
+    spans = {"hour": HOUR, "part": time_per_task(txns.sparkSession)}
+    rows = txns.withColumns({name: period_index("txn_timestamp", span) for name, span in spans.items()})
     is_sizeable_transfer = (F.col("txn_type") == "transfer") & (F.col("amount") >= _SIZEABLE)
     counts = F.count("*").alias("sent"), F.count_if(is_sizeable_transfer).alias("moved")
-    hours = rows.groupBy(_SENDER, "hour").agg(*counts)
+    parts = rows.groupBy(_SENDER, *spans).agg(*counts)
+    hours = parts.groupBy(_SENDER, "hour").agg(F.sum("sent").alias("sent"), F.sum("moved").alias("moved"))
 
     def earlier(column: str, first: int, last: int) -> Column:
         return F.zeroifnull(F.sum(column).over(Window.partitionBy(_SENDER).orderBy("hour").rangeBetween(-first, -last)))
@@ -70,8 +73,11 @@ def with_history(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         earlier("sent", 7 * 24, 2).alias("last_week"),
         earlier("moved", 24, 1).alias("sizeable_transfers_last_day"),
     )
-    this_hour = F.count("*").over(Window.partitionBy(_SENDER, "hour").orderBy("txn_timestamp"))
-    return rows.join(history, [_SENDER, "hour"]).withColumn("just_now", this_hour + F.col("hour_before"))
+    before_part = F.sum("sent").over(Window.partitionBy(_SENDER, "hour").orderBy("part")) - F.col("sent")
+    history = parts.select(_SENDER, *spans, before_part.alias("before_part")).join(history, [_SENDER, "hour"])
+    in_part = F.count("*").over(Window.partitionBy(_SENDER, *spans).orderBy("txn_timestamp"))
+    just_now = in_part + F.col("before_part") + F.col("hour_before")
+    return rows.join(history, [_SENDER, *spans]).withColumn("just_now", just_now)
 
 
 def _band(value: Column) -> Column:

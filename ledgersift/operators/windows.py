@@ -1,15 +1,20 @@
 """Exact running totals and trailing time windows that split a busy key's history over many tasks."""
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import floor_div
 from ledgersift.functions.times import HOUR, micros, period_index
+from ledgersift.operators.joins import shuffle_partitions
+
+# Up to this many partitions, an hour of a key that has a third of a month's rows fills half of one at most.
+_PARTITIONS_PER_CUT = 1000
 
 
 class Measure(NamedTuple):
@@ -57,8 +62,18 @@ def total_before(
     return summed.select(*df.columns, name)
 
 
+def time_per_task(spark: SparkSession) -> timedelta:
+    """How much of one key's history a task may hold. It shrinks as the partitions, and so the data, grow."""
+    return HOUR / math.ceil(shuffle_partitions(spark) / _PARTITIONS_PER_CUT)
+
+
 def trailing_window(
-    df: DataFrame, keys: Sequence[str], time: str, span: timedelta, per_task: timedelta = HOUR, **measures: Measure
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: timedelta,
+    per_task: timedelta | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Aggregate each key's rows from `span` before an instant up to that instant, both ends included.
 
@@ -67,9 +82,10 @@ def trailing_window(
     A range frame would sort a key's whole history in one task and add up every frame anew. Here time
     is cut into blocks of length `span`, so that a window is the start of its own block plus the end of
     the block before. Both are running aggregates (van Herk 1992), so the cost doesn't depend on how
-    many rows a window has. Blocks longer than `per_task` are cut again into parts, and a part learns
-    what the other parts add from their totals.
+    many rows a window has. Blocks longer than `per_task`, by default `time_per_task`, are cut again into
+    parts, and a part learns what the other parts add from their totals.
     """
+    per_task = per_task or time_per_task(df.sparkSession)
     instants = df.groupBy(*keys, time).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
     carried, offset = F.col("_carried"), F.pmod(F.unix_micros(time), F.lit(micros(span)))
     rows = instants.withColumn("_carried", F.explode(F.array(F.lit(False), F.lit(True)))).select(

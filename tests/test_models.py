@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from ledgersift.operators.frames import literal_frame
 from ledgersift.reports import queries as reports
 from ledgersift.sources.scratch import materialize_counted
 from ledgersift.sources.warehouse import Warehouse
-from tests.bank import at
+from tests.bank import NOON, at, ledger_of, txn
 from tests.support import duck, mapping, tuples, values
 
 
@@ -45,6 +47,12 @@ def test_transaction_scores_ignore_held_out_labels_later_rows_and_partitioning(s
     assert after == pytest.approx({txn_id: before[txn_id] for txn_id in after}, abs=1e-6)
 
 
+def test_history_is_the_same_when_an_hour_is_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(transactions, "time_per_task", lambda _: timedelta(minutes=7))
+    ledger = ledger_of(spark, [txn("a", when=NOON + timedelta(minutes=n)) for n in (-30, 1, 1, 20, 59, 61)])
+    assert values(transactions.with_history(ledger.sent(), ledger.silver_account), "just_now") == [1, 3, 3, 4, 5, 5]
+
+
 def test_flag_reasons_are_mostly_right_on_held_out_rows(spark, small):
     predicted = tuples(queries.flag_reason_model(spark, small), "flag_reason", "predicted_reason")
     assert sum(truth == guess for truth, guess in predicted) > 0.8 * len(predicted) > 40

@@ -83,7 +83,8 @@ def test_volumes_and_flag_reasons(ask):
 
 
 def test_an_unknown_recipient_is_an_orphan_in_both_layers(ask):
-    assert tuples(ask("check_foreign_keys")) == [(layer, "to_account_id", "nobody", 1) for layer in ("silver", "source")]
+    orphans = [(layer, "to_account_id", "nobody", 1) for layer in ("silver", "source")]
+    assert tuples(ask("check_foreign_keys")) == orphans
 
 
 def test_past_features_include_their_very_instant(ask):
