@@ -43,14 +43,18 @@ class ChainModel(NamedTuple):
         return cls(np.zeros(features), 0.0, _PRIOR_TRANSITIONS)
 
     @classmethod
-    def fit(cls, chains: Chains, labels: np.ndarray, penalty: float = 1.0, iterations: int = 60) -> Self:
+    def fit(
+        cls, chains: Chains, labels: np.ndarray, trust: np.ndarray, penalty: float = 1.0, iterations: int = 60
+    ) -> Self:
         """Learn from one label per chain; the positions' own labels stay hidden.
 
         The loss is the cross-entropy between a chain's label and the weighted mean of its marginals.
         Its gradient is how the marginals move when the scores are nudged along the loss's slope
         (Domke, NIPS 2010), which takes one more forward-backward pass.
+
+        `trust` is the width of each feature's Gaussian prior: the lower, the more data its weight needs.
         """
-        centre, spread = chains.features.mean(axis=0), chains.features.std(axis=0) + 0.01
+        centre, spread = chains.features.mean(axis=0), (chains.features.std(axis=0) + 0.01) / trust
         design = np.column_stack([(chains.features - centre) / spread, np.ones(len(chains.weights))])
         chain = row_of(chains.lengths)
         share = chains.weights / np.bincount(chain, chains.weights)[chain]

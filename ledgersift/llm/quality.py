@@ -34,6 +34,9 @@ _BYTE_KINDS = (
 )
 _KIND_OF_BYTE = np.uint8([[*(byte in members for members in _BYTE_KINDS), True].index(True) for byte in range(256)])
 _SHORT_WORD = 3
+# A document's label fits a line's neighbours as well as the line itself. Without a narrower prior on their
+# features, a good line would be outvoted by a bad one beside it.
+_NEIGHBOUR_TRUST = 0.25
 
 
 def fit_quality_model(
@@ -55,8 +58,8 @@ def fit_quality_model(
         return ChainModel.untrained(line_chains(pa.array([""])).features.shape[1])
     firsts = np.flatnonzero(run_starts(table["doc_id"].to_numpy()))
     features = matrix_from_lists(table["features"])
-    chains = Chains(features, table["weight"].to_numpy(), np.diff(firsts, append=table.num_rows))
-    return ChainModel.fit(_with_neighbours(chains), table["label"].to_numpy()[firsts])
+    chains = _with_neighbours(Chains(features, table["weight"].to_numpy(), np.diff(firsts, append=table.num_rows)))
+    return ChainModel.fit(chains, table["label"].to_numpy()[firsts], _trust(features.shape[1]))
 
 
 def quality_scores(docs: DataFrame, model: ChainModel) -> DataFrame:
@@ -157,3 +160,8 @@ def _with_neighbours(chains: Chains) -> Chains:
     index = np.arange(len(own))
     features = np.column_stack([own, own[index - has_before], own[index + has_after], has_before, has_after])
     return chains._replace(features=features)
+
+
+def _trust(own_features: int) -> np.ndarray:
+    """The width of the prior for each column that `_with_neighbours` gives."""
+    return np.repeat([1.0, _NEIGHBOUR_TRUST, 1.0], [own_features, 2 * own_features, 2])

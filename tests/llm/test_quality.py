@@ -45,7 +45,8 @@ def test_score_is_the_length_weighted_mean_of_the_lines(spark, small, model):
     [(_, score, by_line)] = tuples(quality_scores(documents(spark, [(1, mixed)]), model))
     weights, border = [len(line) + 1 for line in mixed.split("\n")], good.count("\n") + 1
     assert score == pytest.approx(np.average(by_line, weights=weights), abs=1e-6)
-    assert max(by_line[border:]) < 0.5 < np.average(by_line[:border], weights=weights[:border])
+    assert max(by_line[border:]) < 0.2
+    assert np.average(by_line[:border], weights=weights[:border]) > 0.5 and by_line[border - 1] > 0.5
 
 
 def test_odd_rows_are_scored_and_filtered_alike(spark, model):
