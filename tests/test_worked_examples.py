@@ -1,15 +1,18 @@
 """Reports, patterns and stored loads on a small bank whose answers were worked out by hand."""
 
 from decimal import Decimal
+from math import sqrt
 
 import pytest
 
 from ledgersift.catalog import named_queries
+from ledgersift.graph.patterns import money_mules
 from ledgersift.ledger import DEFAULT_AS_OF
 from ledgersift.plans import graph_store, medallion
+from ledgersift.quality import rejects
 from ledgersift.quality.conform import admit_delivery
 from ledgersift.sources.warehouse import Warehouse
-from tests.bank import NOON, account, at, customer, frame, ledger_of, merchant, txn
+from tests.bank import LONG_AGO, NOON, account, at, customer, frame, ledger_of, merchant, txn
 from tests.support import mapping, tuples, values
 
 FEBRUARY = at("02-10 12:00")
@@ -87,6 +90,46 @@ def test_an_unknown_recipient_is_an_orphan_in_both_layers(ask):
     assert tuples(ask("check_foreign_keys")) == orphans
 
 
+def test_a_self_loop_counts_both_ways_and_tied_mules_are_taken_by_id(spark):
+    moves = ["xm", "ym", "mm", "mx", "my", "xn", "yn", "zn", "nx", "ny", "nz"]
+    ledger = ledger_of(spark, [txn(sender, to=recipient) for sender, recipient in moves])
+    graph = ledger.reusable_edges(), ledger.graph_account_nodes, ledger.account_owners
+    found = tuples(money_mules(*graph), "mule_account", "owner_name", "owner_risk", "total_degree", "throughput")
+    assert found == [("m", "Name owner-m", None, 6, 30.0), ("n", "Name owner-n", None, 6, 30.0)]
+    assert values(money_mules(*graph, limit=1), "mule_account") == ["m"]
+
+
+def test_one_flag_in_two_payments_outweighs_one_in_ten(ask):
+    half, tenth = tuples(ask("merchant_anomaly_scores"), "merchant_id", "expected_flagged", "anomaly_score")
+    assert half == pytest.approx(("half", 4 / 12, 8 / sqrt(40)))
+    assert tenth == pytest.approx(("tenth", 20 / 12, -8 / sqrt(200)))
+
+
+def test_detailed_graph_links_known_parties_only(ask):
+    edges = ask("transaction_graph")
+    counts = [("AT_MERCHANT", None, 12), ("OWNS", LONG_AGO, 5), ("RECEIVED_BY", None, 5), ("SENT", None, 18)]
+    assert tuples(edges.groupBy("relationship", "since").count()) == counts
+    assert {end for edge in tuples(edges, "src", "dst") for end in edge}.isdisjoint({None, "nobody", "x", "gone"})
+
+
+def test_a_broken_email_takes_the_account_and_its_payment_with_it(ask):
+    [payment] = (row["txn_id"] for row in TXNS if row["from_account_id"] == "x")
+    assert tuples(ask("silver_rejects")) == [
+        ("dim_account", "x", "no_owner"),
+        ("dim_customer", "gone", "bad_email"),
+        ("fact_transaction", payment, "no_sender"),
+    ]
+
+
+def test_a_reject_is_listed_once_with_its_first_reason(spark):
+    rivals = [customer("old"), customer("new", email=customer("old")["email"], name=None, updated_at=NOON)]
+    customers = rejects.rejected_customers(frame(spark, "dim_customer", rivals))
+    assert mapping(customers, "customer_id", "reason") == {"old": "superseded", "new": "missing_field"}
+    txns = frame(spark, "fact_transaction", [txn("unknown", 0)] * 2 + [txn("a1", 0.01)])
+    rejected = rejects.rejected_transactions(txns, frame(spark, "dim_account", ACCOUNTS))
+    assert values(rejected, "reason") == ["bad_amount"]
+
+
 def test_past_features_include_their_very_instant(ask):
     assert mapping(ask("gold_as_of"), "customer_id", "total_txn_count") == {"ann": 2, "cat": 1}
     assert tuples(ask("gold_version_audit"), "merchant_id", "change_type", "new_total_txns") == [("half", "added", 2)]
