@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from ledgersift.graph.components import connected_components, name_groups
 from ledgersift.llm import vamana
-from ledgersift.llm.arrays import find, from_lists, matrix_from_lists, matrix_to_lists, offsets_of, row_of, to_lists
+from ledgersift.llm.arrays import (
+    find,
+    from_binary,
+    from_lists,
+    matrix_from_lists,
+    matrix_to_binary,
+    matrix_to_lists,
+    offsets_of,
+    row_of,
+    to_lists,
+)
 from ledgersift.llm.tasks import Batches, map_groups, map_partitions
 from ledgersift.operators.joins import lookup
 from ledgersift.sources.scratch import Workspace
@@ -48,7 +58,8 @@ def embedding_duplicates(
 
     1. Equal vectors are folded into one. Each joins its nearest clusters within its label, whose centres
        are fitted on at most `sample_rows`. A cluster is a shard, or several if it has over `shard_rows`.
-    2. Each shard builds a robust-pruned graph, and a vector's edges from all its shards are united.
+    2. Each shard builds a robust-pruned graph from 8-bit copies of its vectors, and a vector's edges from
+       all its shards are united.
     3. Every vector searches the united graph within each of its clusters, from the shard's medoids.
        Matches are verified in double precision, and counted in the task instead of being listed.
     4. At most `audit_rows` vectors are compared with all rows. If under `min_recall` of their links were
@@ -58,18 +69,15 @@ def embedding_duplicates(
     non-finite component. Vectors of different lengths never link. Repeated rows count as one vector, rows
     without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    content = F.when(usable, F.struct("label", "embedding")).alias("content")
-    rows = embeddings.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), content)
     with Workspace(embeddings.sparkSession) as work:
-        rows = work.store(rows.groupBy("vec_id").agg(F.max("content").alias("content")))
-        equal = rows.dropna().groupBy("content").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-        equal = work.store(equal)
-        vectors = work.store(_with_groups(equal))
+        members, vectors = _fold_equal_vectors(embeddings, work)
         for _ in range(attempts):
-            shards = _overlapping_shards(vectors, effort.overlap, shard_rows, sample_rows, work)
-            found = work.store(_search(shards, _united_graph(shards, effort), threshold, effort.beam))
+            routed = work.store(_with_cells(vectors, effort.overlap, shard_rows, sample_rows))
+            clusters = _placements(routed).groupBy("cluster")
+            pieces = work.store(clusters.agg(F.ceil(F.count("*") / shard_rows).alias("pieces")))
+            graph = work.store(_united_graph(_shards(routed, pieces), effort))
+            shards = _shards(routed.drop("coarse").join(graph.hint("shuffle_hash"), "vec_id"), pieces)
+            found = work.store(_search(shards, threshold, effort.beam))
             links = work.store(found.groupBy("vec_id").agg(F.sum("links").alias("links")))
             if (recall := _audit(vectors, links, threshold, audit_rows)) >= min_recall:
                 break
@@ -79,11 +87,11 @@ def embedding_duplicates(
 
         labels = connected_components(found.selectExpr("vec_id AS src", "leader AS dst"))
         groups = name_groups(labels.toDF("first", "component"), "first", "component_id", "members")
-        outcomes = equal.join(links.toDF("first", "links"), "first", "left").join(groups, "first", "left")
-        component_id = F.coalesce("component_id", "first", "vec_id")
-        result = lookup(rows, outcomes, "content", "left", spread_by="vec_id").select(
+        outcomes = links.toDF("first", "links").join(groups, "first", "left")
+        component_id = F.coalesce("component_id", "first")
+        result = lookup(members, outcomes, "first", "left", spread_by="vec_id").select(
             "vec_id",
-            (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             component_id.alias("component_id"),
             (F.col("vec_id") == component_id).alias("kept"),
             F.lit(recall).alias("recall"),
@@ -91,16 +99,32 @@ def embedding_duplicates(
         return work.keep(result)
 
 
-def _with_groups(equal: DataFrame) -> DataFrame:
+def _fold_equal_vectors(embeddings: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each `vec_id` with the `first` id and the number of `copies` of its vector, and the distinct usable vectors."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    content = F.when(usable, F.struct("label", "embedding")).alias("content")
+    rows = embeddings.where(F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), content)
+    with Workspace(embeddings.sparkSession) as folding:
+        rows = folding.store(rows.groupBy("vec_id").agg(F.max("content").alias("content")))
+        equal = rows.dropna().groupBy("content").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        equal = folding.store(equal)
+        repeated = folding.store(equal.where(F.col("copies") > 1))
+        members = lookup(rows, repeated, "content", "left", spread_by="vec_id")
+        members = members.selectExpr("vec_id", "coalesce(first, vec_id) AS first", "coalesce(copies, 1) AS copies")
+        return work.store(members), work.store(_with_groups(equal, folding))
+
+
+def _with_groups(equal: DataFrame, work: Workspace) -> DataFrame:
     """Name each `group` of comparable vectors after its smallest id, and add its `group_rows`."""
     kind = F.struct("content.label", F.size("content.embedding")).alias("kind")
     vectors = equal.select(F.col("first").alias("vec_id"), "content.embedding", "copies", kind)
     groups = vectors.groupBy("kind").agg(F.min("vec_id").alias("group"), F.count("*").alias("group_rows"))
-    return lookup(vectors, groups, "kind", spread_by="vec_id").drop("kind")
+    return lookup(vectors, work.store(groups), "kind", spread_by="vec_id").drop("kind")
 
 
-def _overlapping_shards(vectors: DataFrame, overlap: int, shard_rows: int, sample_rows: int, work: Workspace):
-    """Each vector once per `cluster` that it joins, with all those `cells`, and its `piece` of the cluster.
+def _with_cells(vectors: DataFrame, overlap: int, shard_rows: int, sample_rows: int) -> DataFrame:
+    """Each vector with the `cells` that it joins, and a `coarse` copy of one byte per coordinate.
 
     A cell is a pair of centres, one for each half of the coordinates (Babenko and Lempitsky, CVPR 2012),
     so a few thousand centres make millions of cells. A cell is meant to fill a quarter of a shard.
@@ -117,15 +141,23 @@ def _overlapping_shards(vectors: DataFrame, overlap: int, shard_rows: int, sampl
         for block in _in_blocks(batches):
             for size in block["centres"].unique().to_pylist():
                 some = block.filter(block["centres"].to_numpy() == size)
-                cells = _nearest_cells(_unit_vectors(some["embedding"], width), shared.value[size], overlap)
-                yield some.append_column("cells", matrix_to_lists(cells))
+                unit = _unit_vectors(some["embedding"], width)
+                cells = matrix_to_lists(_nearest_cells(unit, shared.value[size], overlap))
+                coarse = np.rint(unit * (127 / np.abs(unit).max(axis=1, keepdims=True))).astype(np.int8)
+                yield some.append_column("cells", cells).append_column("coarse", matrix_to_binary(coarse))
+
+    routed = map_partitions(sized, route, f"{sized.schema.toDDL()}, cells array<long>, coarse binary")
+    return routed.drop("centres", "group_rows")
+
+
+def _placements(routed: DataFrame) -> DataFrame:
+    return routed.withColumn("cell", F.explode("cells")).withColumn("cluster", F.struct("group", "cell"))
+
 
-    routed = work.store(map_partitions(sized, route, f"{sized.schema.toDDL()}, cells array<long>"))
-    placed = routed.withColumn("cell", F.explode("cells")).withColumn("cluster", F.struct("group", "cell"))
-    pieces = placed.groupBy("cluster").agg(F.ceil(F.count("*") / shard_rows).alias("pieces"))
-    piece = F.pmod(F.xxhash64("vec_id", "cell"), F.col("pieces")).alias("piece")
-    shards = lookup(placed, pieces, "cluster", spread_by="vec_id")
-    return work.store(shards.select("group", "cell", piece, "pieces", "vec_id", "embedding", "copies", "cells"))
+def _shards(routed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each vector once per `cell` that it joins, with its `piece` among that cluster's `pieces`."""
+    placed = lookup(_placements(routed), pieces, "cluster", spread_by="vec_id").drop("cluster")
+    return placed.withColumn("piece", F.pmod(F.xxhash64("vec_id", "cell"), F.col("pieces")))
 
 
 def _nearest_cells(vectors: np.ndarray, codebook: list[np.ndarray], overlap: int) -> np.ndarray:
@@ -142,24 +174,25 @@ def _united_graph(shards: DataFrame, effort: Effort) -> DataFrame:
 
     def build(shard: pa.Table) -> dict:
         shard = shard.sort_by("vec_id")
-        graph = vamana.build_graph(_unit_vectors(shard["embedding"]).astype(np.float32), effort.degree, effort.beam)
+        coarse = from_binary(shard["coarse"], np.int8)[0].reshape(shard.num_rows, -1).astype(np.float32)
+        graph = vamana.build_graph(coarse / np.linalg.norm(coarse, axis=1, keepdims=True), effort.degree, effort.beam)
         ids = shard["vec_id"].to_numpy()
         return {"vec_id": ids, "edges": to_lists(ids[graph[graph >= 0]], offsets_of((graph >= 0).sum(axis=1)))}
 
-    members = shards.drop("copies", "cells")
+    members = shards.select("group", "cell", "piece", "vec_id", "coarse")
     edges = map_groups(members, ["group", "cell", "piece"], build, "vec_id long, edges array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.array_agg("edges"))))
     return edges.groupBy("vec_id").agg(united.alias("neighbours"))
 
 
-def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) -> DataFrame:
+def _search(shards: DataFrame, threshold: float, beam: int) -> DataFrame:
     """Per shard, each linked `vec_id` with its `links` there and the `leader` of its component there.
 
     The vectors of a `guest` piece search the graph of a `host` piece. Every two pieces of a cluster meet
     once, so a dense cluster is searched in full while no group holds more than two shards.
     """
     other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    meetings = shards.join(graph, "vec_id").withColumn("other", other)
+    meetings = shards.withColumn("other", other)
     meetings = meetings.withColumns({"host": F.least("piece", "other"), "guest": F.greatest("piece", "other")})
     search = partial(_search_shard, threshold=threshold, beam=beam)
     return map_groups(meetings, ["group", "cell", "host", "guest"], search, "vec_id long, links long, leader long")
