@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.arrays import find, ranges, row_of
-from ledgersift.llm.tasks import id_and_text, map_texts
+from ledgersift.llm.arrays import find, ranges, row_of, run_starts
+from ledgersift.llm.tasks import beside_texts, id_and_text, map_texts
 from ledgersift.llm.words import is_alphanumeric, split_words
 from ledgersift.operators.frames import stack
+from ledgersift.operators.joins import deal_to_slices, shuffle_partitions, slices_per_key
 from ledgersift.sources.scratch import Workspace
 
 _CLASSES = ("ordinary", "toxic")
@@ -29,6 +30,8 @@ _WORD_BITS = 31
 _WORD_MASK = (1 << _WORD_BITS) - 1
 # Neutral words added to every text's length, so that one word doesn't decide a very short text.
 _PRIOR_WORDS = 10
+# Word triples outweigh their texts, so the pairs are counted in passes that each shuffle a share of them.
+_PASSES = 2
 
 
 class Pruning(NamedTuple):
@@ -93,34 +96,27 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    sample_per_class: int = 15_000,
+    calibration_per_class: int = 15_000,
     pruning: Pruning = Pruning(),
     discount: float = 0.75,
 ) -> ToxicityModel:
     """Count both language models from `labels`, which has `doc_id` and `label`: 1 for toxic, 0 for ordinary.
 
-    They are fitted on the whole texts of a fixed pseudo-random sample of at most `sample_per_class`
-    documents of each class.
+    The counts cover the whole text of every labelled document. Only the curve from ratio to probability
+    is fitted on a fixed pseudo-random sample, of at most `calibration_per_class` documents of each class.
 
-    Other labels, such as null, are ignored, and a document with both labels is toxic. If a class has no
-    document, all texts get the same score.
+    Other labels, such as null, are ignored, a document with both labels is toxic, and repeated rows count
+    once. If a class has no document, all texts get the same score.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     with Workspace(docs.sparkSession) as work:
         known = work.store(known)
         labelled = dict(known.groupBy("label").count().collect())
-        in_order = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1)]
-        chosen = stack(members.limit(sample_per_class) for members in in_order)
-        sample = work.store(id_and_text(docs).join(F.broadcast(chosen), "doc_id").distinct())
-        pairs = work.store(_pair_counts(sample))
+        texts = work.store(id_and_text(docs).join(beside_texts(known), "doc_id"))
+        pairs = _pair_counts(texts, work)
         words = work.store(_word_counts(pairs))
         ratio = _estimate(pairs, words, pruning, discount)
-        shared = docs.sparkSession.sparkContext.broadcast(ratio)
-
-        def rate(batch: pa.RecordBatch) -> dict:
-            return {"ratio": shared.value.per_word(batch["text"]), "label": batch["label"]}
-
-        rated = map_texts(sample, rate, "ratio double, label int").toArrow()
+        rated = _rate_sample(texts, known, ratio, calibration_per_class)
     return ToxicityModel(ratio, *_calibrate(rated["ratio"].to_numpy(), rated["label"].to_numpy(), labelled))
 
 
@@ -148,16 +144,31 @@ def _word_triples(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return words, np.roll(words, 1) * (place > 0), np.roll(words, 2) * (place > 1), found.counts
 
 
-def _pair_counts(sample: DataFrame) -> DataFrame:
-    """Each `pair` of words, with the number of different words seen in front of it in each class."""
+def _pair_counts(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Each `pair` of words, with the number of different words seen in front of it in each class.
 
-    def triples(batch: pa.RecordBatch) -> dict:
+    One shuffle serves both to drop repeats and to count. A very frequent pair is dealt over several tasks
+    by the word in front, and only such pairs have partial counts to add up afterwards.
+    """
+
+    def distinct_triples(batch: pa.RecordBatch) -> dict:
         words, before, in_front, counts = _word_triples(batch["text"])
-        return {"pair": before << _WORD_BITS | words, "context": in_front << 1 | np.repeat(batch["label"], counts)}
+        pair, context = before << _WORD_BITS | words, in_front << 1 | np.repeat(batch["label"], counts)
+        order = np.lexsort((context, pair))
+        firsts = order[run_starts(pair[order]) | run_starts(context[order])]
+        return {"pair": pair[firsts], "context": context[firsts]}
+
+    triples = map_texts(texts, distinct_triples, "pair long, context long")
+    slices = slices_per_key(triples, "pair")
+    dealt = deal_to_slices(triples, "pair", "context", slices)
+    counts = [F.count_if(F.col("context") % 2 == label).alias(name) for label, name in enumerate(_CLASSES)]
 
-    distinct = map_texts(sample, triples, "pair long, context long").distinct()
-    counts = (F.count_if(F.col("context") % 2 == label).alias(name) for label, name in enumerate(_CLASSES))
-    return distinct.groupBy("pair").agg(*counts)
+    def counted(share: DataFrame) -> DataFrame:
+        distinct = share.repartition(shuffle_partitions(texts.sparkSession), "pair", "_slice").distinct()
+        return work.store(distinct.groupBy("pair", "_slice").agg(*counts).drop("_slice"))
+
+    parts = stack(counted(dealt.where(F.col("pair") % _PASSES == turn)) for turn in range(_PASSES))
+    return parts.where(slices == 1).union(parts.where(slices > 1).groupBy("pair").sum(*_CLASSES))
 
 
 def _word_counts(pairs: DataFrame) -> DataFrame:
@@ -224,6 +235,19 @@ def _log_ratio(probabilities: np.ndarray) -> np.ndarray:
     return np.log(probabilities[1] / probabilities[0])
 
 
+def _rate_sample(docs: DataFrame, known: DataFrame, ratio: LikelihoodRatio, per_class: int) -> pa.Table:
+    """The `label` and `ratio` of at most `per_class` documents of each class."""
+    in_order = (known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
+    sample = id_and_text(docs).join(F.broadcast(stack(members.limit(per_class) for members in in_order)), "doc_id")
+    shared = docs.sparkSession.sparkContext.broadcast(ratio)
+
+    def rate(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch["doc_id"], "label": batch["label"], "ratio": shared.value.per_word(batch["text"])}
+
+    rated = map_texts(sample, rate, "doc_id long, label int, ratio double")
+    return rated.groupBy("doc_id", "label").agg(F.max("ratio").alias("ratio")).toArrow()
+
+
 def _calibrate(ratios: np.ndarray, labels: np.ndarray, labelled: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Isotonic regression of the labels on the ratios, with each class weighted back to its true share."""
     if not len(labels):

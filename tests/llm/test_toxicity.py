@@ -19,8 +19,17 @@ def fit(spark, texts, labels, **options):
     return fit_toxicity_model(documents(spark, enumerate(texts)), labelled, **options)
 
 
-def test_unpruned_ratio_equals_plain_interpolated_kneser_ney(spark):
-    texts, labels = [prose(n, 40, vocabulary=6 + n % 2) for n in range(30)], [n % 2 for n in range(30)]
+def even_text(seed):
+    return prose(seed, 40, vocabulary=6 + seed % 2)
+
+
+def text_with_a_hot_pair(seed):
+    return " of the ".join(prose(seed, 14, vocabulary=500).split())
+
+
+@pytest.mark.parametrize("text", [even_text, text_with_a_hot_pair])
+def test_unpruned_ratio_equals_plain_interpolated_kneser_ney(spark, without_broadcast, text):
+    texts, labels = [text(n) for n in range(30)], [n % 2 for n in range(30)]
     padded = [["", "", *text.split()] for text in texts]
     triples = {(y, *words[at : at + 3]) for words, y in zip(padded, labels, strict=True) for at in range(40)}
     pairs = Counter((y, v, w) for y, _, v, w in triples)
@@ -37,7 +46,7 @@ def test_unpruned_ratio_equals_plain_interpolated_kneser_ney(spark):
         sum(math.log(probability(1, *words[at : at + 2]) / probability(0, *words[at : at + 2])) for at in range(1, 41))
         for words in padded
     ]
-    model = fit(spark, texts, labels, pruning=Pruning(min_ratio=1, min_evidence=-1))
+    model = fit(spark, texts, labels, pruning=Pruning(min_ratio=1, min_evidence=-1), calibration_per_class=2)
     assert model.ratio.per_word(pa.array(texts)) * 50 == pytest.approx(expected)
 
 
@@ -60,9 +69,10 @@ def test_a_phrase_of_ordinary_words_is_learnt_and_odd_rows_are_scored(spark):
 
 def test_held_out_documents_are_classified_well(spark, medium):
     scored = queries.document_toxicity(spark, medium).join(queries.read_table(spark, medium, "labels"), "doc_id")
+    rates = dict(tuples(scored.where("held_out").groupBy("toxic").avg("predicted")))
+    assert rates[1] > 0.9 and rates[0] < 0.02
     # Garbling has removed every offensive word from some low-quality texts that are still labelled toxic.
-    rates = dict(tuples(scored.where("held_out AND (quality = 1 OR toxic = 0)").groupBy("toxic").avg("predicted")))
-    assert rates[1] > 0.95 and rates[0] < 0.02
+    assert scored.where("held_out AND toxic = 1 AND quality = 1").groupBy().avg("predicted").first()[0] > 0.95
 
 
 def test_one_class_or_none(spark):
