@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
