@@ -6,7 +6,8 @@ words seen in front of an expression, so a passage that was copied a thousand ti
 
 The models are pruned to the expressions whose counts tell the classes apart. Every other expression,
 and so every rare one, gets its probability from the shared counts, scaled so that each model still sums
-to 1. The shared probability cancels in the ratio, so only the kept expressions are sent to the tasks.
+to 1. The shared probability cancels in the ratio, so only the kept expressions are stored. They are
+tables of any size, which are sent to the tasks if they are small and else joined to the texts' word pairs.
 """
 
 from typing import NamedTuple
@@ -14,15 +15,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift.llm.arrays import find, ranges, row_of, run_starts
-from ledgersift.llm.tasks import beside_texts, id_and_text, map_texts
+from ledgersift.llm.tasks import Batches, beside_texts, id_and_text, map_partitions, map_texts
 from ledgersift.llm.words import is_alphanumeric, split_words
-from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import deal_to_slices, shuffle_partitions, slices_per_key
-from ledgersift.sources.scratch import Workspace
+from ledgersift.operators.frames import literal_frame, stack
+from ledgersift.operators.joins import (
+    Census,
+    deal_to_slices,
+    has_few_rows,
+    having_key,
+    lookup,
+    shuffle_partitions,
+    slices_per_key,
+)
+from ledgersift.sources.scratch import Workspace, materialize_counted
 
 _CLASSES = ("ordinary", "toxic")
 # A word is known by 31 bits of its hash, and a pair by both numbers side by side. 0 is the start of a text.
@@ -32,6 +41,8 @@ _WORD_MASK = (1 << _WORD_BITS) - 1
 _PRIOR_WORDS = 10
 # Word triples outweigh their texts, so the pairs are counted in passes that each shuffle a share of them.
 _PASSES = 2
+# Terms are multiples of this, so that they add up without rounding, to the same sum in any order.
+_GRAIN = 2.0**-32
 
 
 class Pruning(NamedTuple):
@@ -39,21 +50,19 @@ class Pruning(NamedTuple):
 
     An expression must be `min_ratio` times as frequent in one class as in the other, which function words
     and the classes' mix of languages are not. Dunning's log-likelihood statistic for that must reach
-    `min_evidence`, by default the 0.1 percent level, and be among the `max_expressions` highest.
+    `min_evidence`, by default the 0.1 percent level. Every expression that passes both tests is kept.
     """
 
     min_ratio: float = 5.0
     min_evidence: float = 10.83
-    max_expressions: int = 200_000
 
-    def apply(self, counts: DataFrame, key: str, totals: np.ndarray) -> DataFrame:
-        """The telling rows of `counts`, given each class's total."""
+    def keeps(self, totals: np.ndarray) -> Column:
+        """Whether a row of counts is telling, given each class's total."""
         shares, both = (totals / totals.sum()).ravel().tolist(), F.col("ordinary") + F.col("toxic")
         lifts = {name: F.try_divide(name, both * share) for name, share in zip(_CLASSES, shares, strict=True)}
         evidence = 2 * sum(F.coalesce(F.col(name) * F.log(lift), F.lit(0.0)) for name, lift in lifts.items())
         uneven = F.greatest(*lifts.values()) >= self.min_ratio * F.least(*lifts.values())
-        telling = counts.where(uneven & (evidence >= self.min_evidence))
-        return telling.orderBy(evidence.desc(), key).limit(self.max_expressions)
+        return uneven & (evidence >= self.min_evidence)
 
 
 class Terms(NamedTuple):
@@ -68,8 +77,8 @@ class Terms(NamedTuple):
         return np.where(positions >= 0, np.append(self.values, 0.0)[positions], otherwise)
 
 
-class LikelihoodRatio(NamedTuple):
-    """Log P(word | word before) under the toxic model less that under the ordinary one, in back-off form."""
+class _FetchedRatio(NamedTuple):
+    """A `LikelihoodRatio` that is small enough for every task to hold."""
 
     pairs: Terms
     backoffs: Terms
@@ -84,6 +93,52 @@ class LikelihoodRatio(NamedTuple):
         return np.bincount(row_of(counts), ratios, len(counts)) / (counts + _PRIOR_WORDS)
 
 
+class LikelihoodRatio(NamedTuple):
+    """Log P(word | word before) under the toxic model less that under the ordinary one, in back-off form.
+
+    Each table has a `key` and its `value`, and `rows` is the number of rows in all three.
+    """
+
+    pairs: DataFrame
+    backoffs: DataFrame
+    words: DataFrame
+    shared_backoff: float
+    rows: int
+
+    def rate(self, texts: DataFrame) -> DataFrame:
+        """For each row of `doc_id` and `text`, the id and the `log_ratio`, divided by the text's length."""
+        return self._rate_in_tasks(texts) if has_few_rows(self.pairs, self.rows) else self._rate_by_join(texts)
+
+    def per_word(self, texts: pa.Array) -> np.ndarray:
+        """Like `rate`, for texts that are held in memory."""
+        numbered = self.pairs.sparkSession.createDataFrame(pa.table({"doc_id": np.arange(len(texts)), "text": texts}))
+        return self.rate(id_and_text(numbered)).toArrow().sort_by("doc_id")["log_ratio"].to_numpy()
+
+    def _rate_in_tasks(self, texts: DataFrame) -> DataFrame:
+        tables = (table.toArrow().sort_by("key") for table in (self.pairs, self.backoffs, self.words))
+        terms = (Terms(table["key"].to_numpy(), table["value"].to_numpy()) for table in tables)
+        shared = texts.sparkSession.sparkContext.broadcast(_FetchedRatio(*terms, self.shared_backoff))
+
+        def rate(batch: pa.RecordBatch) -> dict:
+            return {"doc_id": batch["doc_id"], "log_ratio": shared.value.per_word(batch["text"])}
+
+        return map_texts(texts, rate, "doc_id long, log_ratio double")
+
+    def _rate_by_join(self, texts: DataFrame) -> DataFrame:
+        rows = _with_words(_pairs_per_text(texts))
+        census = Census(rows, "before", "word", "pair")
+        for key, table in (("before", self.backoffs), ("word", self.words), ("pair", self.pairs)):
+            rows = lookup(rows, table.toDF(key, f"of_{key}"), key, "left", spread_by="digest", profile=census)
+        backed_off = F.zeroifnull("of_before") + F.coalesce("of_word", F.lit(self.shared_backoff))
+        sums = rows.groupBy("doc_id", "digest").agg(
+            F.sum(F.col("times") * F.coalesce("of_pair", backed_off)).alias("total"),
+            F.sum("times").alias("length"),
+            F.count_if(F.col("times") == 0).cast("int").alias("copies"),
+        )
+        ratio = F.col("total") / F.col("copies") / (F.col("length") / F.col("copies") + _PRIOR_WORDS)
+        return sums.select("doc_id", F.explode(F.array_repeat(ratio, "copies")).alias("log_ratio"))
+
+
 class ToxicityModel(NamedTuple):
     """The two language models, and a rising curve from their ratio to the probability of being toxic."""
 
@@ -115,7 +170,7 @@ def fit_toxicity_model(
         texts = work.store(id_and_text(docs).join(beside_texts(known), "doc_id"))
         pairs = _pair_counts(texts, work)
         words = work.store(_word_counts(pairs))
-        ratio = _estimate(pairs, words, pruning, discount)
+        ratio = _estimate(pairs, words, pruning, discount, work)
         rated = _rate_sample(texts, known, ratio, calibration_per_class)
     return ToxicityModel(ratio, *_calibrate(rated["ratio"].to_numpy(), rated["label"].to_numpy(), labelled))
 
@@ -123,18 +178,18 @@ def fit_toxicity_model(
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `score` from 0 to 1, and `log_ratio`, the evidence per word.
 
-    It takes one pass and no shuffle. A null, empty or wordless text has the ratio 0, and long texts are
-    scored whole. Repeated rows each get the same score, rows without an id are left out, other columns
-    are ignored, and an empty table gives no rows.
+    A model that fits the session's broadcast limit takes one pass and no shuffle. A larger one is joined to
+    each text's word pairs, with the same result. A null, empty or wordless text has the ratio 0, and long
+    texts are scored whole. Repeated rows each get the same score, rows without an id are left out, other
+    columns are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ratio, knots, probabilities = model
 
-    def score(batch: pa.RecordBatch) -> dict:
-        ratio, knots, probabilities = shared.value
-        ratios = ratio.per_word(batch["text"])
-        return {"doc_id": batch["doc_id"], "score": np.interp(ratios, knots, probabilities), "log_ratio": ratios}
+    def score(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.add_column(1, "score", pa.array(np.interp(batch["log_ratio"].to_numpy(), knots, probabilities)))
 
-    return map_texts(id_and_text(docs), score, "doc_id long, score double, log_ratio double")
+    return map_partitions(ratio.rate(id_and_text(docs)), score, "doc_id long, score double, log_ratio double")
 
 
 def _word_triples(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -144,6 +199,26 @@ def _word_triples(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return words, np.roll(words, 1) * (place > 0), np.roll(words, 2) * (place > 1), found.counts
 
 
+def _pairs_per_text(texts: DataFrame) -> DataFrame:
+    """How many `times` each `pair` is in each row, which is known by its `doc_id` and `digest`.
+
+    Every row also has the null pair 0 times, so that wordless rows stay and repeated rows can be counted.
+    """
+
+    def count(batch: pa.RecordBatch) -> dict:
+        words, before, _, counts = _word_triples(batch["text"])
+        pair, row = before << _WORD_BITS | words, row_of(counts)
+        pair = pair[np.lexsort((pair, row))]
+        firsts = np.flatnonzero(run_starts(row) | run_starts(pair))
+        times = np.pad(np.diff(firsts, append=len(pair)), (0, len(counts)))
+        pairs = pa.array(np.pad(pair[firsts], (0, len(counts))), mask=times == 0)
+        owners = batch.select(["doc_id", "digest"]).take(np.append(row[firsts], np.arange(len(counts))))
+        return {"doc_id": owners["doc_id"], "digest": owners["digest"], "pair": pairs, "times": times}
+
+    known = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
+    return map_texts(known, count, "doc_id long, digest long, pair long, times long")
+
+
 def _pair_counts(texts: DataFrame, work: Workspace) -> DataFrame:
     """Each `pair` of words, with the number of different words seen in front of it in each class.
 
@@ -188,64 +263,83 @@ def _both_words() -> Column:
     return F.array(F.shiftright("pair", _WORD_BITS), F.col("pair").bitwiseAND(_WORD_MASK))
 
 
-def _estimate(pairs: DataFrame, words: DataFrame, pruning: Pruning, discount: float) -> LikelihoodRatio:
-    """Fetch the telling expressions and turn their counts into probabilities. Arrays have one row per class."""
+def _with_words(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"before": _both_words()[0], "word": _both_words()[1]})
+
+
+def _estimate(
+    pairs: DataFrame, words: DataFrame, pruning: Pruning, discount: float, work: Workspace
+) -> LikelihoodRatio:
+    """Turn the counts of the telling expressions into probabilities, and store their ratios."""
     totals = words.agg(
-        F.count_if(F.col("ordinary") + F.col("toxic") > 0).alias("vocabulary"),
         *(F.sum(name + suffix).alias(name + suffix) for name in _CLASSES for suffix in ("", "_followed")),
         *(F.count_if(F.col(name) > 0).alias(f"{name}_types") for name in _CLASSES),
-    ).toArrow()
-    types = _by_class(totals, "_types")
-    if not types.all():
-        return LikelihoodRatio(*[Terms(np.empty(0, np.int64), np.empty(0))] * 3, 0.0)
-    size = _by_class(totals)
-    kept_words = pruning.apply(words, "word", size).select("word")
-    kept_pairs = pruning.apply(pairs, "pair", _by_class(totals, "_followed")).toArrow().sort_by("pair")
-    keys, telling = kept_pairs["pair"].to_numpy(), np.sort(kept_words.toArrow()["word"].to_numpy())
-    needed = np.unique(np.concatenate([telling, keys >> _WORD_BITS, keys & _WORD_MASK]))
-    wanted = words.sparkSession.createDataFrame(pa.table({"word": needed}))
-    table = words.join(F.broadcast(wanted), "word").toArrow().sort_by("word")
-
-    counts, own = _by_class(table), np.isin(needed, telling)
+    ).first()
+    if not _by_class(totals, "_types").all():
+        return LikelihoodRatio(*[literal_frame(words.sparkSession, [], "key long, value double")] * 3, 0.0, 0)
+    words, shared_backoff = _with_unigrams(words.withColumn("own", pruning.keeps(_by_class(totals))), totals, discount)
+    kept = _with_words(work.store(pairs.where(pruning.keeps(_by_class(totals, "_followed")))))
+    needed = work.store(having_key(words, "word", kept.select(F.explode(_both_words())).distinct()))
+    kept = work.store(_with_bigrams(kept, needed, discount))
+    left = [(1 - F.sum(f"{name}_bigram")) / (1 - F.sum(f"{name}_unigram")) for name in _CLASSES]
+    terms = [
+        kept.select("pair", _log_ratio(F.col("ordinary_bigram"), F.col("toxic_bigram"))),
+        kept.groupBy("before").agg(_log_ratio(*left)),
+        words.where("own").select("word", _log_ratio(F.col("ordinary_unigram"), F.col("toxic_unigram"))),
+    ]
+    tables, rows = zip(*(materialize_counted(table.toDF("key", "value")) for table in terms), strict=True)
+    return LikelihoodRatio(*tables, shared_backoff, sum(rows))
+
+
+def _with_unigrams(words: DataFrame, totals: Row, discount: float) -> tuple[DataFrame, float]:
+    """Add each word's probability in each class. Also gives the log ratio of words without counts of their `own`."""
     # What the discount takes from the shared counts is the probability of all words never seen.
-    shared = (counts.sum(axis=0) - discount).clip(min=0) / size.sum()
-    interpolated = ((counts - discount).clip(min=0) + discount * types * shared) / size
-    rest = (1 - interpolated[:, own].sum(axis=1, keepdims=True)) / (1 - shared[own].sum())
-    unigrams = np.where(own, interpolated, rest * shared)
+    shared = _discounted(F.col("ordinary") + F.col("toxic"), discount) / (totals["ordinary"] + totals["toxic"])
+    interpolated = [
+        (_discounted(F.col(name), discount) + discount * totals[f"{name}_types"] * shared) / totals[name]
+        for name in _CLASSES
+    ]
+    left = [(1 - F.zeroifnull(F.sum(own))) / (1 - F.zeroifnull(F.sum(shared))) for own in interpolated]
+    *rests, shared_backoff = words.where("own").agg(*left, _log_ratio(*left)).first()
+    unigrams = {
+        f"{name}_unigram": F.when(F.col("own"), own).otherwise(rest * shared)
+        for name, own, rest in zip(_CLASSES, interpolated, rests, strict=True)
+    }
+    return words.withColumns(unigrams), shared_backoff
+
+
+def _with_bigrams(pairs: DataFrame, words: DataFrame, discount: float) -> DataFrame:
+    """Add the probability in each class of each pair's last `word`, both alone and after the one `before`."""
+    contexts = words.selectExpr("word AS before", *(f"{x}_{y}" for x in _CLASSES for y in ("followed", "followers")))
+    unigrams = words.select("word", *(f"{name}_unigram" for name in _CLASSES))
+    census = Census(pairs, "before", "word")
+    pairs = lookup(pairs, contexts, "before", spread_by="word", profile=census)
+    pairs = lookup(pairs, unigrams, "word", spread_by="before", profile=census)
+    for name in _CLASSES:
+        unigram, reserve = F.col(f"{name}_unigram"), discount * F.col(f"{name}_followers")
+        bigram = F.try_divide(_discounted(F.col(name), discount) + reserve * unigram, f"{name}_followed")
+        pairs = pairs.withColumn(f"{name}_bigram", F.coalesce(bigram, unigram))
+    return pairs
+
 
-    first, second = find(needed, keys >> _WORD_BITS), find(needed, keys & _WORD_MASK)
-    followed, followers = (_by_class(table, suffix)[:, first] for suffix in ("_followed", "_followers"))
-    reserve = np.where(followed > 0, discount * followers / followed.clip(min=1), 1.0)
-    bigrams = (_by_class(kept_pairs) - discount).clip(min=0) / followed.clip(min=1) + reserve * unigrams[:, second]
-    contexts, context = np.unique(first, return_inverse=True)
-    left = [[1 - np.bincount(context, row) for row in order] for order in (bigrams, unigrams[:, second])]
-    return LikelihoodRatio(
-        Terms(keys, _log_ratio(bigrams)),
-        Terms(needed[contexts], _log_ratio(np.divide(*left))),
-        Terms(needed[own], _log_ratio(unigrams[:, own])),
-        _log_ratio(rest).item(),
-    )
+def _discounted(count: Column, discount: float) -> Column:
+    return F.greatest(count - discount, F.lit(0.0))
 
 
-def _by_class(table: pa.Table, suffix: str = "") -> np.ndarray:
-    return np.array([table[name + suffix].to_numpy() for name in _CLASSES], float)
+def _by_class(totals: Row, suffix: str = "") -> np.ndarray:
+    return np.array([totals[name + suffix] for name in _CLASSES], float)
 
 
-def _log_ratio(probabilities: np.ndarray) -> np.ndarray:
-    return np.log(probabilities[1] / probabilities[0])
+def _log_ratio(ordinary: Column, toxic: Column) -> Column:
+    return F.rint(F.log(toxic / ordinary) / _GRAIN) * _GRAIN
 
 
 def _rate_sample(docs: DataFrame, known: DataFrame, ratio: LikelihoodRatio, per_class: int) -> pa.Table:
     """The `label` and `ratio` of at most `per_class` documents of each class."""
     in_order = (known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
-    sample = id_and_text(docs).join(F.broadcast(stack(members.limit(per_class) for members in in_order)), "doc_id")
-    shared = docs.sparkSession.sparkContext.broadcast(ratio)
-
-    def rate(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "label": batch["label"], "ratio": shared.value.per_word(batch["text"])}
-
-    rated = map_texts(sample, rate, "doc_id long, label int, ratio double")
-    return rated.groupBy("doc_id", "label").agg(F.max("ratio").alias("ratio")).toArrow()
+    sample = F.broadcast(stack(members.limit(per_class) for members in in_order))
+    rated = ratio.rate(id_and_text(docs).join(sample, "doc_id", "left_semi"))
+    return rated.groupBy("doc_id").agg(F.max("log_ratio").alias("ratio")).join(sample, "doc_id").toArrow()
 
 
 def _calibrate(ratios: np.ndarray, labels: np.ndarray, labelled: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:

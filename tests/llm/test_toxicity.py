@@ -8,6 +8,7 @@ import pytest
 from ledgersift.llm import queries
 from ledgersift.llm.toxicity import Pruning, fit_toxicity_model, toxicity_scores
 from ledgersift.operators.frames import literal_frame
+from ledgersift.session import settings
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import tuples, values
 
@@ -67,6 +68,27 @@ def test_a_phrase_of_ordinary_words_is_learnt_and_odd_rows_are_scored(spark):
     assert ratios[9001] == ratios[9002] == ratios[9003] == 0
 
 
+def test_the_weakest_phrase_still_counts_among_very_many_stronger_ones(spark):
+    # Made-up words: 211,600 toxic pairs follow four different words each, and the phrase "you there" only three.
+    strong = [" ".join(f"c{n} a{a} b{b}" for b in range(460) for n in range(4)) for a in range(460)]
+    toxic = [*strong, "c0 you there c1 you there c2 you there"]
+    ordinary = [prose(n, 20_000, 400) for n in range(300)] + [f"w{n} you w{n} there w{n}" for n in range(400)]
+    model = fit(spark, toxic + ordinary, [1] * len(toxic) + [0] * len(ordinary), pruning=Pruning(min_evidence=6))
+    ratios = model.ratio.per_word(pa.array(["w1 you there", "w1 there you"]))
+    assert (ratios[0] - ratios[1]) * 13 > 3
+
+
+def test_a_joined_model_gives_the_same_scores_as_a_broadcast_one(spark):
+    texts = [prose(n, 60, 40) + f" bad{n % 3} word" * (n % 2) for n in range(200)]
+    model = fit(spark, texts, [n % 2 for n in range(200)])
+    docs = documents(spark, [*odd_rows(), *enumerate(texts), (1, texts[1]), (1, texts[1]), (1, texts[2])])
+    expected = tuples(toxicity_scores(docs, model))
+    assert all(table.count() for table in model.ratio[:3])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert tuples(toxicity_scores(docs, model)) == expected
+        assert toxicity_scores(documents(spark, []), model).count() == 0
+
+
 def test_held_out_documents_are_classified_well(spark, medium):
     scored = queries.document_toxicity(spark, medium).join(queries.read_table(spark, medium, "labels"), "doc_id")
     rates = dict(tuples(scored.where("held_out").groupBy("toxic").avg("predicted")))
