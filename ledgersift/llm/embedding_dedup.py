@@ -1,5 +1,6 @@
 """Near-duplicate embeddings, by range search in robust-pruned graphs built on overlapping clusters."""
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -30,6 +31,9 @@ _BLOCK_ROWS = 512
 _SLACK = 0.03
 # Codebook sizes are rounded up to a power of this, so that a few codebooks serve any number of labels.
 _CODEBOOK_STEP = 1.25
+# The audit probes at least this share of the vectors, and goes on until this many probes have a true link.
+_AUDIT_SHARE = 0.01
+_AUDIT_LINKED = 200
 
 
 class Effort(NamedTuple):
@@ -62,8 +66,10 @@ def embedding_duplicates(
        all its shards are united.
     3. Every vector searches the united graph within each of its clusters, from the shard's medoids.
        Matches are verified in double precision, and counted in the task instead of being listed.
-    4. At most `audit_rows` vectors are compared with all rows. If under `min_recall` of their links were
-       found, the effort is doubled. After `attempts` tries, an error is raised.
+    4. Vectors are compared with all rows, about `audit_rows` at a time, until a hundredth of them were and
+       200 of those have a true link, or none is left. If under `min_recall` of their links were found, the
+       effort is doubled. After `attempts` tries, an error is raised. The recall is null if no two distinct
+       vectors of the whole table link, since there is then nothing to find.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows count as one vector, rows
@@ -79,7 +85,8 @@ def embedding_duplicates(
             shards = _shards(routed.drop("coarse").join(graph.hint("shuffle_hash"), "vec_id"), pieces)
             found = work.store(_search(shards, threshold, effort.beam))
             links = work.store(found.groupBy("vec_id").agg(F.sum("links").alias("links")))
-            if (recall := _audit(vectors, links, threshold, audit_rows)) >= min_recall:
+            recall = _audit(vectors, links, threshold, audit_rows)
+            if recall is None or recall >= min_recall:
                 break
             effort = Effort(*(2 * value for value in effort))
         else:
@@ -94,7 +101,7 @@ def embedding_duplicates(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             component_id.alias("component_id"),
             (F.col("vec_id") == component_id).alias("kept"),
-            F.lit(recall).alias("recall"),
+            F.lit(recall).cast("double").alias("recall"),
         )
         return work.keep(result)
 
@@ -235,11 +242,25 @@ def _unite(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return leader
 
 
-def _audit(vectors: DataFrame, links: DataFrame, threshold: float, audit_rows: int) -> float:
-    """The share of a sample's true links that were found, by link or by vector, whichever is lower."""
-    sample = _sample(vectors.join(links, "vec_id", "left").fillna({"links": 0}), audit_rows).toArrow()
+def _audit(vectors: DataFrame, links: DataFrame, threshold: float, audit_rows: int) -> float | None:
+    """The share of a growing sample's true links that were found, by link or by vector, whichever is lower."""
+    draws = math.ceil(vectors.count() / audit_rows)
+    linked = all_found = all_true = shares = 0
+    for draw in range(draws):
+        drawn = F.pmod(F.xxhash64("vec_id"), F.lit(draws)) == draw
+        sample = vectors.where(drawn).join(links.where(drawn), "vec_id", "left").fillna({"links": 0})
+        found, true = _probe(vectors, sample.toArrow(), threshold)
+        linked, shares = linked + len(true), shares + (found / true).sum()
+        all_found, all_true = all_found + found.sum(), all_true + true.sum()
+        if linked >= _AUDIT_LINKED and draw + 1 >= _AUDIT_SHARE * draws:
+            break
+    return float(min(all_found / all_true, shares / linked)) if linked else None
+
+
+def _probe(vectors: DataFrame, sample: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of found and of true links, for each vector of `sample` that has a true link."""
     if not sample.num_rows:
-        return 1.0
+        return np.empty(0), np.empty(0)
     probes = sample["vec_id"].to_numpy(), sample["group"].to_numpy(), _unit_vectors(sample["embedding"])
     shared = vectors.sparkSession.sparkContext.broadcast(probes)
 
@@ -253,10 +274,7 @@ def _audit(vectors: DataFrame, links: DataFrame, threshold: float, audit_rows: i
         yield pa.record_batch({"probe": np.flatnonzero(true), "links": true[true > 0]})
 
     truth = map_partitions(vectors, compare, "probe long, links long").groupBy("probe").sum("links").toArrow()
-    if not truth.num_rows:
-        return 1.0
-    found, true = sample["links"].to_numpy()[truth["probe"].to_numpy()], truth["sum(links)"].to_numpy()
-    return float(min(found.sum() / true.sum(), (found / true).mean()))
+    return sample["links"].to_numpy()[truth["probe"].to_numpy()], truth["sum(links)"].to_numpy()
 
 
 def _sample(vectors: DataFrame, rows: int) -> DataFrame:

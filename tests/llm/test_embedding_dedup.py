@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgersift.llm import vamana
+from ledgersift.llm import embedding_dedup, vamana
 from ledgersift.llm.embedding_dedup import Effort, embedding_duplicates
+from ledgersift.operators.frames import literal_frame
 from tests.llm.corpus import smallest_reachable, table
 from tests.support import tuples
 
@@ -55,6 +57,21 @@ def test_audit_measures_recall_and_raises_the_effort(spark):
     assert 0.95 <= recall[0] == pytest.approx(links.sum() / brute_force(vectors, labels)[0].sum())
 
 
+def test_audit_draws_probes_until_it_meets_a_rare_link_that_was_missed(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(300, 32)).astype(np.float32)
+    one, other = (row.id for row in spark.range(300).orderBy(F.xxhash64("id").desc()).take(2))
+    vectors[one] = vectors[other] + 0.01
+    nothing = literal_frame(spark, [], "vec_id long, links long, leader long")
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *_: nothing)
+    with pytest.raises(RuntimeError, match="recall is only 0.000"):
+        search(spark, vectors, np.zeros(300, int), audit_rows=100, attempts=1)
+
+
+def test_recall_is_null_if_there_is_no_link_to_find(spark):
+    found = embedding_duplicates(table(spark, [(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1)], VECTORS), threshold=0.93)
+    assert tuples(found, "n_links", "recall") == [(0, None)] * 2
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
