@@ -188,6 +188,15 @@ def test_full_betweenness_grows_its_sample_until_it_is_within_the_tolerance(spar
     assert all(scores[name] >= short[name] - 1e-9 for name in names)
 
 
+def test_a_dominant_hub_does_not_end_the_sampling_for_the_bridges(spark):
+    edges = [(f"in{n}", "hub") for n in range(100)] + [("hub", f"out{n}") for n in range(100)]
+    edges += [(f"chain{n}-{step}", f"chain{n}-{step + 1}") for n in range(30) for step in range(4)]
+    names = sorted(set(itertools.chain(*edges)))
+    scores = dict(tuples(betweenness.approx_full_betweenness(network(spark, names, edges), pivots=32)))
+    exact, others = brute_betweenness(names, edges, max_edges=4), [name for name in names if name != "hub"]
+    assert math.dist(map(scores.get, others), map(exact.get, others)) < 0.12 * math.hypot(*map(exact.get, others))
+
+
 def test_flow_rank_equals_brute_force_on_partitioned_edges(spark, without_broadcast):
     names, edges = random_graph(4)
     following, scores = successors(edges), dict.fromkeys(names, 1 / len(names))
