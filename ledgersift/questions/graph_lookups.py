@@ -6,6 +6,7 @@ join. Any other text is reported as unsupported, and is never run.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,15 @@ from pyspark.sql import functions as F
 
 from ledgersift.graph import cycles, patterns
 from ledgersift.operators.frames import stack, top
-from ledgersift.operators.joins import blocked_join, lookup, salted_join
+from ledgersift.operators.joins import blocked_join, lookup, salted_join, shuffle_partitions
 from ledgersift.questions.graph_shapes import Shape
 from ledgersift.sources.scratch import materialize
 
+# `monotonically_increasing_id` keeps the partition above this many bits of row position.
+_ROW_BITS = 33
+# One task may rank or list this many rows of an answer. Longer answers are spread over several.
+_RANKS_PER_TASK = 10_000
+
 
 class GraphTables(NamedTuple):
     """The account nodes, `model.account_owners` and the transfer edges."""
@@ -33,10 +39,14 @@ type Lookup = Callable[[DataFrame, GraphTables, int], DataFrame]
 
 
 class Prepared(NamedTuple):
-    """How to answer a shape. A search of the whole graph is only answered if it has a `LIMIT`."""
+    """How to answer a shape. A search of the whole graph is only answered if it has a `LIMIT`.
+
+    A `numbered` lookup applies each question's limit itself, and its `rank` counts the rows from 1.
+    """
 
     lookup: Lookup
     needs_limit: bool = False
+    numbered: bool = False
 
 
 def repeat_payees(asked: DataFrame, graph: GraphTables, _: int) -> DataFrame:
@@ -121,7 +131,7 @@ PREPARED: dict[Shape, Prepared] = {
     Shape(
         f"MATCH ($a:Account){_PAYS}($b:Account){_PAYS}($c:Account){_PAYS}($a) WHERE $a <> $b AND $b <> $c",
         ("$a.account_id", "$b.account_id", "$c.account_id"),
-    ): Prepared(three_hop_rings, needs_limit=True),
+    ): Prepared(three_hop_rings, needs_limit=True, numbered=True),
     Shape(
         f"MATCH ($a:Account){_PAYS}($b:Account){_PAYS}($c:Account) WHERE $a <> $c"
         " WITH $b, count(DISTINCT $a) AS $ins, count(DISTINCT $c) AS $outs WHERE $ins >= #2 AND $outs >= #2",
@@ -132,12 +142,12 @@ PREPARED: dict[Shape, Prepared] = {
         "MATCH ($a:Account)-[$e:TRANSACTED_WITH]->($b:Account) WHERE $e.txn_count >= #",
         ("$a.account_id", "$b.account_id", "$e.txn_count", "$e.total_amount"),
         "ORDER BY $e.txn_count DESC",
-    ): Prepared(frequent_pairs, needs_limit=True),
+    ): Prepared(frequent_pairs, needs_limit=True, numbered=True),
     Shape(
         f"MATCH ($p:Customer)-[:OWNS]->($a:Account){_PAYS}($b:Account)<-[:OWNS]-($q:Customer)"
         " WHERE $p.country <> $q.country",
         ("$p.name", "$p.country", "$a.account_id", "$b.account_id", "$q.name", "$q.country"),
-    ): Prepared(cross_border_flows, needs_limit=True),
+    ): Prepared(cross_border_flows, needs_limit=True, numbered=True),
 }
 
 
@@ -160,7 +170,8 @@ def run_graph_queries(
     answers = []
     for number, most in (highest or {0: 0}).items():
         asked = parsed.where(F.col("question.shape") == number).select("question").distinct()
-        answers.append(_limited(list(prepared.values())[number].lookup(asked, graph, most), most))
+        how = list(prepared.values())[number]
+        answers.append(_limited(how.lookup(asked, graph, most), most, how.numbered))
     answered = salted_join(parsed, stack(answers), "question", "left", spread_by="request_id")
     has_rows, is_supported = F.col("cells").isNotNull(), F.col("question").isNotNull()
     outcome = F.when(has_rows, "answered").when(is_supported, "no_rows").otherwise("unsupported")
@@ -169,13 +180,14 @@ def run_graph_queries(
     return named.select("request_id", "outcome", "row_key", "column_index", "column_name", "cell_value", "row_number")
 
 
-def _limited(answer: DataFrame, most: int) -> DataFrame:
+def _limited(answer: DataFrame, most: int, numbered: bool) -> DataFrame:
     """Each question's rows up to its limit, with their `cells` as text. Rows without a limit aren't ranked."""
     values = [f"value_{place}" for place in range(len(answer.columns) - 3)]
     rows, limit = answer.toDF("question", "rank", "row_key", *values), F.col("question.limit")
     group = Window.partitionBy("question", F.when(limit.isNull(), F.col("row_key"))).orderBy("rank", "row_key")
+    place = F.col("rank") if numbered else F.row_number().over(group)
     # The constant bound lets Spark drop rows before the shuffle.
-    ranked = rows.withColumn("place", F.row_number().over(group)).where(F.col("place") <= max(most, 1))
+    ranked = rows.withColumn("place", place).where(F.col("place") <= max(most, 1))
     return ranked.where(limit.isNull() | (F.col("place") <= limit)).select(
         "question",
         "row_key",
@@ -186,9 +198,28 @@ def _limited(answer: DataFrame, most: int) -> DataFrame:
 
 def _leading(asked: DataFrame, rows: DataFrame, order: list, most: int) -> DataFrame:
     """Each question with as many of the first `rows` as its limit allows, each with its `rank`."""
-    ranked = materialize(top(rows, order, most).withColumn("rank", F.row_number().over(Window.orderBy(*order))))
-    wanted = F.sequence(F.lit(0), F.least("question.limit", F.lit(ranked.count())))
-    return asked.withColumn("rank", F.explode(wanted)).join(ranked.selectExpr("*", "string(rank) AS row_key"), "rank")
+    ranked, count = _ranked(rows, order, most)
+    last = F.least("question.limit", F.lit(count)).cast("int")
+    stretches = asked.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_TASK))))
+    if count > _RANKS_PER_TASK:
+        stretches = stretches.repartition(shuffle_partitions(asked.sparkSession), "question", "start")
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_TASK - 1, last))
+    wanted = stretches.select("question", F.explode(ranks).alias("rank"))
+    return wanted.join(ranked.selectExpr("*", "string(rank) AS row_key"), "rank")
+
+
+def _ranked(rows: DataFrame, order: list, most: int) -> tuple[DataFrame, int]:
+    """The first `most` rows with their `rank` from 1, and how many they are.
+
+    The rows are stored in sorted ranges, so a rank is a row's place in its range plus the rows of earlier ranges.
+    """
+    in_order = top(rows, order, most) if most <= _RANKS_PER_TASK else materialize(rows).orderBy(*order)
+    stored = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("_id", _ROW_BITS).cast("int")
+    counts = dict(stored.groupBy(partition).count().collect())
+    starts = list(accumulate((counts.get(index, 0) for index in range(max(counts, default=0) + 1)), initial=0))
+    rank = F.get(F.lit(starts), partition) + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    return stored.where(rank <= most).select(*rows.columns, rank.try_cast("int").alias("rank")), min(most, starts[-1])
 
 
 def _edges_at(asked: DataFrame, edges: DataFrame, end: str, other_end: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgersift.operators.frames import literal_frame
 from ledgersift.questions import answers, graph_lookups, queries, replies, routing, translation
 from ledgersift.questions.guarded_sql import ReadOnlyViews
 from ledgersift.questions.standard import NUMBER_SLOT, STANDARD_QUESTIONS
+from ledgersift.session import settings
 from ledgersift.sources.warehouse import LAYERS
 from tests.bank import account, customer, frame, ledger_of, txn
 from tests.support import duck, mapping, tuples, values
@@ -218,6 +219,25 @@ def test_whole_graph_searches_with_other_names_aliases_and_limits(spark):
     assert [cell[1] for cell in cells[-6:]] == ["no_rows"] * 2 + ["unsupported"] * 4
 
 
+def test_a_very_large_limit_is_ranked_without_a_window(spark):
+    columns = "string(id) AS src", "'z' AS dst", "id % 7 AS txn_count", "1D AS total_amount", "0 AS has_flagged_txn"
+    edges = spark.range(25_000).selectExpr(*columns, "1D AS avg_amount")
+    pairs, asked = spelt_out(list(graph_lookups.PREPARED)[5]), [(0, 999_999_999), (0, 10_000), (3, 20_001), (0, 0)]
+    texts = [f"{pairs % least} LIMIT {limit}" for least, limit in asked]
+    requests = literal_frame(spark, enumerate(texts), "request_id long, query string")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cells = graph_lookups.run_graph_queries(requests, graph_lookups.GraphTables(None, None, edges))
+        found = tuples(cells.where("column_index = 0"), "request_id", "row_number", "cell_value")
+    in_order = sorted(range(25_000), key=lambda n: (-(n % 7), str(n)))
+    assert found == [
+        (request, place, str(n))
+        for request, (least, limit) in enumerate(asked)
+        for place, n in enumerate(in_order[:limit], start=1)
+        if n % 7 >= least
+    ]
+    assert "Window" not in cells._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_waiting_graph_requests_are_answered_unless_they_write_or_are_broken(spark, small):
     answered = queries.answer_graph_requests(spark, small).select("request_id", "outcome").distinct()
     waiting = Ledger.open(spark, small).source("graph_requests")
