@@ -276,3 +276,17 @@ def test_shared_values_link_customers_unless_they_are_public(spark):
     people.append(customer("y", email="y@both.example", phone="4412"))
     edges = links.shared_attribute_edges(frame(spark, "dim_customer", people))
     assert Counter(values(edges, "shared_value")) == {"ten.example": 45, "both.example": 1, "4412": 1}
+
+
+def test_accounts_next_to_a_paths_start_do_not_call_for_most_senders(spark, caplog):
+    bridge = [f"bridge{step}" for step in range(5)]
+    ways = [(f"a{n}", f"b{n}", *bridge, f"y{n}", f"z{n}") for n in range(1000)]
+    edges = sorted({edge for way in ways for edge in itertools.pairwise(way)})
+    names = sorted(set(itertools.chain(*ways)) - set(bridge))
+    with caplog.at_level("INFO", betweenness.__name__):
+        estimate = betweenness.approx_full_betweenness(network(spark, names + bridge, edges), pivots=256)
+    followed, total, _ = caplog.records[-1].args
+    assert followed < total / 2
+    on_paths = {"a": 0, "b": 2005, "y": 2005, "z": 0}
+    scores, exact = dict(tuples(estimate)), [on_paths[name[0]] for name in names]
+    assert math.dist(map(scores.get, names), exact) < 0.12 * math.hypot(*exact)
