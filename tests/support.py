@@ -1,8 +1,12 @@
 """Helpers for comparing results."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 
@@ -19,6 +23,18 @@ def spy(monkeypatch, module, name):
     return results
 
 
+def shuffled(df):
+    """Run `df`, and give the `rows` and uncompressed `bytes` of all its shuffles."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w)\w*, rowCount=([\d.E+]+)"
+    stages = re.findall(stage, plan.getvalue())
+    assert stages
+    size = sum(float(number) * 1024 ** "BKMG".index(unit) for number, unit, _ in stages)
+    return SimpleNamespace(rows=sum(float(rows) for *_, rows in stages), bytes=size)
+
+
 @cache
 def duck(folder):
     """A DuckDB connection with the tables of `folder` as views."""

@@ -16,7 +16,7 @@ from ledgersift.questions.standard import NUMBER_SLOT, STANDARD_QUESTIONS
 from ledgersift.session import settings
 from ledgersift.sources.warehouse import LAYERS
 from tests.bank import account, customer, frame, ledger_of, txn
-from tests.support import duck, mapping, tuples, values
+from tests.support import duck, mapping, shuffled, tuples, values
 
 
 def response(content):
@@ -332,3 +332,13 @@ def test_every_logged_request_gets_an_outcome(spark, tiny):
     assert values(queries.translate_questions(spark, tiny), "request_id") == values(log, "request_id")
     answered = set(values(queries.run_generated_graph_queries(spark, tiny), "request_id"))
     assert answered == set(values(log.where("route = 'cypher'"), "request_id"))
+
+
+def test_long_question_is_not_shuffled_once_per_word(spark, views, without_broadcast):
+    # The questions are made up for the test.
+    phrasebook = translation.learn_phrasebook(routed(spark, [call(query="SELECT 9", question="night owls")]), views)
+    asked = ["night owls", "night owls " + " ".join(f"word{n}" for n in range(2000))]
+    questions = literal_frame(spark, enumerate(asked), "request_id long, question string")
+    translated = translation.translate_questions(questions, phrasebook)
+    assert shuffled(translated).bytes < 1e6
+    assert in_order(translated, "query") == ["SELECT 9", None]
