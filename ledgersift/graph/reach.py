@@ -1,14 +1,17 @@
 """How many accounts lie within three transfers of each account, exactly and by sketch."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.graph.model import both_directions, undirected, without_self_loops
 from ledgersift.graph.network import Network, mark_hubs
 from ledgersift.operators.frames import stack
-from ledgersift.operators.joins import Census, blocked_join, is_small, lookup, salted_join, shuffle_partitions
+from ledgersift.operators.joins import Census, blocked_join, lookup, salted_join, shuffle_partitions
 from ledgersift.sources.scratch import materialize
 
+# A task finds the distinct pairs among about this many walks, which it can do in memory.
+_WALKS_PER_TASK = 1_000_000
+
 
 def neighbourhood_stats(network: Network, hub_degree: int = 1000) -> DataFrame:
     """The least, greatest and mean of the `neighbourhood_sizes`, and the number of accounts."""
@@ -34,7 +37,7 @@ def neighbourhood_sizes(network: Network, hub_degree: int = 1000) -> DataFrame:
     # A self-loop or a two-way pair gives the same ordered pair twice.
     pairs = materialize(both_directions(network.edges).groupBy("src", "dst").agg((F.count("*") > 1).alias("returns")))
     links = mark_hubs(without_self_loops(pairs), hubs)
-    listed = _listed_reach(links)
+    listed = _listed_reach(links, has_hubs=hubs is not None)
     returning = pairs.where("returns").select("src", "returns")
     counted = []
     if hubs is not None:
@@ -64,25 +67,54 @@ def approx_neighbourhood_sizes(network: Network, hops: int = 3, precision: int =
     return network.named(sizes).fillna(0)
 
 
-def _listed_reach(marked: DataFrame) -> DataFrame:
+def _listed_reach(marked: DataFrame, has_hubs: bool) -> DataFrame:
     """Each pair of different accounts joined by up to three edges without passing a hub.
 
     `returns` marks neighbours that are also two edges apart, and so lie on a triangle.
+
+    What lies behind a vertex travels as one array, and only becomes pairs in the task that makes them distinct.
+    Accounts that share their busiest neighbour, the `anchor`, reach much the same others. They go to one
+    task, which receives each array once for all of them.
     """
-    links, onward = marked.select("src", "dst"), marked.where(~F.col("src_hub")).selectExpr("src AS dst", "dst AS next")
-    # Standing still is a step too, so that one join keeps the shorter paths.
-    steps = stack([onward, links.selectExpr("dst", "dst AS next").distinct()])
-    stayed = F.col("dst") == F.col("next")
-
-    def stepped(pairs: DataFrame) -> GroupedData:
-        longer = salted_join(pairs, steps, "dst", spread_by="src", profile=links)
-        return longer.where(F.col("src") != F.col("next")).groupBy("src", "next")
-
-    # Even a small graph has many pairs, so it should not be expanded by the single task that reads it.
-    near = stepped(links.repartition(shuffle_partitions(links.sparkSession), "src") if is_small(links) else links)
-    near = near.agg((F.bool_or(stayed) & F.bool_or(~stayed)).alias("returns")).withColumnRenamed("next", "dst")
-    far = stepped(near).agg(F.bool_or(stayed & F.col("returns")).alias("returns"))
-    return far.selectExpr("src", "next AS dst", "returns", "1 AS others")
+    ordinary = marked.where(~F.col("src_hub")).select("src", "dst")
+    lists = materialize(ordinary.groupBy(F.col("src").alias("via")).agg(F.collect_list("dst").alias("second")))
+    # Links run both ways, so a vertex's list also says who needs it.
+    offered = lists.select(F.explode("second").alias("src"), "via", "second")
+    if has_hubs:
+        offered = lookup(offered, lists.selectExpr("via AS src"), "src", "left_semi", spread_by="via", profile=marked)
+    degree = F.size("second")
+    busiest = offered.groupBy("src").agg(
+        F.max_by("via", F.struct(degree, "via")).alias("anchor"), (F.count("*") * F.sum(degree + 1)).alias("walks")
+    )
+    busiest = materialize(busiest)
+    (walks,) = busiest.agg(F.zeroifnull(F.sum("walks"))).first()
+    tasks = max(shuffle_partitions(marked.sparkSession), walks // _WALKS_PER_TASK)
+
+    third = F.array_distinct(F.flatten(F.collect_list("second"))).alias("third")
+    beyond = offered.selectExpr("src AS via", "second").repartition(tasks, "via").groupBy("via").agg(third)
+    behind = lists.join(beyond, "via", "left")
+    rings = F.posexplode(F.array(F.array("via"), "second", "third")).alias("ring", "ends")
+    returns = ((F.min("ring") == 0) & F.bool_or(F.col("ring") == 1)).alias("returns")
+
+    def pairs(reached: DataFrame, *together: str) -> DataFrame:
+        ends = reached.select(*together, "src", rings).withColumn("dst", F.explode("ends")).where("src != dst")
+        return ends.groupBy(*together, "src", "dst").agg(returns).selectExpr("src", "dst", "returns", "1 AS others")
+
+    steps = ordinary.join(busiest, "src", "left").selectExpr("src", "dst AS via", "coalesce(anchor, src) AS anchor")
+    wanted = steps.groupBy("anchor", "via").agg(F.collect_list("src").alias("sources"))
+    if has_hubs:
+        # Nothing is listed behind a hub, so the many steps to one needn't meet in the join.
+        hubs = marked.where("src_hub").selectExpr("src AS via", "true AS is_hub").distinct()
+        wanted = materialize(lookup(wanted, hubs, "via", "left", spread_by="anchor", profile=steps))
+        to_hubs, wanted = wanted.where("is_hub"), wanted.where("is_hub IS NULL")
+    reached = behind.join(wanted.hint("shuffle_hash"), "via")
+    gathered = (stack([reached, to_hubs]) if has_hubs else reached).repartition(tasks, "anchor")
+    listed = pairs(gathered.withColumn("src", F.explode("sources")), "anchor")
+    if not has_hubs:
+        return listed
+    # A hub reaches too many for one task, so its own pairs are shuffled.
+    from_hubs = marked.where("src_hub").selectExpr("src", "dst AS via")
+    return stack([listed, pairs(from_hubs.join(behind.hint("merge"), "via", "left"))])
 
 
 def _hubs_around(links: DataFrame) -> DataFrame:
