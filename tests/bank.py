@@ -1,6 +1,7 @@
 """Builders for small banks. All people, addresses and amounts are made up for the tests."""
 
 import itertools
+import uuid
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -20,6 +21,11 @@ LONG_AGO = datetime(2020, 1, 1, tzinfo=UTC)
 NOON = at("03-10 12:00")
 
 
+def made_up_id(name):
+    """A UUID that follows from `name`."""
+    return str(uuid.uuid5(uuid.NAMESPACE_OID, str(name)))
+
+
 def customer(customer_id, **values):
     usual = {"name": f"Name {customer_id}", "email": f"{customer_id}@{customer_id}.example", "country": "GBR"}
     return {"customer_id": customer_id, **usual, "created_at": LONG_AGO, "updated_at": LONG_AGO, **values}
