@@ -223,7 +223,7 @@ def _ingest_of(warehouse: Warehouse) -> str:
 
 
 def _among(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: having_key(rows, key, batch.select(key))
+    return lambda rows: having_key(sieved(rows, batch.select(key)), key, batch.select(key))
 
 
 def _with_column(rows: DataFrame, version: str) -> DataFrame:

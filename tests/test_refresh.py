@@ -9,12 +9,13 @@ import pytest
 from ledgersift.ledger import DEFAULT_AS_OF, Ledger
 from ledgersift.operators.parallel import side_by_side
 from ledgersift.plans import medallion, refresh
+from ledgersift.session import settings
 from ledgersift.sources.warehouse import LAYERS, Warehouse
 from ledgersift.streaming import ingest
 from ledgersift.streaming.jobs import JOBS
 from ledgersift.streaming.runtime import read_deliveries
 from tests.bank import NOON, account, at, customer, frame, ledger_of, merchant, txn
-from tests.support import tuples, values
+from tests.support import shuffled, tuples, values
 
 CUSTOMERS = {name: customer(name) for name in "abc"}
 DIMENSIONS = {"accounts": [account(name, name) for name in "abcd"], "merchants": [merchant("m")]}
@@ -92,3 +93,17 @@ def test_feed_reaches_gold_and_the_smallest_message_id_wins(spark, warehouse, tm
     assert_holds(warehouse, ["silver", "gold"], TXNS | {"live": winner}, CUSTOMERS, DEFAULT_AS_OF)
     assert values(spark.read.parquet(warehouse.path(ingest.LIVE_BRONZE)), "message_id") == [4, 4, 5, 6, 7, 9]
     assert values(spark.read.parquet(warehouse.path(ingest.LIVE_QUARANTINE)), "message_id") == [7]
+
+
+def test_large_batch_finds_its_stored_versions_without_shuffling_the_others(spark, without_broadcast):
+    stored, batch = (spark.range(*ends).selectExpr("string(id) AS txn_id") for ends in [(20_000,), (19_900, 20_100)])
+    found = refresh._among(batch, "txn_id")(stored)
+    assert shuffled(found).rows < 2000 and found.count() == 100
+
+
+def test_messages_too_many_to_broadcast_reach_gold(spark, warehouse):
+    new = {"ca": txn("c", 5, to="a", shop="m", txn_id="ca"), "ab2": txn("a", 6, to="b", txn_id="ab2")}
+    messages = frame(spark, "fact_transaction", new.values()).selectExpr("*", "1L AS message_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refresh.apply_messages(warehouse, "large", messages)
+    assert_holds(warehouse, ["silver", "gold"], TXNS | new, CUSTOMERS, DEFAULT_AS_OF)
