@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +38,11 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def compact_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that uses Zstandard unless the session names a codec. Snappy leaves random ids at their full size."""
+    return df.write.option("compression", df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,10 +1,12 @@
 """Bronze, silver and gold for transactions that arrive continuously."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgersift.functions.times import utc_date
 from ledgersift.layers import bronze, silver
@@ -19,6 +21,8 @@ LIVE_BRONZE = "live_bronze"
 LIVE_SILVER = "live_silver"
 LIVE_QUARANTINE = "live_quarantine"
 
+_SILVER_COLUMNS = schemas.TRANSACTION | silver.ADDED_FIELDS
+
 
 def stream_bronze_ingest(
     stream: DataFrame, source_table: str, warehouse: Warehouse, every: str | None = None
@@ -38,11 +42,12 @@ def stream_silver_transactions(
     txns: DataFrame, accounts: DataFrame, merchants: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Clean and enrich arriving transactions, and append each to `LIVE_SILVER` once, however late it is."""
+    clean = partial(silver.silver_transaction, accounts=accounts, merchants=merchants)
+    schema = StructType.fromDDL(schemas.ddl(_SILVER_COLUMNS))
 
     def store(batch: DataFrame, _: int) -> None:
-        clean = silver.silver_transaction(batch, accounts, merchants)
-        log = TransactionLog(batch.sparkSession, warehouse.path(LIVE_SILVER), clean.schema, "txn_date")
-        log.append_new(clean, periods_of(batch, utc_date("txn_timestamp")))
+        log = TransactionLog(batch.sparkSession, warehouse.path(LIVE_SILVER), schema, "txn_date")
+        log.append_new(batch, periods_of(batch, utc_date("txn_timestamp")), clean)
 
     return start(txns.writeStream.foreachBatch(store), warehouse, LIVE_SILVER, every)
 
@@ -70,5 +75,5 @@ def stream_feed_to_gold(
 
 def read_live_silver(warehouse: Warehouse) -> DataFrame:
     """What `stream_silver_transactions` has stored so far."""
-    columns = schemas.TRANSACTION | silver.ADDED_FIELDS
-    return warehouse.spark.read.schema(schemas.ddl(columns)).parquet(warehouse.path(LIVE_SILVER)).select(*columns)
+    stored = warehouse.spark.read.schema(schemas.ddl(_SILVER_COLUMNS)).parquet(warehouse.path(LIVE_SILVER))
+    return stored.select(*_SILVER_COLUMNS)

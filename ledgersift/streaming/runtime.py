@@ -1,13 +1,15 @@
 """What the streaming jobs share: their file source, their checkpoints, and a memory of what they have seen."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgersift.operators.frames import literal_frame
-from ledgersift.operators.joins import having_key
+from ledgersift.operators.ids import with_packed_ids
+from ledgersift.operators.joins import having_key, is_small
+from ledgersift.operators.sieves import without_keys
 from ledgersift.sources import files, schemas
 from ledgersift.sources.scratch import Workspace
 from ledgersift.sources.warehouse import Warehouse
@@ -48,20 +50,28 @@ class TransactionLog:
         self._schema = schema
         self._partition = partition
 
-    def append_new(self, txns: DataFrame, partitions: Iterable) -> None:
+    def append_new(
+        self, txns: DataFrame, partitions: Iterable, clean: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Store those of the distinct `txns`, which all lie in the given `partitions`, that aren't stored yet.
 
         Replaying a batch, even one that was cut off while it was being committed, only adds what is missing.
         The stored ids are first narrowed to the batch's, so a batch that fits a broadcast shuffles none of them.
+
+        With `clean`, `txns` are raw rows that are cheap to read again. It makes the new ones distinct and
+        complete, so that the wide rows are neither copied nor shuffled in the search for repeats.
         """
         with Workspace(self._spark, drop_shuffles=False) as work:
-            txns = work.store(txns)
-            known = having_key(self.read(partitions).select("txn_id"), "txn_id", txns.select("txn_id"))
-            self.append(txns.join(known, "txn_id", "left_anti"))
+            txns = txns if clean else work.store(txns)
+            ids = (df.select("txn_id") for df in (self.read(partitions), txns))
+            known = with_packed_ids(lambda stored, arrived: having_key(stored, "txn_id", arrived), *ids)
+            new = txns.join(known, "txn_id", "left_anti") if is_small(txns) else without_keys(txns, work.store(known))
+            self.append(clean(new) if clean else new)
 
     def append(self, txns: DataFrame) -> None:
         """Store rows without looking for repeats, for readers that count distinct ids anyway."""
-        txns.hint("rebalance", self._partition).write.partitionBy(self._partition).parquet(self._path, mode="append")
+        arranged = with_packed_ids(lambda rows: rows.hint("rebalance", self._partition), txns)
+        files.compact_writer(arranged).partitionBy(self._partition).parquet(self._path, mode="append")
 
     def read(self, partitions: Iterable) -> DataFrame:
         """The stored rows with the given partition values."""

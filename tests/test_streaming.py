@@ -14,7 +14,7 @@ from ledgersift.streaming import alerts, ingest
 from ledgersift.streaming.jobs import JOBS
 from ledgersift.streaming.runtime import TransactionLog, read_deliveries
 from tests.bank import NOON, frame, ledger_of, txn
-from tests.support import mapping, tuples, values
+from tests.support import mapping, shuffled, tuples, values
 
 MINUTE = timedelta(minutes=1)
 
@@ -116,3 +116,14 @@ def test_merchant_rates_add_each_transaction_once(spark, tmp_path):
         ("m", 10, 1, 10.0, Decimal(100), False),
         ("n", 1, 1, 100.0, Decimal(10), True),
     ]
+
+
+def test_large_batch_is_not_shuffled_to_drop_its_few_repeats(spark, tmp_path, monkeypatch, without_broadcast):
+    def rows(first, end):
+        return spark.range(first, end).selectExpr("md5(string(id)) AS txn_id", "0L AS block")
+
+    log, found = TransactionLog(spark, str(tmp_path), rows(0, 0).schema, "block"), []
+    log.append(rows(0, 100))
+    monkeypatch.setattr(log, "append", lambda new: found.extend([new.count(), shuffled(new).rows]))
+    log.append_new(rows(90, 20_100), [0])
+    assert found[0] == 20_000 and found[1] < 200
