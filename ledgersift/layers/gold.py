@@ -7,12 +7,14 @@ its dimension, so a hot account or merchant is combined on the map side and join
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import MONEY, MONEY_SUM, money_mean, money_per, money_sum, percentage
 from ledgersift.functions.times import DAY, as_utc, instant, start_of_day, utc_date
+from ledgersift.operators.rollups import rolled_up
 
 TABLES = ("gold_customer_features", "gold_account_features", "gold_transaction_pairs", "gold_merchant_risk")
 PAIR_KEY = ("from_account_id", "to_account_id")
@@ -233,12 +235,12 @@ def gold_tables(
 def gold_table(
     name: str, txns: DataFrame, customers: DataFrame, accounts: DataFrame, merchants: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """One of the `TABLES`, from the four silver tables."""
+    """One of the `TABLES`, from the four silver tables. `txns` is read several times, so it should be stored."""
     builders = (
-        lambda: gold_customer_features(txns, customers, as_of),
-        lambda: gold_account_features(txns, accounts, as_of),
+        lambda: rolled_up(partial(gold_customer_features, as_of=as_of), "from_customer_id", txns, customers),
+        lambda: rolled_up(partial(gold_account_features, as_of=as_of), "from_account_id", txns, accounts),
         lambda: gold_transaction_pairs(txns),
-        lambda: gold_merchant_risk(txns, merchants),
+        lambda: rolled_up(gold_merchant_risk, "merchant_id", txns, merchants),
     )
     return builders[TABLES.index(name)]()
 

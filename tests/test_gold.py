@@ -3,10 +3,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import money_mean
+from ledgersift.functions.times import DAY
 from ledgersift.layers import gold
 from ledgersift.reports import rankings
-from tests.bank import account, at, ledger_of, txn
-from tests.support import mapping, tuples, values
+from ledgersift.session import settings
+from ledgersift.sources.scratch import materialize
+from tests.bank import NOON, account, at, ledger_of, made_up_id, txn
+from tests.support import mapping, shuffled, tuples, values
 
 
 def test_last_day_starts_after_yesterdays_midnight_unless_exact(spark):
@@ -73,3 +76,17 @@ def test_rate_thresholds_are_strict_and_ties_go_to_the_smallest_id(spark):
     assert mapping(rankings.merchants_above_rate(risk), "merchant_id", "flag_rate") == {"above-1": 20, "above-2": 20}
     assert values(rankings.top_risk_merchants(risk, limit=1), "merchant_id") == ["above-1"]
     assert "clean" not in values(rankings.top_risk_merchants(risk, flagged_only=True), "merchant_id")
+
+
+def test_stored_transactions_are_rolled_up_in_fewer_bytes_than_their_partial_sums(spark):
+    senders = [made_up_id(max(n % 400, 40)) for n in range(8000)]
+    payments = [txn(name, 1 + n % 7, NOON - n % 61 * DAY, shop=made_up_id(n % 97)) for n, name in enumerate(senders)]
+    ledger = ledger_of(spark, payments)
+    names = "silver_transaction", "silver_customer", "silver_account", "silver_merchant"
+    txns, customers, accounts, merchants = map(materialize, ledger.tables(names).values())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for name, dimension in (("gold_customer_features", customers), ("gold_account_features", accounts)):
+            plain = getattr(gold, name)(txns, dimension, ledger.as_of)
+            table = gold.gold_table(name, txns, customers, accounts, merchants, ledger.as_of)
+            assert shuffled(table).bytes < 0.7 * shuffled(plain).bytes
+            assert tuples(table) == tuples(plain)
