@@ -65,15 +65,18 @@ def as_edges(transfers: DataFrame) -> DataFrame:
 
 
 def with_both_ends(
-    edges: DataFrame, sources: DataFrame, targets: DataFrame, profile: DataFrame | None = None
+    edges: DataFrame, sources: DataFrame, targets: DataFrame, profile: DataFrame | None = None, once: bool = False
 ) -> DataFrame:
     """The edges whose ends are among the given nodes, which are keyed by their first column.
 
-    The nodes' other columns are added. Hubs are looked for in `profile`, or else in the edges.
+    The nodes' other columns are added. Hubs are looked for in `profile`, or else in the edges. With `once`,
+    for nodes that have only their key, copies of an edge are made one within the joins' own shuffles.
     """
     joined, census = edges, Census(edges if profile is None else profile, "src", "dst")
+    how, once_per = ("left_semi", ["src", "dst"]) if once else ("inner", [])
     for end, other, nodes in (("src", "dst", sources), ("dst", "src", targets)):
-        joined = lookup(joined, nodes.toDF(end, *nodes.columns[1:]), end, spread_by=other, profile=census)
+        keyed = nodes.toDF(end, *nodes.columns[1:])
+        joined, once_per = lookup(joined, keyed, end, how, spread_by=other, profile=census, once_per=once_per), []
     return joined.select(*edges.columns, *sources.columns[1:], *targets.columns[1:])
 
 

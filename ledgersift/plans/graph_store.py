@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ledgersift.graph import cycles, links, model, patterns
 from ledgersift.ledger import Ledger
 from ledgersift.operators.cleaning import dedup_by_key
 from ledgersift.operators.frames import literal_frame, stack, stack_tagged
+from ledgersift.operators.ids import with_packed_ids
 from ledgersift.operators.parallel import side_by_side
 from ledgersift.sources.scratch import materialize
 from ledgersift.sources.tables import Table
@@ -20,13 +22,13 @@ logger = logging.getLogger(__name__)
 
 def upsert_nodes(table: Table, nodes: DataFrame, label: str = "") -> None:
     """Insert new nodes and replace every property of matching ones. Other nodes stay, and keys stay unique."""
-    table.merge(dedup_by_key(nodes, table.keys), label)
+    table.merge(with_packed_ids(partial(dedup_by_key, keys=table.keys), nodes), label)
 
 
 def upsert_edges(table: Table, edges: DataFrame, src_nodes: Table, dst_nodes: Table, label: str = "") -> None:
     """Upsert edges by both ends, skipping those with an end that is not a stored node."""
     ends = (nodes.read().select(nodes.keys) for nodes in (src_nodes, dst_nodes))
-    table.merge(dedup_by_key(model.with_both_ends(edges, *ends), table.keys), label)
+    table.merge(with_packed_ids(partial(model.with_both_ends, once=True), edges, *ends), label)
 
 
 def load_graph(gold_tables: Mapping[str, DataFrame], warehouse: Warehouse, label: str = "") -> None:

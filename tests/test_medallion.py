@@ -8,11 +8,11 @@ from ledgersift import cli, statements
 from ledgersift.catalog import named_queries
 from ledgersift.layers import silver
 from ledgersift.ledger import DEFAULT_AS_OF, Ledger
-from ledgersift.plans import medallion, queries
+from ledgersift.plans import graph_store, medallion, queries
 from ledgersift.sources.schemas import COLUMNS
 from ledgersift.sources.warehouse import LAYERS, IncompleteLayer, Warehouse
 from tests.bank import at, ledger_of, txn
-from tests.support import assert_matches_sql, duck, tuples, values
+from tests.support import assert_matches_sql, duck, shuffled, tuples, values
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +121,13 @@ def test_empty_source_gives_empty_tables(spark, tmp_path):
     assert values(medallion.describe_run(warehouse, reports), "row_count") == [0] * 17
     assert values(medallion.describe_gold(reports[2]), "txn_count") == [0] * 4
     assert (tmp_path / "raw" / "bronze_dim_customer").is_dir()
+
+
+def test_edges_are_checked_and_made_distinct_in_two_shuffles(spark, tmp_path, monkeypatch, without_broadcast):
+    nodes, edges = map(Warehouse(spark, str(tmp_path)).table, ["graph_account_nodes", "graph_transfer_edges"])
+    nodes.replace(spark.range(110).selectExpr("string(id % 100) AS account_id"))
+    offered, merged = spark.range(10_200).selectExpr("string(id % 100) AS src", "string(id % 101) AS dst"), []
+    monkeypatch.setattr(edges, "merge", lambda rows, label: merged.append(rows))
+    graph_store.upsert_edges(edges, offered, nodes, nodes)
+    assert shuffled(merged[0]).rows < 25_000
+    assert tuples(merged[0]) == tuples(offered.where("dst != '100'").distinct())
