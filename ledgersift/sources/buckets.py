@@ -18,7 +18,8 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int)
     """Write one file per bucket to the new folder `path`."""
     location = files.qualified(df.sparkSession, path)
     with _catalog_entry(df.sparkSession) as name:
-        df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=location)
+        writer = files.compact_writer(df.repartition(buckets, *keys))
+        writer.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=location)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int) -> DataFrame:

@@ -93,7 +93,7 @@ class Table:
             buckets.write_bucketed(df, path, self.keys, self.buckets)
         else:
             path = self.next_path("full", label)
-            df.write.parquet(path, partitionBy=partition_by)
+            files.compact_writer(df).parquet(path, partitionBy=partition_by)
         if partition_by and not any(name.startswith(f"{partition_by}=") for name in files.children(self.spark, path)):
             # Without rows there are no partitions, so one empty file has to hold the schema.
             df.limit(0).write.mode("append").parquet(path)
@@ -115,7 +115,7 @@ class Table:
                 return self._rewrite(base, upsert(self._merged(None, lambda rows: rows), changes, self.keys), label)
             kind, changes = "gathered", upsert(self._latest(change_sets), changes, self.keys)
         path = self.next_path(kind, label)
-        changes.write.parquet(path)
+        files.compact_writer(changes).parquet(path)
         self._schemas[path] = changes.schema
 
     def mark(self, label: str) -> None:

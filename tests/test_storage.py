@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgersift.operators.frames import literal_frame
-from ledgersift.sources import jdbc, scratch
+from ledgersift.sources import files, jdbc, scratch
 from ledgersift.sources.tables import DELETED, Table
 from tests.bank import at, frame, txn
 from tests.support import tuples
@@ -109,3 +109,8 @@ def test_database_round_trip_is_exact_and_repeatable(spark):
     (copy,) = jdbc.read_core_tables(spark, database, ["fact_transaction"]).values()
     assert copy.dtypes == original.dtypes
     assert tuples(copy) == tuples(original)
+
+
+def test_random_ids_are_stored_in_little_more_than_half_their_length(spark, table):
+    table.replace(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key"))
+    assert files.size(spark, table.path) < 0.65 * 20_000 * 32
