@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.times import utc_date, utc_hour
 from ledgersift.layers.bronze import drop_lineage
 from ledgersift.operators import cleaning
-from ledgersift.operators.joins import Census, lookup
+from ledgersift.operators.frames import stack
+from ledgersift.operators.ids import with_packed_ids
+from ledgersift.operators.joins import Census, is_small, lookup
 from ledgersift.sources.schemas import ALLOWED_VALUES
 
 REQUIRED_CUSTOMER_FIELDS = ("name", "email", "country")
@@ -94,9 +96,15 @@ def join_account_owner(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 def silver_transaction(raw: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each transaction with a positive amount and a known sender, once, fully enriched.
 
-    With large dimensions this takes one scan for hot keys and three shuffles, one per join.
+    With large dimensions this takes one scan for hot keys and two shuffles, by payee and by sender. Only
+    transactions that name both a recipient and a merchant pass through a third.
     """
-    txns, census = cleaning.filter_positive_amount(drop_lineage(raw)), Census(raw, "from_account_id", *PAYEE_IDS)
+    return with_packed_ids(_enriched, drop_lineage(raw), accounts, merchants)
+
+
+def _enriched(raw: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
+    txns = cleaning.filter_positive_amount(raw)
+    census = Census(_with_payee(raw), "from_account_id", *PAYEE_IDS, "_payee")
     return (
         txns.transform(join_counterparties, accounts, merchants, census)
         .transform(join_sender, accounts, census)
@@ -119,7 +127,7 @@ def join_sender(txns: DataFrame, accounts: DataFrame, profile: DataFrame | Censu
 
 
 def join_counterparties(
-    txns: DataFrame, accounts: DataFrame, merchants: DataFrame, profile: DataFrame | Census | None = None
+    txns: DataFrame, accounts: DataFrame, merchants: DataFrame, profile: Census | None = None
 ) -> DataFrame:
     """Add the recipient's and the merchant's attributes to one copy of each transaction.
 
@@ -127,10 +135,34 @@ def join_counterparties(
     """
     recipients = _renamed(accounts, to_account_id="account_id", **RECIPIENT_FIELDS)
     shops = _renamed(merchants, merchant_id="merchant_id", **MERCHANT_FIELDS)
+    if not is_small(recipients) and not is_small(shops):
+        return _join_payees(txns, recipients, shops, profile)
     once = lookup(txns, recipients, "to_account_id", "left", spread_by="txn_id", profile=profile, once_per=_ids(txns))
     return lookup(once, shops, "merchant_id", "left", spread_by="txn_id", profile=profile)
 
 
+def _join_payees(txns: DataFrame, recipients: DataFrame, shops: DataFrame, profile: Census | None) -> DataFrame:
+    """Join recipients and merchants as one table. A transaction that names both meets its recipient beforehand."""
+    names_both = F.col("to_account_id").isNotNull() & F.col("merchant_id").isNotNull()
+    early = {name: f"_early_{name}" for name in RECIPIENT_FIELDS}
+    both = lookup(txns.where(names_both), recipients, "to_account_id", "left", spread_by="txn_id", profile=profile)
+    rows = _with_payee(stack([txns.where(~names_both), both.withColumnsRenamed(early)]))
+    tables = zip((recipients, shops), PAYEE_IDS, strict=True)
+    payees = stack(table.withColumn("_payee", _as_payee(key)).drop(key) for table, key in tables)
+    once = lookup(rows, payees, "_payee", "left", spread_by="txn_id", profile=profile, once_per=[*_ids(txns), "_payee"])
+    complete = once.withColumns({name: F.coalesce(name, other) for name, other in early.items()})
+    return complete.drop("_payee", *early.values())
+
+
+def _with_payee(txns: DataFrame) -> DataFrame:
+    return txns.withColumn("_payee", F.coalesce(_as_payee("merchant_id"), _as_payee("to_account_id")))
+
+
+def _as_payee(key: str) -> Column:
+    """An id with a mark for its kind, because an account and a merchant may have the same one."""
+    return F.concat(F.col(key).cast("binary"), F.lit(bytes([PAYEE_IDS.index(key)])))
+
+
 def derive_time_parts(txns: DataFrame, timestamp: str = "txn_timestamp") -> DataFrame:
     """Add the UTC hour, weekday (1 is Sunday) and date."""
     day = utc_date(timestamp)

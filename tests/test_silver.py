@@ -4,8 +4,8 @@ import pytest
 
 from ledgersift.operators.cleaning import decimals_to_doubles, validate_email
 from ledgersift.session import settings
-from tests.bank import account, at, customer, frame, ledger_of, merchant, txn
-from tests.support import mapping, tuples, values
+from tests.bank import account, at, customer, frame, ledger_of, made_up_id, merchant, txn
+from tests.support import mapping, shuffled, tuples, values
 
 
 def test_email_needs_one_at_sign_and_an_inner_dot(spark):
@@ -103,3 +103,15 @@ def test_time_parts_are_utc_in_any_session_and_before_the_epoch(spark):
 def test_decimals_become_doubles_whatever_their_names(spark):
     df = spark.sql("SELECT 1.50 AS `rel.total`, 2.5 AS `odd``name`, 3 AS count")
     assert decimals_to_doubles(df).dtypes == [("rel.total", "double"), ("odd`name", "double"), ("count", "int")]
+
+
+def test_transaction_with_one_payee_is_shuffled_twice(spark):
+    ids = [made_up_id(n) for n in range(60)]
+    txns = [txn(ids[n % 53], **{"to" if n % 3 else "shop": ids[n % 59]}) for n in range(10_000)]
+    txns += [txn(ids[0], to=to, shop=shop) for to in (ids[1], ids[59], None) for shop in (ids[1], ids[59], None)] * 2
+    dimensions = {"accounts": [account(name, name) for name in ids[:55]], "merchants": list(map(merchant, ids[:55]))}
+    expected = tuples(ledger_of(spark, txns, **dimensions).silver_transaction)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        enriched = ledger_of(spark, txns, **dimensions).silver_transaction
+        assert shuffled(enriched).rows < 2.5 * len(txns)
+        assert tuples(enriched) == expected and len(expected) == 10_009
