@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import MONEY, MONEY_SUM, money_mean, money_per, money_sum, percentage
 from ledgersift.functions.times import DAY, as_utc, instant, start_of_day, utc_date
+from ledgersift.operators.ids import with_packed_ids
 from ledgersift.operators.rollups import rolled_up
 
 TABLES = ("gold_customer_features", "gold_account_features", "gold_transaction_pairs", "gold_merchant_risk")
@@ -239,7 +240,7 @@ def gold_table(
     builders = (
         lambda: rolled_up(partial(gold_customer_features, as_of=as_of), "from_customer_id", txns, customers),
         lambda: rolled_up(partial(gold_account_features, as_of=as_of), "from_account_id", txns, accounts),
-        lambda: gold_transaction_pairs(txns),
+        lambda: with_packed_ids(gold_transaction_pairs, txns.where(has_recipient())),
         lambda: rolled_up(gold_merchant_risk, "merchant_id", txns, merchants),
     )
     return builders[TABLES.index(name)]()

@@ -90,3 +90,13 @@ def test_stored_transactions_are_rolled_up_in_fewer_bytes_than_their_partial_sum
             table = gold.gold_table(name, txns, customers, accounts, merchants, ledger.as_of)
             assert shuffled(table).bytes < 0.7 * shuffled(plain).bytes
             assert tuples(table) == tuples(plain)
+
+
+def test_pairs_are_summed_under_packed_ids(spark):
+    ledger = ledger_of(spark, [txn(made_up_id(n % 50), to=made_up_id(n % 37)) for n in range(2000)])
+    txns, dimensions = materialize(ledger.silver_transaction), [None] * 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plain = gold.gold_transaction_pairs(txns)
+        table = gold.gold_table("gold_transaction_pairs", txns, *dimensions, ledger.as_of)
+        assert shuffled(table).bytes < 0.9 * shuffled(plain).bytes
+        assert tuples(table) == tuples(plain)
